@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.operators.groups import with_group_value
-from clicklens.operators.hot_keys import ROWS_PER_PIECE, HotKeys
+from clicklens.operators.hot_keys import HotKeys, rows_per_piece
 from clicklens.operators.joins import skew_join
 from clicklens.sources.scratch import materialize, materialize_measured
 
@@ -28,13 +28,11 @@ def _counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return written, measures["size"]
 
 
-def _hubs(edges: DataFrame, size: int, keys: Sequence[str], rows_per_piece: int) -> HotKeys:
-    return HotKeys.of(edges, keys, rows_per_piece) if size > rows_per_piece else HotKeys()
+def _hubs(edges: DataFrame, size: int, keys: Sequence[str]) -> HotKeys:
+    return HotKeys.of(edges, keys) if size > rows_per_piece(edges.sparkSession) else HotKeys()
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node``, ``score`` and ``in_links`` for distinct ``nodes`` and distinct ``edges`` between them.
 
     A node without links out shares its score among all nodes. A score is a base that all nodes
@@ -42,9 +40,9 @@ def page_rank(
     The base follows from the total flow, which is measured while the flow is written.
     """
     nodes, node_count = _counted(nodes, "nodes")
-    weighted = with_group_value(materialize(edges, "edges"), ["source"], F.sum, F.lit(1), "out_links", rows_per_piece)
+    weighted = with_group_value(materialize(edges, "edges"), ["source"], F.sum, F.lit(1), "out_links")
     links, link_count = _counted(weighted, "links")
-    hubs = _hubs(links, link_count, ["source"], rows_per_piece)
+    hubs = _hubs(links, link_count, ["source"])
 
     base = 1 / max(node_count, 1)
     inflow = links.select(F.col("target").alias("node"), F.lit(0.0).alias("flow"), F.lit(0).alias("in_links")).limit(0)
@@ -64,9 +62,7 @@ def page_rank(
     )
 
 
-def hop_counts(
-    roots: DataFrame, edges: DataFrame, scope: Sequence[str] = (), rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
+def hop_counts(roots: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``depth`` of every ``node`` that can be reached from the distinct ``roots``, by breadth-first search.
 
     The ``scope`` columns tell separate graphs apart, which are all searched at once. Every few
@@ -74,13 +70,13 @@ def hop_counts(
     """
     by_source, by_target, by_node = [*scope, "source"], [*scope, "target"], [*scope, "node"]
     edges, size = _counted(edges, "edges")
-    hubs = _hubs(edges, size, by_source, rows_per_piece)
+    hubs = _hubs(edges, size, by_source)
     frontier, found = _counted(roots.select(*by_node, F.lit(0).alias("depth")), "level")
     settled, recent = [], [frontier]
     while found:
         if len(recent) == _LEVELS_BETWEEN_PRUNINGS:
             reached = _union(recent).select(*scope, F.col("node").alias("target"))
-            popular = _hubs(edges, size, by_target, rows_per_piece)
+            popular = _hubs(edges, size, by_target)
             edges, size = _counted(skew_join(edges, reached, by_target, "left_anti", hot=popular), "edges")
             settled, recent = settled + recent, []
         leaving = skew_join(edges, frontier.withColumnRenamed("node", "source"), by_source, hot=hubs)
@@ -92,7 +88,7 @@ def hop_counts(
     return _union(settled + recent)
 
 
-def connected_components(edges: DataFrame, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that has an edge to another; the label is one of its nodes.
 
     Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node joins the neighbour,
@@ -106,7 +102,7 @@ def connected_components(edges: DataFrame, rows_per_piece: int = ROWS_PER_PIECE)
 
     def relabel(rows: DataFrame, size: int, column: str, labels: DataFrame) -> DataFrame:
         mapping = labels.select(F.col("node").alias(column), F.col("component").alias("_new"))
-        joined = skew_join(rows, mapping, [column], "left", hot=_hubs(rows, size, [column], rows_per_piece))
+        joined = skew_join(rows, mapping, [column], "left", hot=_hubs(rows, size, [column]))
         return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
     edges, size = between_different(edges)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
-from clicklens.operators.hot_keys import ROWS_PER_PIECE, HotKeys
+from clicklens.operators.hot_keys import HotKeys
 from clicklens.operators.joins import join_null_safe
 
 # Blocks of values 0.2% wide, so that all 64-bit integers fall into fewer than 45,000 of them.
@@ -18,19 +18,14 @@ _BLOCKS_PER_LOG_UNIT = 512
 
 
 def with_group_value(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregate: Callable[[Column | str], Column],
-    column: Column | str,
-    name: str,
-    rows_per_piece: int = ROWS_PER_PIECE,
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[Column | str], Column], column: Column | str, name: str
 ) -> DataFrame:
     """Add ``aggregate(column)`` over each row's group as ``name``. Null keys form groups.
 
     Ordinary groups go through a window. The rows of hot groups are not shuffled at all: their
     aggregates, one for each entry of the bounded list of hot keys, are broadcast back to them.
     """
-    hot = HotKeys.of(rows, keys, rows_per_piece)
+    hot = HotKeys.of(rows, keys)
     ordinary = rows.where(~hot.contains(keys)).withColumn(name, aggregate(column).over(Window.partitionBy(*keys)))
     if not hot:
         return ordinary
@@ -61,19 +56,14 @@ def _medians_by_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> D
 
 
 def aggregate_with_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    aggregates: Sequence[Column],
-    rows_per_piece: int = ROWS_PER_PIECE,
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, aggregates: Sequence[Column]
 ) -> DataFrame:
     """``aggregates`` per group plus the exact median of the integer ``value`` as ``name``.
 
     Spark's median keeps a group's values in one buffer, so it only gets the groups that are known
     to be small. The others are answered from histograms.
     """
-    hot = HotKeys.of(rows, keys, rows_per_piece)
+    hot = HotKeys.of(rows, keys)
     is_large = hot.contains(keys) if hot.is_complete else F.lit(True)
     summary = rows.groupBy(*keys).agg(*aggregates, F.median(F.when(~is_large, F.col(value))).alias(name))
     if not hot:

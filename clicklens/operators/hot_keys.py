@@ -4,18 +4,24 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 
-ROWS_PER_PIECE = 100_000
+# The session setting for the most rows of one key that a task should get, and its default.
+ROWS_PER_PIECE_SETTING = "spark.clicklens.rowsPerPiece"
+DEFAULT_ROWS_PER_PIECE = 100_000
 MAX_HOT_KEYS = 1_000
 
 _SAMPLED_ROWS_PER_PIECE = 100
 _PIECES_PER_SHUFFLE_PARTITION = 4
 
 
+def rows_per_piece(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Into how many pieces each hot key of a table should be cut.
@@ -28,14 +34,18 @@ class HotKeys:
     pieces: dict[int, int] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE) -> "HotKeys":
-        """Scan the key columns now and find, from a sample, the keys with over ``rows_per_piece`` rows."""
-        fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / rows_per_piece)
+    def of(cls, rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> "HotKeys":
+        """Scan the key columns now and find, from a sample, the keys with more rows than one piece should have.
+
+        ``fan_out`` makes the pieces that many times smaller, for rows that each cause much work.
+        """
+        limit = max(1, rows_per_piece(rows.sparkSession) // fan_out)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / limit)
         sample = rows.select(*keys).sample(fraction=fraction, seed=0)
         sizes = sample.groupBy(F.xxhash64(*keys).alias("key")).agg((row_count() / fraction).alias("rows"))
-        hottest = sizes.where(F.col("rows") > rows_per_piece).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS)
+        hottest = sizes.where(F.col("rows") > limit).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS)
         most = _PIECES_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls({key: min(most, math.ceil(size / rows_per_piece)) for key, size in hottest.collect()})
+        return cls({key: min(most, math.ceil(size / limit)) for key, size in hottest.collect()})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

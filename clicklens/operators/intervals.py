@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.operators.hot_keys import ROWS_PER_PIECE, HotKeys
+from clicklens.operators.hot_keys import HotKeys
 from clicklens.operators.joins import skew_join
 
 # Added to instants to make them positive, so that blocks can be cut by their leading bits.
@@ -26,9 +26,7 @@ def _ends_by_level(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ends.groupBy(*keys, "_level", "_at", "start").agg(F.max("interval_id").alias("interval_id"))
 
 
-def latest_covering(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
+def latest_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each point the ``start`` and ``interval_id`` of the covering interval that started last.
 
     Points have a ``point``; intervals have ``start``, ``end`` and ``interval_id``. Instants are
@@ -43,7 +41,7 @@ def latest_covering(
     ends = _ends_by_level(intervals, keys)
     reach = ends.groupBy(*keys, "_level").agg(F.min("_at").alias("_from"), F.max("_at").alias("_to"))
     instants = points.dropna(subset=[*keys, "point"]).select(*keys, "point").distinct()
-    hot = HotKeys.of(points, keys, rows_per_piece)
+    hot = HotKeys.of(points, keys)
     probes = (
         skew_join(instants, reach, keys, hot=hot)
         .withColumn("_at", F.col("point") + _ORIGIN)
@@ -58,4 +56,4 @@ def latest_covering(
     found = walk.withColumn("_best", F.max("_best").over(so_far)).dropna(subset=["point", "_best"])
 
     best = found.groupBy(*keys, "point").agg(F.max("_best").alias("_best")).select(*keys, "point", "_best.*")
-    return skew_join(points, best, [*keys, "point"], "left", rows_per_piece)
+    return skew_join(points, best, [*keys, "point"], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import total
-from clicklens.operators.hot_keys import ROWS_PER_PIECE, HotKeys
+from clicklens.operators.hot_keys import HotKeys
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 PIECE = "_piece"
@@ -42,12 +42,7 @@ def salted_join(large: DataFrame, other: DataFrame, keys: Sequence[str], how: st
 
 
 def skew_join(
-    large: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_piece: int = ROWS_PER_PIECE,
-    hot: HotKeys | None = None,
+    large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """``large.join(other, keys, how)`` with the hot keys of ``large`` spread over many tasks.
 
@@ -55,7 +50,7 @@ def skew_join(
     ``other`` that have a hot key are copied, and without hot keys the plan is the plain join.
     """
     if hot is None:
-        hot = HotKeys.of(large, keys, rows_per_piece)
+        hot = HotKeys.of(large, keys)
     if not hot:
         return large.join(other, list(keys), how)
     same_types = other.withColumns({key: F.col(key).cast(large.schema[key].dataType) for key in keys})

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count, total
 from clicklens.functions.times import HOUR, SECOND, floor_div, utc_day
+from clicklens.operators.hot_keys import HotKeys
 from clicklens.operators.joins import skew_join
 from clicklens.operators.sequences import running_peak
 
 # Every row of a piece meets all rows of its key, so pieces are much smaller than for a lookup.
-_TRIPS_PER_PIECE = 2_000
+_PAIRING_FAN_OUT = 50
 
 
 def zone_day_pairs(trips: DataFrame) -> DataFrame:
@@ -35,9 +36,7 @@ def zone_day_pairs(trips: DataFrame) -> DataFrame:
     )
 
 
-def shared_ride_pairs(
-    trips: DataFrame, max_gap: int = 120 * SECOND, rows_per_piece: int = _TRIPS_PER_PIECE
-) -> DataFrame:
+def shared_ride_pairs(trips: DataFrame, max_gap: int = 120 * SECOND) -> DataFrame:
     """Pairs of trips on the same route with pickups at most ``max_gap`` microseconds apart.
 
     Time is cut into slots of that length, and a trip meets only its own slot and the next, so the
@@ -55,7 +54,8 @@ def shared_ride_pairs(
     )
     earlier, gap = F.col("earlier"), F.col("at") - F.col("earlier.at")
     in_order = (gap > 0) | ((gap == 0) & (earlier["trip_id"] < F.col("trip_id")))
-    pairs = skew_join(placed, looking_ahead, [*route, "slot"], rows_per_piece=rows_per_piece)
+    keys = [*route, "slot"]
+    pairs = skew_join(placed, looking_ahead, keys, hot=HotKeys.of(placed, keys, _PAIRING_FAN_OUT))
     return pairs.where(in_order & (gap <= max_gap)).select(
         F.least(earlier["trip_id"], "trip_id").alias("first_trip_id"),
         F.greatest(earlier["trip_id"], "trip_id").alias("second_trip_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.operators.groups import with_group_value
+from clicklens.operators.hot_keys import HotKeys
 from clicklens.operators.joins import skew_join
 from clicklens.operators.ranking import top_k_per_group
 from clicklens.sources.schemas import USER_ON_SITE
@@ -21,7 +22,7 @@ NO_COOKIE_USER = 0
 MAX_PAIRED_SITES = 32
 
 _PAIR = ["counter_id", "other_counter_id"]
-_ROAMED_SITES_PER_PIECE = 1_000
+_CLASSES_FAN_OUT = 100
 
 
 def memberships(hits: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def _add_roamers(pairs: DataFrame, roamers: DataFrame, sites: DataFrame, k: int)
         F.col("other_counter_id").alias("counter_id"), "site_class"
     )
     classes_of_roamer = skew_join(roamers, exemplars, ["counter_id"]).select("user_id", "site_class")
-    with_class = skew_join(roamers, classes_of_roamer, ["user_id"], rows_per_piece=_ROAMED_SITES_PER_PIECE)
+    with_class = skew_join(roamers, classes_of_roamer, ["user_id"], hot=HotKeys.of(roamers, ["user_id"], _CLASSES_FAN_OUT))
     roaming = materialize(with_class.groupBy("counter_id", "site_class").agg(row_count().alias("roamers")), "roaming")
 
     lifted = skew_join(roaming, smallest, ["site_class"]).select(*_PAIR, F.col("roamers").alias("shared_users"))

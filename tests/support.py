@@ -3,7 +3,8 @@
 import datetime
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -21,6 +22,18 @@ def shared_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings that are otherwise at their defaults."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def at(seconds: float = 0, days: int = 0) -> datetime.datetime:
     """An instant after Monday 2025-03-03 00:00 UTC."""
     return START + datetime.timedelta(days=days, seconds=seconds)
