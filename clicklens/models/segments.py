@@ -12,7 +12,8 @@ from clicklens.sources.scratch import materialize
 
 MEASURES = ["hits", "active_days", "counters", "urls"]
 
-_RESTARTS = 3
+# The parallel start spreads the centres well. The random one never picks fewer than it is asked for.
+_STARTS = ("k-means||", "k-means||", "random")
 
 
 def browsing_measures(hits: DataFrame) -> DataFrame:
@@ -29,17 +30,15 @@ def browsing_measures(hits: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(users: DataFrame) -> tuple[dict[str, Column], int]:
-    """Each measure's logarithm at mean 0 and variance 1, and the number of visitors."""
-    logs = [F.log1p(name) for name in MEASURES]
-    count, means, deviations = users.agg(
-        row_count(), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    scaled = (
-        (log - mean) / deviation if deviation else F.lit(0.0)
-        for log, mean, deviation in zip(logs, means, deviations, strict=True)
-    )
-    return {f"scaled_{name}": value for name, value in zip(MEASURES, scaled, strict=True)}, count
+def _standardised(users: DataFrame) -> dict[str, Column]:
+    """The logarithm of each measure that varies, at mean 0 and variance 1."""
+    logs = {name: F.log1p(name) for name in MEASURES}
+    moments = users.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs.values())).first()
+    return {
+        f"scaled_{name}": (log - mean) / deviation
+        for (name, log), (mean, deviation) in zip(logs.items(), moments, strict=True)
+        if deviation
+    }
 
 
 def segment_users(hits: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -49,15 +48,17 @@ def segment_users(hits: DataFrame, segments: int = 5, seed: int = 0) -> DataFram
     points, weighted by their visitors. The best of a few starts is kept.
     """
     users = materialize(browsing_measures(hits), "users")
-    scaled, count = _standardised(users)
-    if not count:
+    scaled = _standardised(users)
+    if not scaled:
         return users.withColumn("segment", F.lit(0))
 
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     distinct = users.groupBy(*MEASURES).agg(row_count().alias("weight"))
     with cached(assembler.transform(materialize(distinct, "points").withColumns(scaled))) as points:
-        clustering = KMeans(k=segments, weightCol="weight", maxIter=40)
-        fits = [clustering.setSeed(seed + start).fit(points) for start in range(_RESTARTS)]
+        fits = [
+            KMeans(k=segments, weightCol="weight", maxIter=40, initMode=mode, seed=seed + attempt).fit(points)
+            for attempt, mode in enumerate(_STARTS)
+        ]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     lightest_first = np.argsort([centre.sum() for centre in best.clusterCenters()])

@@ -1,11 +1,13 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicklens.sources import schemas, tables
+from clicklens.sources.versioned import VersionedTable
 
 START = datetime.datetime(2025, 3, 3, tzinfo=datetime.UTC)
 
@@ -34,6 +37,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+class Stopped(Exception):
+    """Stands in for a process that dies."""
+
+
+@contextmanager
+def stop_before_commit(number: int, let_it_through: bool = False) -> Iterator[None]:
+    """Stop at the given commit to a versioned table, counted from 1: just before it, or just after."""
+    publish, calls = VersionedTable.publish, itertools.count(1)
+
+    def publish_or_stop(table, *args, **kwargs):
+        is_last = next(calls) == number
+        if let_it_through or not is_last:
+            publish(table, *args, **kwargs)
+        if is_last:
+            raise Stopped
+
+    with mock.patch.object(VersionedTable, "publish", publish_or_stop):
+        yield
+
+
 def at(seconds: float = 0, days: int = 0) -> datetime.datetime:
     """An instant after Monday 2025-03-03 00:00 UTC."""
     return START + datetime.timedelta(days=days, seconds=seconds)
