@@ -30,6 +30,7 @@ _LOG_REPORTS = {
     "summary": tasks.event_log_summary,
     "stages": tasks.stage_task_skew,
     "executors": tasks.executor_load,
+    "concurrency": tasks.task_concurrency,
     "settings": tasks.compare_run_settings,
     "jobs": jobs.job_timeline,
     "critical-paths": jobs.job_critical_path,
@@ -97,9 +98,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.mode == "strict":
         return loads.ingest_strictly(text.read_lines(spark, args.files), layout, args.output)
     if args.mode == "resume":
-        loader = FileLoader(spark, args.output, layout)
-        loader.load(text.read_text(spark, args.files))
-        return loader.ledger()
+        lines, files = text.read_text(spark, args.files), text.list_files(spark, args.files)
+        return FileLoader(spark, args.output, layout).load_all(lines, files)
     return loads.ingest_files(spark, args.files, args.output, layout, quotes=args.mode != "raw-quotes")
 
 

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
-from clicklens.functions.aggregates import row_count
 from clicklens.sources import tsv
 from clicklens.sources.schemas import schema_of
 from clicklens.sources.tables import read_folders, write_parquet
 from clicklens.sources.versioned import VersionedTable, Write
 
+# The most work that a stop can undo.
+FILES_PER_LOAD = 500
+
 LEDGER = schema_of(
     source=StringType(),
     file_name=StringType(),
@@ -40,33 +42,41 @@ class FileLoader:
         """One row per finished file."""
         return read_folders(self._spark, [f"{self._ledger}/{load}" for load in self.table.labels()], LEDGER)
 
-    def _entries(self, lines: DataFrame, staged: Write) -> DataFrame:
+    def _entries(self, names: list[str], lines: DataFrame, staged: Write) -> DataFrame:
+        """The ledger rows of a load. What was loaded is counted from the written files."""
         day = self._layout.date_column
-        delivered = lines.groupBy("file_name").agg(
-            row_count().alias("lines"), F.count_if(tsv.is_blank(F.col("line"))).alias("blank_lines")
-        )
-        loaded = self.table.rows_of(staged).groupBy("file_name")
-        figures = loaded.agg(
-            row_count().alias("loaded_rows"),
-            F.count_if(F.isnull(day)).alias("undated_rows"),
+        files = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("file_name"))
+        delivered = lines.select("file_name", tsv.is_blank(F.col("line")).alias("blank"))
+        loaded = self.table.rows_of(staged).select("file_name", day, F.isnull(day).alias("undated"))
+        stacked = files.unionByName(delivered, allowMissingColumns=True).unionByName(loaded, allowMissingColumns=True)
+        entries = stacked.groupBy("file_name").agg(
+            F.count("blank").alias("lines"),
+            F.count_if("blank").alias("blank_lines"),
+            F.count("undated").alias("loaded_rows"),
+            F.count_if("undated").alias("undated_rows"),
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
         )
-        entries = delivered.join(figures, "file_name", "left").fillna(0, ["loaded_rows", "undated_rows"])
-        return entries.withColumn("source", F.lit(self._layout.source)).select(*LEDGER.names)
+        return entries.select(F.lit(self._layout.source).alias("source"), "*")
 
-    def load(self, lines: DataFrame, max_files: int | None = None) -> list[str]:
-        """Load the files of ``lines`` that are not in the ledger, or the first ``max_files`` of them by name.
+    def load_next(self, lines: DataFrame, files: DataFrame | None = None, count: int = FILES_PER_LOAD) -> list[str]:
+        """Load the first ``count`` files by name that are not in the ledger, and return their names.
 
-        Returns their names. File names are handled as a list, as in Spark's own file index, so that
-        the filter on them reaches the scan and finished files are not read again.
+        ``files`` lists the ``file_name`` on offer; without it they are taken from ``lines``. The chosen
+        names reach the scan as a filter, so with a listing, finished files are never opened.
         """
-        finished = [name for (name,) in self.ledger().select("file_name").collect()]
-        waiting = lines.where(~F.col("file_name").isin(finished)).select("file_name").distinct()
-        names = sorted(name for (name,) in waiting.collect())[:max_files]
+        offered = (lines if files is None else files).select("file_name").distinct()
+        waiting = offered.join(self.ledger(), "file_name", "left_anti")
+        names = [name for (name,) in waiting.orderBy("file_name").limit(count).collect()]
         if names:
             chosen = lines.where(F.col("file_name").isin(names)).select("file_name", "line")
             staged = self.table.stage(tsv.parse(chosen, self._layout))
-            write_parquet(self._entries(chosen, staged), f"{self._ledger}/{staged.id}")
+            write_parquet(self._entries(names, chosen, staged), f"{self._ledger}/{staged.id}")
             self.table.publish(staged, label=staged.id)
         return names
+
+    def load_all(self, lines: DataFrame, files: DataFrame | None = None, count: int = FILES_PER_LOAD) -> DataFrame:
+        """Load ``count`` files at a time until none is waiting, and return the ledger."""
+        while len(self.load_next(lines, files, count)) == count:
+            pass
+        return self.ledger()

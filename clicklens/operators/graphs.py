@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.operators.groups import with_group_value
-from clicklens.operators.hot_keys import HotKeys, rows_per_piece
-from clicklens.operators.joins import skew_join
+from clicklens.operators.hot_keys import HotKeys, rows_per_piece, shuffle_partitions
+from clicklens.operators.joins import PIECE, replicate, scatter, skew_join
+from clicklens.operators.shaping import cached
 from clicklens.sources.scratch import materialize, materialize_measured
 
+_LINKS_PER_PARTITION = 20_000
 _LEVELS_BETWEEN_PRUNINGS = 4
 
 
@@ -37,23 +39,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     A node without links out shares its score among all nodes. A score is a base that all nodes
     have in common plus what flowed in, so an iteration is one join and one sum over the edges.
-    The base follows from the total flow, which is measured while the flow is written.
+    The base follows from the total flow, which is measured while the flow is written. The edges
+    are salted, partitioned and cached once, so an iteration shuffles only scores.
     """
+    spark = nodes.sparkSession
     nodes, node_count = _counted(nodes, "nodes")
-    weighted = with_group_value(materialize(edges, "edges"), ["source"], F.sum, F.lit(1), "out_links")
-    links, link_count = _counted(weighted, "links")
-    hubs = _hubs(links, link_count, ["source"])
+    edges, edge_count = _counted(edges, "edges")
+    links = materialize(with_group_value(edges, ["source"], F.count, "target", "out_links"), "links")
+    pieces = _hubs(links, edge_count, ["source"]).pieces_of(["source"])
+    partitions = min(shuffle_partitions(spark), 1 + edge_count // _LINKS_PER_PARTITION)
+    keys = ["source", PIECE]
 
     base = 1 / max(node_count, 1)
-    inflow = links.select(F.col("target").alias("node"), F.lit(0.0).alias("flow"), F.lit(0).alias("in_links")).limit(0)
-    for _ in range(iterations):
-        senders = skew_join(links, inflow.select(F.col("node").alias("source"), "flow"), ["source"], "left", hot=hubs)
-        share = (base + damping * F.coalesce("flow", F.lit(0.0))) / F.col("out_links")
-        received = senders.groupBy(F.col("target").alias("node")).agg(
-            F.sum(share).alias("flow"), row_count().alias("in_links")
-        )
-        inflow, measures = materialize_measured(received, "inflow", flow=F.sum("flow"))
-        base = (1 - damping * measures["flow"]) / max(node_count, 1)
+    inflow = nodes.withColumns({"flow": F.lit(0.0), "in_links": F.lit(0)})
+    with cached(scatter(links, pieces).repartition(partitions, *keys).sortWithinPartitions(*keys)) as links:
+        for _ in range(iterations):
+            flows = replicate(inflow.selectExpr("node AS source", "flow"), pieces)
+            senders = links.join(flows, keys, "left").groupBy(F.col("target").alias("node"))
+            share = F.expr(f"({base}D + {damping}D * coalesce(flow, 0)) / out_links")
+            received = senders.agg(F.sum(share).alias("flow"), row_count().alias("in_links"))
+            inflow, total = materialize_measured(received, "inflow", flow=F.sum("flow"))
+            base = (1 - damping * total["flow"]) / max(node_count, 1)
 
     return nodes.join(inflow, "node", "left").select(
         "node",

@@ -18,6 +18,10 @@ _SAMPLED_ROWS_PER_PIECE = 100
 _PIECES_PER_SHUFFLE_PARTITION = 4
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
@@ -44,7 +48,7 @@ class HotKeys:
         sample = rows.select(*keys).sample(fraction=fraction, seed=0)
         sizes = sample.groupBy(F.xxhash64(*keys).alias("key")).agg((row_count() / fraction).alias("rows"))
         hottest = sizes.where(F.col("rows") > limit).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS)
-        most = _PIECES_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = _PIECES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
         return cls({key: min(most, math.ceil(size / limit)) for key, size in hottest.collect()})
 
     def __bool__(self) -> bool:
@@ -58,6 +62,8 @@ class HotKeys:
         return F.xxhash64(*keys).isin(*self.pieces) if self.pieces else F.lit(False)
 
     def pieces_of(self, keys: Sequence[str]) -> Column:
+        if not self.pieces:
+            return F.lit(1)
         hashes, counts = F.lit(list(self.pieces)).cast("array<long>"), F.lit(list(self.pieces.values()))
         listed = F.map_from_arrays(hashes, counts.cast("array<int>"))[F.xxhash64(*keys)]
         return F.when(self.contains(keys), listed).otherwise(1)

@@ -28,9 +28,9 @@ def inflate(rows: DataFrame, factor: int) -> DataFrame:
     return rows.withColumn("copy_id", F.explode(F.sequence(F.lit(0), F.lit(factor - 1))))
 
 
-def widen(rows: DataFrame, prefix: str, count: int, derive: Callable[[int], Column]) -> DataFrame:
-    """Add ``derive(1)`` to ``derive(count)`` as ``prefix_1`` and so on, in a single projection."""
-    return rows.select("*", *(derive(index).alias(f"{prefix}_{index}") for index in range(1, count + 1)))
+def widen(rows: DataFrame, prefix: str, count: int, derive: Callable[[int], str]) -> DataFrame:
+    """Add the SQL expressions ``derive(1)`` to ``derive(count)`` as ``prefix_1`` and so on, in one projection."""
+    return rows.selectExpr("*", *(f"{derive(index)} AS {prefix}_{index}" for index in range(1, count + 1)))
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
+from clicklens.operators.hot_keys import shuffle_partitions
 from clicklens.operators.ranking import largest_first, with_position
 from clicklens.operators.shaping import inflate
 from clicklens.plans.steps import step
@@ -23,14 +24,23 @@ def _side_totals(wide: DataFrame, side: str, measure: Column) -> DataFrame:
     )
 
 
+def _derived_totals(wide: DataFrame) -> DataFrame:
+    """The right side. Spark scans at most 100 columns in vectors, so the derived ones are summed in two halves."""
+    middle = shapes.DERIVED_COLUMNS // 2
+    lower = _side_totals(wide, "right", shapes.sum_of_derived(last=middle))
+    upper = _side_totals(wide, "right", shapes.sum_of_derived(first=middle + 1))
+    counts = (F.max(name).alias(name) for name in ("right_rows", "right_values"))
+    halves = lower.unionByName(upper).groupBy("pu_location_id", "right_payment")
+    return halves.agg(*counts, F.sum("right_sum").alias("right_sum"))
+
+
 def join_payment_groups(wide: DataFrame) -> DataFrame:
     """The self-join on the pickup zone, with each side reduced to its totals per payment type first.
 
     The busiest zone alone would make more pairs than a cluster can write, but every figure of the
     summary follows from these totals.
     """
-    left = _side_totals(wide, "left", F.col("fare_cents"))
-    return left.join(_side_totals(wide, "right", shapes.sum_of_derived()), "pu_location_id")
+    return _side_totals(wide, "left", F.col("fare_cents")).join(_derived_totals(wide), "pu_location_id")
 
 
 def summarise_pairs(joined: DataFrame) -> DataFrame:
@@ -49,7 +59,8 @@ def run(spark: SparkSession, trips_path: str, output: str, copies: int = shapes.
     outlives lost executors and the run, and each reader takes only the columns that it needs.
     """
     with step(spark, "inflate_and_widen", "Copy every trip and derive the wide columns"):
-        trips = read_parquet(spark, trips_path, TRIPS)
+        # The rows are about to grow a hundredfold, so they are spread while they are still small.
+        trips = read_parquet(spark, trips_path, TRIPS).repartition(shuffle_partitions(spark), "trip_id")
         wide = write_parquet(inflate(shapes.with_derived_columns(trips), copies), f"{output}/wide")
     with step(spark, "self_join", "Join the wide table with itself on the pickup zone and write the result"):
         joined = write_parquet(join_payment_groups(wide), f"{output}/joined")

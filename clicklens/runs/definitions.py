@@ -30,7 +30,7 @@ tasks AS (
         {_number("Task Info", "Task ID")} AS task_id, {_text("Task Info", "Executor ID")} AS executor_id,
         {_text("Task End Reason", "Reason")} AS reason, reason IS DISTINCT FROM 'Success' AS failed,
         {_number("Task Metrics", "Executor Run Time")} AS run_ms,
-        {_number("Task Info", "Finish Time")} - {_number("Task Info", "Launch Time")} AS busy,
+        {_number("Task Info", "Launch Time")} AS launched, {_number("Task Info", "Finish Time")} - launched AS busy,
         {_metric("JVM GC Time")} AS gc, {_metric("Disk Bytes Spilled")} AS spill,
         {_metric("Input Metrics", "Records Read")} AS records,
         {_metric("Shuffle Read Metrics", "Local Bytes Read")}
@@ -78,6 +78,22 @@ FROM (SELECT *, count(*) OVER (PARTITION BY app, executor_id, reason) AS alike F
 GROUP BY app, executor_id
 """
 
+TASK_CONCURRENCY = f"""
+WITH {LOG_TABLES},
+levels AS (
+    SELECT *, (
+        SELECT count(*) FROM tasks other
+        WHERE other.app = own.app AND other.launched <= own.launched AND own.launched < other.launched + other.busy
+    ) AS running
+    FROM tasks own WHERE busy > 0
+)
+SELECT app, max(running) AS peak_tasks,
+    epoch_ms(first(launched ORDER BY running DESC, launched)) AT TIME ZONE 'UTC' AS peak_time,
+    {total("busy")} AS busy_ms, max(launched + busy) - min(launched) AS span_ms,
+    busy_ms / span_ms / peak_tasks AS utilisation
+FROM levels GROUP BY app
+"""
+
 RUN_SETTINGS_COMPARISON = f"""
 WITH {LOG_TABLES},
 firsts AS (SELECT * FROM events QUALIFY {position("line_id", "app, kind")} = 1),

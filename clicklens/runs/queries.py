@@ -21,6 +21,11 @@ def executor_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.executor_load(tables.log_lines(spark, data_dir))
 
 
+def task_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most tasks that each application ran at once, and how busy it kept those cores."""
+    return tasks.task_concurrency(tables.log_lines(spark, data_dir))
+
+
 def compare_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run time, shuffle and spill of an application under different settings."""
     return tasks.compare_run_settings(tables.log_lines(spark, data_dir))

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import least_row, most_frequent, row_count
+from clicklens.functions.times import floor_div
 from clicklens.operators.groups import aggregate_with_median, with_group_value
 from clicklens.operators.joins import skew_join
+from clicklens.operators.sequences import running_peak
 from clicklens.sources import event_logs
 from clicklens.sources.scratch import materialize
 
 SETTINGS = ["executor_memory", "shuffle_partitions", "broadcast_threshold"]
 
+_MINUTE_MS = 60_000
+
 
 def stage_groups(lines: DataFrame) -> DataFrame:
     """The ``job_group`` of each stage. Later jobs only reuse a stage, so it belongs to the first that names it."""
@@ -81,6 +85,31 @@ def executor_load(lines: DataFrame) -> DataFrame:
     return totalled.withColumn("busy_share", F.try_divide("busy_ms", "app_busy_ms")).drop("app_busy_ms")
 
 
+def task_concurrency(lines: DataFrame) -> DataFrame:
+    """Per application, the most tasks that ran at once and how well the run kept that many cores busy.
+
+    ``utilisation`` is the busy time over the peak times the span from first launch to last finish. A low
+    value means that stragglers or narrow stages left cores idle, so more executors would not help.
+    """
+    timed = event_logs.task_ends(lines).where(F.col("busy_ms") > 0)
+    edges = F.array("launched_ms", F.col("launched_ms") + F.col("busy_ms"))
+    ends = timed.select("app", "busy_ms", F.posexplode(edges).alias("end", "at"))
+    changes = ends.groupBy("app", "at").agg(
+        F.sum(1 - 2 * F.col("end")).alias("change"), F.sum(F.col("end") * F.col("busy_ms")).alias("busy_ms")
+    )
+    changes = materialize(changes, "changes")
+    peaks = running_peak(changes, ["app"], "at", "change", floor_div(F.col("at"), _MINUTE_MS), totals=["busy_ms"])
+    spans = changes.groupBy("app").agg((F.max("at") - F.min("at")).alias("span_ms"))
+    return peaks.join(spans, "app").select(
+        "app",
+        F.col("peak").alias("peak_tasks"),
+        F.timestamp_millis("peak_at").alias("peak_time"),
+        "busy_ms",
+        "span_ms",
+        (F.col("busy_ms") / F.col("span_ms") / F.col("peak")).alias("utilisation"),
+    )
+
+
 def compare_run_settings(lines: DataFrame) -> DataFrame:
     """Median run time and mean shuffle and spill of the finished runs, per application name and settings."""
     amounts = ["shuffle_write_bytes", "spill_bytes"]

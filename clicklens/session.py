@@ -21,6 +21,8 @@ _JOB_GROUP_PROPERTIES = ("spark.jobGroup.id", "spark.job.description", "spark.jo
 def build_session(name: str = "clicklens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, filling in the recommended settings that the cluster and the caller leave unset."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    # Recording the Python call site of every column expression takes longer than many small queries.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in SQL_SETTINGS.items():

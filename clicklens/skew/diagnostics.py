@@ -24,11 +24,15 @@ def _stack_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
-def rows_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``left_rows``, ``right_rows`` and ``join_rows`` of the keys that an inner join would match."""
+def _count_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = _stack_sides(left, right, keys).dropna(subset=list(keys)).groupBy(*keys)
     counted = sizes.agg(F.sum("left_rows").alias("left_rows"), F.sum("right_rows").alias("right_rows"))
-    return counted.withColumn("join_rows", F.col("left_rows") * F.col("right_rows")).where(F.col("join_rows") > 0)
+    return counted.withColumn("join_rows", F.col("left_rows") * F.col("right_rows"))
+
+
+def rows_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``left_rows``, ``right_rows`` and ``join_rows`` of the keys that an inner join would match."""
+    return _count_sides(left, right, keys).where(F.col("join_rows") > 0)
 
 
 def key_skew_profile(left: DataFrame, right: DataFrame, keys: Sequence[str], k: int = 20) -> DataFrame:
@@ -39,6 +43,29 @@ def key_skew_profile(left: DataFrame, right: DataFrame, keys: Sequence[str], k:
     return ranked.select(*sizes.columns, (F.col("join_rows") / whole_join).alias("join_share"), "position")
 
 
+def shuffle_balance(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], partition_counts: Sequence[int]
+) -> DataFrame:
+    """How evenly a plain join on ``keys`` would fill each number of shuffle partitions.
+
+    Keys are placed with the hash that Spark shuffles by, so the figures are exact. A ratio of 1 is an
+    even spread. If the fullest partition stops shrinking as partitions are added, a single key fills
+    it, and only pre-aggregating or salting helps.
+    """
+    sizes = _count_sides(left, right, keys).withColumn("partitions", F.explode(F.lit(list(partition_counts))))
+    partitions = sizes.groupBy("partitions", F.pmod(F.hash(*keys), "partitions")).agg(
+        F.sum(F.col("left_rows") + F.col("right_rows")).alias("input"), F.sum("join_rows").alias("output")
+    )
+
+    def figures(side: str) -> tuple[Column, Column]:
+        ratio = F.try_divide(F.max(side), F.sum(side) / F.col("partitions"))
+        return F.max(side).alias(f"max_{side}_rows"), ratio.alias(f"{side}_skew_ratio")
+
+    return partitions.groupBy("partitions").agg(
+        row_count().alias("used_partitions"), *figures("input"), *figures("output")
+    )
+
+
 def approx_hot_keys(table: DataFrame, columns: Sequence[str], min_share: float = 0.0075) -> DataFrame:
     """The values of the integer ``columns`` that hold about ``min_share`` of the rows or more.
 

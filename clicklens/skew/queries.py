@@ -17,6 +17,7 @@ from clicklens.sources.scratch import materialize, scratch_folder
 
 DEFAULT_THRESHOLD = 25
 LIKELY_KEYS = ("user_id", "counter_id", "region_id", "client_ip")
+PARTITION_COUNTS = (10, 200, 2_000, 20_000)
 
 
 def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -106,6 +107,11 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.key_skew_profile(*_logs(spark, data_dir), USER_ON_SITE)
 
 
+def shuffle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full the fullest task of the plain hit-to-visit join would be at 10 to 20,000 shuffle partitions."""
+    return diagnostics.shuffle_balance(*_logs(spark, data_dir), USER_ON_SITE, PARTITION_COUNTS)
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that hold about 1% of the hits or more in each likely key column."""
     return diagnostics.approx_hot_keys(tables.hits(spark, data_dir), LIKELY_KEYS)

@@ -89,6 +89,7 @@ def task_columns() -> list[Column]:
         reason.alias("reason"),
         (~reason.eqNullSafe("Success")).alias("failed"),
         F.col("Task Metrics.Executor Run Time").alias("run_ms"),
+        F.col("Task Info.Launch Time").alias("launched_ms"),
         F.coalesce(F.col("Task Info.Finish Time") - F.col("Task Info.Launch Time"), F.lit(0)).alias("busy_ms"),
         _amount("Task Metrics.JVM GC Time").alias("gc_ms"),
         _amount("Task Metrics.Disk Bytes Spilled").alias("spill_bytes"),

@@ -16,7 +16,10 @@ class Folder:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined on the JVM side, because a call per entry is slow for a long history of commits.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read(self, name: str) -> str:

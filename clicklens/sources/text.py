@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 _ROW_IN_TASK = 2**33 - 1
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").text(path)
+def _scan(spark: SparkSession, path: str, source: str = "text") -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").load(path, source)
+
+
+def _origin(field: str) -> Column:
+    """A name as the file system has it. Spark reports it percent-encoded, but with plus signs as they are."""
+    return F.url_decode(F.replace(f"_metadata.{field}", F.lit("+"), F.lit("%2B"))).alias(field)
 
 
 def with_origin(files: DataFrame, *extra: Column) -> DataFrame:
     """A text scan, batch or streaming, as ``file_name``, ``file_path`` and ``line``."""
-    return files.select(*extra, "_metadata.file_name", "_metadata.file_path", F.col("value").alias("line"))
+    return files.select(*extra, _origin("file_name"), _origin("file_path"), F.col("value").alias("line"))
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -21,6 +26,11 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return with_origin(_scan(spark, path))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file under ``path`` that is not empty. No file is opened."""
+    return _scan(spark, path, "binaryFile").select(_origin("file_name"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_text``, with a ``line_id`` that rises within a file, with gaps.
 

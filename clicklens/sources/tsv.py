@@ -5,6 +5,7 @@ kept. It works on a ``line`` column rather than on files, so that batch loads, s
 quarantine all read a line in the same way and can keep its origin beside it.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +22,13 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# A field after its tab: an opening quote reaches over tabs to the next quote or the end of the line.
-_QUOTABLE_FIELD = r'\t((?:"[^"]*"?)?[^\t]*)'
 _UNCLOSED_QUOTE = r'(?:\A|\t)"[^"]*\z'
+_QUOTABLE_FIELD = r"""(?x)
+    \t
+    (?: " (?= [^"]+ "(?:\t|\z) | [^"]+ \z ) )?  # drop a quote that closes at the field's end, or never
+    ( (?<=") [^"]*                              # and take what it encloses, tabs included;
+    | (?: "[^"]*" )? [^\t]* )                   # otherwise take the field as written
+"""
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,27 +49,36 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def _as_type(field: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
-        return field
+# The per-field expressions are short SQL on purpose. All fields of a line share one generated method,
+# which the JVM stops compiling at 8,000 bytes.
+def _typed(position: int, data_type: DataType) -> str:
+    """A field as a number, date or time; null unless it has exactly that shape and is in range."""
+    field = f"get(fields, {position})"
     if isinstance(data_type, TimestampType):
-        return F.when(field.rlike(_TIME), F.concat(field, F.lit("Z")).try_cast(data_type))
-    shape = _DATE if isinstance(data_type, DateType) else _INTEGER
-    return F.when(field.rlike(shape), field.try_cast(data_type))
+        shape, text = _TIME, f"{field} || 'Z'"
+    else:
+        shape, text = _DATE if isinstance(data_type, DateType) else _INTEGER, field
+    return f"CASE WHEN {field} RLIKE r'{shape}' THEN try_cast({text} AS {data_type.simpleString()}) END"
+
 
+def _text(position: int, quotes: bool) -> str:
+    field = f"get(fields, {position})"
+    empty_quotes = f"""WHEN {field} IN ('""', '"') THEN ''""" if quotes else ""
+    return f"CASE WHEN {field} IN ('', null_token) THEN NULL {empty_quotes} ELSE {field} END"
 
-def _unquoted(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"([^"]*)"?\z', "$1")).otherwise(field)
 
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that later filters cannot copy its expression."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
-def _with_fields(lines: DataFrame, quotes: bool) -> DataFrame:
-    """Drop blank lines and split the others. The generator keeps later filters from repeating the split."""
+
+def _with_fields(lines: DataFrame, quotes: bool, null_token: str = NULL_TOKEN) -> DataFrame:
     line = F.col("line")
     fields = F.split(line, SEPARATOR)
     if quotes:
         quotable = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_QUOTABLE_FIELD), 1)
         fields = F.when(line.contains('"'), quotable).otherwise(fields)
-    return lines.where(~is_blank(line)).select("*", F.explode(F.array(fields)).alias("fields"))
+    return _once(lines.where(~is_blank(line)), "fields", fields).withColumn("null_token", F.lit(null_token))
 
 
 def parse(lines: DataFrame, layout: Layout, quotes: bool = True, null_token: str = NULL_TOKEN) -> DataFrame:
@@ -74,16 +88,15 @@ def parse(lines: DataFrame, layout: Layout, quotes: bool = True, null_token: str
     With ``quotes``, a field wholly in double quotes loses them and an unclosed quote swallows the
     rest of its line. Without, a quote is an ordinary character.
     """
+    if re.search("[0-9]", null_token):
+        raise ValueError(f"the null token {null_token!r} could be mistaken for a number or a date")
 
-    def text_of(position: int) -> Column:
-        field = F.nullif(F.get("fields", position), F.lit(""))
-        return F.nullif(_unquoted(field) if quotes else field, F.lit(null_token))
+    def value_of(position: int, data_type: DataType) -> str:
+        return _text(position, quotes) if isinstance(data_type, StringType) else _typed(position, data_type)
 
-    kept = [name for name in lines.columns if name != "line"]
-    texts = _with_fields(lines, quotes).select(
-        *kept, *(text_of(position).alias(name) for position, name in enumerate(layout.schema.names))
-    )
-    return texts.withColumns({column.name: _as_type(F.col(column.name), column.dataType) for column in layout.schema})
+    kept = [f"`{name}`" for name in lines.columns if name != "line"]
+    values = (f"{value_of(place, column.dataType)} AS {column.name}" for place, column in enumerate(layout.schema))
+    return _with_fields(lines, quotes, null_token).selectExpr(*kept, *values)
 
 
 def read_files(spark: SparkSession, path: str, layout: Layout, **options) -> DataFrame:
@@ -97,29 +110,23 @@ def diagnose(lines: DataFrame, layout: Layout) -> DataFrame:
     The reason is the first of ``header``, ``open_quote``, ``too_few_fields``, ``too_many_fields``
     and ``bad_value`` that applies. For the last, ``bad_column`` is the leftmost unfit column.
     """
-
-    def unfit(position: int, data_type: DataType) -> Column:
-        field = F.get("fields", position)
-        return ~field.isin("", NULL_TOKEN) & _as_type(field, data_type).isNull()
-
-    first_unfit = F.coalesce(
-        *(
-            F.when(unfit(position, column.dataType), column.name)
-            for position, column in enumerate(layout.schema)
-            if not isinstance(column.dataType, StringType)
-        )
-    )
-    line, width = F.col("line"), F.size("fields")
-    shape_fault = (
-        F.when(F.get("fields", 0) == layout.header[0], "header")
-        .when(line.contains('"') & line.rlike(_UNCLOSED_QUOTE), "open_quote")
-        .when(width < len(layout.schema), "too_few_fields")
-        .when(width > len(layout.schema), "too_many_fields")
+    width = len(layout.schema)
+    unfit_values = " ".join(
+        f"WHEN {_typed(place, column.dataType)} IS NULL AND get(fields, {place}) NOT IN ('', null_token) "
+        f"THEN 'bad_value:{column.name}'"
+        for place, column in enumerate(layout.schema)
+        if not isinstance(column.dataType, StringType)
     )
-    return _with_fields(lines, quotes=False).select(
-        *lines.columns,
-        F.coalesce(shape_fault, F.when(first_unfit.isNotNull(), "bad_value")).alias("reason"),
-        F.when(shape_fault.isNull(), first_unfit).alias("bad_column"),
+    fault = f"""CASE
+        WHEN get(fields, 0) = '{layout.header[0]}' THEN 'header'
+        WHEN contains(line, '"') AND line RLIKE r'{_UNCLOSED_QUOTE}' THEN 'open_quote'
+        WHEN size(fields) < {width} THEN 'too_few_fields'
+        WHEN size(fields) > {width} THEN 'too_many_fields'
+        {unfit_values}
+    END"""
+    parts = F.split("fault", ":")
+    return _once(_with_fields(lines, quotes=False), "fault", F.expr(fault)).select(
+        *lines.columns, F.get(parts, 0).alias("reason"), F.get(parts, 1).alias("bad_column")
     )
 
 

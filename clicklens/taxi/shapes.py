@@ -19,11 +19,11 @@ _DERIVED_MODULUS = 1_000
 def with_derived_columns(trips: DataFrame, count: int = DERIVED_COLUMNS) -> DataFrame:
     """Add ``w_i``, the remainder of ``fare_cents * i`` by 1,000. Reducing the fare first rules out overflow."""
     reduced = trips.withColumn("_fare", (F.col("fare_cents") % _DERIVED_MODULUS).cast("int"))
-    return widen(reduced, "w", count, lambda i: F.expr(f"smallint(_fare * {i} % {_DERIVED_MODULUS})")).drop("_fare")
+    return widen(reduced, "w", count, lambda i: f"smallint(_fare * {i} % {_DERIVED_MODULUS})").drop("_fare")
 
 
-def sum_of_derived(count: int = DERIVED_COLUMNS) -> Column:
-    return F.expr(" + ".join(f"int(w_{i})" for i in range(1, count + 1)))
+def sum_of_derived(first: int = 1, last: int = DERIVED_COLUMNS) -> Column:
+    return F.expr(" + ".join(f"int(w_{i})" for i in range(first, last + 1)))
 
 
 def store_by_day(trips: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the visitor reports return, in plain SQL."""
 
-from clicklens.functions.definitions import micros, page, position, total
+from clicklens.functions.definitions import host, micros, page, position, total
 
 _TIMED = "SELECT * FROM web_hits WHERE user_id IS NOT NULL AND counter_id IS NOT NULL AND event_time IS NOT NULL"
 _DATED = "SELECT * FROM web_hits WHERE user_id IS NOT NULL AND counter_id IS NOT NULL AND event_date IS NOT NULL"
@@ -76,6 +76,27 @@ LEFT JOIN thanks USING (user_id, counter_id)
 GROUP BY counter_id
 """
 
+LANDING_PAGES = f"""
+SELECT counter_id, {page("entry_url")} AS page, count(*) AS sessions, avg(if(hits = 1, 1, 0)) AS bounce_rate,
+    avg(hits) AS avg_hits, avg({micros("session_start", "session_end")}) / 1e6 AS avg_seconds
+FROM ({SESSIONS}) WHERE page IS NOT NULL GROUP BY 1, 2
+"""
+
+CONVERSION_SOURCES = f"""
+WITH marked AS (
+    SELECT *, nullif({host("referer")}, {host("url")}) AS external_host,
+        min(event_time) FILTER (ends_with({page("url")}, '/thanks')) OVER (PARTITION BY user_id, counter_id) AS goal
+    FROM ({_TIMED})
+),
+visitors AS (
+    SELECT counter_id, any_value(goal) AS goal, first(external_host ORDER BY event_time, external_host)
+        FILTER (external_host IS NOT NULL AND (goal IS NULL OR event_time <= goal)) AS source_host
+    FROM marked GROUP BY user_id, counter_id
+)
+SELECT counter_id, source_host, count(*) AS users, count(goal) AS converted_users, count(goal) / count(*) AS conversion
+FROM visitors GROUP BY counter_id, source_host
+"""
+
 
 def _usual(column: str) -> str:
     return f"""

@@ -12,7 +12,8 @@ from clicklens.operators.groups import with_group_value
 from clicklens.operators.sequences import with_previous
 from clicklens.sources.schemas import USER_ON_SITE
 from clicklens.sources.scratch import materialize
-from clicklens.visitors.sessions import SESSION_GAP, timed_hits
+from clicklens.traffic.content import with_source
+from clicklens.visitors.sessions import SESSION_GAP, sessionize, timed_hits
 
 CHECKOUT_STEPS: Mapping[str, Callable[[Column], Column]] = {
     "item": lambda page: page.contains("/item/"),
@@ -53,6 +54,37 @@ def page_transitions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def landing_pages(hits: DataFrame) -> DataFrame:
+    """Per site and page on which sessions begin: how many do, how many end at once, and how long they last."""
+    sessions = sessionize(hits).withColumn("page", page_of("entry_url")).dropna(subset=["page"])
+    return sessions.groupBy("counter_id", "page").agg(
+        row_count().alias("sessions"),
+        F.avg((F.col("hits") == 1).cast("double")).alias("bounce_rate"),
+        F.avg("hits").alias("avg_hits"),
+        (F.avg(micros_between("session_start", "session_end")) / SECOND).alias("avg_seconds"),
+    )
+
+
+def conversion_sources(hits: DataFrame, is_goal: Callable[[Column], Column] = CHECKOUT_STEPS["thanks"]) -> DataFrame:
+    """Per site, which external host first brought each visitor, and how many of those visitors reached the goal.
+
+    A visitor belongs to the earliest external referer that is not later than their first goal page, the
+    least host on a tie, or to a null ``source_host`` without one. Both are minima, so nothing is sorted.
+    """
+    sourced = with_source(timed_hits(hits))
+    referral = F.when(F.isnotnull("source_host"), F.struct("event_time", "source_host"))
+    visitors = sourced.groupBy(*USER_ON_SITE).agg(
+        F.min(referral).alias("referral"),
+        F.min(F.when(is_goal(page_of("url")), F.col("event_time"))).alias("converted_at"),
+    )
+    in_time = F.isnull("converted_at") | (F.col("referral.event_time") <= F.col("converted_at"))
+    return visitors.groupBy("counter_id", F.when(in_time, F.col("referral.source_host")).alias("source_host")).agg(
+        row_count().alias("users"),
+        F.count("converted_at").alias("converted_users"),
+        (F.count("converted_at") / row_count()).alias("conversion"),
+    )
+
+
 def _steps_after(views: Column, steps_done: Column) -> Column:
     """How many steps are done after a slot's sorted views. An instant completes one step at most."""
 

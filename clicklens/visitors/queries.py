@@ -31,6 +31,16 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.funnel(tables.hits(spark, data_dir))
 
 
+def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages on which sessions begin, with their bounce rate and session length."""
+    return journeys.landing_pages(tables.hits(spark, data_dir))
+
+
+def conversion_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts that first brought each site's visitors, and how many of them completed an order."""
+    return journeys.conversion_sources(tables.hits(spark, data_dir))
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per visitor from both logs."""
     return audience.user_profiles(tables.hits(spark, data_dir), tables.visits(spark, data_dir))

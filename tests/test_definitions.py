@@ -40,6 +40,8 @@ DEFINITIONS = {
     "burst_users": visitors.BURST_USERS,
     "page_transitions": visitors.PAGE_TRANSITIONS,
     "checkout_funnel": visitors.CHECKOUT_FUNNEL,
+    "landing_pages": visitors.LANDING_PAGES,
+    "conversion_sources": visitors.CONVERSION_SOURCES,
     "user_profiles": visitors.USER_PROFILES,
     "weekly_retention": visitors.WEEKLY_RETENTION,
     "rolling_active_users": visitors.ROLLING_ACTIVE_USERS,
@@ -73,6 +75,7 @@ DEFINITIONS = {
     "event_log_summary": runs.EVENT_LOG_SUMMARY,
     "stage_task_skew": runs.STAGE_TASK_SKEW,
     "executor_load": runs.EXECUTOR_LOAD,
+    "task_concurrency": runs.TASK_CONCURRENCY,
     "compare_run_settings": runs.RUN_SETTINGS_COMPARISON,
     "job_timeline": runs.JOB_TIMELINE,
     "job_critical_path": runs.JOB_CRITICAL_PATH,

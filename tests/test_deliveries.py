@@ -1,5 +1,7 @@
 """Loads and merges that are repeated, or stopped at their worst moments. All lines are made up for the tests."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType
@@ -100,12 +102,13 @@ def test_files_are_loaded_once_wherever_the_run_stops(spark, awkward_data, tmp_p
     def loader():
         return FileLoader(spark, str(tmp_path), tsv.HIT_FILES)
 
-    first = loader().load(lines, max_files=2)
+    first = loader().load_next(lines, count=2)
     with stop_before_commit(1), pytest.raises(Stopped):
-        loader().load(lines, max_files=3)
+        loader().load_next(lines, count=3)
     assert sorted(rows_of(loader().ledger(), "file_name")) == [(name,) for name in first]
-    assert not set(loader().load(lines)) & set(first)
-    assert loader().load(lines) == []
+    assert not set(loader().load_next(lines, count=1)) & set(first)
+    loader().load_all(lines, count=3)
+    assert loader().load_next(lines) == []
 
     rows = tsv.parse(lines, tsv.HIT_FILES).select(*schemas.HITS.names, "file_name")
     assert_same_rows(loader().table.read(), rows)
@@ -117,13 +120,13 @@ def test_files_are_loaded_once_wherever_the_run_stops(spark, awkward_data, tmp_p
 def test_a_restart_does_not_open_finished_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "a.tsv").write_text(hit_line(1))
+    (inbox / "a.tsv.gz").write_bytes(gzip.compress(hit_line(1).encode()))
     loader = FileLoader(spark, str(tmp_path / "store"), tsv.HIT_FILES)
-    loader.load(text.read_text(spark, str(inbox)))
-    (inbox / "b.tsv").write_text(hit_line(2))
-    listed = text.read_text(spark, str(inbox))
-    (inbox / "a.tsv").unlink()
-    assert loader.load(listed) == ["b.tsv"]
+    loader.load_all(text.read_text(spark, str(inbox)))
+    (inbox / "a.tsv.gz").write_text("reading this would fail, since it is not compressed")
+    (inbox / "b c+.tsv").write_text(hit_line(2))
+    lines, files = text.read_text(spark, str(inbox)), text.list_files(spark, str(inbox))
+    assert loader.load_next(lines, files) == ["b c+.tsv"]
     assert_same_rows(rows_of(loader.table.read(), "watch_id"), [(1,), (2,)])
 
 

@@ -156,3 +156,20 @@ def test_a_sparse_join_beside_one_sided_hot_keys_is_still_sized_right(spark):
     left = spark.range(200_000).select(F.least("id", F.lit(100_000)).alias("key"))
     right = spark.range(99_990, 300_000).select(F.when(F.col("id") >= 100_000, -F.col("id")).otherwise(F.col("id")))
     assert rows_of(diagnostics.estimate_join_size(left, right.toDF("key"), ["key"])) == [(200_000, 200_010, 10)]
+
+
+def test_the_predicted_shuffle_balance_is_that_of_a_real_shuffle(spark, awkward_data):
+    keys = ["user_id", "counter_id"]
+    hits, visits = (load(spark, awkward_data).select(*keys).dropna() for load in (tables.hits, tables.visits))
+
+    def partition_sizes(rows, count):
+        placed = rows.repartition(count, *keys).groupBy(F.spark_partition_id()).count()
+        return [size for (size,) in rows_of(placed, "count")]
+
+    expected = []
+    for count in (3, 50):
+        inputs, outputs = partition_sizes(hits.unionAll(visits), count), partition_sizes(hits.join(visits, keys), count)
+        figures = [figure for sizes in (inputs, outputs) for figure in (max(sizes), max(sizes) * count / sum(sizes))]
+        expected.append((count, len(inputs), *figures))
+    logs = tables.hits(spark, awkward_data), tables.visits(spark, awkward_data)
+    assert_same_rows(diagnostics.shuffle_balance(*logs, keys, [3, 50]), expected)

@@ -1,6 +1,7 @@
 """Parsing of delivered lines. The damaged lines here are made up for the tests."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql.types import DateType, IntegerType, LongType, ShortType, StringType, TimestampType
@@ -70,6 +71,18 @@ def test_the_null_token_can_be_changed(spark):
     assert rows_of(tsv.parse(lines, LAYOUT, null_token="NULL"), "t") == [(None,), ("\\N",)]
 
 
+def test_quotes_around_any_field_are_dropped(spark):
+    lines = lines_frame(spark, ['"1"\t"\\N"\t""\t"a\tb\\"\t"2024-01-02 03:04:05"\t"2024-01-02', '2\t5\t7\t"'])
+    assert_same_rows(tsv.parse(lines, LAYOUT), [(1, None, None, "a\tb\\", TIME, DATE), (2, 5, 7, "", None, None)])
+
+
+def test_the_generated_code_stays_small_enough_to_be_compiled(spark, capsys):
+    lines = tables.hit_lines(spark, shared_data("sf0.001"))
+    for step in (tsv.parse, tsv.malformed, tsv.accepted):
+        step(lines, tsv.HIT_FILES).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_the_row_count_does_not_depend_on_the_columns_read(all_lines):
     rows = tsv.parse(all_lines, LAYOUT)
     assert rows.count() == len(rows_of(rows, "d")) == len(CASES)
