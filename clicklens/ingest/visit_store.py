@@ -6,12 +6,11 @@ from pyspark.sql.types import LongType, StringType
 
 from clicklens.ingest.loads import quarantine_rows
 from clicklens.operators.joins import skew_join
-from clicklens.operators.merge import upsert
 from clicklens.quality.cleaning import VISIT_STATE, current_visits, net_visit_states
 from clicklens.sources import tsv
 from clicklens.sources.schemas import VISITS, schema_of
 from clicklens.sources.tables import write_parquet
-from clicklens.sources.versioned import VersionedTable
+from clicklens.sources.versioned import VersionedTable, partitions_in
 
 _STATE_FIELDS = [VISITS[name] for name in VISIT_STATE]
 
@@ -37,9 +36,13 @@ class VisitStore:
             self.table.commit(self._current(self._states.read(), label), label)
         elif label not in self.table.labels():
             touched = self._states.rows_of(change).select("visit_id").distinct()
-            history = skew_join(self._states.read(), touched, ["visit_id"], "left_semi")
+            # The states of a visit may lie in any days. Only the ids are searched; only those days are read.
+            filed = self._states.read().select("visit_id", "start_date").distinct()
+            days = partitions_in(filed.join(touched, "visit_id", "left_semi"), "start_date")
+            history = skew_join(self._states.read(days), touched, ["visit_id"], "left_semi")
             states = history.groupBy(*VISIT_STATE).agg(F.sum("net").alias("net"))
-            upsert(self.table, self._current(states, label), ["visit_id"], label, replaced_keys=touched)
+            kept = self.table.read(days).join(touched, "visit_id", "left_anti")
+            self.table.commit(kept.unionByName(self._current(states, label)), label, replacing=days)
 
     def apply_delivery(self, lines: DataFrame, delivery: str) -> None:
         """Apply the sound lines of a delivery once, and set the others aside in ``quarantine/<delivery>``."""

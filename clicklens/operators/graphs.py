@@ -94,36 +94,47 @@ def hop_counts(roots: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) ->
     return _union(settled + recent)
 
 
+def _between_different(edges: DataFrame) -> DataFrame:
+    low, high = F.least("source", "target"), F.greatest("source", "target")
+    return edges.where(low < high).select(low.alias("source"), high.alias("target")).distinct()
+
+
+def _choose_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
+    """Label each node with the node of least hash among itself and its neighbours, and find the hubs."""
+    source_rank, target_rank = F.xxhash64(F.lit(seed), "source"), F.xxhash64(F.lit(seed), "target")
+    ends = edges.select(
+        F.explode(F.array("source", "target")).alias("node"),
+        F.when(source_rank < target_rank, F.col("source")).otherwise(F.col("target")).alias("candidate"),
+        F.least(source_rank, target_rank).alias("rank"),
+    )
+    choices = ends.groupBy("node").agg(F.min_by("candidate", "rank").alias("component"), row_count().alias("degree"))
+    labels, found = materialize_measured(choices, "labels", degree=F.max("degree"))
+    has_hubs = found["degree"] > rows_per_piece(edges.sparkSession)
+    return labels.drop("degree"), HotKeys.from_sizes(labels, ["node"], "degree") if has_hubs else HotKeys()
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    joined = skew_join(rows, labels.select("node", "component").toDF(column, "_new"), [column], "left", hot=hubs)
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that has an edge to another; the label is one of its nodes.
 
     Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node joins the neighbour,
     or itself, with the least hash, and the edges move to the chosen nodes. A constant share of the
     nodes is expected to vanish each time, so even a long chain needs a logarithmic number of steps.
+    The labels of all steps are then composed, from the last and smallest back to the first.
     """
-
-    def between_different(rows: DataFrame) -> tuple[DataFrame, int]:
-        low, high = F.least("source", "target"), F.greatest("source", "target")
-        return _counted(rows.where(low < high).select(low.alias("source"), high.alias("target")).distinct(), "edges")
-
-    def relabel(rows: DataFrame, size: int, column: str, labels: DataFrame) -> DataFrame:
-        mapping = labels.select(F.col("node").alias(column), F.col("component").alias("_new"))
-        joined = skew_join(rows, mapping, [column], "left", hot=_hubs(rows, size, [column]))
-        return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-    edges, size = between_different(edges)
+    edges, remaining = _counted(_between_different(edges), "edges")
     steps = []
-    while size or not steps:
-        ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "source", "target")
-        seed = F.lit(len(steps))
-        source_rank, target_rank = F.xxhash64(seed, "source"), F.xxhash64(seed, "target")
-        candidate = F.when(source_rank < target_rank, F.col("source")).otherwise(F.col("target"))
-        choices = ends.groupBy("node").agg(F.min_by(candidate, F.least(source_rank, target_rank)).alias("component"))
-        labels, labelled = _counted(choices, "labels")
-        steps.append((labels, labelled))
-        edges, size = between_different(relabel(relabel(edges, size, "source", labels), size, "target", labels))
+    while remaining or not steps:
+        labels, hubs = _choose_neighbours(edges, seed=len(steps))
+        steps.append((labels, hubs))
+        moved = _relabel(_relabel(edges, "source", labels, hubs), "target", labels, hubs)
+        edges, remaining = _counted(_between_different(moved), "edges")
 
     components, _ = steps.pop()
-    for labels, labelled in reversed(steps):
-        components = materialize(relabel(labels, labelled, "component", components), "components")
+    for labels, hubs in reversed(steps):
+        components = _relabel(labels, "component", components, hubs)
     return components

@@ -11,10 +11,10 @@ from clicklens.functions.aggregates import row_count
 
 # The session setting for the most rows of one key that a task should get, and its default.
 ROWS_PER_PIECE_SETTING = "spark.clicklens.rowsPerPiece"
-DEFAULT_ROWS_PER_PIECE = 100_000
+DEFAULT_ROWS_PER_PIECE = 25_000
 MAX_HOT_KEYS = 1_000
 
-_SAMPLED_ROWS_PER_PIECE = 100
+_SAMPLED_ROWS_PER_PIECE = 50
 _PIECES_PER_SHUFFLE_PARTITION = 4
 
 
@@ -47,8 +47,18 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / limit)
         sample = rows.select(*keys).sample(fraction=fraction, seed=0)
         sizes = sample.groupBy(F.xxhash64(*keys).alias("key")).agg((row_count() / fraction).alias("rows"))
+        return cls._above(sizes, limit)
+
+    @classmethod
+    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
+        """The hot keys according to a table that already has one row per key with its ``size``."""
+        hashed = sizes.select(F.xxhash64(*keys).alias("key"), F.col(size).alias("rows"))
+        return cls._above(hashed, rows_per_piece(sizes.sparkSession))
+
+    @classmethod
+    def _above(cls, sizes: DataFrame, limit: int) -> "HotKeys":
         hottest = sizes.where(F.col("rows") > limit).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS)
-        most = _PIECES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
+        most = _PIECES_PER_SHUFFLE_PARTITION * shuffle_partitions(sizes.sparkSession)
         return cls({key: min(most, math.ceil(size / limit)) for key, size in hottest.collect()})
 
     def __bool__(self) -> bool:

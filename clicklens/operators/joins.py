@@ -25,7 +25,7 @@ def scatter(rows: DataFrame, pieces: Column) -> DataFrame:
     The task number spreads exact copies of a row too. Unlike a random salt, a task that is run
     again after a lost executor picks the same piece.
     """
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
+    spread = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), pieces)
     return rows.withColumn(PIECE, F.when(pieces > 1, spread).otherwise(0).cast("int"))
 
 

@@ -8,21 +8,17 @@ from clicklens.operators.joins import join_null_safe
 from clicklens.sources.versioned import VersionedTable, partitions_in
 
 
-def upsert(
-    table: VersionedTable, rows: DataFrame, keys: Sequence[str], label: str, replaced_keys: DataFrame | None = None
-) -> None:
+def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], label: str) -> None:
     """Replace the stored rows that share a key with ``rows``, and insert the rest, once per label.
 
-    The table holds one row per key, and null is a key value. Pass ``replaced_keys`` to also delete
-    keys that have no new row. A partition is rewritten only if it loses a row, and if the
-    partition column is among the keys, no other partition is even read.
+    The table holds one row per key, and null is a key value. If the partition column is among the
+    keys, only the partitions of ``rows`` are read and rewritten. Otherwise the keys of all
+    partitions are searched, and those that lose a row are rewritten.
     """
     if label in table.labels():
         return
-    replaced = (rows if replaced_keys is None else replaced_keys).select(*keys)
-    if table.partition_by in keys:
-        losing = partitions_in(replaced, table.partition_by)
-    else:
-        losing = partitions_in(join_null_safe(table.read(), replaced, keys, "left_semi"), table.partition_by)
+    replaced = rows.select(*keys)
+    holders = replaced if table.partition_by in keys else join_null_safe(table.read(), replaced, keys, "left_semi")
+    losing = partitions_in(holders, table.partition_by)
     kept = join_null_safe(table.read(losing), replaced, keys, "left_anti")
     table.commit(kept.unionByName(rows), label, replacing=losing)

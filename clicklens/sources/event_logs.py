@@ -5,6 +5,9 @@ application, ``file_path`` and ``line``. Job, stage and task ids are unique only
 ``app``. Each kind is parsed with just the fields it needs, and only from lines that name it.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,14 +60,11 @@ def events(lines: DataFrame, fields: str, *kinds: str) -> DataFrame:
     Parsing a line as the only element of an array also rejects anything after its closing brace.
     """
     line = F.col("line")
+    if kinds:
+        lines = lines.where(reduce(operator.or_, (line.contains(f"SparkListener{kind}") for kind in kinds)))
     candidates = lines.select(
         F.regexp_extract("file_path", "eventlog_v2_([^/]*)/", 1).alias("app"), "line_id", "line"
     ).where((F.col("app") != "") & line.rlike(r"\A\s*\{"))
-    if kinds:
-        named = F.lit(False)
-        for kind in kinds:
-            named = named | line.contains(f"SparkListener{kind}")
-        candidates = candidates.where(named)
     options = {"allowSingleQuotes": "false"}
     objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<Event string, {fields}>>", options)
     parsed = candidates.select("app", "line_id", F.explode(F.array(objects)).alias("objects"))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import BinaryType, DateType, IntegerType, LongType, StringType, TimestampType
 
 from clicklens.functions.aggregates import row_count
 from clicklens.functions.times import utc_day, utc_hour_start
 from clicklens.operators.incremental import refresh_days
-from clicklens.operators.joins import join_null_safe
 from clicklens.sources import tsv
 from clicklens.sources.schemas import HITS, schema_of
 from clicklens.sources.tables import read_parquet
@@ -36,20 +35,25 @@ class HitIngest(StreamJob):
 class DistinctHits(TableJob):
     """Appends each distinct hit row once, however much later a repeat arrives.
 
-    The output is its own state: a repeat has the same ``event_date``, so a batch is compared only
-    with the days that it holds. Copies within a batch are merged before they are shuffled.
+    The output is its own state. A repeat has the same ``event_date`` and the same SHA-256 ``digest``, so
+    a batch reads just that column of just its days. Copies within a batch are merged before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/hits", HITS, "event_date")
+        self.table = VersionedTable(spark, f"{folder}/hits", schema_of(*HITS, digest=BinaryType()), "event_date")
 
     def plan(self, hits: DataFrame) -> DataFrame:
-        return hits.select(*HITS.names)
+        exact = F.struct(*HITS.names).withField("event_time", F.unix_micros("event_time"))
+        return hits.select(*HITS.names, F.unhex(F.sha2(F.to_json(exact), 256)).alias("digest"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        seen = self.table.read(partitions_in(batch, "event_date"))
-        self.table.commit(join_null_safe(batch.distinct(), seen, HITS.names, "left_anti"), label)
+        seen = self.table.read(partitions_in(batch, "event_date")).select("digest")
+        distinct = batch.groupBy("digest").agg(F.first(F.struct(*HITS.names)).alias("hit"))
+        self.table.commit(distinct.join(seen, "digest", "left_anti").select("hit.*", "digest"), label)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("digest")
 
 
 class HourlyTraffic(TableJob):

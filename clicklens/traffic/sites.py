@@ -28,7 +28,7 @@ def daily_counter_report(hits: DataFrame, visits: DataFrame) -> DataFrame:
         row_count().alias("hits"), F.count_distinct("user_id").alias("unique_users")
     )
     timed_visits = signs_where(F.col("duration").isNotNull())
-    seconds = F.sum(sign * F.col("duration").cast("double"))
+    seconds = F.sum(F.col("sign") * F.col("duration").cast("decimal(19,0)")).cast("double")
     reported = visits.groupBy("counter_id", F.col("start_date").alias("day")).agg(
         F.sum(sign).alias("visits"),
         signs_where(F.col("is_new") == 1).alias("new_visits"),

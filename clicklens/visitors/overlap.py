@@ -19,7 +19,7 @@ from clicklens.sources.schemas import USER_ON_SITE
 from clicklens.sources.scratch import materialize, materialize_measured
 
 NO_COOKIE_USER = 0
-MAX_PAIRED_SITES = 32
+MAX_PAIRED_SITES = 200
 
 _PAIR = ["counter_id", "other_counter_id"]
 _CLASSES_FAN_OUT = 100
@@ -58,7 +58,8 @@ def _add_roamers(pairs: DataFrame, roamers: DataFrame, sites: DataFrame, k: int)
         F.col("other_counter_id").alias("counter_id"), "site_class"
     )
     classes_of_roamer = skew_join(roamers, exemplars, ["counter_id"]).select("user_id", "site_class")
-    with_class = skew_join(roamers, classes_of_roamer, ["user_id"], hot=HotKeys.of(roamers, ["user_id"], _CLASSES_FAN_OUT))
+    widest = HotKeys.of(roamers, ["user_id"], _CLASSES_FAN_OUT)
+    with_class = skew_join(roamers, classes_of_roamer, ["user_id"], hot=widest)
     roaming = materialize(with_class.groupBy("counter_id", "site_class").agg(row_count().alias("roamers")), "roaming")
 
     lifted = skew_join(roaming, smallest, ["site_class"]).select(*_PAIR, F.col("roamers").alias("shared_users"))

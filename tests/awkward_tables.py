@@ -214,7 +214,8 @@ class _Maker(random.Random):
         rows = []
         for number in range(count):
             line = json.dumps(self.event(), separators=(",", ":"))
-            damaged = [line[: self.randrange(len(line))], line[:-1], line + line, f"[{line}]", f" {line} ", "null", "{}"]
+            cut = line[: self.randrange(len(line))]
+            damaged = [cut, line[:-1], line + line, f"[{line}]", f" {line} ", "null", "{}"]
             text = self.choice(damaged) if self.random() < 0.1 else line
             rows.append({"line_id": number * 40_000, "file_path": self.choice(paths), "line": text})
         self.shuffle(rows)

@@ -65,11 +65,10 @@ def test_readers_see_neither_staged_rows_nor_later_changes(spark, notes):
     assert before.count() == 3 and len(notes.superseded_folders()) == 2
 
 
-def test_an_upsert_moves_and_deletes_rows_and_spares_other_partitions(spark, notes):
-    untouched = files_of(notes.read())[f"day={NULL_PARTITION}"]
-    replaced = frame(spark, "id int", [(1,), (2,)])
-    upsert(notes, frame(spark, NOTES, [(1, day(5), "moved")]), ["id"], "second", replaced_keys=replaced)
-    assert_same_rows(notes.read(), [(1, day(5), "moved"), (3, None, "c")])
+def test_an_upsert_moves_and_inserts_rows_and_spares_other_partitions(spark, notes):
+    untouched = files_of(notes.read())[f"day={day(1)}"]
+    upsert(notes, frame(spark, NOTES, [(1, day(5), "moved"), (3, None, "changed"), (4, day(1), "new")]), ["id"], "next")
+    assert_same_rows(notes.read(), [(1, day(5), "moved"), (2, day(1), "b"), (3, None, "changed"), (4, day(1), "new")])
     assert untouched in notes.read().inputFiles()
 
 
