@@ -5,6 +5,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,10 +52,10 @@ _STREAMS = {
 }
 _STREAM_INPUTS = {
     "text": text_stream,
-    "hits": lambda spark, path: parquet_stream(spark, path, schemas.HITS),
-    "visits": lambda spark, path: parquet_stream(spark, path, schemas.VISITS),
-    "trips": lambda spark, path: parquet_stream(spark, path, schemas.TRIPS),
-    "zones": lambda spark, path: tables.read_parquet(spark, path, schemas.ZONES),
+    "hits": partial(parquet_stream, schema=schemas.HITS),
+    "visits": partial(parquet_stream, schema=schemas.VISITS),
+    "trips": partial(parquet_stream, schema=schemas.TRIPS),
+    "zones": lambda spark, path, **_: tables.read_parquet(spark, path, schemas.ZONES),
 }
 _PARAMETER_TYPES = {int: int, datetime.date: datetime.date.fromisoformat}
 
@@ -112,7 +113,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if len(args.inputs) != len(kinds):
         raise ValueError(f"{args.job} takes these input folders: {', '.join(kinds)}")
     job = job_class(spark, args.output)
-    inputs = (_STREAM_INPUTS[kind](spark, path) for kind, path in zip(kinds, args.inputs, strict=True))
+    options = dict(args.option)
+    inputs = (_STREAM_INPUTS[kind](spark, path, **options) for kind, path in zip(kinds, args.inputs, strict=True))
     job.start(*inputs, interval=args.every).awaitTermination()
     return job.result()
 
@@ -155,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inputs", nargs="+", metavar="FOLDER")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" or so; else catch up and stop')
+    pairs(stream, "--option", "an option of the file source, such as maxBytesPerTrigger=50g")
     return parser
 
 

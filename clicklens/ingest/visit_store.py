@@ -43,6 +43,7 @@ class VisitStore:
             states = history.groupBy(*VISIT_STATE).agg(F.sum("net").alias("net"))
             kept = self.table.read(days).join(touched, "visit_id", "left_anti")
             self.table.commit(kept.unionByName(self._current(states, label)), label, replacing=days)
+            self._states.compact(f"{label}-compacted")
 
     def apply_delivery(self, lines: DataFrame, delivery: str) -> None:
         """Apply the sound lines of a delivery once, and set the others aside in ``quarantine/<delivery>``."""

@@ -22,3 +22,4 @@ def refresh_days(
     """
     days = ledger.commit(facts, label).partitions
     report.commit(summarise(ledger.read(days)), label, replacing=days)
+    ledger.compact(f"{label}-compacted")

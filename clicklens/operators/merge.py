@@ -22,3 +22,4 @@ def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], label: s
     losing = partitions_in(holders, table.partition_by)
     kept = join_null_safe(table.read(losing), replaced, keys, "left_anti")
     table.commit(kept.unionByName(rows), label, replacing=losing)
+    table.compact(f"{label}-compacted")

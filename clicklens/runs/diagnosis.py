@@ -76,7 +76,7 @@ def diagnose_slow_runs(lines: DataFrame, limits: Limits = Limits()) -> DataFrame
     """One row per slow run: its ``bottleneck``, the stage where it hurts most and the ``setting`` to change.
 
     A run is slow if it is long in itself or slower than the median run of the same name. Without any
-    symptom its bottleneck is ``unclear``.
+    symptom its bottleneck is ``unclear``. The price of each symptom is given as ``skew_ms`` and so on.
     """
     symptoms = F.array(
         *(F.struct(F.lit(name).alias("bottleneck"), ms.alias("lost_ms")) for name, ms in _lost_time(limits).items())
@@ -87,7 +87,9 @@ def diagnose_slow_runs(lines: DataFrame, limits: Limits = Limits()) -> DataFrame
         F.max(F.struct("lost_ms", "stage_id"))["stage_id"].alias("worst_stage_id"),
     )
     worst = F.max(F.struct("lost_ms", "bottleneck", "worst_stage_id")).alias("worst")
-    verdicts = per_symptom.groupBy("app").agg(worst).select("app", "worst.*")
+    evidence = {f"{name}_ms": F.when(F.col("bottleneck") == name, F.col("lost_ms")) for name in REMEDIES}
+    per_run = per_symptom.groupBy("app").agg(worst, *(F.sum(ms).alias(name) for name, ms in evidence.items()))
+    verdicts = per_run.select("app", "worst.bottleneck", "worst.worst_stage_id", *evidence)
 
     runs = materialize(event_logs.finished_runs(lines), "runs")
     compared = with_group_value(runs, ["app_name"], lambda ms: F.percentile_approx(ms, 0.5), "run_ms", "typical_run_ms")
@@ -105,7 +107,7 @@ def diagnose_slow_runs(lines: DataFrame, limits: Limits = Limits()) -> DataFrame
             "run_ms",
             "typical_run_ms",
             F.coalesce("bottleneck", F.lit("unclear")).alias("bottleneck"),
-            F.coalesce("lost_ms", F.lit(0)).alias("lost_ms"),
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in evidence),
             "worst_stage_id",
             by_bottleneck({name: F.lit(setting) for name, (setting, _) in REMEDIES.items()}).alias("setting"),
             by_bottleneck({name: F.col(column) for name, column in _LOGGED_SETTINGS.items()}).alias("current_value"),

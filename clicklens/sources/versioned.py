@@ -20,6 +20,7 @@ from clicklens.sources.tables import read_folders
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 INITIAL_LOAD = "initial"
+MAX_WRITES_PER_PARTITION = 100
 
 
 @dataclass(frozen=True)
@@ -108,6 +109,12 @@ class VersionedTable:
         """Commit ``rows`` as the whole table."""
         return self.commit(rows, label, replacing=self._contents())
 
+    def compact(self, label: str) -> None:
+        """Rewrite the partitions that many small appends have split up. The rows stay the same."""
+        fragmented = [name for name, writes in self._contents().items() if len(writes) > MAX_WRITES_PER_PARTITION]
+        if fragmented:
+            self.commit(self.read(fragmented), label, replacing=fragmented)
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced partitions and abandoned writes, for a retention job to remove."""
         contents = self._contents()

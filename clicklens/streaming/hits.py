@@ -51,6 +51,7 @@ class DistinctHits(TableJob):
         seen = self.table.read(partitions_in(batch, "event_date")).select("digest")
         distinct = batch.groupBy("digest").agg(F.first(F.struct(*HITS.names)).alias("hit"))
         self.table.commit(distinct.join(seen, "digest", "left_anti").select("hit.*", "digest"), label)
+        self.table.compact(f"{label}-compacted")
 
     def result(self) -> DataFrame:
         return self.table.read().drop("digest")

@@ -12,7 +12,7 @@ from clicklens.ingest.hit_store import HitStore
 from clicklens.ingest.resumable import FileLoader
 from clicklens.ingest.visit_store import VisitStore
 from clicklens.operators.merge import upsert
-from clicklens.sources import schemas, tables, text, tsv
+from clicklens.sources import schemas, tables, text, tsv, versioned
 from clicklens.sources.versioned import NULL_PARTITION, VersionedTable
 from clicklens.taxi import queries as taxi
 from tests.support import (
@@ -65,6 +65,17 @@ def test_readers_see_neither_staged_rows_nor_later_changes(spark, notes):
     assert before.count() == 3 and len(notes.superseded_folders()) == 2
 
 
+def test_compaction_merges_only_fragmented_partitions(spark, notes, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_WRITES_PER_PARTITION", 2)
+    for number in (4, 5):
+        notes.commit(frame(spark, NOTES, [(number, day(0), "appended")]), f"append-{number}")
+        before = notes.read()
+        notes.compact(f"compact-{number}")
+    assert notes.labels() == ["first", "append-4", "append-5", "compact-5"]
+    assert_same_rows(notes.read(), before)
+    assert len(notes.read().inputFiles()) == 3 and len(notes.superseded_folders()) == 3
+
+
 def test_an_upsert_moves_and_inserts_rows_and_spares_other_partitions(spark, notes):
     untouched = files_of(notes.read())[f"day={day(1)}"]
     upsert(notes, frame(spark, NOTES, [(1, day(5), "moved"), (3, None, "changed"), (4, day(1), "new")]), ["id"], "next")

@@ -80,5 +80,6 @@ def test_each_planted_bottleneck_is_named(spark):
 
     found = diagnose_slow_runs(frame(spark, schemas.LOG_LINES, lines))
     assert_same_rows(found.select("app", "bottleneck"), [(name, name) for name in slow_runs])
-    remedy = rows_of(found.where("app = 'spill'"), "worst_stage_id", "setting", "current_value")
-    assert remedy == [(4, "spark.executor.memory", "512m")]
+    remedy = rows_of(found.where("app = 'spill'"), "worst_stage_id", "setting", "current_value", "skew_ms")
+    assert remedy == [(4, "spark.executor.memory", "512m", 0)]
+    assert rows_of(found.where("app = 'skew'"), "skew_ms", "spill_ms") == [(49_000, 0)]
