@@ -15,9 +15,9 @@ from clicklens.operators.groups import with_group_value
 from clicklens.operators.hot_keys import HotKeys, rows_per_piece, shuffle_partitions
 from clicklens.operators.joins import PIECE, replicate, scatter, skew_join
 from clicklens.operators.shaping import cached
-from clicklens.sources.scratch import materialize, materialize_measured
+from clicklens.sources.scratch import materialize_measured
 
-_LINKS_PER_PARTITION = 20_000
+_LINKS_PER_PARTITION = 100_000
 _LEVELS_BETWEEN_PRUNINGS = 4
 
 
@@ -34,38 +34,46 @@ def _hubs(edges: DataFrame, size: int, keys: Sequence[str]) -> HotKeys:
     return HotKeys.of(edges, keys) if size > rows_per_piece(edges.sparkSession) else HotKeys()
 
 
+def _numbered_links(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges between node ids, each with its ``weight``: the share of the source's score that it carries.
+
+    Every node also gets a weightless link to itself, so that each iteration has a row for it.
+    """
+    edges, size = _counted(edges, "edges")
+    links = with_group_value(edges, ["source"], F.count, "target", "out_links")
+    for end in ("source", "target"):
+        ids = nodes.select("node", "id").toDF(end, f"{end}_id")
+        links = skew_join(links, ids, [end], hot=_hubs(edges, size, [end]))
+    weighted = links.selectExpr("source_id AS source", "target_id AS target", "1 / out_links AS weight")
+    return _counted(weighted.unionAll(nodes.selectExpr("id", "id", "0D")), "links")
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node``, ``score`` and ``in_links`` for distinct ``nodes`` and distinct ``edges`` between them.
 
     A node without links out shares its score among all nodes. A score is a base that all nodes
     have in common plus what flowed in, so an iteration is one join and one sum over the edges.
     The base follows from the total flow, which is measured while the flow is written. The edges
-    are salted, partitioned and cached once, so an iteration shuffles only scores.
+    are numbered, salted, partitioned and cached once, so an iteration shuffles only scores.
     """
-    spark = nodes.sparkSession
-    nodes, node_count = _counted(nodes, "nodes")
-    edges, edge_count = _counted(edges, "edges")
-    links = materialize(with_group_value(edges, ["source"], F.count, "target", "out_links"), "links")
-    pieces = _hubs(links, edge_count, ["source"]).pieces_of(["source"])
-    partitions = min(shuffle_partitions(spark), 1 + edge_count // _LINKS_PER_PARTITION)
-    keys = ["source", PIECE]
-
-    base = 1 / max(node_count, 1)
-    inflow = nodes.withColumns({"flow": F.lit(0.0), "in_links": F.lit(0)})
+    if iterations < 1:
+        raise ValueError(f"at least one iteration is needed, not {iterations}")
+    nodes, node_count = _counted(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    links, link_count = _numbered_links(nodes, edges)
+    hubs = _hubs(links, link_count, ["source"])
+    keys, pieces = ["source", PIECE] if hubs else ["source"], hubs.pieces_of(["source"])
+    partitions = min(shuffle_partitions(nodes.sparkSession), 1 + link_count // _LINKS_PER_PARTITION)
+
+    even_share = 1 / max(node_count, 1)
+    scores = nodes.select(F.col("id").alias("source"), F.lit(even_share).alias("score"))
+    sums = F.expr("sum(score * weight) AS flow"), F.expr("count_if(weight > 0) AS in_links")
     with cached(scatter(links, pieces).repartition(partitions, *keys).sortWithinPartitions(*keys)) as links:
         for _ in range(iterations):
-            flows = replicate(inflow.selectExpr("node AS source", "flow"), pieces)
-            senders = links.join(flows, keys, "left").groupBy(F.col("target").alias("node"))
-            share = F.expr(f"({base}D + {damping}D * coalesce(flow, 0)) / out_links")
-            received = senders.agg(F.sum(share).alias("flow"), row_count().alias("in_links"))
+            received = links.join(replicate(scores, pieces) if hubs else scores, keys).groupBy("target").agg(*sums)
             inflow, total = materialize_measured(received, "inflow", flow=F.sum("flow"))
-            base = (1 - damping * total["flow"]) / max(node_count, 1)
-
-    return nodes.join(inflow, "node", "left").select(
-        "node",
-        (base + damping * F.coalesce("flow", F.lit(0.0))).alias("score"),
-        F.coalesce("in_links", F.lit(0)).cast("long").alias("in_links"),
-    )
+            base = (1 - damping * total["flow"]) * even_share
+            scores = inflow.selectExpr("target AS source", f"{base}D + {damping}D * flow AS score", "in_links")
+    return nodes.join(scores.withColumnRenamed("source", "id"), "id").drop("id")
 
 
 def hop_counts(roots: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,6 @@
 """The wide taxi run: inflate, widen, self-join on the skewed pickup zone, write, reread, aggregate and sort."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
@@ -15,32 +15,22 @@ from clicklens.taxi import shapes
 _GROUP = ["pu_location_id", "left_payment", "right_payment"]
 
 
-def _side_totals(wide: DataFrame, side: str, measure: Column) -> DataFrame:
-    located = wide.where(F.isnotnull("pu_location_id")).withColumn("measure", measure)
+def _side_totals(wide: DataFrame, side: str, measure: str) -> DataFrame:
+    located = wide.where(F.isnotnull("pu_location_id"))
     return located.groupBy("pu_location_id", F.col("payment_type").alias(f"{side}_payment")).agg(
         row_count().alias(f"{side}_rows"),
-        F.count("measure").alias(f"{side}_values"),
-        F.sum(F.col("measure").cast("double")).alias(f"{side}_sum"),
+        F.count(measure).alias(f"{side}_values"),
+        F.sum(F.col(measure).cast("double")).alias(f"{side}_sum"),
     )
 
 
-def _derived_totals(wide: DataFrame) -> DataFrame:
-    """The right side. Spark scans at most 100 columns in vectors, so the derived ones are summed in two halves."""
-    middle = shapes.DERIVED_COLUMNS // 2
-    lower = _side_totals(wide, "right", shapes.sum_of_derived(last=middle))
-    upper = _side_totals(wide, "right", shapes.sum_of_derived(first=middle + 1))
-    counts = (F.max(name).alias(name) for name in ("right_rows", "right_values"))
-    halves = lower.unionByName(upper).groupBy("pu_location_id", "right_payment")
-    return halves.agg(*counts, F.sum("right_sum").alias("right_sum"))
-
-
 def join_payment_groups(wide: DataFrame) -> DataFrame:
     """The self-join on the pickup zone, with each side reduced to its totals per payment type first.
 
     The busiest zone alone would make more pairs than a cluster can write, but every figure of the
     summary follows from these totals.
     """
-    return _side_totals(wide, "left", F.col("fare_cents")).join(_derived_totals(wide), "pu_location_id")
+    return _side_totals(wide, "left", "fare_cents").join(_side_totals(wide, "right", "w_total"), "pu_location_id")
 
 
 def summarise_pairs(joined: DataFrame) -> DataFrame:
@@ -56,12 +46,14 @@ def run(spark: SparkSession, trips_path: str, output: str, copies: int = shapes.
     """Write ``wide``, ``joined`` and ``summary`` under ``output`` and return the sorted summary.
 
     The wide table is kept as Parquet rather than in the cache: it is many times the input, it
-    outlives lost executors and the run, and each reader takes only the columns that it needs.
+    outlives lost executors and the run, and each reader takes only the columns that it needs. It has
+    the sum of the derived columns as ``w_total``, so the self-join reads four of its columns.
     """
     with step(spark, "inflate_and_widen", "Copy every trip and derive the wide columns"):
         # The rows are about to grow a hundredfold, so they are spread while they are still small.
         trips = read_parquet(spark, trips_path, TRIPS).repartition(shuffle_partitions(spark), "trip_id")
-        wide = write_parquet(inflate(shapes.with_derived_columns(trips), copies), f"{output}/wide")
+        widened = shapes.with_derived_columns(trips).withColumn("w_total", shapes.sum_of_derived())
+        wide = write_parquet(inflate(widened, copies), f"{output}/wide")
     with step(spark, "self_join", "Join the wide table with itself on the pickup zone and write the result"):
         joined = write_parquet(join_payment_groups(wide), f"{output}/joined")
     with step(spark, "aggregate_and_sort", "Summarise the rows read back and sort them"):

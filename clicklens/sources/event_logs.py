@@ -47,8 +47,8 @@ _APPLICATION_FIELDS = """
 
 
 def read_log_folders(spark: SparkSession, path: str) -> DataFrame:
-    """The log lines of the ``eventlog_v2_<app>/events_<n>_<app>`` files under ``path``."""
-    roll = F.regexp_extract("file_path", r"eventlog_v2_[^/]*/.*?events_([0-9]+)_", 1).try_cast("long")
+    """The log lines of the ``eventlog_v2_<app>/events_<n>_<app>`` files under ``path``, ordered by ``n``."""
+    roll = F.regexp_extract("file_name", "[0-9]+", 0).try_cast("long")
     line_id = F.shiftleft(F.coalesce(roll, F.lit(0)), _OFFSET_BITS) + F.col("line_id")
     return read_lines(spark, path).select(line_id.alias("line_id"), "file_path", "line")
 

@@ -77,7 +77,8 @@ def test_the_wide_run_keeps_its_table_and_returns_sorted_rows(spark, tmp_path):
     trips = tables.trips(spark, shared_data("sf0.001"))
     summary = taxi_wide_etl.run(spark, tables.path_of(shared_data("sf0.001"), "taxi_trips"), str(tmp_path))
     wide = spark.read.parquet(f"{tmp_path}/wide")
-    assert wide.count() == 10 * trips.count() and len(wide.columns) == len(trips.columns) + 101
+    assert wide.columns == [*trips.columns, *(f"w_{i}" for i in range(1, 101)), "w_total", "copy_id"]
+    assert wide.count() == 10 * trips.count()
     positions = [position for (position,) in rows_of(summary, "position")]
     assert positions == list(range(1, len(positions) + 1))
 
