@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.catalog import all_queries
 from clicklens.ingest import loads
+from clicklens.ingest.daily_traffic import DailyTraffic
+from clicklens.ingest.hit_store import HitStore
 from clicklens.ingest.resumable import FileLoader
+from clicklens.ingest.visit_store import VisitStore
 from clicklens.plans import skew_sweep, taxi_wide_etl, web_traffic
 from clicklens.runs import diagnosis, jobs, storage, tasks
 from clicklens.session import build_session
 from clicklens.sources import event_logs, schemas, tables, text, tsv
+from clicklens.sources.versioned import INITIAL_LOAD
 from clicklens.streaming import hits as hit_streams
 from clicklens.streaming.base import parquet_stream, text_stream
 from clicklens.streaming.logs import LogMonitor
@@ -104,6 +108,30 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loads.ingest_files(spark, args.files, args.output, layout, quotes=args.mode != "raw-quotes")
 
 
+def _merge_hits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    store = HitStore(spark, args.output)
+    if args.history:
+        store.initialise(tables.read_parquet(spark, args.history, schemas.HITS))
+    store.merge(text.read_lines(spark, args.files), args.delivery, order=["file_name", "line_id"])
+    return store.table.read()
+
+
+def _merge_visits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    store = VisitStore(spark, args.output)
+    if args.history:
+        store.apply(tables.read_parquet(spark, args.history, schemas.VISITS), INITIAL_LOAD)
+    store.apply_delivery(text.read_lines(spark, args.files), args.delivery)
+    return store.table.read()
+
+
+def _refresh_daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    traffic = DailyTraffic(spark, args.output)
+    if args.history:
+        traffic.add(tables.read_parquet(spark, args.history, schemas.HITS), INITIAL_LOAD)
+    traffic.add(tsv.read_files(spark, args.files, tsv.HIT_FILES), args.delivery)
+    return traffic.table.read()
+
+
 def _logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _LOG_REPORTS[args.report](event_logs.read_log_folders(spark, args.folder))
 
@@ -151,6 +179,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "load raw files into a typed table", files="tab-separated files", **output)
     ingest.add_argument("kind", choices=_LAYOUTS)
     ingest.add_argument("--mode", choices=["lenient", "raw-quotes", "strict", "resume"], default="lenient")
+    for name, handler, description in (
+        ("merge-hits", _merge_hits, "upsert a delivery into the stored hits"),
+        ("merge-visits", _merge_visits, "apply a delivery to the current visits"),
+        ("refresh-daily", _refresh_daily, "count a delivery into the daily traffic table"),
+    ):
+        merge = command(name, handler, description, files="the delivery's tab-separated files", **output)
+        merge.add_argument("delivery", help="its name; a name is applied once")
+        merge.add_argument("--history", metavar="PATH", help="a Parquet table to load first, once")
     report = command("logs", _logs, "report on Spark event logs", folder="the folder with the rolling logs")
     report.add_argument("report", choices=_LOG_REPORTS)
     stream = command("stream", _stream, "keep a table current as files arrive", **output)

@@ -8,9 +8,9 @@ from tests.support import settings, shared_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC on purpose: no result may depend on it."""
+    """A failed task gets a second attempt. The time zone is far from UTC because no result may depend on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

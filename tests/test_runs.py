@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clicklens import cli
+from clicklens.ingest import queries as deliveries
 from clicklens.plans import skew_sweep, taxi_wide_etl, web_traffic
 from clicklens.plans.steps import StepFailed
 from clicklens.session import job_group
@@ -105,6 +106,22 @@ def test_raw_files_can_be_loaded_queried_and_streamed(spark, raw_files, logs, tm
     assert_same_rows(spark.read.parquet(f"{tmp_path}/ranking"), reports.top_regions(logs[0]))
 
 
+@pytest.mark.parametrize(
+    "command, query, history",
+    [
+        ("merge-hits", deliveries.merge_hit_delivery, "web_hits"),
+        ("merge-visits", deliveries.upsert_visit_delivery, "web_visits"),
+        ("refresh-daily", deliveries.refresh_daily_traffic, "web_hits"),
+    ],
+)
+def test_a_delivery_of_files_merges_like_its_table_of_lines(spark, raw_files, tmp_path, command, query, history):
+    data = shared_data("sf0.01")
+    inputs = ["--files", raw_files[history == "web_visits"], "--history", tables.path_of(data, history)]
+    assert run_command(spark, command, "monday", *inputs, "--output", tmp_path / "job", "--save", tmp_path / "out") == 0
+    expected = query(spark, data).drop("touched", "refreshed")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select(*expected.columns), expected)
+
+
 def test_a_failure_gives_an_exit_status(spark, tmp_path, caplog):
     missing = tmp_path / "missing"
     assert run_command(spark, "web-traffic", "--hits", missing, "--visits", missing, "--output", tmp_path) == 1
