@@ -70,6 +70,16 @@ UNION ALL
 SELECT * FROM {_diagnosed("visit_lines", VISIT_FILES)} WHERE reason IS NOT NULL
 """
 
+FILE_LEDGER = " UNION ALL ".join(
+    f"""
+    SELECT '{layout.source}' AS source, file_name, count(*) AS lines, count(*) - count(loaded.line_id) AS blank_lines,
+        count(loaded.line_id) AS loaded_rows, count(loaded.line_id) - count({layout.date_column}) AS undated_rows,
+        min({layout.date_column}) AS first_date, max({layout.date_column}) AS last_date
+    FROM {lines} LEFT JOIN {parsed(lines, layout)} AS loaded USING (file_name, line_id) GROUP BY file_name
+    """
+    for lines, layout in (("hit_lines", HIT_FILES), ("visit_lines", VISIT_FILES))
+)
+
 MERGED_HITS = f"""
 WITH candidates AS (
     SELECT NULL AS line_id, * FROM web_hits

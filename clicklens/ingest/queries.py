@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clicklens.ingest.daily_traffic import DailyTraffic
 from clicklens.ingest.hit_store import HitStore
 from clicklens.ingest.loads import ingest_strictly
+from clicklens.ingest.resumable import FileLoader
 from clicklens.ingest.visit_store import VisitStore
 from clicklens.sources import tables, tsv
 from clicklens.sources.scratch import scratch_folder
@@ -25,6 +26,22 @@ def quarantine_tsv_lines(spark: SparkSession, data_dir: str, output: str | None
     return hits.unionByName(ingest_strictly(tables.visit_lines(spark, data_dir), tsv.VISIT_FILES, output))
 
 
+def resume_file_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_files: int = 5
+) -> DataFrame:
+    """Load every delivered file exactly once and return the ledger.
+
+    A first run stops after ``first_files`` of each kind, so that a fault shows before the bulk is
+    touched. A second run knows nothing of it but the ledger, and loads the rest.
+    """
+    output = output or scratch_folder(spark, "loaded-files")
+    offered = {tsv.HIT_FILES: tables.hit_lines(spark, data_dir), tsv.VISIT_FILES: tables.visit_lines(spark, data_dir)}
+    for layout, lines in offered.items():
+        FileLoader(spark, output, layout).load_next(lines, count=first_files)
+    hits, visits = (FileLoader(spark, output, layout).load_all(lines) for layout, lines in offered.items())
+    return hits.unionByName(visits)
+
+
 def merge_hit_delivery(
     spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = NEXT_DELIVERY
 ) -> DataFrame:

@@ -10,15 +10,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.aggregates import row_count
+from clicklens.functions.aggregates import row_count, total
 from clicklens.operators.groups import with_group_value
 from clicklens.operators.hot_keys import HotKeys, rows_per_piece, shuffle_partitions
-from clicklens.operators.joins import PIECE, replicate, scatter, skew_join
+from clicklens.operators.joins import PIECE, counted_join, replicate, scatter, skew_join
 from clicklens.operators.shaping import cached
 from clicklens.sources.scratch import materialize_measured
 
 _LINKS_PER_PARTITION = 100_000
-_LEVELS_BETWEEN_PRUNINGS = 4
+_STEPS_BETWEEN_PRUNINGS = 4
+_MAX_SHORTCUTS = 2_000_000
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -70,35 +71,53 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     with cached(scatter(links, pieces).repartition(partitions, *keys).sortWithinPartitions(*keys)) as links:
         for _ in range(iterations):
             received = links.join(replicate(scores, pieces) if hubs else scores, keys).groupBy("target").agg(*sums)
-            inflow, total = materialize_measured(received, "inflow", flow=F.sum("flow"))
-            base = (1 - damping * total["flow"]) * even_share
+            inflow, measured = materialize_measured(received, "inflow", flow=F.sum("flow"))
+            base = (1 - damping * measured["flow"]) * even_share
             scores = inflow.selectExpr("target AS source", f"{base}D + {damping}D * flow AS score", "in_links")
     return nodes.join(scores.withColumnRenamed("source", "id"), "id").drop("id")
 
 
+def _with_doubled_stride(paths: DataFrame, stride: int, scope: Sequence[str]) -> DataFrame | None:
+    """From the shortest paths of up to ``stride`` hops, those of up to twice as many; None if they are too many."""
+    by_middle = [*scope, "source"]
+    longest = paths.where(F.col("hops") == stride).select(*scope, "source", "target").toDF(*scope, "origin", "source")
+    (extensions,) = counted_join(longest, paths, by_middle).agg(total(F.col("join_rows").cast("double"))).first()
+    if extensions > _MAX_SHORTCUTS:
+        return None
+    extended = longest.join(paths, by_middle).select(*scope, "origin", "target", F.col("hops") + stride)
+    both = paths.select(*scope, "source", "target", "hops").unionAll(extended).where("source != target")
+    return both.groupBy(*scope, "source", "target").agg(F.min("hops").alias("hops"))
+
+
 def hop_counts(roots: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``depth`` of every ``node`` that can be reached from the distinct ``roots``, by breadth-first search.
 
-    The ``scope`` columns tell separate graphs apart, which are all searched at once. Every few
-    levels the edges into reached nodes are dropped, so a long thin tail of levels is cheap.
+    The ``scope`` columns tell separate graphs apart, which are all searched at once. Every few steps
+    the edges into reached nodes are dropped. What is left of a deep graph is thin, and as long as
+    it stays small its paths are doubled, so that one step covers ever more levels.
     """
     by_source, by_target, by_node = [*scope, "source"], [*scope, "target"], [*scope, "node"]
-    edges, size = _counted(edges, "edges")
-    hubs = _hubs(edges, size, by_source)
-    frontier, found = _counted(roots.select(*by_node, F.lit(0).alias("depth")), "level")
-    settled, recent = [], [frontier]
+    paths, size = _counted(edges.withColumn("hops", F.lit(1)), "paths")
+    hubs = _hubs(paths, size, by_source)
+    latest, found = _counted(roots.select(*by_node, F.lit(0).alias("depth")), "levels")
+    settled, recent, depth, stride = [], [latest], 0, 1
     while found:
-        if len(recent) == _LEVELS_BETWEEN_PRUNINGS:
+        if len(recent) == _STEPS_BETWEEN_PRUNINGS:
             reached = _union(recent).select(*scope, F.col("node").alias("target"))
-            popular = _hubs(edges, size, by_target)
-            edges, size = _counted(skew_join(edges, reached, by_target, "left_anti", hot=popular), "edges")
-            settled, recent = settled + recent, []
-        leaving = skew_join(edges, frontier.withColumnRenamed("node", "source"), by_source, hot=hubs)
-        arrivals = leaving.groupBy(*scope, F.col("target").alias("node")).agg((F.min("depth") + 1).alias("depth"))
+            unreached = skew_join(paths, reached, by_target, "left_anti", hot=_hubs(paths, size, by_target))
+            paths, size = _counted(unreached, "paths")
+            if settled and (doubled := _with_doubled_stride(paths, stride, scope)) is not None:
+                (paths, size), stride = _counted(doubled, "paths"), 2 * stride
+            settled, recent, hubs = settled + recent, [], _hubs(paths, size, by_source)
+
+        frontier = latest.where(F.col("depth") == depth).withColumnRenamed("node", "source")
+        leaving = skew_join(paths, frontier, by_source, hot=hubs).withColumnRenamed("target", "node")
+        arrivals = leaving.groupBy(*by_node).agg(F.expr("min(depth + hops) AS depth"))
         if recent:
             arrivals = arrivals.join(_union(recent), by_node, "left_anti")
-        frontier, found = _counted(arrivals, "level")
-        recent.append(frontier)
+        latest, found = _counted(arrivals, "levels")
+        recent.append(latest)
+        depth += stride
     return _union(settled + recent)
 
 

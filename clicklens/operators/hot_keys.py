@@ -69,11 +69,13 @@ class HotKeys:
         return len(self.pieces) < MAX_HOT_KEYS
 
     def contains(self, keys: Sequence[str]) -> Column:
-        return F.xxhash64(*keys).isin(*self.pieces) if self.pieces else F.lit(False)
+        if not self.pieces:
+            return F.lit(False)
+        columns, hashes = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{key}L" for key in self.pieces)
+        return F.expr(f"xxhash64({columns}) IN ({hashes})")
 
     def pieces_of(self, keys: Sequence[str]) -> Column:
         if not self.pieces:
             return F.lit(1)
-        hashes, counts = F.lit(list(self.pieces)).cast("array<long>"), F.lit(list(self.pieces.values()))
-        listed = F.map_from_arrays(hashes, counts.cast("array<int>"))[F.xxhash64(*keys)]
-        return F.when(self.contains(keys), listed).otherwise(1)
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
+        return F.when(self.contains(keys), F.expr(f"map({entries})")[F.xxhash64(*keys)]).otherwise(1)

@@ -5,12 +5,11 @@ visitor. Each side is therefore counted first, and the join multiplies counts. A
 row on the visit side and at most one per operating system and region remainder on the hit side.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.aggregates import row_count, total
+from clicklens.functions.aggregates import total
+from clicklens.operators.joins import counted_join
 from clicklens.sources.schemas import USER_ON_SITE
 
 # Hits pass a threshold from 0 to 99 if their region id modulo 100 is strictly above it.
@@ -26,16 +25,6 @@ def above_threshold(hits: DataFrame, threshold: int) -> DataFrame:
     return hits.where(region_remainder() > threshold)
 
 
-def counted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The inner join on ``keys`` as one row per key and value of the left's ``by`` columns.
-
-    ``left_rows`` and ``right_rows`` are the rows that meet and ``join_rows`` the pairs they make.
-    """
-    left_counts = left.groupBy(*keys, *by).agg(row_count().alias("left_rows"))
-    right_counts = right.groupBy(*keys).agg(row_count().alias("right_rows"))
-    return left_counts.join(right_counts, list(keys)).withColumn("join_rows", F.col("left_rows") * F.col("right_rows"))
-
-
 def pairs_per_os_and_site(hits: DataFrame, visits: DataFrame, threshold: int) -> DataFrame:
     """``cnt`` pairs per operating system and site, for the hits above one threshold."""
     joined = counted_join(above_threshold(hits, threshold), visits, USER_ON_SITE, by=["os"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.functions.draws import keyed_draw, stored_row_draw
+from clicklens.operators.joins import counted_join
 from clicklens.operators.shaping import cached, sample_rows
 from clicklens.skew import diagnostics, pairs, samples
 from clicklens.skew.samples import SkewScenario
@@ -73,12 +74,12 @@ def matching_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_day_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join of hits and visits on visitor and site where the dates are equal, one row per key and day."""
-    return pairs.counted_join(*_logs(spark, data_dir), [*USER_ON_SITE, "day"])
+    return counted_join(*_logs(spark, data_dir), [*USER_ON_SITE, "day"])
 
 
 def skewed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join of the sampled and skewed logs, one row per visitor and site."""
-    return pairs.counted_join(*_skewed_logs(spark, data_dir), USER_ON_SITE)
+    return counted_join(*_skewed_logs(spark, data_dir), USER_ON_SITE)
 
 
 def skewed_join_agg(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -81,6 +81,7 @@ DEFINITIONS = {
     "job_critical_path": runs.JOB_CRITICAL_PATH,
     "cached_storage_usage": runs.CACHED_STORAGE_USAGE,
     "quarantine_tsv_lines": ingest.QUARANTINED_LINES,
+    "resume_file_ingest": ingest.FILE_LEDGER,
     "merge_hit_delivery": ingest.MERGED_HITS,
     "upsert_visit_delivery": ingest.UPSERTED_VISITS,
     "refresh_daily_traffic": ingest.REFRESHED_DAILY_TRAFFIC,

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from clicklens.links import pages, queries, users
+from clicklens.operators import graphs
 from tests.support import assert_same_rows, hits_frame, sql_rows
 
 
@@ -87,6 +88,20 @@ def test_click_depth_follows_long_chains_hubs_and_cycles(spark):
     assert_same_rows(pages.click_depth(hits), plain_click_depth(moves))
 
 
+@pytest.mark.parametrize("length, max_shortcuts", [(400, 2_000_000), (40, 150)])
+def test_a_very_deep_site_is_searched_in_growing_strides(spark, monkeypatch, length, max_shortcuts):
+    monkeypatch.setattr(graphs, "_MAX_SHORTCUTS", max_shortcuts)
+    rng = random.Random(length)
+    chain = ["http://a", *(f"http://a/{step}" for step in range(1, length))]
+    steps = [(step, step + 1) for step in range(length - 1)]
+    steps += [(step, rng.randrange(max(0, step - 30), min(length, step + 4))) for step in range(0, length, 3)]
+    moves = {(1, None, chain[0]), *((1, chain[source], chain[target]) for source, target in steps)}
+    hits = hits_frame(spark, *({"counter_id": site, "referer": source, "url": url} for site, source, url in moves))
+    depths = pages.click_depth(hits)
+    assert_same_rows(depths, plain_click_depth(moves))
+    assert len({path.rpartition("/")[0] for path in depths.inputFiles()}) < 45
+
+
 def test_linked_user_groups(spark, data_dir):
     sightings = sql_rows(data_dir, "SELECT user_id, client_ip FROM web_hits")
     assert_same_rows(queries.linked_user_groups(spark, data_dir), plain_user_groups(sightings))
