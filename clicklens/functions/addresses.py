@@ -25,7 +25,9 @@ def is_home_page(page: Column) -> Column:
 def host_of(address: Column | str) -> Column:
     """The host in ASCII lower case, without port and leading ``www.``; null if there is none."""
     host = F.regexp_extract(address, r"://(?:[wW]{3}\.)?([^/?#:]*)", 1)
-    return _unless_empty(F.translate(host, string.ascii_uppercase, string.ascii_lowercase))
+    # translate is slow, and lower would change letters outside ASCII, so it only finds the few hosts to translate.
+    translated = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _unless_empty(F.when(F.lower(host) == host, host).otherwise(translated))
 
 
 def query_parameter(address: Column | str, name: str) -> Column:

@@ -68,8 +68,8 @@ def recommend_counters(hits: DataFrame, k: int = 5) -> DataFrame:
     )
     used = usage.select(*USER_ON_SITE, F.lit(True).alias("used"))
     votes = related.unionByName(_popular_candidates(usage, k)).unionByName(used, allowMissingColumns=True)
-    # Summing as decimals makes the order of ties independent of the order of the rows.
-    score = F.sum(F.col("vote").cast("decimal(18,9)")).alias("score")
+    # Whole numbers add up alike in any order, so ties fall the same way on every run.
+    score = F.sum((F.col("vote") * 1e9).cast("long")).alias("score")
     unused = votes.groupBy(*USER_ON_SITE).agg(score, F.count("used").alias("used")).where(F.col("used") == 0)
     ranked = top_k_per_group(unused, ["user_id"], largest_first("score", "counter_id"), k)
     return ranked.select("user_id", "position", "counter_id")

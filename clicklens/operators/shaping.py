@@ -21,6 +21,14 @@ def overwrite_where(rows: DataFrame, column: str, condition: Column, value) -> D
     return rows.withColumn(column, F.when(condition, replacement).otherwise(F.col(column)))
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Spark copies a plain column's expression into every filter that uses it. It does not do that to a generator.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def inflate(rows: DataFrame, factor: int) -> DataFrame:
     """``factor`` copies of every row from a single scan, told apart by ``copy_id``."""
     if factor < 1:

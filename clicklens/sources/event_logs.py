@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.operators.shaping import with_costly_column
 from clicklens.sources.text import read_lines
 
 _OFFSET_BITS = 40
@@ -67,7 +68,7 @@ def events(lines: DataFrame, fields: str, *kinds: str) -> DataFrame:
     ).where((F.col("app") != "") & line.rlike(r"\A\s*\{"))
     options = {"allowSingleQuotes": "false"}
     objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<Event string, {fields}>>", options)
-    parsed = candidates.select("app", "line_id", F.explode(F.array(objects)).alias("objects"))
+    parsed = with_costly_column(candidates, "objects", objects)
     whole = parsed.where(F.size("objects") == 1).select("app", "line_id", F.inline("objects"))
     tagged = whole.withColumn("kind", F.regexp_extract("Event", r"(?s)\ASparkListener(.*)", 1)).drop("Event")
     return tagged.where(F.col("kind").isin(*kinds)) if kinds else tagged

@@ -13,7 +13,9 @@ def _scan(spark: SparkSession, path: str, source: str = "text") -> DataFrame:
 
 def _origin(field: str) -> Column:
     """A name as the file system has it. Spark reports it percent-encoded, but with plus signs as they are."""
-    return F.url_decode(F.replace(f"_metadata.{field}", F.lit("+"), F.lit("%2B"))).alias(field)
+    encoded = F.col(f"_metadata.{field}")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias(field)
 
 
 def with_origin(files: DataFrame, *extra: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampType
 
+from clicklens.operators.shaping import with_costly_column
 from clicklens.sources import schemas
 from clicklens.sources.text import read_text
 
@@ -67,18 +68,14 @@ def _text(position: int, quotes: bool) -> str:
     return f"CASE WHEN {field} IN ('', null_token) THEN NULL {empty_quotes} ELSE {field} END"
 
 
-def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters cannot copy its expression."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
 def _with_fields(lines: DataFrame, quotes: bool, null_token: str = NULL_TOKEN) -> DataFrame:
     line = F.col("line")
     fields = F.split(line, SEPARATOR)
     if quotes:
         quotable = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_QUOTABLE_FIELD), 1)
         fields = F.when(line.contains('"'), quotable).otherwise(fields)
-    return _once(lines.where(~is_blank(line)), "fields", fields).withColumn("null_token", F.lit(null_token))
+    split = with_costly_column(lines.where(~is_blank(line)), "fields", fields)
+    return split.withColumn("null_token", F.lit(null_token))
 
 
 def parse(lines: DataFrame, layout: Layout, quotes: bool = True, null_token: str = NULL_TOKEN) -> DataFrame:
@@ -125,7 +122,7 @@ def diagnose(lines: DataFrame, layout: Layout) -> DataFrame:
         {unfit_values}
     END"""
     parts = F.split("fault", ":")
-    return _once(_with_fields(lines, quotes=False), "fault", F.expr(fault)).select(
+    return with_costly_column(_with_fields(lines, quotes=False), "fault", F.expr(fault)).select(
         *lines.columns, F.get(parts, 0).alias("reason"), F.get(parts, 1).alias("bad_column")
     )
 

@@ -7,6 +7,7 @@ from clicklens.functions.addresses import host_of, normal_phrase, page_of, query
 from clicklens.functions.aggregates import most_frequent, row_count
 from clicklens.operators.groups import with_group_value
 from clicklens.operators.ranking import largest_first, top_k_per_group
+from clicklens.operators.shaping import with_costly_column
 from clicklens.sources.scratch import materialize
 
 SEARCH_PARAMETER = "q"
@@ -18,9 +19,8 @@ def top_pages_per_counter(hits: DataFrame, k: int = 10) -> DataFrame:
     Visitors and titles are counted as two grouping sets of one scan, so nothing is joined.
     """
     keys = ["counter_id", "page"]
-    views = hits.select(
-        "counter_id", page_of("url").alias("page"), "user_id", F.nullif("title", F.lit("")).alias("title")
-    ).dropna(subset=keys)
+    paged = with_costly_column(hits, "page", page_of("url")).dropna(subset=keys)
+    views = paged.select(*keys, "user_id", F.nullif("title", F.lit("")).alias("title"))
     counts = views.groupingSets([[*keys, "user_id"], [*keys, "title"]], *keys, "user_id", "title").agg(
         row_count().alias("views"), (F.grouping("title") == 1).alias("by_user")
     )
@@ -41,10 +41,10 @@ def with_source(hits: DataFrame) -> DataFrame:
     """
     referring_host = F.col("source_host")
     kind = (
-        F.when(F.coalesce("referer", F.lit("")) == "", "direct")
-        .when(referring_host.isNull(), "unknown")
-        .when(referring_host == host_of("url"), "internal")
-        .otherwise("external")
+        F.when(referring_host == host_of("url"), "internal")
+        .when(referring_host.isNotNull(), "external")
+        .when(F.col("referer") != "", "unknown")
+        .otherwise("direct")
     )
     classified = hits.withColumn("source_host", host_of("referer")).withColumn("source_kind", kind)
     return classified.withColumn("source_host", F.when(F.col("source_kind") == "external", referring_host))
@@ -68,7 +68,7 @@ def search_phrases(hits: DataFrame) -> DataFrame:
     )
     # Repeats are merged before the costly decoding.
     merged = searches.groupBy("counter_id", "user_id", "encoded").agg(row_count().alias("hits"))
-    phrases = merged.withColumn("phrase", F.explode(F.array(normal_phrase(strict_url_decode(F.col("encoded"))))))
+    phrases = with_costly_column(merged, "phrase", normal_phrase(strict_url_decode(F.col("encoded"))))
     return (
         phrases.where(F.col("phrase").isNotNull())
         .groupBy("counter_id", "phrase")

@@ -10,6 +10,7 @@ from clicklens.functions.aggregates import row_count
 from clicklens.functions.times import MINUTE, SECOND, micros_between, slot_of
 from clicklens.operators.groups import with_group_value
 from clicklens.operators.sequences import with_previous
+from clicklens.operators.shaping import with_costly_column
 from clicklens.sources.schemas import USER_ON_SITE
 from clicklens.sources.scratch import materialize
 from clicklens.traffic.content import with_source
@@ -26,7 +27,8 @@ _SLOT = 10 * MINUTE
 
 
 def _page_views(hits: DataFrame) -> DataFrame:
-    return timed_hits(hits).select(*USER_ON_SITE, "event_time", page_of("url").alias("page")).dropna(subset=["page"])
+    views = with_costly_column(timed_hits(hits), "page", page_of("url"))
+    return views.select(*USER_ON_SITE, "event_time", "page").dropna(subset=["page"])
 
 
 def page_transitions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
