@@ -19,6 +19,7 @@ from clicklens.plans import skew_sweep, taxi_wide_etl, web_traffic
 from clicklens.runs import diagnosis, jobs, storage, tasks
 from clicklens.session import build_session
 from clicklens.sources import event_logs, schemas, tables, text, tsv
+from clicklens.sources.outputs import current_version, read_output
 from clicklens.sources.versioned import INITIAL_LOAD
 from clicklens.streaming import hits as hit_streams
 from clicklens.streaming.base import parquet_stream, text_stream
@@ -59,7 +60,7 @@ _STREAM_INPUTS = {
     "hits": partial(parquet_stream, schema=schemas.HITS),
     "visits": partial(parquet_stream, schema=schemas.VISITS),
     "trips": partial(parquet_stream, schema=schemas.TRIPS),
-    "zones": lambda spark, path, **_: tables.read_parquet(spark, path, schemas.ZONES),
+    "zones": lambda spark, path, **_: read_output(spark, path, schemas.ZONES),
 }
 _PARAMETER_TYPES = {int: int, datetime.date: datetime.date.fromisoformat}
 
@@ -78,7 +79,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if unknown:
         raise ValueError(f"{args.name} has no parameter {unknown[0]}")
     values = {key: _PARAMETER_TYPES.get(declared[key].annotation, str)(value) for key, value in args.set}
-    return query(spark, args.data, **values)
+    return query(spark, current_version(spark, args.data), **values)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -111,7 +112,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge_hits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = HitStore(spark, args.output)
     if args.history:
-        store.initialise(tables.read_parquet(spark, args.history, schemas.HITS))
+        store.initialise(read_output(spark, args.history, schemas.HITS))
     store.merge(text.read_lines(spark, args.files), args.delivery, order=["file_name", "line_id"])
     return store.table.read()
 
@@ -119,7 +120,7 @@ def _merge_hits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge_visits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = VisitStore(spark, args.output)
     if args.history:
-        store.apply(tables.read_parquet(spark, args.history, schemas.VISITS), INITIAL_LOAD)
+        store.apply(read_output(spark, args.history, schemas.VISITS), INITIAL_LOAD)
     store.apply_delivery(text.read_lines(spark, args.files), args.delivery)
     return store.table.read()
 
@@ -127,7 +128,7 @@ def _merge_visits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh_daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     traffic = DailyTraffic(spark, args.output)
     if args.history:
-        traffic.add(tables.read_parquet(spark, args.history, schemas.HITS), INITIAL_LOAD)
+        traffic.add(read_output(spark, args.history, schemas.HITS), INITIAL_LOAD)
     traffic.add(tsv.read_files(spark, args.files, tsv.HIT_FILES), args.delivery)
     return traffic.table.read()
 
@@ -142,7 +143,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise ValueError(f"{args.job} takes these input folders: {', '.join(kinds)}")
     job = job_class(spark, args.output)
     options = dict(args.option)
-    inputs = (_STREAM_INPUTS[kind](spark, path, **options) for kind, path in zip(kinds, args.inputs, strict=True))
+    folders = (current_version(spark, path) for path in args.inputs)
+    inputs = (_STREAM_INPUTS[kind](spark, folder, **options) for kind, folder in zip(kinds, folders, strict=True))
     job.start(*inputs, interval=args.every).awaitTermination()
     return job.result()
 
@@ -157,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         for option, meaning in paths.items():
             added.add_argument(f"--{option}", required=True, metavar="PATH", help=meaning)
-        added.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
+        added.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead")
         added.add_argument("--rows", type=int, default=25, help="how many rows to show")
         pairs(added, "--conf", "a Spark setting")
         return added

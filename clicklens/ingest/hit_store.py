@@ -9,9 +9,9 @@ from pyspark.sql.types import StringType
 from clicklens.ingest.loads import quarantine_rows
 from clicklens.quality.cleaning import dedupe_hits
 from clicklens.sources import tsv
+from clicklens.sources.outputs import write_output
 from clicklens.sources.schemas import HITS, schema_of
 from clicklens.sources.scratch import materialize
-from clicklens.sources.tables import write_parquet
 from clicklens.sources.versioned import INITIAL_LOAD, VersionedTable, partitions_in
 
 
@@ -27,7 +27,7 @@ class HitStore:
         self.table = VersionedTable(spark, f"{folder}/hits", schema_of(*HITS, origin=StringType()), "event_date")
 
     def _with_id(self, hits: DataFrame, label: str) -> DataFrame:
-        write_parquet(hits.where(F.isnull("watch_id")), f"{self._folder}/without_id/{label}")
+        write_output(hits.where(F.isnull("watch_id")), f"{self._folder}/without_id/{label}")
         return hits.where(F.isnotnull("watch_id"))
 
     def initialise(self, hits: DataFrame) -> None:
@@ -44,7 +44,7 @@ class HitStore:
         """
         if delivery in self.table.labels():
             return
-        write_parquet(quarantine_rows(lines, tsv.HIT_FILES), f"{self._folder}/quarantine/{delivery}")
+        write_output(quarantine_rows(lines, tsv.HIT_FILES), f"{self._folder}/quarantine/{delivery}")
         accepted = materialize(tsv.accepted(lines.select(*order, "line"), tsv.HIT_FILES), "accepted")
         last = F.max_by(F.struct(*HITS.names), F.struct(*order)).alias("hit")
         delivered = self._with_id(accepted, delivery).groupBy("watch_id").agg(last).select("hit.*")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.sources import tsv
-from clicklens.sources.tables import write_parquet
+from clicklens.sources.outputs import write_output
 
 
 class UnbalancedLoad(RuntimeError):
@@ -14,7 +14,7 @@ class UnbalancedLoad(RuntimeError):
 
 def ingest_files(spark: SparkSession, source: str, table: str, layout: tsv.Layout, quotes: bool = True) -> DataFrame:
     """Load every line under ``source`` leniently into a table partitioned by date, and read it back."""
-    return write_parquet(tsv.read_files(spark, source, layout, quotes=quotes), table, layout.date_column)
+    return write_output(tsv.read_files(spark, source, layout, quotes=quotes), table, layout.date_column)
 
 
 def quarantine_rows(lines: DataFrame, layout: tsv.Layout) -> DataFrame:
@@ -28,9 +28,9 @@ def ingest_strictly(lines: DataFrame, layout: tsv.Layout, output: str) -> DataFr
 
     Returns the quarantine, after checking that accepted, quarantined and blank lines add up to the input.
     """
-    rejected = write_parquet(quarantine_rows(lines, layout), f"{output}/quarantine/{layout.source}")
+    rejected = write_output(quarantine_rows(lines, layout), f"{output}/quarantine/{layout.source}")
     sound = tsv.accepted(lines.select("line"), layout)
-    accepted = write_parquet(sound, f"{output}/accepted/{layout.source}", layout.date_column)
+    accepted = write_output(sound, f"{output}/accepted/{layout.source}", layout.date_column)
 
     delivered, blank = lines.agg(row_count(), F.count_if(tsv.is_blank(F.col("line")))).first()
     written = accepted.select().unionAll(rejected.select()).count()

@@ -8,8 +8,8 @@ from clicklens.ingest.loads import quarantine_rows
 from clicklens.operators.joins import skew_join
 from clicklens.quality.cleaning import VISIT_STATE, current_visits, net_visit_states
 from clicklens.sources import tsv
+from clicklens.sources.outputs import write_output
 from clicklens.sources.schemas import VISITS, schema_of
-from clicklens.sources.tables import write_parquet
 from clicklens.sources.versioned import VersionedTable, partitions_in
 
 _STATE_FIELDS = [VISITS[name] for name in VISIT_STATE]
@@ -48,7 +48,7 @@ class VisitStore:
     def apply_delivery(self, lines: DataFrame, delivery: str) -> None:
         """Apply the sound lines of a delivery once, and set the others aside in ``quarantine/<delivery>``."""
         if delivery not in self.table.labels():
-            write_parquet(quarantine_rows(lines, tsv.VISIT_FILES), f"{self._folder}/quarantine/{delivery}")
+            write_output(quarantine_rows(lines, tsv.VISIT_FILES), f"{self._folder}/quarantine/{delivery}")
             self.apply(tsv.accepted(lines.select("line"), tsv.VISIT_FILES), delivery)
 
     @staticmethod

@@ -14,6 +14,7 @@ from clicklens.functions.aggregates import row_count, total
 from clicklens.functions.times import utc_hour_of_day
 from clicklens.operators.joins import skew_join
 from clicklens.quality.cleaning import collapse_visits
+from clicklens.sources.outputs import current_version, new_version
 from clicklens.sources.scratch import materialize
 from clicklens.sources.tables import write_parquet
 
@@ -64,12 +65,10 @@ def _overall_rate(sites: DataFrame) -> float:
     return (bounces + 1) / (visits + 2)
 
 
-def train(visits: DataFrame, path: str) -> None:
-    """Fit a logistic regression on labelled visits and save it with the site and visitor records."""
-
+def _fit_and_save(visits: DataFrame, folder: str) -> None:
     def record(name: str, key: Column) -> DataFrame:
         counts = row_count().alias(f"{name}_visits"), F.sum("is_bounce").alias(f"{name}_bounces")
-        return write_parquet(visits.groupBy(key).agg(*counts), f"{path}/{name}s")
+        return write_parquet(visits.groupBy(key).agg(*counts), f"{folder}/{name}s")
 
     sites, users = record("site", _site_key().alias("site")), record("user", F.col("user_id"))
     examples = _features(visits, sites, users, _overall_rate(sites), in_training=True).drop("visit_id")
@@ -82,7 +81,13 @@ def train(visits: DataFrame, path: str) -> None:
         ]
     )
     fitted = pipeline.fit(materialize(examples.unionAll(neutral), "examples"))
-    fitted.write().overwrite().save(f"{path}/regression")
+    fitted.save(f"{folder}/regression")
+
+
+def train(visits: DataFrame, path: str) -> None:
+    """Fit a logistic regression on labelled visits and save it with the site and visitor records, all or nothing."""
+    with new_version(visits.sparkSession, path) as folder:
+        _fit_and_save(visits, folder)
 
 
 @dataclass(frozen=True)
@@ -93,8 +98,9 @@ class BounceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BounceModel":
-        sites, users = spark.read.parquet(f"{path}/sites"), spark.read.parquet(f"{path}/users")
-        return cls(sites, users, PipelineModel.load(f"{path}/regression"))
+        folder = current_version(spark, path)
+        sites, users = spark.read.parquet(f"{folder}/sites"), spark.read.parquet(f"{folder}/users")
+        return cls(sites, users, PipelineModel.load(f"{folder}/regression"))
 
     def score(self, visits: DataFrame) -> DataFrame:
         """``visit_id`` and ``is_bounce`` with the ``probability`` of a bounce, which is never 0 or 1."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.times import SECOND, utc_day, utc_hour_of_day, whole_seconds_between
+from clicklens.sources.outputs import current_version, new_version
 from clicklens.taxi.validation import LONGEST_TRIP, has_plausible_distance, has_plausible_time
 
 _FEATURES = ["log_miles", "log_miles_squared", "hour", "weekend", "hour_of_week", "pickup_zone", "dropoff_zone"]
@@ -56,11 +57,12 @@ def train(trips: DataFrame, path: str) -> None:
             LinearRegression(weightCol="weight", regParam=_RIDGE, standardization=False, solver="normal"),
         ]
     )
-    pipeline.fit(examples.unionByName(fallback, allowMissingColumns=True)).write().overwrite().save(path)
+    with new_version(trips.sparkSession, path) as folder:
+        pipeline.fit(examples.unionByName(fallback, allowMissingColumns=True)).save(folder)
 
 
 def score(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_seconds`` from the saved model. A null or unseen zone has no effect of its own."""
-    predicted = PipelineModel.load(path).transform(_with_features(trips))
+    predicted = PipelineModel.load(current_version(trips.sparkSession, path)).transform(_with_features(trips))
     seconds = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_TRIP / SECOND))
     return predicted.select(*trips.columns, seconds.alias("predicted_seconds"))

@@ -6,7 +6,7 @@ from clicklens.plans.steps import step
 from clicklens.skew.pairs import threshold_sweep
 from clicklens.skew.samples import SkewScenario
 from clicklens.sources import tsv
-from clicklens.sources.tables import write_parquet
+from clicklens.sources.outputs import write_output
 
 
 def sweep_samples(hits: DataFrame, visits: DataFrame, scenario: SkewScenario) -> DataFrame:
@@ -21,4 +21,4 @@ def run(
     with step(spark, "skew_sweep", "Join the skewed samples and count groups for every region threshold"):
         hits = tsv.read_files(spark, hits_path, tsv.HIT_FILES)
         visits = tsv.read_files(spark, visits_path, tsv.VISIT_FILES)
-        return write_parquet(sweep_samples(hits, visits, scenario), output)
+        return write_output(sweep_samples(hits, visits, scenario), output)

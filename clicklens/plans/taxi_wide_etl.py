@@ -8,8 +8,8 @@ from clicklens.operators.hot_keys import shuffle_partitions
 from clicklens.operators.ranking import largest_first, with_position
 from clicklens.operators.shaping import inflate
 from clicklens.plans.steps import step
+from clicklens.sources.outputs import read_output, write_output
 from clicklens.sources.schemas import TRIPS
-from clicklens.sources.tables import read_parquet, write_parquet
 from clicklens.taxi import shapes
 
 _GROUP = ["pu_location_id", "left_payment", "right_payment"]
@@ -51,11 +51,11 @@ def run(spark: SparkSession, trips_path: str, output: str, copies: int = shapes.
     """
     with step(spark, "inflate_and_widen", "Copy every trip and derive the wide columns"):
         # The rows are about to grow a hundredfold, so they are spread while they are still small.
-        trips = read_parquet(spark, trips_path, TRIPS).repartition(shuffle_partitions(spark), "trip_id")
+        trips = read_output(spark, trips_path, TRIPS).repartition(shuffle_partitions(spark), "trip_id")
         widened = shapes.with_derived_columns(trips).withColumn("w_total", shapes.sum_of_derived())
-        wide = write_parquet(inflate(widened, copies), f"{output}/wide")
+        wide = write_output(inflate(widened, copies), f"{output}/wide")
     with step(spark, "self_join", "Join the wide table with itself on the pickup zone and write the result"):
-        joined = write_parquet(join_payment_groups(wide), f"{output}/joined")
+        joined = write_output(join_payment_groups(wide), f"{output}/joined")
     with step(spark, "aggregate_and_sort", "Summarise the rows read back and sort them"):
         ranked = with_position(summarise_pairs(joined), largest_first("pair_count", *_GROUP))
-        return write_parquet(ranked, f"{output}/summary").orderBy("position")
+        return write_output(ranked, f"{output}/summary").orderBy("position")

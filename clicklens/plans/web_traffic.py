@@ -10,8 +10,8 @@ from clicklens.plans.skew_sweep import sweep_samples
 from clicklens.plans.steps import step
 from clicklens.skew.samples import SkewScenario
 from clicklens.sources import tsv
+from clicklens.sources.outputs import write_output
 from clicklens.sources.scratch import materialize
-from clicklens.sources.tables import write_parquet
 from clicklens.traffic import reports
 from clicklens.traffic.views import register_views
 
@@ -50,10 +50,10 @@ def run(
     delivered = {}
     for name, (description, build) in built_in.items():
         with step(spark, name, description):
-            delivered[name] = write_parquet(build(), f"{output}/{name}")
+            delivered[name] = write_output(build(), f"{output}/{name}")
     for name, text in (sql_reports or {}).items():
         with step(spark, f"sql_{name}", text):
-            delivered[f"sql_{name}"] = write_parquet(spark.sql(text), f"{output}/sql_{name}")
+            delivered[f"sql_{name}"] = write_output(spark.sql(text), f"{output}/sql_{name}")
     return delivered
 
 

@@ -13,6 +13,7 @@ from clicklens.operators.shaping import cached, sample_rows
 from clicklens.skew import diagnostics, pairs, samples
 from clicklens.skew.samples import SkewScenario
 from clicklens.sources import tables
+from clicklens.sources.outputs import new_version
 from clicklens.sources.schemas import USER_ON_SITE
 from clicklens.sources.scratch import materialize, scratch_folder
 
@@ -49,11 +50,11 @@ def inject_hot_key(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
 
 def sample_users_consistently(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all hits and visits of 5% of the visitors as a new data folder, and count them per visitor."""
-    output = output or scratch_folder(spark, "user-sample")
-    hits, visits = (
-        tables.write_parquet(samples.sample_users(tables.load(spark, data_dir, name)), tables.path_of(output, name))
-        for name in ("web_hits", "web_visits")
-    )
+    with new_version(spark, output or scratch_folder(spark, "user-sample")) as folder:
+        hits, visits = (
+            tables.write_parquet(samples.sample_users(tables.load(spark, data_dir, name)), tables.path_of(folder, name))
+            for name in ("web_hits", "web_visits")
+        )
     return samples.rows_per_user(hits, visits)
 
 

@@ -22,6 +22,9 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

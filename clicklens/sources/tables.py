@@ -32,7 +32,7 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType,
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` and return the rows read back.
+    """Write a new table at ``path``, which must not exist, and return the rows read back.
 
     A partitioned table is rebalanced first: a small partition becomes one file, and a partition
     too large for one task is split among several.
@@ -41,7 +41,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
         writer = rows.write
     else:
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    writer.parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

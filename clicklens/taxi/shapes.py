@@ -7,7 +7,7 @@ from clicklens.functions.aggregates import row_count, total
 from clicklens.functions.times import utc_day
 from clicklens.operators.ranking import largest_first, with_position
 from clicklens.operators.shaping import widen
-from clicklens.sources.tables import write_parquet
+from clicklens.sources.outputs import write_output
 
 # The load profile of the wide run: ten copies of every trip and 100 derived columns.
 COPIES = 10
@@ -28,7 +28,7 @@ def sum_of_derived(count: int = DERIVED_COLUMNS) -> Column:
 
 def store_by_day(trips: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the trips, partitioned by UTC ``pickup_date``, and read it back."""
-    return write_parquet(trips.withColumn("pickup_date", utc_day("pickup_time")), path, partition_by="pickup_date")
+    return write_output(trips.withColumn("pickup_date", utc_day("pickup_time")), path, partition_by="pickup_date")
 
 
 def zone_payment_summary(trips: DataFrame) -> DataFrame:

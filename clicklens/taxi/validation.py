@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.times import HOUR, micros_between
 from clicklens.operators.groups import with_group_value
 from clicklens.operators.shaping import cached
-from clicklens.sources.tables import write_parquet
+from clicklens.sources.outputs import write_output
 from clicklens.taxi.zones import with_zones, zone_lookup
 
 LONGEST_TRIP = 6 * HOUR
@@ -48,7 +48,7 @@ def split_trips(trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Write ``output/clean`` and ``output/quarantine``, and return each trip's verdict as written."""
     with cached(with_status(trips, zones)) as checked:
         is_ok = F.col("status") == "ok"
-        clean = write_parquet(checked.where(is_ok).select(*trips.columns), f"{output}/clean")
-        rejected = write_parquet(checked.where(~is_ok), f"{output}/quarantine")
+        clean = write_output(checked.where(is_ok).select(*trips.columns), f"{output}/clean")
+        rejected = write_output(checked.where(~is_ok), f"{output}/quarantine")
     passed = clean.select("trip_id", F.lit("ok").alias("status"))
     return rejected.select("trip_id", "status", "duplicate_of").unionByName(passed, allowMissingColumns=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.functions.draws import stored_row_draw
 from clicklens.sources import tables
+from clicklens.sources.outputs import write_output
 from clicklens.sources.scratch import scratch_folder
 from clicklens.traffic import content, definitions, estimates, reports, sites, views
 
@@ -36,7 +37,7 @@ def sql_over_views(spark: SparkSession, data_dir: str, text: str = definitions.H
 def daily_counter_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily figures per site from both logs, written partitioned by day."""
     report = sites.daily_counter_report(tables.hits(spark, data_dir), tables.visits(spark, data_dir))
-    return tables.write_parquet(report, output or scratch_folder(spark, "daily-report"), partition_by="day")
+    return write_output(report, output or scratch_folder(spark, "daily-report"), partition_by="day")
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_users_from_daily_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of each site's daily visitors and answer weekly visitors from the stored sketches."""
     summaries = estimates.daily_user_summaries(tables.hits(spark, data_dir))
-    stored = tables.write_parquet(summaries, output or scratch_folder(spark, "daily-users"), partition_by="event_date")
+    stored = write_output(summaries, output or scratch_folder(spark, "daily-users"), partition_by="event_date")
     return estimates.weekly_users(stored)
 
 

@@ -1,6 +1,7 @@
 """Loads and merges that are repeated, or stopped at their worst moments. All lines are made up for the tests."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from clicklens.ingest.resumable import FileLoader
 from clicklens.ingest.visit_store import VisitStore
 from clicklens.operators.merge import upsert
 from clicklens.sources import schemas, tables, text, tsv, versioned
+from clicklens.sources.outputs import current_version, read_output
 from clicklens.sources.versioned import NULL_PARTITION, VersionedTable
 from clicklens.taxi import queries as taxi
 from tests.support import (
@@ -90,19 +92,21 @@ def test_a_second_load_replaces_the_first(spark, tmp_path):
         (inbox / "hits.tsv").write_text("\n".join(lines))
         loaded = loads.ingest_files(spark, str(inbox), str(table), tsv.HIT_FILES)
     assert_same_rows(rows_of(loaded, "watch_id", "event_date"), [(3, day(0)), (None, None)])
-    assert {path.name.split("=")[1] for path in table.glob("event_date=*")} == {"2025-03-03", NULL_PARTITION}
+    assert_same_rows(read_output(spark, str(table), loaded.schema), loaded)
+    partitions = Path(current_version(spark, str(table))).glob("event_date=*")
+    assert {path.name.split("=")[1] for path in partitions} == {"2025-03-03", NULL_PARTITION}
 
 
 def test_a_strict_load_accounts_for_every_line(spark, tmp_path):
     lines = lines_frame(spark, hit_line(1), hit_line(1), " ", hit_line("x"), "WatchID")
     rejected = loads.ingest_strictly(lines, tsv.HIT_FILES, str(tmp_path))
     assert_same_rows(rows_of(rejected, "line_id", "reason"), [(3, "bad_value"), (4, "header")])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/accepted/hits"), "watch_id") == [(1,), (1,)]
+    assert rows_of(read_output(spark, f"{tmp_path}/accepted/hits"), "watch_id") == [(1,), (1,)]
 
 
 def test_clean_and_quarantined_trips_make_up_the_table(spark, awkward_data, tmp_path):
     taxi.validate_trips(spark, awkward_data, str(tmp_path))
-    clean, rejected = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("clean", "quarantine"))
+    clean, rejected = (read_output(spark, f"{tmp_path}/{name}") for name in ("clean", "quarantine"))
     assert_same_rows(clean.unionByName(rejected.select(*clean.columns)), tables.trips(spark, awkward_data))
 
 
@@ -169,7 +173,7 @@ def test_a_corrected_hit_leaves_its_old_day(spark, tmp_path):
     assert_same_rows(rows_of(store.table.read(), "watch_id", "event_date", "region_id", "origin"), expected)
     assert untouched in store.table.read().inputFiles()
     for set_aside in ("quarantine/monday", "without_id/monday", "without_id/initial"):
-        assert spark.read.parquet(f"{tmp_path}/{set_aside}").count() == 1
+        assert read_output(spark, f"{tmp_path}/{set_aside}").count() == 1
 
 
 def test_a_cancellation_waits_for_its_state_and_can_empty_a_day(spark, tmp_path):

@@ -9,8 +9,9 @@ from clicklens.plans import skew_sweep, taxi_wide_etl, web_traffic
 from clicklens.plans.steps import StepFailed
 from clicklens.session import job_group
 from clicklens.skew.pairs import threshold_sweep
-from clicklens.skew.samples import SkewScenario
+from clicklens.skew.samples import SkewScenario, sample_users
 from clicklens.sources import scratch, tables, tsv
+from clicklens.sources.outputs import read_output
 from clicklens.traffic import reports
 from tests.support import assert_same_rows, rows_of, shared_data
 
@@ -55,7 +56,7 @@ def test_the_web_run_delivers_each_report_under_its_own_group(spark, raw_files,
     assert delivered.keys() == expected.keys()
     assert all(jobs_in_group(spark, name) - earlier[name] for name in expected)
     for name, report in expected.items():
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), report)
+        assert_same_rows(read_output(spark, f"{tmp_path}/{name}"), report)
     figures = rows_of(web_traffic.figures(delivered))
     assert len(figures) == 125 and ("totals", "total_hits", 1, None, float(hits.count())) in figures
 
@@ -66,7 +67,7 @@ def test_a_failed_step_is_named_and_earlier_reports_stay(spark, raw_files, tmp_p
             web_traffic.run(spark, *raw_files, str(tmp_path), sql_reports={"bad": "SELECT nothing FROM web_hits"})
         assert spark.sparkContext.getLocalProperty("spark.jobGroup.id") == "outer"
     assert spark.sparkContext.getLocalProperty("spark.jobGroup.id") is None
-    assert failure.value.step_name == "sql_bad" and spark.read.parquet(f"{tmp_path}/sweep").count() == 100
+    assert failure.value.step_name == "sql_bad" and read_output(spark, f"{tmp_path}/sweep").count() == 100
 
 
 def test_the_sweep_run_uses_the_standard_scenario(spark, raw_files, logs, tmp_path):
@@ -77,7 +78,7 @@ def test_the_sweep_run_uses_the_standard_scenario(spark, raw_files, logs, tmp_pa
 def test_the_wide_run_keeps_its_table_and_returns_sorted_rows(spark, tmp_path):
     trips = tables.trips(spark, shared_data("sf0.001"))
     summary = taxi_wide_etl.run(spark, tables.path_of(shared_data("sf0.001"), "taxi_trips"), str(tmp_path))
-    wide = spark.read.parquet(f"{tmp_path}/wide")
+    wide = read_output(spark, f"{tmp_path}/wide")
     assert wide.columns == [*trips.columns, *(f"w_{i}" for i in range(1, 101)), "w_total", "copy_id"]
     assert wide.count() == 10 * trips.count()
     positions = [position for (position,) in rows_of(summary, "position")]
@@ -86,16 +87,31 @@ def test_the_wide_run_keeps_its_table_and_returns_sorted_rows(spark, tmp_path):
 
 def test_a_query_takes_parameters_from_the_command_line(spark, tmp_path):
     data = shared_data("sf0.001")
-    arguments = ["query", "busiest_sites", "--data", data, "--set", "k=3", "--save", tmp_path]
+    arguments = ["query", "busiest_sites", "--data", data, "--set", "k=3", "--save", tmp_path / "out"]
     assert run_command(spark, *arguments) == 0
-    assert spark.read.parquet(str(tmp_path)).count() == 3
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+
+
+def test_a_result_is_not_saved_over_an_existing_folder(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    assert run_command(spark, "query", "top_regions", "--data", shared_data("sf0.001"), "--save", tmp_path) == 1
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_the_output_of_one_command_is_the_input_of_the_next(spark, tmp_path):
+    sample, data = tmp_path / "sample", shared_data("sf0.01")
+    sampling = ["query", "sample_users_consistently", "--data", data, "--set", f"output={sample}"]
+    assert run_command(spark, *sampling) == 0 and run_command(spark, *sampling) == 0
+    assert run_command(spark, "query", "traffic_totals", "--data", sample, "--save", tmp_path / "totals") == 0
+    expected = reports.traffic_totals(sample_users(tables.hits(spark, data)))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/totals"), expected)
 
 
 def test_raw_files_can_be_loaded_queried_and_streamed(spark, raw_files, logs, tmp_path, capsys):
     hits, visits = raw_files
     for mode in ("lenient", "raw-quotes", "strict", "resume"):
         assert run_command(spark, "ingest", "hits", "--mode", mode, "--files", hits, "--output", tmp_path / mode) == 0
-    assert spark.read.parquet(f"{tmp_path}/lenient").count() == logs[0].count()
+    assert read_output(spark, f"{tmp_path}/lenient").count() == logs[0].count()
 
     capsys.readouterr()
     assert run_command(spark, "sql", "--hits", hits, "--visits", visits, "SELECT count(*) FROM visits_v1") == 0
