@@ -4,6 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,7 +17,8 @@ from clicklens.ingest.hit_store import HitStore
 from clicklens.ingest.resumable import FileLoader
 from clicklens.ingest.visit_store import VisitStore
 from clicklens.plans import skew_sweep, taxi_wide_etl, web_traffic
-from clicklens.runs import diagnosis, jobs, storage, tasks
+from clicklens.runs import diagnosis, jobs, overheads, storage, tasks
+from clicklens.runs.progress import LogFollower
 from clicklens.session import build_session
 from clicklens.sources import event_logs, schemas, tables, text, tsv
 from clicklens.sources.outputs import current_version, read_output
@@ -40,6 +42,9 @@ _LOG_REPORTS = {
     "settings": tasks.compare_run_settings,
     "jobs": jobs.job_timeline,
     "critical-paths": jobs.job_critical_path,
+    "idle": overheads.idle_between_jobs,
+    "loops": overheads.loop_trends,
+    "failures": overheads.task_failure_causes,
     "storage": storage.cached_storage_usage,
     "diagnosis": diagnosis.diagnose_slow_runs,
 }
@@ -137,6 +142,16 @@ def _logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _LOG_REPORTS[args.report](event_logs.read_log_folders(spark, args.folder))
 
 
+def _follow_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    follower = LogFollower(spark, args.output)
+    while True:
+        log.info("read %d new or changed log files", follower.poll(args.folder))
+        if args.every is None:
+            return follower.result()
+        follower.result().where("NOT finished").show(args.rows, truncate=60)
+        time.sleep(args.every)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job_class, kinds = _STREAMS[args.job]
     if len(args.inputs) != len(kinds):
@@ -189,8 +204,10 @@ def _parser() -> argparse.ArgumentParser:
         merge = command(name, handler, description, files="the delivery's tab-separated files", **output)
         merge.add_argument("delivery", help="its name; a name is applied once")
         merge.add_argument("--history", metavar="PATH", help="a Parquet table to load first, once")
-    report = command("logs", _logs, "report on Spark event logs", folder="the folder with the rolling logs")
-    report.add_argument("report", choices=_LOG_REPORTS)
+    log_folder = {"folder": "the folder with the rolling logs"}
+    command("logs", _logs, "report on Spark event logs", **log_folder).add_argument("report", choices=_LOG_REPORTS)
+    follow = command("follow-logs", _follow_logs, "track applications whose logs still grow", **log_folder, **output)
+    follow.add_argument("--every", type=float, metavar="SECONDS", help="keep polling; else poll once and stop")
     stream = command("stream", _stream, "keep a table current as files arrive", **output)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inputs", nargs="+", metavar="FOLDER")

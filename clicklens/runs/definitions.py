@@ -116,13 +116,16 @@ FROM starts JOIN ends USING (app) LEFT JOIN settings USING (app) LEFT JOIN work
 WHERE ended - started IS NOT NULL GROUP BY ALL
 """
 
-JOB_TIMELINE = f"""
-WITH {LOG_TABLES},
+_JOB_ENDS = f"""
 ends AS (
     SELECT app, {_number("Job ID")} AS job_id, {_number("Completion Time")} AS completed,
         {_text("Job Result", "Result")} AS logged_result, true AS ended
     FROM events WHERE kind = 'SparkListenerJobEnd' QUALIFY {position("line_id", "app, job_id")} = 1
-),
+)
+"""
+
+JOB_TIMELINE = f"""
+WITH {LOG_TABLES}, {_JOB_ENDS},
 stages AS (
     SELECT *, job_id > min(job_id) OVER (PARTITION BY app, stage_id) AS reused
     FROM (SELECT app, job_id, unnest(stage_ids) AS stage_id FROM jobs)
@@ -190,3 +193,56 @@ moments AS (
 SELECT * EXCLUDE (line_id), max(memory_bytes + disk_bytes) OVER (PARTITION BY app, dataset_id) AS peak_bytes
 FROM moments QUALIFY {position("line_id DESC", "app, dataset_id")} = 1
 """
+
+_TIMED_JOBS = f"""
+{_JOB_ENDS},
+timed AS (
+    SELECT app, job_id, job_group, {_number("Submission Time")} AS submitted, completed
+    FROM jobs JOIN ends USING (app, job_id) WHERE completed >= submitted
+)
+"""
+
+IDLE_BETWEEN_JOBS = f"""
+WITH {LOG_TABLES}, {_TIMED_JOBS},
+gaps AS (
+    SELECT *, greatest(submitted - (
+        SELECT max(completed) FROM timed other
+        WHERE other.app = own.app AND (other.submitted, other.job_id) < (own.submitted, own.job_id)
+    ), 0) AS gap
+    FROM timed own
+)
+SELECT app, count(*) AS jobs, max(completed) - min(submitted) AS span_ms, {total("gap")} AS idle_ms,
+    max(gap) AS longest_gap_ms, first(job_id ORDER BY gap DESC, job_id) FILTER (gap > 0) AS longest_gap_job_id,
+    idle_ms / nullif(span_ms, 0) AS idle_share
+FROM gaps GROUP BY app
+"""
+
+LOOP_TRENDS = f"""
+WITH {LOG_TABLES}, {_TIMED_JOBS},
+steps AS (
+    SELECT app, rtrim(job_group, '0123456789') AS loop_name,
+        TRY_CAST(regexp_extract(job_group, '[0-9]+$') AS BIGINT) AS iteration,
+        count(*) AS step_jobs, max(completed) - min(submitted) AS ms
+    FROM timed WHERE iteration IS NOT NULL GROUP BY ALL
+)
+SELECT app, loop_name, count(*) AS iterations, {total("step_jobs")} AS jobs, {total("ms")} AS total_ms,
+    first(ms ORDER BY iteration) AS first_ms, max(ms) AS max_ms, regr_slope(ms, iteration) AS slope_ms,
+    median(ms) AS median_ms
+FROM steps GROUP BY app, loop_name HAVING count(*) > 1
+"""
+
+TASK_FAILURE_CAUSES = f"""
+WITH {LOG_TABLES},
+failures AS (
+    SELECT app, {_number("Stage ID")} AS stage_id, {_text("Task End Reason", "Reason")} AS reason,
+        split_part({_text("Task End Reason", "Full Stack Trace")}, chr(10), 1) AS heading,
+        nullif(regexp_replace(heading, '[0-9]+', '#', 'g'), '') AS error,
+        greatest({_number("Task Info", "Finish Time")} - {_number("Task Info", "Launch Time")}, 0) AS lost
+    FROM events WHERE kind = 'SparkListenerTaskEnd' AND reason IS DISTINCT FROM 'Success'
+)
+SELECT reason, error, count(*) AS failed_tasks, count(DISTINCT app) AS apps,
+    count(DISTINCT (app, stage_id)) FILTER (stage_id IS NOT NULL) AS stages, {total("lost")} AS wasted_ms,
+    first(app ORDER BY alike DESC, app) AS worst_app
+FROM (SELECT *, count(*) OVER (PARTITION BY reason, error, app) AS alike FROM failures)
+GROUP BY reason, error
+"""

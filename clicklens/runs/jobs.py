@@ -15,6 +15,13 @@ def _first_per_job(events: DataFrame, *columns: str) -> DataFrame:
     return events.where(F.isnotnull("job_id")).groupBy(*_JOB).agg(first).select(*_JOB, "first.*")
 
 
+def timed_jobs(lines: DataFrame) -> DataFrame:
+    """The jobs whose start and end were both logged, in that order, with their ``job_group``."""
+    starts = _first_per_job(event_logs.job_starts(lines), "job_group", "submitted_ms")
+    ends = _first_per_job(event_logs.job_ends(lines), "completed_ms")
+    return starts.join(ends, _JOB).where(F.col("completed_ms") >= F.col("submitted_ms"))
+
+
 def _own_stages(jobs: DataFrame) -> DataFrame:
     """Each stage with the job that ran it: the lowest that has it among its ``stage_ids``."""
     named = jobs.select(*_JOB, F.explode("stage_ids").alias("stage_id"))

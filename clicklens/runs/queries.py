@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.runs import diagnosis, jobs, storage, tasks
+from clicklens.runs import diagnosis, jobs, overheads, storage, tasks
 from clicklens.sources import tables
 
 
@@ -49,3 +49,18 @@ def cached_storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnose_slow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely bottleneck of each slow run and the setting to change."""
     return diagnosis.diagnose_slow_runs(tables.log_lines(spark, data_dir))
+
+
+def idle_between_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the executors of each application waited with no job running."""
+    return overheads.idle_between_jobs(tables.log_lines(spark, data_dir))
+
+
+def loop_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of an iteration in every loop of numbered job groups, and whether it grows."""
+    return overheads.loop_trends(tables.log_lines(spark, data_dir))
+
+
+def task_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed tasks by reason and error message, with the time that they wasted."""
+    return overheads.task_failure_causes(tables.log_lines(spark, data_dir))

@@ -26,6 +26,10 @@ TASK_END_FIELDS = """
         `Shuffle Read Metrics`: struct<`Local Bytes Read`: bigint, `Remote Bytes Read`: bigint>,
         `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: bigint>>
 """
+_TASK_FAILURE_FIELDS = """
+    `Stage ID` bigint, `Task End Reason` struct<Reason: string, `Full Stack Trace`: string>,
+    `Task Info` struct<`Launch Time`: bigint, `Finish Time`: bigint>
+"""
 _JOB_START_FIELDS = """
     `Job ID` bigint, `Submission Time` bigint, `Stage IDs` array<bigint>,
     `Stage Infos` array<struct<`Stage ID`: bigint, `Parent IDs`: array<bigint>>>,
@@ -55,7 +59,7 @@ def read_log_folders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def events(lines: DataFrame, fields: str, *kinds: str) -> DataFrame:
-    """``app``, ``line_id``, ``kind`` and ``fields`` of the events of the given kinds, or of all.
+    """``app``, ``file_path``, ``line_id``, ``kind`` and ``fields`` of the events of the given kinds, or of all.
 
     Lines without an application and lines that are not one complete JSON object are skipped.
     Parsing a line as the only element of an array also rejects anything after its closing brace.
@@ -64,12 +68,12 @@ def events(lines: DataFrame, fields: str, *kinds: str) -> DataFrame:
     if kinds:
         lines = lines.where(reduce(operator.or_, (line.contains(f"SparkListener{kind}") for kind in kinds)))
     candidates = lines.select(
-        F.regexp_extract("file_path", "eventlog_v2_([^/]*)/", 1).alias("app"), "line_id", "line"
+        F.regexp_extract("file_path", "eventlog_v2_([^/]*)/", 1).alias("app"), "file_path", "line_id", "line"
     ).where((F.col("app") != "") & line.rlike(r"\A\s*\{"))
     options = {"allowSingleQuotes": "false"}
     objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<Event string, {fields}>>", options)
     parsed = with_costly_column(candidates, "objects", objects)
-    whole = parsed.where(F.size("objects") == 1).select("app", "line_id", F.inline("objects"))
+    whole = parsed.where(F.size("objects") == 1).select("app", "file_path", "line_id", F.inline("objects"))
     tagged = whole.withColumn("kind", F.regexp_extract("Event", r"(?s)\ASparkListener(.*)", 1)).drop("Event")
     return tagged.where(F.col("kind").isin(*kinds)) if kinds else tagged
 
@@ -106,6 +110,19 @@ def task_ends(lines: DataFrame) -> DataFrame:
     return events(lines, TASK_END_FIELDS, "TaskEnd").select("app", *task_columns())
 
 
+def task_failures(lines: DataFrame) -> DataFrame:
+    """One row per task attempt that did not succeed. A missing or negative duration is 0."""
+    reason = F.col("Task End Reason.Reason")
+    failed = events(lines, _TASK_FAILURE_FIELDS, "TaskEnd").where(~reason.eqNullSafe("Success"))
+    return failed.select(
+        "app",
+        F.col("Stage ID").alias("stage_id"),
+        reason.alias("reason"),
+        F.col("Task End Reason.Full Stack Trace").alias("stack_trace"),
+        F.greatest(F.col("Task Info.Finish Time") - F.col("Task Info.Launch Time"), F.lit(0)).alias("lost_ms"),
+    )
+
+
 def job_starts(lines: DataFrame) -> DataFrame:
     return events(lines, _JOB_START_FIELDS, "JobStart").select(
         "app",

@@ -33,6 +33,12 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path, "binaryFile").select(_origin("file_name"))
 
 
+def file_states(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``size`` and ``modified`` of the files under ``path`` that are not empty, as of this call."""
+    state = F.col("length").alias("size"), F.col("modificationTime").alias("modified")
+    return _scan(spark, path, "binaryFile").select(_origin("file_path"), *state)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_text``, with a ``line_id`` that rises within a file, with gaps.
 

@@ -1,54 +1,25 @@
 """Following the event logs of running applications."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.functions.aggregates import total
-from clicklens.sources import event_logs
-from clicklens.sources.schemas import schema_of
+from clicklens.runs.progress import PROGRESS, progress
 from clicklens.sources.versioned import VersionedTable
 from clicklens.streaming.base import AggregateJob
 
-_PROGRESS = schema_of(
-    app=StringType(),
-    jobs_started=LongType(),
-    jobs_ended=LongType(),
-    tasks=LongType(),
-    failed_tasks=LongType(),
-    spill_bytes=LongType(),
-    max_task_ms=LongType(),
-    finished=BooleanType(),
-)
-
 
 class LogMonitor(AggregateJob):
     """Progress, failures and spill per application.
 
     The table is partitioned by ``finished``, so a batch normally rewrites only the running
     applications. A file is read once, so log files should be put in the watched folder as they roll.
+    For the folder that applications are still writing to, use ``runs.progress.LogFollower``.
     """
 
     keys = ("app",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/progress", _PROGRESS, "finished")
+        self.table = VersionedTable(spark, f"{folder}/progress", PROGRESS, "finished")
 
     def plan(self, lines: DataFrame) -> DataFrame:
-        def is_a(kind: str) -> Column:
-            return F.col("kind").eqNullSafe(kind)
-
-        def of_tasks(name: str) -> Column:
-            return F.when(is_a("TaskEnd"), F.col(name))
-
-        events = event_logs.events(lines, event_logs.TASK_END_FIELDS).select("app", "kind", *event_logs.task_columns())
-        return events.groupBy("app").agg(
-            F.count_if(is_a("JobStart")).alias("jobs_started"),
-            F.count_if(is_a("JobEnd")).alias("jobs_ended"),
-            F.count_if(is_a("TaskEnd")).alias("tasks"),
-            F.count_if(of_tasks("failed")).alias("failed_tasks"),
-            total(of_tasks("spill_bytes")).alias("spill_bytes"),
-            F.max(of_tasks("run_ms")).alias("max_task_ms"),
-            F.bool_or(is_a("ApplicationEnd")).alias("finished"),
-        )
+        return progress(lines)

@@ -80,6 +80,9 @@ DEFINITIONS = {
     "job_timeline": runs.JOB_TIMELINE,
     "job_critical_path": runs.JOB_CRITICAL_PATH,
     "cached_storage_usage": runs.CACHED_STORAGE_USAGE,
+    "idle_between_jobs": runs.IDLE_BETWEEN_JOBS,
+    "loop_trends": runs.LOOP_TRENDS,
+    "task_failure_causes": runs.TASK_FAILURE_CAUSES,
     "quarantine_tsv_lines": ingest.QUARANTINED_LINES,
     "resume_file_ingest": ingest.FILE_LEDGER,
     "merge_hit_delivery": ingest.MERGED_HITS,

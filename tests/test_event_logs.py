@@ -1,15 +1,20 @@
 """Reading event logs from folders, and diagnosing runs. The hand-written log lines are made up for the tests."""
 
+import gzip
 import json
+import os
 import subprocess
 import sys
 from pathlib import Path
 
-from clicklens.runs import jobs, storage, tasks
+import pytest
+
+from clicklens.runs import jobs, overheads, storage, tasks
 from clicklens.runs.diagnosis import diagnose_slow_runs
+from clicklens.runs.progress import LogFollower, progress
 from clicklens.sources import schemas
 from clicklens.sources.event_logs import read_log_folders
-from tests.support import assert_same_rows, frame, rows_of, shared_data
+from tests.support import Stopped, assert_same_rows, frame, rows_of, shared_data, stop_before_commit
 
 
 def event(kind, fields):
@@ -20,6 +25,22 @@ def block_update(size):
     return event("BlockUpdated", {"Block Updated Info": {"Block ID": "rdd_7_0", "Memory Size": size}})
 
 
+def job(number, start, end, group=None):
+    fields = {"Job ID": number, "Submission Time": start, "Properties": {"spark.jobGroup.id": group}}
+    ended = [] if end is None else [event("JobEnd", {"Job ID": number, "Completion Time": end})]
+    return [event("JobStart", fields), *ended]
+
+
+def task_end(reason, trace=None, ms=0):
+    outcome = {"Stage ID": 1, "Task End Reason": {"Reason": reason, "Full Stack Trace": trace}}
+    return event("TaskEnd", {**outcome, "Task Info": {"Launch Time": 0, "Finish Time": ms}})
+
+
+def logs_of(spark, **apps):
+    lines = [(f"eventlog_v2_{app}/events_1", line) for app, own in apps.items() for line in own]
+    return frame(spark, schemas.LOG_LINES, [(number, *line) for number, line in enumerate(lines)])
+
+
 def test_rolled_files_are_read_in_numeric_order(spark, tmp_path):
     folder = tmp_path / "eventlog_v2_app-1"
     folder.mkdir()
@@ -83,3 +104,80 @@ def test_each_planted_bottleneck_is_named(spark):
     remedy = rows_of(found.where("app = 'spill'"), "worst_stage_id", "setting", "current_value", "skew_ms")
     assert remedy == [(4, "spark.executor.memory", "512m", 0)]
     assert rows_of(found.where("app = 'skew'"), "skew_ms", "spill_ms") == [(49_000, 0)]
+
+
+def test_time_under_a_long_job_is_not_idle(spark):
+    long_job, hidden, unfinished = job(0, 0, 200_000), job(1, 70_000, 71_000), job(4, 900_000, None)
+    busy = [*long_job, *hidden, *job(2, 203_000, 204_000), *job(3, 211_000, 250_000), *unfinished]
+    found = overheads.idle_between_jobs(logs_of(spark, busy=busy, instant=job(0, 5, 5)))
+    assert_same_rows(found, [("busy", 4, 250_000, 10_000, 7_000, 3, 0.04), ("instant", 1, 0, 0, 0, None, None)])
+
+
+@pytest.mark.usefixtures("tiny_pieces")
+def test_a_loop_that_slows_down_shows_its_growth(spark):
+    lines = [*job(100, 0, 5, "load_1"), *job(101, 0, 5, "report"), *job(102, 0, 5), *job(103, 0, 5, "x" + "9" * 30)]
+    for step in range(1, 13):
+        start = 1_000 * step
+        lines += job(2 * step, start, start + 5, f"sweep_{step}")
+        lines += job(2 * step + 1, start + 6, start + 10 * step, f"sweep_{step}")
+    found = overheads.loop_trends(logs_of(spark, app=lines))
+    assert_same_rows(found, [("app", "sweep_", 12, 24, 780, 10, 120, 10.0, 65.0)])
+
+
+def test_failures_that_differ_only_in_numbers_share_a_cause(spark):
+    def out_of_memory(size):
+        return task_end("ExceptionFailure", f"no room for {size} bytes\n\tat Step{size}", ms=size)
+
+    first = [out_of_memory(1), task_end("Success", ms=9), task_end("FetchFailed", ms=-4)]
+    found = overheads.task_failure_causes(logs_of(spark, a=first, b=[out_of_memory(20), out_of_memory(300)]))
+    expected = [("ExceptionFailure", "no room for # bytes", 3, 2, 2, 321, "b"), ("FetchFailed", None, 1, 1, 1, 0, "a")]
+    assert_same_rows(found, expected)
+
+
+def test_a_growing_log_is_followed_across_rolls_stops_and_expiry(spark, tmp_path):
+    logs, folder = tmp_path / "logs", tmp_path / "logs" / "eventlog_v2_app 1+%41"
+    folder.mkdir(parents=True)
+
+    def follower():
+        return LogFollower(spark, str(tmp_path / "out"))
+
+    def append(name, text):
+        with open(folder / name, "a") as file:
+            file.write(text)
+
+    def counts():
+        return rows_of(follower().result(), "tasks", "failed_tasks", "finished")
+
+    assert follower().poll(str(logs)) == 0 and counts() == []
+    failure = task_end("FetchFailed")
+    append("events_1", f"{task_end('Success')}\n{failure[:30]}")
+    (logs / "notes.txt").write_text("not a log")
+    assert follower().poll(str(logs)) == 2 and counts() == [(1, 0, False)]
+    assert follower().poll(str(logs)) == 0
+
+    append("events_1", f"{failure[30:]}\n")
+    append("events_2", f"{task_end('Success')}\n{event('ApplicationEnd', {})}\n")
+    with stop_before_commit(2), pytest.raises(Stopped):
+        follower().poll(str(logs), count=1)
+    assert counts() == [(2, 1, False)]
+    assert follower().poll(str(logs), count=1) == 1 and counts() == [(3, 1, True)]
+    assert_same_rows(follower().result(), progress(read_log_folders(spark, str(logs))))
+
+    (folder / "events_1").rename(folder / "events_1.compact")
+    assert follower().poll(str(logs)) == 0 and counts() == [(3, 1, True)]
+
+
+def test_a_rolled_file_is_not_opened_again(spark, tmp_path):
+    folder = tmp_path / "logs" / "eventlog_v2_app"
+    folder.mkdir(parents=True)
+    rolled, follower = folder / "events_1.gz", LogFollower(spark, str(tmp_path / "out"))
+    rolled.write_bytes(gzip.compress(task_end("Success").encode()))
+    follower.poll(str(folder.parent))
+
+    # Made unreadable on purpose, with its size and time kept, so that opening it would fail.
+    before = rolled.stat()
+    rolled.write_bytes(b"x" * before.st_size)
+    os.utime(rolled, ns=(before.st_atime_ns, before.st_mtime_ns))
+    (folder / "events_2").write_text(task_end("Success"))
+    assert follower.poll(str(folder.parent)) == 1
+    assert rows_of(follower.result(), "app", "tasks") == [("app", 2)]
