@@ -9,6 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.operators.hot_keys import HotKeys, shuffle_partitions
+from clicklens.sources.scratch import materialize
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: HotKeys) -> DataFrame:
+    """Add ``stretch``, which cuts the ``crowded`` keys into even ranges of ``order``; 0 for all other keys.
+
+    This makes blocks where time slots cannot, such as for a burst within one second. The ranges are
+    written out because their bounds come from a sample.
+    """
+    ordinary = rows.where(~crowded.contains(keys)).withColumn("stretch", F.lit(0))
+    if not crowded:
+        return ordinary
+    stretches = min(sum(crowded.pieces.values()), shuffle_partitions(rows.sparkSession))
+    ranges = rows.where(crowded.contains(keys)).repartitionByRange(stretches, *keys, *order)
+    return ordinary.unionByName(materialize(ranges.withColumn("stretch", F.spark_partition_id()), "stretches"))
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]

@@ -9,7 +9,8 @@ from clicklens.functions.addresses import page_of
 from clicklens.functions.aggregates import row_count
 from clicklens.functions.times import MINUTE, SECOND, micros_between, slot_of
 from clicklens.operators.groups import with_group_value
-from clicklens.operators.sequences import with_previous
+from clicklens.operators.hot_keys import HotKeys
+from clicklens.operators.sequences import split_crowded, with_previous
 from clicklens.operators.shaping import with_costly_column
 from clicklens.sources.schemas import USER_ON_SITE
 from clicklens.sources.scratch import materialize
@@ -34,10 +35,13 @@ def _page_views(hits: DataFrame) -> DataFrame:
 def page_transitions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often, and how fast, visitors of a site move from one page to the next within ``gap`` microseconds.
 
-    Repeated hits count once, and views at the same instant are taken in page order.
+    Repeated hits count once, and views at the same instant are taken in page order. A visitor's views
+    are ordered slot by slot, and a slot that is too full for one task is cut further.
     """
-    order = ["event_time", "page"]
-    views = with_previous(_page_views(hits).distinct(), USER_ON_SITE, order, slot_of("event_time", _SLOT), order)
+    order, in_slot, slot = ["event_time", "page"], [*USER_ON_SITE, "slot"], slot_of("event_time", _SLOT)
+    crowded = HotKeys.of(timed_hits(hits).withColumn("slot", slot), in_slot)
+    views = split_crowded(_page_views(hits).distinct().withColumn("slot", slot), in_slot, order, crowded)
+    views = with_previous(views, USER_ON_SITE, order, F.struct("slot", "stretch"), order)
     moves = views.select(
         "counter_id",
         F.col("previous.page").alias("from_page"),

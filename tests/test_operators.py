@@ -16,7 +16,7 @@ from clicklens.operators.groups import aggregate_with_median, with_group_value
 from clicklens.operators.hot_keys import HotKeys
 from clicklens.operators.intervals import latest_covering
 from clicklens.operators.ranking import largest_first, top_k, top_k_per_group, with_position
-from clicklens.operators.sequences import running_peak, with_previous
+from clicklens.operators.sequences import running_peak, split_crowded, with_previous
 from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("tiny_pieces")
@@ -105,6 +105,16 @@ def test_previous_rows_cross_blocks(skewed, block_size):
     assert_same_rows(found, skewed.withColumn("previous", lagged))
 
 
+def test_a_burst_is_cut_into_even_stretches_that_keep_its_order(spark):
+    rows = frame(spark, "key long, position long", [(1, n * n) for n in range(400)] + [(2, 5), (2, 6), (None, 1)])
+    split = split_crowded(rows, ["key"], ["position"], HotKeys.of(rows, ["key"]))
+    assert max(rows_of(split.groupBy("key", "stretch").count(), "count")) < (100,)
+
+    found = with_previous(split, ["key"], ["position"], F.col("stretch"), ["position"]).drop("stretch")
+    lagged = F.lag(F.struct("position")).over(Window.partitionBy("key").orderBy("position"))
+    assert_same_rows(found, rows.withColumn("previous", lagged))
+
+
 @pytest.mark.parametrize("block_size", [1, 7, 1_000])
 def test_the_running_peak_crosses_blocks(spark, block_size):
     rng = random.Random(block_size)
