@@ -67,6 +67,10 @@ def test_row_by_row_queries_do_not_shuffle(plan, name):
         "forecast_counter_hits",
         "job_critical_path",
         "search_phrases",
+        "page_transitions",
+        "idle_between_jobs",
+        "loop_trends",
+        "task_failure_causes",
     ],
 )
 def test_no_cross_joins_no_python_and_no_unchecked_broadcasts(plan, name):
