@@ -64,7 +64,7 @@ def aggregate_with_median(
     to be small. The others are answered from histograms.
     """
     hot = HotKeys.of(rows, keys)
-    is_large = hot.contains(keys) if hot.is_complete else F.lit(True)
+    is_large = hot.contains(keys)
     summary = rows.groupBy(*keys).agg(*aggregates, F.median(F.when(~is_large, F.col(value))).alias(name))
     if not hot:
         return summary

@@ -1,7 +1,8 @@
 """Finding the keys that are too large for one task."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,9 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 
-# The session setting for the most rows of one key that a task should get, and its default.
+# The session setting for the rows up to which a key is never hot, and its default.
 ROWS_PER_PIECE_SETTING = "spark.clicklens.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 25_000
-MAX_HOT_KEYS = 1_000
 
 _SAMPLED_ROWS_PER_PIECE = 50
 _PIECES_PER_SHUFFLE_PARTITION = 4
@@ -26,13 +26,19 @@ def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
 
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    columns, listed = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({columns}) IN ({listed})")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Into how many pieces each hot key of a table should be cut.
 
-    The list only steers the layout of the work, never a result. Keys are known by their hash, so a
-    collision merely splits a key that did not need it. The list holds the hottest thousand keys at
-    most; any key beyond them has less than a thousandth of the rows.
+    A key is hot if it has over a quarter of a shuffle partition's fair share of the rows, and more
+    than ``rows_per_piece``. So there are fewer than four hot keys per partition however large the table
+    is, and the list always has them all. It only steers the layout of the work, never a result. Keys
+    are known by their hash, so a collision merely splits a key that did not need it.
     """
 
     pieces: dict[int, int] = field(default_factory=dict)
@@ -47,7 +53,7 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / limit)
         sample = rows.select(*keys).sample(fraction=fraction, seed=0)
         sizes = sample.groupBy(F.xxhash64(*keys).alias("key")).agg((row_count() / fraction).alias("rows"))
-        return cls._above(sizes, limit)
+        return cls._above(sizes, limit, fan_out)
 
     @classmethod
     def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
@@ -56,26 +62,24 @@ class HotKeys:
         return cls._above(hashed, rows_per_piece(sizes.sparkSession))
 
     @classmethod
-    def _above(cls, sizes: DataFrame, limit: int) -> "HotKeys":
-        hottest = sizes.where(F.col("rows") > limit).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS)
+    def _above(cls, sizes: DataFrame, least: int, fan_out: int = 1) -> "HotKeys":
         most = _PIECES_PER_SHUFFLE_PARTITION * shuffle_partitions(sizes.sparkSession)
-        return cls({key: min(most, math.ceil(size / limit)) for key, size in hottest.collect()})
+        whole_table = sizes.agg(F.lit(None).cast("long").alias("key"), F.sum("rows").alias("rows"))
+        # No more than most * fan_out keys can each exceed that share of the rows, so the limit loses none.
+        largest = sizes.unionByName(whole_table).where(F.col("rows") > least).orderBy(F.desc("rows"))
+        found = dict(largest.limit(most * fan_out + 1).collect())
+        limit = max(least, found.pop(None, 0) / (most * fan_out))
+        return cls({key: min(most, math.ceil(size / limit)) for key, size in found.items() if size > limit})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    @property
-    def is_complete(self) -> bool:
-        return len(self.pieces) < MAX_HOT_KEYS
-
     def contains(self, keys: Sequence[str]) -> Column:
-        if not self.pieces:
-            return F.lit(False)
-        columns, hashes = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{key}L" for key in self.pieces)
-        return F.expr(f"xxhash64({columns}) IN ({hashes})")
+        return _is_among(keys, self.pieces) if self.pieces else F.lit(False)
 
     def pieces_of(self, keys: Sequence[str]) -> Column:
-        if not self.pieces:
-            return F.lit(1)
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
-        return F.when(self.contains(keys), F.expr(f"map({entries})")[F.xxhash64(*keys)]).otherwise(1)
+        """The number of pieces, rounded up to a power of two so that a row needs only a few set lookups."""
+        by_count = defaultdict(list)
+        for key, count in self.pieces.items():
+            by_count[1 << (count - 1).bit_length()].append(key)
+        return F.coalesce(*(F.when(_is_among(keys, hashes), count) for count, hashes in by_count.items()), F.lit(1))

@@ -53,7 +53,7 @@ def skew_join(
         hot = HotKeys.of(large, keys)
     if not hot:
         return large.join(other, list(keys), how)
-    same_types = other.withColumns({key: F.col(key).cast(large.schema[key].dataType) for key in keys})
+    same_types = other.withColumns({key: F.col(key).cast(large.schema[key].dataType.simpleString()) for key in keys})
     return salted_join(large, same_types, keys, how, hot.pieces_of(keys))
 
 

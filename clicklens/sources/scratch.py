@@ -40,7 +40,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and evaluate numeric aggregates of the whole table in the same pass; 0 without rows."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
