@@ -1,7 +1,8 @@
 """Iterative graph algorithms over edge tables with the columns ``source`` and ``target``.
 
 Every iteration is written to the shared folder, so plans stay short and a lost executor costs
-only the tasks it was running. Hubs are spread over many tasks.
+only the tasks it was running. An iteration that the next has replaced is removed. Hubs are spread
+over many tasks.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from clicklens.operators.groups import with_group_value
 from clicklens.operators.hot_keys import HotKeys, rows_per_piece, shuffle_partitions
 from clicklens.operators.joins import PIECE, counted_join, replicate, scatter, skew_join
 from clicklens.operators.shaping import cached
-from clicklens.sources.scratch import materialize_measured
+from clicklens.sources.scratch import materialize_measured, release
 
 _LINKS_PER_PARTITION = 100_000
 _STEPS_BETWEEN_PRUNINGS = 4
@@ -68,10 +69,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     even_share = 1 / max(node_count, 1)
     scores = nodes.select(F.col("id").alias("source"), F.lit(even_share).alias("score"))
     sums = F.expr("sum(score * weight) AS flow"), F.expr("count_if(weight > 0) AS in_links")
+    inflow = scores
     with cached(scatter(links, pieces).repartition(partitions, *keys).sortWithinPartitions(*keys)) as links:
         for _ in range(iterations):
             received = links.join(replicate(scores, pieces) if hubs else scores, keys).groupBy("target").agg(*sums)
-            inflow, measured = materialize_measured(received, "inflow", flow=F.sum("flow"))
+            previous, (inflow, measured) = inflow, materialize_measured(received, "inflow", flow=F.sum("flow"))
+            release(previous)
             base = (1 - damping * measured["flow"]) * even_share
             scores = inflow.selectExpr("target AS source", f"{base}D + {damping}D * flow AS score", "in_links")
     return nodes.join(scores.withColumnRenamed("source", "id"), "id").drop("id")
@@ -105,7 +108,8 @@ def hop_counts(roots: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) ->
         if len(recent) == _STEPS_BETWEEN_PRUNINGS:
             reached = _union(recent).select(*scope, F.col("node").alias("target"))
             unreached = skew_join(paths, reached, by_target, "left_anti", hot=_hubs(paths, size, by_target))
-            paths, size = _counted(unreached, "paths")
+            previous, (paths, size) = paths, _counted(unreached, "paths")
+            release(previous)
             if settled and (doubled := _with_doubled_stride(paths, stride, scope)) is not None:
                 (paths, size), stride = _counted(doubled, "paths"), 2 * stride
             settled, recent, hubs = settled + recent, [], _hubs(paths, size, by_source)
@@ -159,7 +163,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels, hubs = _choose_neighbours(edges, seed=len(steps))
         steps.append((labels, hubs))
         moved = _relabel(_relabel(edges, "source", labels, hubs), "target", labels, hubs)
-        edges, remaining = _counted(_between_different(moved), "edges")
+        previous, (edges, remaining) = edges, _counted(_between_different(moved), "edges")
+        release(previous)
 
     components, _ = steps.pop()
     for labels, hubs in reversed(steps):

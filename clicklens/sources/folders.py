@@ -1,5 +1,7 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
+import itertools
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,14 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def depth(self) -> int:
+        """How many folders lead from the root of the file system to here, or to the first with a wildcard."""
+        parts = self._files.makeQualified(self._path).toUri().getPath().split("/")
+        return sum(map(bool, itertools.takewhile(lambda part: not set(part) & set("*?[{"), parts)))
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -3,10 +3,19 @@
 import functools
 import tempfile
 import uuid
+import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from clicklens.sources.tables import read_parquet
+from clicklens.sources.folders import Folder
+from clicklens.sources.tables import write_parquet
+
+# Only folders that ``materialize`` made in this process are ever removed.
+_folders_of_copies: weakref.WeakKeyDictionary[DataFrame, Folder] = weakref.WeakKeyDictionary()
+_copies_of_block: ContextVar[list[DataFrame] | None] = ContextVar("copies_of_block", default=None)
 
 
 @functools.cache
@@ -30,14 +39,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clicklens-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now and continue from a written copy.
 
     The copy cuts the lineage, outlives executors, and gives the planner a true size.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    copy = write_parquet(rows, path, partition_by)
+    _folders_of_copies[copy] = Folder(rows.sparkSession, path)
+    if (block := _copies_of_block.get()) is not None:
+        block.append(copy)
+    return copy
 
 
 def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -47,3 +59,22 @@ def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -
     written = materialize(observed, purpose)
     values = observation.get
     return written, {name: values.get(name) or 0 for name in measures}
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Any other table is left alone."""
+    for copy in copies:
+        if folder := _folders_of_copies.pop(copy, None):
+            folder.remove()
+
+
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Release everything that the block materializes, for a block that stores its results elsewhere."""
+    copies: list[DataFrame] = []
+    outer = _copies_of_block.set(copies)
+    try:
+        yield
+    finally:
+        _copies_of_block.reset(outer)
+        release(*copies)

@@ -71,10 +71,8 @@ def test_group_values_equal_a_window(skewed, aggregate):
     assert_same_rows(with_group_value(skewed, ["key"], aggregate, "value", "of_group"), expected)
 
 
-@pytest.mark.parametrize("listed_keys", [1_000, 2])
 @pytest.mark.parametrize("seed", [0, 1])
-def test_medians_are_exact_in_small_and_hot_groups(spark, monkeypatch, seed, listed_keys):
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", listed_keys)
+def test_medians_are_exact_in_small_and_hot_groups(spark, seed):
     rows = skewed_rows(seed) + [(77, n, None) for n in range(20)] + [(78, n, n // 10 * 10**6) for n in range(20)]
     expected = []
     for key in {row[0] for row in rows}:
@@ -85,6 +83,15 @@ def test_medians_are_exact_in_small_and_hot_groups(spark, monkeypatch, seed, lis
     assert_same_rows(aggregate_with_median(table, ["key"], "value", "median", [row_count()]), expected)
 
 
+def test_every_key_above_a_fair_share_is_split_however_many_there_are(spark):
+    rows = spark.range(60_000).selectExpr("if(id < 48000, id % 1200, id) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000", hot_keys.ROWS_PER_PIECE_SETTING: "8"}):
+        hot = hot_keys.HotKeys.of(rows, ["key"])
+    pieces = rows.groupBy("key").count().withColumn("pieces", hot.pieces_of(["key"]))
+    assert len(hot.pieces) == 1_200 and pieces.where("count / pieces > 60000 / 2000").isEmpty()
+    assert not hot_keys.HotKeys.of(rows, ["key"]), "with eight partitions none of them matters"
+
+
 def test_rankings_agree_with_a_sort(skewed):
     table = skewed.withColumnRenamed("position", "id")
     order = largest_first("value", "key", "id")
