@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.llm.batches import starts_of_runs
-from clicklens.llm.rows import measured_join
 from clicklens.operators.graphs import connected_components
 from clicklens.operators.groups import with_group_value
 from clicklens.operators.hot_keys import shuffle_partitions
+from clicklens.operators.joins import measured_join
 from clicklens.sources.scratch import materialize, materialize_measured
 
 ROWS_PER_SLICE = 2048

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count, total
 from clicklens.llm.batches import scramble, starts_of_runs
-from clicklens.llm.rows import WORD, distinct_rows, measured_join, repeat_rows, row_key, whole_text
+from clicklens.llm.rows import WORD, distinct_rows, repeat_rows, row_key, whole_text
 from clicklens.operators.hot_keys import shuffle_partitions
+from clicklens.operators.joins import measured_join
 from clicklens.operators.ranking import with_position
 from clicklens.sources.scratch import materialize, materialize_measured
 

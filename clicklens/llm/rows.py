@@ -1,17 +1,13 @@
 """Column expressions and row handling that the corpus operators share."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
-from clicklens.operators.joins import MAX_BROADCAST_BYTES, skew_join
 from clicklens.sources.scratch import materialize_measured
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BROADCAST_BYTES_PER_ROW = 64
 _COPIES_PER_PIECE = 10_000
 
 
@@ -43,15 +39,6 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return keyed.groupBy("row_key").agg(F.first("row").alias("row"))
 
 
-def measured_join(large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Write ``other`` out and join it: by broadcast if it proved small, else with the hot keys of ``large`` split."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BROADCAST_BYTES_PER_ROW
-    other, measured = materialize_measured(other, "lookup", bytes=F.sum(row_bytes))
-    if measured["bytes"] <= MAX_BROADCAST_BYTES:
-        return large.join(F.broadcast(other), list(keys), how)
-    return skew_join(large, other, keys, how)
-
-
 def counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """``rows`` written to the shared folder, and their number."""
     written, measured = materialize_measured(rows, purpose, rows=row_count())

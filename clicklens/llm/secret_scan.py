@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm import trigrams
-from clicklens.llm.rows import measured_join, whole_text
+from clicklens.llm.rows import whole_text
+from clicklens.operators.joins import measured_join
 
 PLACEHOLDER = "[REDACTED]"
 

@@ -89,7 +89,7 @@ def test_spans_equal_a_scan_of_everything_without_python(spark):
 
 
 def test_redaction_changes_only_the_secrets(spark, monkeypatch):
-    monkeypatch.setattr("clicklens.llm.rows.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("clicklens.operators.joins.MAX_BROADCAST_BYTES", 0)
     expected = documents(spark, [(doc_id, redacted(text)) for doc_id, text in ROWS])
     result = secret_scan.redact_secrets(documents(spark, ROWS))
     assert result.dtypes == expected.dtypes
