@@ -11,7 +11,7 @@ from clicklens.quality.cleaning import dedupe_hits
 from clicklens.sources import tsv
 from clicklens.sources.outputs import write_output
 from clicklens.sources.schemas import HITS, schema_of
-from clicklens.sources.scratch import materialize
+from clicklens.sources.scratch import materialize, release
 from clicklens.sources.versioned import INITIAL_LOAD, VersionedTable, partitions_in
 
 
@@ -56,3 +56,5 @@ class HitStore:
         kept = self.table.read(days).join(superseding, "watch_id", "left_anti")
         origin = F.when(F.isnull("origin"), "inserted").otherwise("updated")
         self.table.commit(kept.unionByName(matched.select(*HITS.names, origin.alias("origin"))), delivery, days)
+        self.table.compact(f"{delivery}-compacted")
+        release(accepted, matched)

@@ -26,20 +26,11 @@ def quarantine_tsv_lines(spark: SparkSession, data_dir: str, output: str | None
     return hits.unionByName(ingest_strictly(tables.visit_lines(spark, data_dir), tsv.VISIT_FILES, output))
 
 
-def resume_file_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, first_files: int = 5
-) -> DataFrame:
-    """Load every delivered file exactly once and return the ledger.
-
-    A first run stops after ``first_files`` of each kind, so that a fault shows before the bulk is
-    touched. A second run knows nothing of it but the ledger, and loads the rest.
-    """
+def resume_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load every delivered file that the ledger does not have yet, exactly once, and return the ledger."""
     output = output or scratch_folder(spark, "loaded-files")
-    offered = {tsv.HIT_FILES: tables.hit_lines(spark, data_dir), tsv.VISIT_FILES: tables.visit_lines(spark, data_dir)}
-    for layout, lines in offered.items():
-        FileLoader(spark, output, layout).load_next(lines, count=first_files)
-    hits, visits = (FileLoader(spark, output, layout).load_all(lines) for layout, lines in offered.items())
-    return hits.unionByName(visits)
+    hits = FileLoader(spark, output, tsv.HIT_FILES).load_all(tables.hit_lines(spark, data_dir))
+    return hits.unionByName(FileLoader(spark, output, tsv.VISIT_FILES).load_all(tables.visit_lines(spark, data_dir)))
 
 
 def merge_hit_delivery(

@@ -1,11 +1,17 @@
 """Loading delivered files exactly once, across stops and restarts."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
+from clicklens.functions.aggregates import row_count
+from clicklens.operators.joins import skew_join
+from clicklens.operators.ranking import with_position
 from clicklens.sources import tsv
 from clicklens.sources.schemas import schema_of
+from clicklens.sources.scratch import materialize, materialize_measured, temporary_copies
 from clicklens.sources.tables import read_folders, write_parquet
 from clicklens.sources.versioned import VersionedTable, Write
 
@@ -24,12 +30,17 @@ LEDGER = schema_of(
 )
 
 
+def _names(files: DataFrame) -> list[str]:
+    return [name for (name,) in files.select("file_name").collect()]
+
+
 class FileLoader:
     """A typed table, partitioned by date, with a ledger of the files in it.
 
     A load stages its rows, writes its ledger entries, and only then publishes the rows in one step.
     Entries count only if their load was published, so wherever a run stops, a file is either in both
-    the table and the ledger or in neither. Files are known by name and must not change once loaded.
+    the table and the ledger or in neither. A file is known by its ``file_name``, which is its path
+    below the input folder, and must not change once loaded.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: tsv.Layout):
@@ -59,24 +70,44 @@ class FileLoader:
         )
         return entries.select(F.lit(self._layout.source).alias("source"), "*")
 
-    def load_next(self, lines: DataFrame, files: DataFrame | None = None, count: int = FILES_PER_LOAD) -> list[str]:
-        """Load the first ``count`` files by name that are not in the ledger, and return their names.
-
-        ``files`` lists the ``file_name`` on offer; without it they are taken from ``lines``. The chosen
-        names reach the scan as a filter, so with a listing, finished files are never opened.
-        """
+    def _waiting(self, lines: DataFrame, files: DataFrame | None) -> DataFrame:
         offered = (lines if files is None else files).select("file_name").distinct()
-        waiting = offered.join(self.ledger(), "file_name", "left_anti")
-        names = [name for (name,) in waiting.orderBy("file_name").limit(count).collect()]
+        return offered.join(self.ledger(), "file_name", "left_anti")
+
+    def _load(self, lines: DataFrame, names: list[str]) -> None:
         if names:
             chosen = lines.where(F.col("file_name").isin(names)).select("file_name", "line")
             staged = self.table.stage(tsv.parse(chosen, self._layout))
             write_parquet(self._entries(names, chosen, staged), f"{self._ledger}/{staged.id}")
             self.table.publish(staged, label=staged.id)
+
+    def load_next(self, lines: DataFrame, files: DataFrame | None = None, count: int = FILES_PER_LOAD) -> list[str]:
+        """Load the first ``count`` files by name that are not in the ledger, and return their names.
+
+        ``files`` lists the ``file_name`` on offer; without it they are taken from ``lines``. The chosen
+        names reach the scan as a filter, so with a listing, finished files are never opened.
+        """
+        names = _names(self._waiting(lines, files).orderBy("file_name").limit(count))
+        self._load(lines, names)
         return names
 
     def load_all(self, lines: DataFrame, files: DataFrame | None = None, count: int = FILES_PER_LOAD) -> DataFrame:
-        """Load ``count`` files at a time until none is waiting, and return the ledger."""
-        while len(self.load_next(lines, files, count)) == count:
-            pass
+        """Load all waiting files, ``count`` at a time, and return the ledger.
+
+        The names are listed once, and each load reads only its own files. Lines that come as one table
+        without a listing are filed by load first, if there is more than one.
+        """
+        with temporary_copies():
+            waiting, found = materialize_measured(self._waiting(lines, files), "waiting", files=row_count())
+            if found["files"] <= count:
+                self._load(lines, _names(waiting))
+                return self.ledger()
+            load = F.expr(f"(position - 1) div {count}").alias("load")
+            planned = materialize(with_position(waiting, [F.col("file_name")]).select("file_name", load), "planned")
+            if files is None:
+                filed = skew_join(lines.select("file_name", "line"), planned, ["file_name"])
+                lines = materialize(filed, "lines", partition_by="load")
+            for number in range(math.ceil(found["files"] / count)):
+                is_next = F.col("load") == number
+                self._load(lines.where(is_next) if files is None else lines, _names(planned.where(is_next)))
         return self.ledger()

@@ -42,6 +42,9 @@ _BLOCK_FIELDS = """
         `Block Manager ID`: struct<`Executor ID`: string>,
         `Block ID`: string, `Memory Size`: bigint, `Disk Size`: bigint>
 """
+_TIME_FIELDS = """
+    `Submission Time` bigint, `Completion Time` bigint, `Task Info` struct<`Launch Time`: bigint, `Finish Time`: bigint>
+"""
 _APPLICATION_FIELDS = """
     `App Name` string, Timestamp bigint,
     `Spark Properties` struct<
@@ -53,7 +56,7 @@ _APPLICATION_FIELDS = """
 
 def read_log_folders(spark: SparkSession, path: str) -> DataFrame:
     """The log lines of the ``eventlog_v2_<app>/events_<n>_<app>`` files under ``path``, ordered by ``n``."""
-    roll = F.regexp_extract("file_name", "[0-9]+", 0).try_cast("long")
+    roll = F.regexp_extract(F.substring_index("file_name", "/", -1), "[0-9]+", 0).try_cast("long")
     line_id = F.shiftleft(F.coalesce(roll, F.lit(0)), _OFFSET_BITS) + F.col("line_id")
     return read_lines(spark, path).select(line_id.alias("line_id"), "file_path", "line")
 
@@ -168,23 +171,36 @@ def cached_block_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def finished_runs(lines: DataFrame) -> DataFrame:
-    """One row per application with a start and an end: name, run time and tuning settings as written."""
-    found = events(lines, _APPLICATION_FIELDS, "ApplicationStart", "ApplicationEnd", "EnvironmentUpdate")
-
+def _runs(found: DataFrame, *extra: Column) -> DataFrame:
     def first_of(kind: str, *columns: str) -> Column:
         return F.min(F.when(F.col("kind") == kind, F.struct("line_id", *columns)))
 
-    runs = found.groupBy("app").agg(
-        first_of("ApplicationStart", "Timestamp", "App Name").alias("start"),
-        first_of("ApplicationEnd", "Timestamp").alias("end"),
-        first_of("EnvironmentUpdate", "Spark Properties")["Spark Properties"].alias("settings"),
+    start, end = first_of("ApplicationStart", "Timestamp", "App Name"), first_of("ApplicationEnd", "Timestamp")
+    settings = first_of("EnvironmentUpdate", "Spark Properties")["Spark Properties"]
+    return found.groupBy("app").agg(
+        start["App Name"].alias("app_name"),
+        start["Timestamp"].alias("start_ms"),
+        end["Timestamp"].alias("end_ms"),
+        settings["spark.executor.memory"].alias("executor_memory"),
+        settings["spark.sql.shuffle.partitions"].alias("shuffle_partitions"),
+        settings["spark.sql.autoBroadcastJoinThreshold"].alias("broadcast_threshold"),
+        *extra,
     )
-    return runs.select(
-        "app",
-        F.col("start.App Name").alias("app_name"),
-        (F.col("end.Timestamp") - F.col("start.Timestamp")).alias("run_ms"),
-        F.col("settings.`spark.executor.memory`").alias("executor_memory"),
-        F.col("settings.`spark.sql.shuffle.partitions`").alias("shuffle_partitions"),
-        F.col("settings.`spark.sql.autoBroadcastJoinThreshold`").alias("broadcast_threshold"),
-    ).where(F.col("run_ms").isNotNull())
+
+
+def finished_runs(lines: DataFrame) -> DataFrame:
+    """One row per application with a start and an end: name, run time and tuning settings as written."""
+    runs = _runs(events(lines, _APPLICATION_FIELDS, "ApplicationStart", "ApplicationEnd", "EnvironmentUpdate"))
+    return runs.withColumn("run_ms", F.col("end_ms") - F.col("start_ms")).where(F.col("run_ms").isNotNull())
+
+
+def all_runs(lines: DataFrame) -> DataFrame:
+    """Like ``finished_runs`` for every application, and whether it ``finished``.
+
+    Where the start or the end is missing, the first or the last time that any event logs stands in.
+    """
+    times = ["Timestamp", "Submission Time", "Completion Time", "Task Info.Launch Time", "Task Info.Finish Time"]
+    first, last = F.min(F.least(*times)).alias("first_ms"), F.max(F.greatest(*times)).alias("last_ms")
+    runs = _runs(events(lines, f"{_APPLICATION_FIELDS}, {_TIME_FIELDS}"), first, last)
+    run_ms = F.coalesce("end_ms", "last_ms") - F.coalesce("start_ms", "first_ms")
+    return runs.withColumns({"run_ms": run_ms, "finished": F.isnotnull("end_ms")})

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.sources.folders import Folder
+
 # monotonically_increasing_id keeps the row number within its task in the lower 33 bits.
 _ROW_IN_TASK = 2**33 - 1
 
@@ -18,19 +20,27 @@ def _origin(field: str) -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias(field)
 
 
-def with_origin(files: DataFrame, *extra: Column) -> DataFrame:
-    """A text scan, batch or streaming, as ``file_name``, ``file_path`` and ``line``."""
-    return files.select(*extra, _origin("file_name"), _origin("file_path"), F.col("value").alias("line"))
+def _name_below(spark: SparkSession, path: str) -> Column:
+    """A file's path relative to ``path``, since dated folders often repeat names; its own name if it is ``path``."""
+    root = f"[^/]*(?://[^/]*)?+(?:/[^/]+){{{Folder(spark, path).depth()}}}"
+    below = F.regexp_extract(_origin("file_path"), f"(?s)^{root}/(.+)", 1)
+    return F.when(below != "", below).otherwise(_origin("file_name")).alias("file_name")
+
+
+def with_origin(files: DataFrame, path: str, *extra: Column) -> DataFrame:
+    """A text scan of ``path``, batch or streaming, as ``file_name`` below that path, ``file_path`` and ``line``."""
+    name = _name_below(files.sparkSession, path)
+    return files.select(*extra, name, _origin("file_path"), F.col("value").alias("line"))
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines of every file under ``path``. A filter on ``file_name`` skips whole files."""
-    return with_origin(_scan(spark, path))
+    return with_origin(_scan(spark, path), path)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of every file under ``path`` that is not empty. No file is opened."""
-    return _scan(spark, path, "binaryFile").select(_origin("file_name"))
+    return _scan(spark, path, "binaryFile").select(_name_below(spark, path))
 
 
 def file_states(spark: SparkSession, path: str) -> DataFrame:
@@ -46,4 +56,4 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     still read by many tasks and nothing is shuffled.
     """
     line_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return with_origin(_scan(spark, path), line_id.alias("line_id"))
+    return with_origin(_scan(spark, path), path, line_id.alias("line_id"))

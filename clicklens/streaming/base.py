@@ -1,6 +1,7 @@
 """Sources and the common shape of the streaming jobs."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,12 @@ from pyspark.sql.types import StructType
 
 from clicklens.operators.merge import upsert
 from clicklens.operators.shaping import cached
+from clicklens.sources.scratch import temporary_copies
 from clicklens.sources.text import with_origin
 from clicklens.sources.versioned import VersionedTable
 
+HOT_KEY_PIECES = 16
+
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files that appear in ``folder``. ``maxBytesPerTrigger`` bounds a batch."""
@@ -21,7 +25,13 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType, **optio
 def text_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The lines of the text files that appear under ``folder``, with their file. A stream has no ``line_id``."""
     files = spark.readStream.option("recursiveFileLookup", "true").options(**options).text(folder)
-    return with_origin(files).withColumn("line_id", F.lit(None).cast("long"))
+    return with_origin(files, folder).withColumn("line_id", F.lit(None).cast("long"))
+
+
+def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, ever. The copies of a hot key are thinned out in several tasks before they meet."""
+    spread = stream.withColumn("_piece", F.spark_partition_id() % HOT_KEY_PIECES)
+    return spread.dropDuplicates([*keys, "_piece"]).drop("_piece").dropDuplicates(list(keys))
 
 
 class StreamJob(ABC):
@@ -68,14 +78,10 @@ class TableJob(StreamJob):
         """Bring the tables up to date with a batch of the plan's output. May be called again with the same label."""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if self.output_mode == "append":
-            self.apply(batch, label)
-            return
         # The state store advances when the batch is computed, so compute it once, even on a replay.
-        with cached(batch):
+        with cached(batch), temporary_copies():
             batch.count()
-            self.apply(batch, label)
+            self.apply(batch, f"batch-{batch_id}")
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         return self.plan(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)

@@ -144,6 +144,21 @@ def test_a_restart_does_not_open_finished_files(spark, tmp_path):
     assert_same_rows(rows_of(loader.table.read(), "watch_id"), [(1,), (2,)])
 
 
+def test_equal_names_in_two_folders_are_two_files(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    for days in (["2025-04-07"], ["2025-04-08", "2025-04-09"]):
+        for name in days:
+            (inbox / name).mkdir(parents=True)
+            (inbox / name / "part-0.tsv").write_text(f"{hit_line(1, name)}\n{hit_line(2, name)}")
+        loader = FileLoader(spark, str(tmp_path / "store"), tsv.HIT_FILES)
+        ledger = loader.load_all(text.read_text(spark, str(inbox)), text.list_files(spark, str(inbox)), count=1)
+    expected = [(f"2025-04-0{number}/part-0.tsv", 2) for number in (7, 8, 9)]
+    assert_same_rows(ledger.select("file_name", "loaded_rows"), expected)
+    assert_same_rows(loader.table.read().groupBy("file_name").count(), expected)
+    assert rows_of(text.list_files(spark, f"{inbox}/*-07")) == [("2025-04-07/part-0.tsv",)]
+    assert rows_of(text.list_files(spark, f"{inbox}/2025-04-07/part-0.tsv")) == [("part-0.tsv",)]
+
+
 @pytest.mark.parametrize(
     "query, sql, commit_number",
     [
