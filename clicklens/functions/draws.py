@@ -22,10 +22,14 @@ def keyed_draw(salt: str, key: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % KEYED_DRAW_STEPS / KEYED_DRAW_STEPS
 
 
-def stored_row_draw(seed: int) -> Column:
+def stored_row_draw(seed: int, table: str = "") -> Column:
     """A draw of its own for every row of a Parquet scan, even for copies of one row.
 
-    It hashes the row's place in its file, so the same seed on the same files gives the same draws.
+    It hashes the row's place in its file and the file's path, as one task gives its files in all
+    partition folders the same name. The path counts from the folder of the named ``table`` on, so the
+    same seed gives the same draws wherever the table is moved.
     """
-    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    path = F.col("_metadata.file_path")
+    from_table = F.substring(path, F.instr(path, f"/{table}.parquet"), 2**30) if table else path
+    place = F.xxhash64(F.lit(seed), from_table, "_metadata.row_index")
     return F.shiftrightunsigned(place, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)

@@ -1,5 +1,6 @@
 """Sizing up keys and joins before a job runs into them."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -11,6 +12,9 @@ from clicklens.operators.ranking import largest_first, top_k
 
 # A frequent-items sketch of this size is off by less than 0.05% of the rows.
 _TRACKED_VALUES = 8_192
+_SKETCH_GROUPS = 512
+
+_log = logging.getLogger(__name__)
 
 JOIN_SKETCH_WIDTH = 2**16
 _STANDARD_ERRORS = 5
@@ -69,15 +73,24 @@ def shuffle_balance(
 def approx_hot_keys(table: DataFrame, columns: Sequence[str], min_share: float = 0.0075) -> DataFrame:
     """The values of the integer ``columns`` that hold about ``min_share`` of the rows or more.
 
-    One scan fills a frequent-items sketch per column and task, and only the sketches are shuffled.
+    One scan fills a frequent-items sketch per column and task, and only the sketches are shuffled. They
+    are merged in groups first, so the last task gets a bounded number of them however many tasks scan.
     """
-    most = math.ceil(1 / min_share) + 1
+    most, tracked = math.ceil(1 / min_share) + 1, F.lit(_TRACKED_VALUES)
+
+    def filled(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name).cast("long"), tracked).alias(f"sketch_{name}")
 
     def frequent(name: str) -> Column:
-        values = F.call_function("approx_top_k", F.col(name).cast("long"), F.lit(most), F.lit(_TRACKED_VALUES))
+        merged = F.call_function("approx_top_k_combine", F.col(f"sketch_{name}"), tracked)
+        values = F.call_function("approx_top_k_estimate", merged, F.lit(most))
         return F.struct(F.lit(name).alias("column_name"), values.alias("values"))
 
-    sketched = table.agg(row_count().alias("rows"), F.array(*map(frequent, columns)).alias("columns"))
+    grouped = table.select(*columns, (F.spark_partition_id() % _SKETCH_GROUPS).alias("_group")).groupBy("_group")
+    groups = grouped.agg(row_count().alias("rows"), *map(filled, columns))
+    # Grouped by a constant, an empty table gives no row instead of a sketch of nothing.
+    whole = groups.groupBy(F.lit("all"))
+    sketched = whole.agg(F.sum("rows").alias("rows"), F.array(*map(frequent, columns)).alias("columns"))
     values = sketched.select("rows", F.inline("columns")).select("rows", "column_name", F.inline("values"))
     hot = values.where(F.col("item").isNotNull() & (F.col("count") >= min_share * F.col("rows")))
     return hot.select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))
@@ -123,7 +136,9 @@ def estimate_join_size(
     ).first()
 
     margin = _STANDARD_ERRORS * math.sqrt((left_norm * right_norm + pairs**2) / width)
-    if margin <= max(relative_error * (pairs - margin), absolute_error):
+    is_precise = margin <= max(relative_error * (pairs - margin), absolute_error)
+    _log.info("join on %s: sketched %.0f +- %.0f pairs, %s", keys, pairs, margin, "kept" if is_precise else "recounted")
+    if is_precise:
         estimate = left.sparkSession.range(1, numPartitions=1).select(F.lit(max(0, int(pairs))).alias("pairs"))
     else:
         estimate = rows_per_key(left, right, keys).agg(total("join_rows").alias("pairs"))

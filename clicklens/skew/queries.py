@@ -35,7 +35,7 @@ def _skewed_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def sample_hits(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each hit row kept independently with probability 1%."""
-    return sample_rows(tables.hits(spark, data_dir), samples.HIT_FRACTION, stored_row_draw(seed))
+    return sample_rows(tables.hits(spark, data_dir), samples.HIT_FRACTION, stored_row_draw(seed, "web_hits"))
 
 
 def sample_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def sample_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_hot_key(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The visits with a random fifth of the rows moved onto user 999."""
-    return samples.inject_hot_key(tables.visits(spark, data_dir), stored_row_draw(seed))
+    return samples.inject_hot_key(tables.visits(spark, data_dir), stored_row_draw(seed, "web_visits"))
 
 
 def sample_users_consistently(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

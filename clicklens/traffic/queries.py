@@ -84,4 +84,4 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_regions_from_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A preview of hits per region from a 1% sample, with standard errors."""
-    return estimates.estimate_regions(tables.hits(spark, data_dir), stored_row_draw(seed))
+    return estimates.estimate_regions(tables.hits(spark, data_dir), stored_row_draw(seed, "web_hits"))

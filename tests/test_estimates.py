@@ -1,8 +1,11 @@
 """Samples and sketches stay within their stated errors of the exact answers."""
 
 import math
+import shutil
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +26,18 @@ def assert_close_count(estimate, exact):
     assert abs(estimate - exact) <= max(0.05 * exact, 2)
 
 
+def test_equal_files_in_many_partitions_draw_independently_wherever_the_table_lies(spark, tmp_path):
+    for number in range(200):
+        partition = tmp_path / "here" / "web_hits.parquet" / f"event_date={day(number)}"
+        partition.mkdir(parents=True)
+        pq.write_table(pa.table({"watch_id": range(50)}), partition / "part-0.parquet")
+    drawn = (skew.sample_hits(spark, str(tmp_path / "here"), seed) for seed in range(4))
+    samples = [rows_of(sample, "watch_id", "event_date") for sample in drawn]
+    assert all(abs(len(sample) - 100) <= 53 and len({hit for hit, _ in sample}) > 25 for sample in samples)
+    moved = shutil.copytree(tmp_path / "here", tmp_path / "there")
+    assert_same_rows(skew.sample_hits(spark, str(moved), 0).select("watch_id", "event_date"), samples[0])
+
+
 def test_the_hit_sample_is_one_percent_of_every_day(spark, large_data):
     sample = skew.sample_hits(spark, large_data)
     assert sample.exceptAll(tables.hits(spark, large_data)).isEmpty()
