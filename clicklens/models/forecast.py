@@ -1,62 +1,70 @@
-"""Next week's daily hits of every site: the site's recent level times a weekday pattern."""
+"""Next week's daily hits of every site: the site's level times a weekday pattern, from all earlier days."""
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import total
+from clicklens.operators.joins import measured_join
+from clicklens.sources.scratch import materialize
 from clicklens.traffic.sites import daily_hits
 
-HISTORY_WEEKS = 4
+HALF_LIFE_DAYS = 28
 
 _WEEK = 7
 # A site's own weekday pattern counts as much as the common one once it has this many hits.
 _PRIOR_HITS = 10_000
 # A day counts for at most this many times the site's upper quartile, so one spike does not lift a week.
 _SPIKE_FACTOR = 1.5
+# A day with less than this share of the usual traffic of all sites was only partly logged.
+_FULLY_LOGGED = 0.5
 
 
-def forecast_counter_hits(hits: DataFrame, cutoff: datetime.date, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
+def _per_weekday(value: Column, aggregate: Callable[[Column], Column] = F.sum) -> Column:
+    """An array of sums, from the weekday of the cutoff on."""
+    on = (F.when(F.pmod("day", F.lit(_WEEK)) == weekday, value).otherwise(0) for weekday in range(_WEEK))
+    return F.array(*map(aggregate, on))
+
+
+def _sum_of(column: str) -> Column:
+    return F.aggregate(column, F.lit(0.0), lambda sofar, value: sofar + value)
+
+
+def forecast_counter_hits(hits: DataFrame, cutoff: datetime.date, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """``forecast_hits`` and ``actual_hits`` for the seven days from ``cutoff``, per site seen before it.
 
-    Only earlier days inform the forecast. The level is the mean of the last weeks, or of the days
-    since a younger site began. The weekday pattern is learned from all sites together and gives
-    way to a site's own as its traffic grows.
+    Every earlier day informs the forecast, with a weight that halves every ``half_life`` days, and no
+    later one does. The level is the weighted mean of the logged days since the site began. The weekday
+    pattern is learned from all sites together and gives way to a site's own as its traffic grows.
     """
-    span = history_weeks * _WEEK
-    day = F.datediff("event_date", F.lit(cutoff))
-    counts = daily_hits(hits).withColumn("day", day).where(F.col("day") < _WEEK)
-    in_view = F.when(F.col("day") >= -span, F.struct("day", "hits"))
-    sites = counts.groupBy("counter_id").agg(
-        F.min("day").alias("first_day"), F.map_from_entries(F.collect_list(in_view)).alias("by_day")
-    )
-    sites = sites.where(F.col("first_day") < 0)
-
-    days = sites.withColumn("day", F.explode(F.sequence(F.greatest("first_day", F.lit(-span)), F.lit(-1))))
-    site = Window.partitionBy("counter_id")
-    history = days.withColumn("hits", F.coalesce(F.col("by_day")[F.col("day")], F.lit(0)))
-    ceiling = F.greatest(_SPIKE_FACTOR * F.percentile("hits", 0.75).over(site), F.lit(1))
-    history = history.withColumn("hits", F.least("hits", ceiling)).withColumn("level", F.avg("hits").over(site))
-
-    def on_weekday(offset: int, column: str) -> Column:
-        return total(F.when(F.pmod("day", F.lit(_WEEK)) == offset, F.col(column)))
-
-    common = history.agg(
-        F.array(*((on_weekday(n, "hits") + 1) / (on_weekday(n, "level") + 1) for n in range(_WEEK)))
-    ).scalar()
-    patterns = history.groupBy("counter_id").agg(
-        F.first("by_day").alias("by_day"),
-        F.avg("hits").alias("level"),
-        F.array(*(on_weekday(n, "hits") for n in range(_WEEK))).alias("observed"),
-        F.array(*(on_weekday(n, "level") for n in range(_WEEK))).alias("expected"),
-    )
-    week = patterns.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1))))
-    day, prior = F.col("day"), _PRIOR_HITS / _WEEK
-    factor = (F.col("observed")[day] + prior * common[day]) / (F.col("expected")[day] + prior)
-    return week.select(
+    day, weight = F.col("day"), F.pow(0.5, -F.col("day") / half_life)
+    counts = daily_hits(hits).withColumn("day", F.datediff("event_date", F.lit(cutoff))).where(day < _WEEK)
+    quartile = F.percentile(F.when(day < 0, F.col("hits")), 0.75).over(Window.partitionBy("counter_id"))
+    counts = materialize(counts.withColumn("past", F.when(day < 0, F.least("hits", _SPIKE_FACTOR * quartile))), "days")
+
+    # One row per date, so a window over all of them stays small.
+    calendar = counts.where(day < 0).groupBy("day").agg(F.sum("past").alias("past"))
+    usual = calendar.agg(F.sum(F.col("past") ** 2) / F.sum("past")).scalar()
+    calendar = calendar.withColumn("logged", weight * F.least(F.lit(1), F.col("past") / (_FULLY_LOGGED * usual)))
+    since = _per_weekday(F.col("logged"), lambda value: F.sum(value).over(Window.orderBy(day.desc())))
+    exposure = calendar.select(day.alias("first_day"), since.alias("logged"))
+
+    observed = _per_weekday(F.coalesce(weight * F.col("past"), F.lit(0))).alias("observed")
+    actual = _per_weekday(F.when(day >= 0, F.col("hits")).otherwise(0)).alias("actual")
+    sites = counts.groupBy("counter_id").agg(F.min("day").alias("first_day"), observed, actual)
+    level = F.coalesce(F.try_divide(_sum_of("observed"), _sum_of("logged")), F.lit(0.0))
+    sites = materialize(measured_join(sites, exposure, ["first_day"]).withColumn("level", level), "sites")
+
+    def sums(weekday: int | Column) -> tuple[Column, Column]:
+        return F.col("observed")[weekday], F.col("level") * F.col("logged")[weekday]
+
+    ratios = ((total(seen) + 1) / (total(expected) + 1) for seen, expected in map(sums, range(_WEEK)))
+    common, prior, (seen, expected) = sites.agg(F.array(*ratios)).scalar(), _PRIOR_HITS / _WEEK, sums(day)
+    return sites.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1)))).select(
         "counter_id",
         F.date_add(F.lit(cutoff), day).alias("forecast_date"),
-        F.coalesce(F.col("by_day")[day], F.lit(0)).alias("actual_hits"),
-        (F.col("level") * factor).alias("forecast_hits"),
+        F.col("actual")[day].alias("actual_hits"),
+        (F.col("level") * (seen + prior * common[day]) / (expected + prior)).alias("forecast_hits"),
     )

@@ -1,23 +1,23 @@
 """Sites that a visitor has not used yet but is likely to, learned from who visits what.
 
-The model is item-based: each site has its nearest neighbours, and a visitor's sites vote for
-theirs. The most popular sites complete the candidates, so everyone gets a full list.
+The model is item-based: a site's score is the strongest vote that it gets, from one of the
+visitor's sites or from its popularity. A visitor with n sites therefore finds the k best new ones
+among the first n + k of each ranking, so reading only those loses nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.operators.groups import with_group_value
 from clicklens.operators.joins import skew_join
 from clicklens.operators.ranking import largest_first, top_k_per_group, with_position
+from clicklens.operators.sequences import with_previous
 from clicklens.sources.schemas import USER_ON_SITE
 from clicklens.sources.scratch import materialize
 from clicklens.visitors.audience import dated_hits
 from clicklens.visitors.overlap import NO_COOKIE_USER
 
-NEIGHBOURS = 20
-
 # Damps the affinities of sites with few links, whose visitors then lean on popularity.
 _PRIOR_LINKS = 10
 _POPULARITY_WEIGHT = 0.5
@@ -29,25 +29,43 @@ def site_usage(hits: DataFrame) -> DataFrame:
     return known.groupBy(*USER_ON_SITE).agg(F.count_distinct("event_date").alias("days"))
 
 
-def site_neighbours(usage: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Each site's most related ``neighbour`` sites, with the share of its links that lead to each as ``affinity``.
+def site_neighbours(usage: DataFrame) -> DataFrame:
+    """All ``neighbour`` sites of each site by ``position``, with the share of its links to each as ``affinity``.
 
-    A visitor links their main site with each of their others, in both directions. Unlike counting all
-    pairs of a visitor's sites, that stays linear for a crawler.
+    A visitor links their main site with each of their others, and each site with the next in a random
+    order of their own. So any two sites that are often used together get linked, and unlike counting
+    all pairs of a visitor's sites, that stays linear for a crawler.
     """
-    favourite = F.struct("days", F.xxhash64(*USER_ON_SITE), "counter_id")
-    with_main = with_group_value(usage, ["user_id"], F.max, favourite, "main")
-    main, other = F.col("main.counter_id"), F.col("counter_id")
-    both_ways = F.array(
-        F.struct(main.alias("counter_id"), other.alias("neighbour")),
-        F.struct(other.alias("counter_id"), main.alias("neighbour")),
-    )
-    links = with_main.where(main != other).select(F.inline(both_ways))
+    shuffled = usage.withColumn("place", F.xxhash64(*USER_ON_SITE))
+    chained = with_previous(shuffled, ["user_id"], ["place"], F.shiftright("place", 56), ["counter_id"])
+    favourite = F.struct("days", "place", "counter_id")
+    linked = with_group_value(materialize(chained, "chained"), ["user_id"], F.max, favourite, "main")
+    partners = F.explode(F.array("main.counter_id", "previous.counter_id")).alias("partner")
+    own, partner = F.col("counter_id"), F.col("partner")
+    both_ways = (F.struct(a.alias("counter_id"), b.alias("neighbour")) for a, b in ((own, partner), (partner, own)))
+    links = linked.select(own, partners).where(own != partner).select(F.inline(F.array(*both_ways)))
     counts = materialize(links.groupBy("counter_id", "neighbour").agg(row_count().alias("links")), "links")
-    totalled = with_group_value(counts, ["counter_id"], F.sum, "links", "all_links")
-    nearest = top_k_per_group(totalled, ["counter_id"], largest_first("links", "neighbour"), neighbours)
-    affinity = F.col("links") / (F.col("all_links") + _PRIOR_LINKS)
-    return nearest.select("counter_id", "neighbour", affinity.alias("affinity"))
+
+    ranked = with_position(counts, [own, *largest_first("links", "neighbour")])
+    sites = ranked.groupBy("counter_id").agg(F.sum("links").alias("all_links"), F.min("position").alias("first"))
+    affinity, position = F.col("links") / (F.col("all_links") + _PRIOR_LINKS), F.col("position") - F.col("first") + 1
+    neighbours = skew_join(ranked, sites, ["counter_id"])
+    return neighbours.select("counter_id", "neighbour", affinity.alias("affinity"), position.alias("position"))
+
+
+def _tier(position: Column) -> Column:
+    """Positions 1 to 15 are tier 0, and each further tier is twice as long."""
+    return F.length(F.bin(F.greatest(position, F.lit(8)).cast("long"))) - 4
+
+
+def _related_candidates(usage: DataFrame, k: int) -> DataFrame:
+    """Rankings are joined by tier, so a visitor meets only about as many neighbours as they can need."""
+    neighbours = materialize(site_neighbours(usage).withColumn("tier", _tier(F.col("position"))), "neighbours")
+    sized = with_group_value(usage, ["user_id"], F.count, "counter_id", "sites")
+    wanted = materialize(sized.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(F.col("sites") + k)))), "wanted")
+    related = skew_join(wanted, neighbours, ["counter_id", "tier"]).where(F.col("position") <= F.col("sites") + k)
+    vote = F.col("days") * F.col("affinity")
+    return related.select("user_id", F.col("neighbour").alias("counter_id"), vote.alias("vote"))
 
 
 def _popular_candidates(usage: DataFrame, k: int) -> DataFrame:
@@ -63,13 +81,9 @@ def _popular_candidates(usage: DataFrame, k: int) -> DataFrame:
 def recommend_counters(hits: DataFrame, k: int = 5) -> DataFrame:
     """For every visitor of ``hits``, ``k`` sites that are new to them, or all if fewer; best first by ``position``."""
     usage = materialize(site_usage(hits), "usage")
-    related = skew_join(usage, materialize(site_neighbours(usage), "neighbours"), ["counter_id"]).select(
-        "user_id", F.col("neighbour").alias("counter_id"), (F.col("days") * F.col("affinity")).alias("vote")
-    )
     used = usage.select(*USER_ON_SITE, F.lit(True).alias("used"))
-    votes = related.unionByName(_popular_candidates(usage, k)).unionByName(used, allowMissingColumns=True)
-    # Whole numbers add up alike in any order, so ties fall the same way on every run.
-    score = F.sum((F.col("vote") * 1e9).cast("long")).alias("score")
+    votes = _related_candidates(usage, k).unionByName(_popular_candidates(usage, k))
+    votes, score = votes.unionByName(used, allowMissingColumns=True), F.max("vote").alias("score")
     unused = votes.groupBy(*USER_ON_SITE).agg(score, F.count("used").alias("used")).where(F.col("used") == 0)
     ranked = top_k_per_group(unused, ["user_id"], largest_first("score", "counter_id"), k)
     return ranked.select("user_id", "position", "counter_id")

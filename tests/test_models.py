@@ -9,12 +9,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from clicklens.models import queries, unusual_users
+from clicklens.models import forecast, queries, recommendations, unusual_users
 from clicklens.models.segments import segment_users
 from clicklens.quality.definitions import COLLAPSED_VISITS
 from clicklens.sources import tables
 from tests.awkward_tables import write_data_folder
-from tests.support import assert_same_rows, at, hits_frame, rows_of, shared_data, sql_rows
+from tests.support import assert_same_rows, at, day, hits_frame, rows_of, shared_data, sql_rows
 
 CUTOFF = queries.CUTOFF
 REALISTIC_SCALES = ["sf0.01", "sf0.1"]
@@ -101,6 +101,24 @@ def test_suggestions_are_right_more_often_than_the_most_popular_sites(spark):
     assert sum(site in later[user] for user, _, site in found) > 1.5 * baseline
 
 
+def test_a_far_neighbour_is_suggested_once_the_near_ones_are_used_up(spark):
+    fans = [(site * 100 + fan, site) for site in range(1, 26) for fan in range(3 if site < 25 else 1)]
+    uses = [*fans, *((user, 0) for user, _ in fans), *((1, site) for site in range(25)), (2, 90), (3, 90), (4, 90)]
+    hits = hits_frame(spark, *({"user_id": user, "counter_id": site, "event_date": day()} for user, site in uses))
+    found = recommendations.recommend_counters(hits, k=1).where("user_id = 1")
+    assert rows_of(found, "counter_id") == [(25,)]
+
+
+def test_a_day_many_weeks_back_moves_the_forecast(spark):
+    def forecast_with(early_hits):
+        days = [*range(-56, 0), *range(-56, 0), *[-50] * early_hits]
+        hits = hits_frame(spark, *({"counter_id": 1, "event_date": day(number)} for number in days))
+        return [value for (value,) in rows_of(forecast.forecast_counter_hits(hits, day()), "forecast_hits")]
+
+    steady = forecast_with(0)
+    assert steady == pytest.approx([2] * 7) and sum(forecast_with(1)) > sum(steady) + 0.01
+
+
 def daily_counts(data_dir):
     sql = "SELECT counter_id, event_date, count(*) FROM web_hits GROUP BY ALL"
     return Counter({(site, date): rows for site, date, rows in sql_rows(data_dir, sql) if None not in (site, date)})
@@ -112,7 +130,7 @@ def test_every_known_site_gets_a_week_of_forecasts(spark, data_dir):
     sites = {site for site, date in counts if date < CUTOFF}
     found = rows_of(queries.forecast_counter_hits(spark, data_dir))
     assert_same_rows([row[:3] for row in found], [(site, date, counts[site, date]) for site in sites for date in week])
-    assert all(0 <= forecast < math.inf for *_, forecast in found)
+    assert all(0 <= predicted < math.inf for *_, predicted in found)
 
 
 @pytest.mark.parametrize("scale", REALISTIC_SCALES)
@@ -120,7 +138,7 @@ def test_forecasts_beat_repeating_the_last_week(spark, scale):
     counts = daily_counts(shared_data(scale))
     found = rows_of(queries.forecast_counter_hits(spark, shared_data(scale)))
     baseline = sum(abs(actual - counts[site, date - datetime.timedelta(7)]) for site, date, actual, _ in found)
-    assert sum(abs(actual - forecast) for *_, actual, forecast in found) < 0.9 * baseline
+    assert sum(abs(actual - predicted) for *_, actual, predicted in found) < 0.9 * baseline
 
 
 @pytest.fixture(scope="module")
