@@ -1,6 +1,6 @@
 """Naming the likely bottleneck of slow runs.
 
-Every stage is checked for four symptoms, and each symptom is priced as the time that the stage's
+Every stage is checked for five symptoms, and each symptom is priced as the time that the stage's
 slowest task, which the whole stage waits for, would lose without it. A run's bottleneck is the
 symptom that costs most over all its stages. The prices are rules of thumb for ranking, not forecasts.
 """
@@ -10,9 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.aggregates import row_count
 from clicklens.operators.groups import aggregate_with_median, with_group_value
-from clicklens.runs.tasks import successful_tasks
 from clicklens.sources import event_logs
 from clicklens.sources.scratch import materialize
 
@@ -28,7 +26,9 @@ REMEDIES = {
     ),
     "spill": ("spark.executor.memory", "raise it so that a task's data fits in memory"),
     "too_few_partitions": ("spark.sql.shuffle.partitions", "raise it so that each task reads less"),
+    "failed_attempts": ("spark.executor.memoryOverhead", "find out why tasks fail; raise it if executors are lost"),
 }
+_QUARTILE_IN_DEVIATIONS = 0.6745
 _LOGGED_SETTINGS = {
     "inflation": "broadcast_threshold",
     "spill": "executor_memory",
@@ -43,6 +43,7 @@ class Limits:
     slowdown: float = 1.25
     long_run_ms: int = 5 * 60 * 1000
     skew_ratio: float = 3
+    min_tasks_for_skew: int = 4
     inflation_ratio: float = 2
     bytes_per_task: int = 64 * 2**20
 
@@ -50,15 +51,28 @@ class Limits:
 def _stage_figures(lines: DataFrame) -> DataFrame:
     keys = ["app", "stage_id", "stage_attempt"]
     amounts = ["input_bytes", "shuffle_read_bytes", "shuffle_write_bytes", "spill_bytes"]
-    tasks = materialize(successful_tasks(lines).select(*keys, "run_ms", *amounts), "tasks")
-    figures = [row_count().alias("tasks"), F.max("run_ms").alias("max_ms"), *(F.sum(n).alias(n) for n in amounts)]
+    failed = F.col("failed")
+    of_successes = (F.when(~failed, F.col(name)).alias(name) for name in ("run_ms", *amounts))
+    failed_ms = F.when(failed, F.greatest("busy_ms", "run_ms")).alias("failed_ms")
+    tasks = materialize(event_logs.task_ends(lines).select(*keys, *of_successes, failed_ms), "tasks")
+    figures = [
+        F.greatest(F.count("run_ms"), F.lit(1)).alias("tasks"),
+        F.max("run_ms").alias("max_ms"),
+        F.percentile_approx("run_ms", 0.75).alias("quartile_ms"),
+        F.max("failed_ms").alias("longest_failure_ms"),
+        *(F.sum(name).alias(name) for name in (*amounts, "failed_ms")),
+    ]
     return aggregate_with_median(tasks, keys, "run_ms", "median_ms", figures)
 
 
 def _lost_time(limits: Limits) -> dict[str, Column]:
     """What each symptom costs a stage. Skew takes the straggler's excess, the others a share of the rest."""
     read = F.col("input_bytes") + F.col("shuffle_read_bytes")
-    is_skewed = F.col("max_ms") > limits.skew_ratio * F.col("median_ms")
+    # The slowest of many noisy tasks is far above the median by chance; a straggler is further still.
+    spread = F.log(F.greatest(F.try_divide("quartile_ms", "median_ms"), F.lit(1))) / _QUARTILE_IN_DEVIATIONS
+    by_chance = F.exp(spread * (F.sqrt(2 * F.log("tasks")) + 1))
+    is_outlier = F.col("max_ms") > F.greatest(F.lit(limits.skew_ratio), by_chance) * F.col("median_ms")
+    is_skewed = is_outlier & (F.col("tasks") >= limits.min_tasks_for_skew)
     even_ms = F.when(is_skewed, F.col("median_ms")).otherwise(F.col("max_ms"))
     inflation = F.try_divide("shuffle_write_bytes", read)
     overload = F.col("shuffle_read_bytes") / F.col("tasks") / limits.bytes_per_task
@@ -69,13 +83,15 @@ def _lost_time(limits: Limits) -> dict[str, Column]:
         "inflation": F.when(inflation > limits.inflation_ratio, even_ms * (1 - 1 / inflation)),
         "spill": even_ms * spilled_share,
         "too_few_partitions": F.when(overload > 1, even_ms * (1 - 1 / overload)),
+        "failed_attempts": F.greatest("longest_failure_ms", F.col("failed_ms") / F.col("tasks")),
     }
 
 
 def diagnose_slow_runs(lines: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per slow run: its ``bottleneck``, the stage where it hurts most and the ``setting`` to change.
 
-    A run is slow if it is long in itself or slower than the median run of the same name. Without any
+    A run is slow if it is long in itself, slower than the median finished run of the same name, or has not
+    ``finished`` because it was killed or still hangs; ``run_ms`` then ends with its log. Without any
     symptom its bottleneck is ``unclear``. The price of each symptom is given as ``skew_ms`` and so on.
     """
     symptoms = F.array(
@@ -91,19 +107,20 @@ def diagnose_slow_runs(lines: DataFrame, limits: Limits = Limits()) -> DataFrame
     per_run = per_symptom.groupBy("app").agg(worst, *(F.sum(ms).alias(name) for name, ms in evidence.items()))
     verdicts = per_run.select("app", "worst.bottleneck", "worst.worst_stage_id", *evidence)
 
-    runs = materialize(event_logs.finished_runs(lines), "runs")
-    compared = with_group_value(runs, ["app_name"], lambda ms: F.percentile_approx(ms, 0.5), "run_ms", "typical_run_ms")
+    runs, whole_ms = materialize(event_logs.all_runs(lines), "runs"), F.when(F.col("finished"), F.col("run_ms"))
+    compared = with_group_value(runs, ["app_name"], lambda ms: F.percentile_approx(ms, 0.5), whole_ms, "typical_run_ms")
     is_slow = (F.col("run_ms") > limits.slowdown * F.col("typical_run_ms")) | (F.col("run_ms") >= limits.long_run_ms)
 
     def by_bottleneck(values: dict[str, Column]) -> Column:
         return F.coalesce(*(F.when(F.col("bottleneck") == name, value) for name, value in values.items()))
 
     return (
-        compared.where(is_slow)
+        compared.where(is_slow | ~F.col("finished"))
         .join(verdicts, "app", "left")
         .select(
             "app",
             "app_name",
+            "finished",
             "run_ms",
             "typical_run_ms",
             F.coalesce("bottleneck", F.lit("unclear")).alias("bottleneck"),

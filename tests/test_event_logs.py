@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import random
 import subprocess
 import sys
 from pathlib import Path
@@ -106,6 +107,34 @@ def test_each_planted_bottleneck_is_named(spark):
     assert rows_of(found.where("app = 'skew'"), "skew_ms", "spill_ms") == [(49_000, 0)]
 
 
+def test_killed_retried_and_merely_noisy_runs_are_told_apart(spark):
+    def run(*middle, end=600_000):
+        ended = [event("ApplicationEnd", {"Timestamp": end})] if end else []
+        return [event("ApplicationStart", {"App Name": "nightly", "Timestamp": 0}), *middle, *ended]
+
+    def success(ms):
+        outcome = {"Stage ID": 1, "Task End Reason": {"Reason": "Success"}}
+        return event("TaskEnd", {**outcome, "Task Metrics": {"Executor Run Time": ms}})
+
+    noise = random.Random(0)
+    found = diagnose_slow_runs(
+        logs_of(
+            spark,
+            killed=run(*[success(1_000)] * 9, success(40_000), *job(0, 45_000, None), end=None),
+            retried=run(*[success(1_000)] * 10, *[task_end("ExecutorLostFailure", ms=90_000)] * 3),
+            noisy=run(*(success(int(1_000 * noise.lognormvariate(0, 0.7))) for _ in range(300))),
+        )
+    )
+    assert_same_rows(
+        found.select("app", "finished", "run_ms", "bottleneck", "failed_attempts_ms"),
+        [
+            ("killed", False, 45_000, "skew", 0),
+            ("retried", True, 600_000, "failed_attempts", 90_000),
+            ("noisy", True, 600_000, "unclear", 0),
+        ],
+    )
+
+
 def test_time_under_a_long_job_is_not_idle(spark):
     long_job, hidden, unfinished = job(0, 0, 200_000), job(1, 70_000, 71_000), job(4, 900_000, None)
     busy = [*long_job, *hidden, *job(2, 203_000, 204_000), *job(3, 211_000, 250_000), *unfinished]
