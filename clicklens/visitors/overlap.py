@@ -1,20 +1,19 @@
 """Which sites share an audience.
 
 Counting shared visitors pair by pair is quadratic in the number of sites that a visitor uses, and a
-crawler uses them all. So only visitors with few sites are expanded into pairs. For the roaming
-others, sites with exactly the same roamers form a class. Every site of a class shares the same
-number of roamers with a given site, so without further common visitors only the smallest sites
-of the class can rank. The result is exact.
+crawler uses them all. So only visitors with few sites are expanded into pairs, and the roaming others
+become a bitmap per site. The known pairs give each site a similarity that any further partner must
+reach. Most sites have too few roamers for that and are done. The rest are compared with blocks of the
+sites that are small enough, and keep the best few of each block. The result is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.operators.groups import with_group_value
-from clicklens.operators.hot_keys import HotKeys
 from clicklens.operators.joins import skew_join
-from clicklens.operators.ranking import top_k_per_group
+from clicklens.operators.ranking import top_k_per_group, with_position
 from clicklens.sources.schemas import USER_ON_SITE
 from clicklens.sources.scratch import materialize, materialize_measured
 
@@ -22,7 +21,9 @@ NO_COOKIE_USER = 0
 MAX_PAIRED_SITES = 200
 
 _PAIR = ["counter_id", "other_counter_id"]
-_CLASSES_FAN_OUT = 100
+_SITES_PER_BLOCK = 1_024
+# Keeps rounding from closing a site whose bound is met exactly.
+_SLACK = 1 + 1e-9
 
 
 def memberships(hits: DataFrame) -> DataFrame:
@@ -40,35 +41,65 @@ def shared_visitors(members: DataFrame) -> DataFrame:
     return different.groupBy(*_PAIR).agg(row_count().alias("shared_users"))
 
 
-def _describe_sites(members: DataFrame) -> DataFrame:
-    """Each site's ``audience`` and its ``site_class``: a 128-bit digest of its roamers, null without any."""
-    roamer = F.when(F.col("roams"), F.col("user_id"))
-    digests = (F.bit_xor(F.when(F.col("roams"), F.xxhash64(F.lit(seed), roamer))) for seed in (1, 2))
-    site_class = F.when(F.count(roamer) > 0, F.array(F.count(roamer), *digests))
-    return members.groupBy("counter_id").agg(row_count().alias("audience"), site_class.alias("site_class"))
+def _roamer_bitmaps(roaming: DataFrame) -> DataFrame:
+    """Per site the number of its ``roamers``, and which they are as ``bits``: a map of 64-bit words."""
+    numbers = with_position(roaming.select("user_id").distinct(), [F.col("user_id")])
+    bit = F.expr("shiftleft(1L, position % 64)")
+    numbered = skew_join(roaming, numbers, ["user_id"])
+    words = numbered.groupBy("counter_id", F.shiftright("position", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bits = F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", "bits"))))
+    return words.groupBy("counter_id").agg(F.sum(F.bit_count("bits")).alias("roamers"), bits.alias("bits"))
 
 
-def _add_roamers(pairs: DataFrame, roamers: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    """Add the shared roamers to the known pairs, and add the pairs that only roamers can lift into a ranking."""
-    classed = sites.where(F.col("site_class").isNotNull()).withColumnRenamed("counter_id", "other_counter_id")
-    smallest = top_k_per_group(classed, ["site_class"], [F.col("audience"), F.col("other_counter_id")], k + 1)
-    smallest = materialize(smallest.select("site_class", "other_counter_id", "position"), "class-leaders")
+def _common_roamers(bits: Column, other_bits: Column) -> Column:
+    common = F.map_values(F.map_zip_with(bits, other_bits, lambda _, own, other: F.bit_count(own.bitwiseAND(other))))
+    none = F.lit(0).cast("long")
+    return F.coalesce(F.aggregate(common, none, lambda sofar, count: sofar + F.coalesce(count, none)), none)
+
+
+def _similarity(shared: Column, other_audience: Column) -> Column:
+    return shared / (F.col("audience") + other_audience - shared)
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    order = [F.desc("similarity"), F.desc("shared_users"), F.asc("other_counter_id")]
+    return top_k_per_group(pairs, ["counter_id"], order, k).select(*_PAIR, "position", "shared_users", "similarity")
 
-    exemplars = smallest.where(F.col("position") == 1).select(
-        F.col("other_counter_id").alias("counter_id"), "site_class"
-    )
-    classes_of_roamer = skew_join(roamers, exemplars, ["counter_id"]).select("user_id", "site_class")
-    widest = HotKeys.of(roamers, ["user_id"], _CLASSES_FAN_OUT)
-    with_class = skew_join(roamers, classes_of_roamer, ["user_id"], hot=widest)
-    roaming = materialize(with_class.groupBy("counter_id", "site_class").agg(row_count().alias("roamers")), "roaming")
-
-    lifted = skew_join(roaming, smallest, ["site_class"]).select(*_PAIR, F.col("roamers").alias("shared_users"))
-    known = skew_join(pairs, classed.select("other_counter_id", "site_class"), ["other_counter_id"], "left")
-    topped_up = skew_join(known, roaming, ["counter_id", "site_class"], "left").select(
-        *_PAIR, (F.col("shared_users") + F.coalesce("roamers", F.lit(0))).alias("shared_users")
-    )
-    candidates = topped_up.unionByName(lifted).where(F.col("counter_id") != F.col("other_counter_id"))
-    return materialize(candidates.groupBy(*_PAIR).agg(F.max("shared_users").alias("shared_users")), "candidates")
+
+def _blocks(sites: DataFrame, k: int) -> DataFrame:
+    """The sites that roamers alone can lift into a ranking, in bounded ``block`` arrays of one ``tier`` of size.
+
+    Of the sites with exactly the same roamers, only the smallest can rank.
+    """
+    alike = sites.withColumn("roamer_set", F.sha2(F.to_json("bits"), 256))
+    by_size = [F.col("audience"), F.col("counter_id")]
+    smallest = top_k_per_group(alike, ["roamer_set"], by_size, k + 1)
+    numbered = with_position(smallest.select("counter_id", "audience", "bits"), by_size)
+    tier, number = F.length(F.bin("audience")).alias("tier"), F.expr(f"position div {_SITES_PER_BLOCK}")
+    return numbered.groupBy(tier, number).agg(F.collect_list(F.struct("counter_id", "audience", "bits")).alias("block"))
+
+
+def _lifted_by_roamers(sites: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """Pairs, counted by their roamers only, that may beat a site's ``k`` best ``known`` ones."""
+    sites = sites.where(F.isnotnull("bits"))
+    bounds = known.where(F.col("position") == k).select("counter_id", F.col("similarity").alias("bound"))
+    audience, roamers, bound = F.col("audience"), F.col("roamers"), F.col("bound")
+    still_open = sites.join(bounds, "counter_id", "left").where(bound.isNull() | (_SLACK * roamers / audience >= bound))
+    # Sharing all its roamers with a larger site than this, a site would still stay below its bound.
+    largest = F.coalesce(F.ceil(roamers / bound) - audience + roamers + 1, F.lit(2**62))
+    tiers = F.explode(F.sequence(F.lit(1), F.length(F.bin(largest))))
+
+    def scored(other: Column) -> Column:
+        shared = F.when(other["counter_id"] != F.col("counter_id"), _common_roamers(F.col("bits"), other["bits"]))
+        shared = F.coalesce(shared, F.lit(0))
+        order = (-_similarity(shared, other["audience"])).alias("distance"), (-shared).alias("unshared")
+        return F.struct(*order, other["counter_id"].alias("other_counter_id"))
+
+    blocks = materialize(_blocks(sites, k).select("tier", "block"), "blocks")
+    compared = skew_join(materialize(still_open.withColumn("tier", tiers), "open-sites"), blocks, ["tier"])
+    best = compared.select("counter_id", F.inline(F.slice(F.sort_array(F.transform("block", scored)), 1, k)))
+    measures = (-F.col("unshared")).alias("shared_users"), (-F.col("distance")).alias("similarity")
+    return _best(best.where(F.col("unshared") < 0).select(*_PAIR, *measures), k)
 
 
 def audience_overlap(hits: DataFrame, k: int = 5, max_paired_sites: int = MAX_PAIRED_SITES) -> DataFrame:
@@ -82,15 +113,22 @@ def audience_overlap(hits: DataFrame, k: int = 5, max_paired_sites: int = MAX_PA
         "members",
         roaming=F.count_if("roams"),
     )
-    sites = materialize(_describe_sites(members), "sites")
-    pairs = materialize(shared_visitors(members.where(~F.col("roams"))), "pairs")
+    sites = members.groupBy("counter_id").agg(row_count().alias("audience"))
     if found["roaming"]:
-        pairs = _add_roamers(pairs, members.where("roams").select(*USER_ON_SITE), sites, k)
+        sites = sites.join(_roamer_bitmaps(members.where("roams").select(*USER_ON_SITE)), "counter_id", "left")
+    sites = materialize(sites, "sites")
 
-    own = sites.select("counter_id", "audience")
-    other = own.toDF("other_counter_id", "other_audience")
-    sized = skew_join(skew_join(pairs, own, ["counter_id"]), other, ["other_counter_id"])
-    union = F.col("audience") + F.col("other_audience") - F.col("shared_users")
-    order = [F.desc("similarity"), F.desc("shared_users"), F.asc("other_counter_id")]
-    ranked = top_k_per_group(sized.withColumn("similarity", F.col("shared_users") / union), ["counter_id"], order, k)
-    return ranked.select(*_PAIR, "position", "shared_users", "similarity")
+    pairs = materialize(shared_visitors(members.where(~F.col("roams"))), "pairs")
+    others = sites.toDF(*(f"other_{name}" for name in sites.columns))
+    pairs = skew_join(skew_join(pairs, sites, ["counter_id"]), others, ["other_counter_id"])
+    shared = F.col("shared_users")
+    if found["roaming"]:
+        pairs = pairs.withColumn("shared_users", shared + _common_roamers(F.col("bits"), F.col("other_bits")))
+    known = _best(pairs.withColumn("similarity", _similarity(shared, F.col("other_audience"))), k)
+    if not found["roaming"]:
+        return known
+
+    # A pair that was counted by its roamers only is either also known, with more, or outranked by k known ones.
+    known = materialize(known, "known")
+    both = known.unionByName(_lifted_by_roamers(sites, known, k)).groupBy(*_PAIR)
+    return _best(both.agg(*(F.max(name).alias(name) for name in ("shared_users", "similarity"))), k)

@@ -10,7 +10,18 @@ from clicklens.taxi import self_joins, shapes
 from clicklens.traffic import reports, views
 from clicklens.visitors import definitions, journeys, overlap, sessions
 from tests.awkward_tables import write_data_folder
-from tests.support import assert_matches_sql, assert_same_rows, at, day, hits_frame, rows_of, trips_frame, visits_frame
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    day,
+    hits_frame,
+    rows_of,
+    rows_written_under,
+    settings,
+    trips_frame,
+    visits_frame,
+)
 
 VISITOR = {"user_id": 1, "counter_id": 1}
 
@@ -120,6 +131,18 @@ def test_audience_overlap_is_exact_with_crawlers(spark, tmp_path, max_paired_sit
     assert_matches_sql(found, write_data_folder(tmp_path, {"web_hits": rows}), definitions.AUDIENCE_OVERLAP)
 
 
+def test_rows_written_for_crawlers_on_random_halves_grow_with_the_sites_not_their_square(spark, tmp_path):
+    def rows_written(sites):
+        rng, folder = random.Random(0), tmp_path / str(sites)
+        rows = [{"user_id": user, "counter_id": site} for user in range(1, 21) for site in range(sites)]
+        with settings(spark, {"spark.checkpoint.dir": str(folder)}):
+            found = overlap.audience_overlap(hits_frame(spark, *rng.sample(rows, 10 * sites)), max_paired_sites=20)
+            assert found.count() == 5 * sites
+        return rows_written_under(folder)
+
+    assert rows_written(240) < 2.2 * rows_written(120)
+
+
 def test_a_trip_that_ends_as_another_begins_does_not_overlap_it(spark):
     spans = [(0, 100), (100, 200), (150, 90_000), (86_000, 86_500), (50, 50)]
     trips = trips_frame(spark, *({"pu_location_id": 1, "pickup_time": at(a), "dropoff_time": at(b)} for a, b in spans))
