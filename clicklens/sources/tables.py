@@ -19,6 +19,11 @@ SCHEMAS = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or backticks, as ``select`` needs it."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read with a known schema, which also puts a partition column back in its place."""
     return read_folders(spark, [path], schema)
@@ -28,7 +33,7 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType,
     """Read any number of Parquet folders as one table; none gives an empty one."""
     if not paths:
         return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
-    return spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
+    return spark.read.schema(schema).options(**options).parquet(*paths).select(*map(quoted, schema.names))
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
