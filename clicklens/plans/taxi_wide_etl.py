@@ -1,6 +1,6 @@
 """The wide taxi run: inflate, widen, self-join on the skewed pickup zone, write, reread, aggregate and sort."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
@@ -10,27 +10,30 @@ from clicklens.operators.shaping import inflate
 from clicklens.plans.steps import step
 from clicklens.sources.outputs import read_output, write_output
 from clicklens.sources.schemas import TRIPS
+from clicklens.sources.scratch import materialize
 from clicklens.taxi import shapes
 
 _GROUP = ["pu_location_id", "left_payment", "right_payment"]
 
 
-def _side_totals(wide: DataFrame, side: str, measure: str) -> DataFrame:
-    located = wide.where(F.isnotnull("pu_location_id"))
-    return located.groupBy("pu_location_id", F.col("payment_type").alias(f"{side}_payment")).agg(
-        row_count().alias(f"{side}_rows"),
-        F.count(measure).alias(f"{side}_values"),
-        F.sum(F.col(measure).cast("double")).alias(f"{side}_sum"),
-    )
+def _side_totals(side: str, measure: str) -> list[Column]:
+    values, total = F.count(measure), F.sum(F.col(measure).cast("double"))
+    return [row_count().alias(f"{side}_rows"), values.alias(f"{side}_values"), total.alias(f"{side}_sum")]
 
 
 def join_payment_groups(wide: DataFrame) -> DataFrame:
     """The self-join on the pickup zone, with each side reduced to its totals per payment type first.
 
     The busiest zone alone would make more pairs than a cluster can write, but every figure of the
-    summary follows from these totals.
+    summary follows from these totals. One scan of the wide table gives those of both sides.
     """
-    return _side_totals(wide, "left", "fare_cents").join(_side_totals(wide, "right", "w_total"), "pu_location_id")
+    groups = wide.where(F.isnotnull("pu_location_id")).groupBy("pu_location_id", "payment_type")
+    totals = materialize(groups.agg(*_side_totals("left", "fare_cents"), *_side_totals("right", "w_total")), "totals")
+    left, right = (
+        totals.select("pu_location_id", F.col("payment_type").alias(f"{side}_payment"), totals.colRegex(f"`{side}_.*`"))
+        for side in ("left", "right")
+    )
+    return left.join(right, "pu_location_id")
 
 
 def summarise_pairs(joined: DataFrame) -> DataFrame:

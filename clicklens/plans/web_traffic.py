@@ -15,8 +15,8 @@ from clicklens.sources.scratch import materialize
 from clicklens.traffic import reports
 from clicklens.traffic.views import register_views
 
-_HIT_COLUMNS = "watch_id, event_date, counter_id, region_id, user_id, os"
-_VISIT_COLUMNS = "visit_id, start_date, counter_id, user_id, duration, page_views"
+_HIT_COLUMNS = ["watch_id", "event_date", "counter_id", "region_id", "user_id", "os"]
+_VISIT_COLUMNS = ["visit_id", "start_date", "counter_id", "user_id", "duration", "page_views"]
 
 
 def run(
@@ -29,16 +29,19 @@ def run(
 ) -> dict[str, DataFrame]:
     """Write each report to ``output/<name>`` under its own job group and return them by name.
 
-    The files are parsed once, and the built-in reports read a columnar copy of the six columns of
-    each log that they need. Both logs are registered in full as ``web_hits`` and ``web_visits``,
-    which is what the caller's ``sql_reports`` run over. A failure raises ``StepFailed``.
+    The files are parsed once into a columnar copy: of the six columns of each log that the built-in
+    reports need, or of all columns if the caller has ``sql_reports``. Those run over the views
+    ``web_hits`` and ``web_visits``, which always hold both logs in full. A failure raises ``StepFailed``.
     """
     with step(spark, "load", "Parse the hit and visit files"):
-        register_views(
-            tsv.read_files(spark, hits_path, tsv.HIT_FILES), tsv.read_files(spark, visits_path, tsv.VISIT_FILES)
-        )
-        hits = materialize(spark.sql(f"SELECT {_HIT_COLUMNS} FROM web_hits"), "hits")
-        visits = materialize(spark.sql(f"SELECT {_VISIT_COLUMNS} FROM web_visits"), "visits")
+        hits = tsv.read_files(spark, hits_path, tsv.HIT_FILES)
+        visits = tsv.read_files(spark, visits_path, tsv.VISIT_FILES)
+        if sql_reports:
+            hits, visits = materialize(hits, "hits"), materialize(visits, "visits")
+            register_views(hits, visits)
+        else:
+            register_views(hits, visits)
+            hits, visits = materialize(hits[_HIT_COLUMNS], "hits"), materialize(visits[_VISIT_COLUMNS], "visits")
 
     built_in = {
         "totals": ("Total hits and unique users", lambda: reports.traffic_totals(hits)),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.aggregates import least_row, most_frequent, row_count
 from clicklens.functions.times import floor_div
 from clicklens.operators.groups import aggregate_with_median, with_group_value
-from clicklens.operators.joins import skew_join
+from clicklens.operators.joins import measured_join
 from clicklens.operators.sequences import running_peak
 from clicklens.sources import event_logs
 from clicklens.sources.scratch import materialize
@@ -28,7 +28,7 @@ def event_log_summary(lines: DataFrame) -> DataFrame:
     """Tasks, input, shuffle, spill and the longest and median task per application and job group."""
     amounts = ["input_records", "shuffle_read_bytes", "shuffle_write_bytes", "spill_bytes"]
     tasks = materialize(event_logs.task_ends(lines).select("app", "stage_id", "run_ms", *amounts), "tasks")
-    grouped = skew_join(tasks, materialize(stage_groups(lines), "stages"), ["app", "stage_id"], "left")
+    grouped = materialize(measured_join(tasks, stage_groups(lines), ["app", "stage_id"], "left"), "grouped-tasks")
     figures = [
         row_count().alias("tasks"),
         *(F.sum(name).alias(name) for name in amounts),

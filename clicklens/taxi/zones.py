@@ -7,6 +7,7 @@ from clicklens.functions.aggregates import least_row, row_count, total
 from clicklens.functions.times import SECOND, micros_between
 from clicklens.operators.groups import aggregate_with_median
 from clicklens.operators.joins import Lookup, join_null_safe
+from clicklens.sources.scratch import materialize
 
 
 def zone_lookup(zones: DataFrame) -> Lookup:
@@ -35,6 +36,7 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     elapsed = micros_between("pickup_time", "dropoff_time")
     timed = with_zones(trips.select(*route, "total_cents", F.when(elapsed > 0, elapsed).alias("elapsed")), lookup)
     sums = [row_count().alias("trips"), total("total_cents").alias("total_cents")]
+    timed = materialize(timed.select(*boroughs, "total_cents", "elapsed"), "timed-trips")
     flows = aggregate_with_median(timed, boroughs, "elapsed", "median", sums)
 
     routes = with_zones(trips.groupBy(*route).agg((-row_count()).alias("minus_trips")), lookup)

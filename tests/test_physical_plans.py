@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicklens.catalog import all_queries
+from clicklens.plans import taxi_wide_etl
+from clicklens.runs import tasks
+from clicklens.sources import tables
 from tests.support import plan_of, settings, shared_data
 
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
@@ -49,6 +53,22 @@ def test_rankings_per_group_are_cut_before_the_shuffle(plan, name):
     assert re.search("WindowGroupLimit .* Partial", plan(name))
 
 
+def test_sketches_are_merged_in_groups_before_they_meet(plan):
+    two_levels = r"(?s)approx_top_k_combine.*hashpartitioning\(_group.*approx_top_k_accumulate"
+    assert re.search(two_levels, plan("approx_hot_keys"))
+
+
+def test_the_join_before_a_median_is_computed_once(spark):
+    with settings(spark, AS_IF_HUGE):
+        summary = tasks.event_log_summary(tables.log_lines(spark, shared_data("sf0.001")))
+        assert "Join" not in plan_of(summary)
+
+
+def test_the_wide_table_is_scanned_once_for_both_sides(spark):
+    wide = tables.trips(spark, shared_data("sf0.001")).withColumn("w_total", F.lit(1))
+    assert "taxi_trips" not in plan_of(taxi_wide_etl.join_payment_groups(wide))
+
+
 @pytest.mark.parametrize("name", ["sample_hits", "inject_hot_key", "inflate_trips", "widen_trips", "zone_lookup_join"])
 def test_row_by_row_queries_do_not_shuffle(plan, name):
     assert not re.search(r"\bExchange", plan(name))

@@ -6,6 +6,7 @@ import pytest
 
 from clicklens.quality import cleaning
 from clicklens.skew import pairs
+from clicklens.sources import scratch
 from clicklens.taxi import self_joins, shapes
 from clicklens.traffic import reports, views
 from clicklens.visitors import definitions, journeys, overlap, sessions
@@ -18,7 +19,6 @@ from tests.support import (
     hits_frame,
     rows_of,
     rows_written_under,
-    settings,
     trips_frame,
     visits_frame,
 )
@@ -131,13 +131,13 @@ def test_audience_overlap_is_exact_with_crawlers(spark, tmp_path, max_paired_sit
     assert_matches_sql(found, write_data_folder(tmp_path, {"web_hits": rows}), definitions.AUDIENCE_OVERLAP)
 
 
-def test_rows_written_for_crawlers_on_random_halves_grow_with_the_sites_not_their_square(spark, tmp_path):
+def test_rows_written_for_crawlers_on_random_halves_grow_like_the_sites(spark, tmp_path, monkeypatch):
     def rows_written(sites):
         rng, folder = random.Random(0), tmp_path / str(sites)
         rows = [{"user_id": user, "counter_id": site} for user in range(1, 21) for site in range(sites)]
-        with settings(spark, {"spark.checkpoint.dir": str(folder)}):
-            found = overlap.audience_overlap(hits_frame(spark, *rng.sample(rows, 10 * sites)), max_paired_sites=20)
-            assert found.count() == 5 * sites
+        monkeypatch.setattr(scratch, "shared_folder", lambda _: folder)
+        found = overlap.audience_overlap(hits_frame(spark, *rng.sample(rows, 10 * sites)), max_paired_sites=20)
+        assert found.count() == 5 * sites
         return rows_written_under(folder)
 
     assert rows_written(240) < 2.2 * rows_written(120)
