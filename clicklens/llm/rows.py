@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.sources.scratch import materialize_measured
+from clicklens.sources.tables import quoted
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,7 +29,7 @@ def row_key(rows: DataFrame) -> Column:
     """A key that only identical rows share: a 128-bit digest of all columns."""
     values = []
     for field in rows.schema:
-        column = F.col("`{}`".format(field.name.replace("`", "``")))
+        column = F.col(quoted(field.name))
         values += [column.isNull(), F.to_json(column) if "map<" in field.dataType.simpleString() else column]
     return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
 

@@ -19,7 +19,7 @@ def count(text: str | None) -> int:
 
 
 @given(TEXTS, EDITS)
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 def test_any_edits_leave_the_count_of_a_fresh_encoding(text, edits):
     tree = token_trees.TokenTree(text, COUNTS.__getitem__)
     for start, removed, replacement in edits:
@@ -36,6 +36,12 @@ def test_an_edit_of_a_long_text_encodes_little():
     assert tree.n_tokens == count(tree.text) and tree.reencoded_chars < 300
 
 
+def test_one_huge_pre_token_is_counted():
+    tree = token_trees.TokenTree("ab" * 200_000, COUNTS.__getitem__)
+    tree.edit(5, 6, " ")
+    assert tree.n_tokens == count(tree.text)
+
+
 def test_stored_trees_take_further_edits(spark, tmp_path):
     rows = with_odd_rows([prose(seed, 300) for seed in range(4)])
     token_trees.count_tokens(documents(spark, rows)).write.parquet(str(tmp_path / "trees"))
