@@ -8,7 +8,7 @@ as a delivery or a micro-batch, and a label is applied once. A table has one wri
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,11 +109,11 @@ class VersionedTable:
         """Commit ``rows`` as the whole table."""
         return self.commit(rows, label, replacing=self._contents())
 
-    def compact(self, label: str) -> None:
-        """Rewrite the partitions that many small appends have split up. The rows stay the same."""
+    def compact(self, label: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the partitions that many small appends have split up, with their rows passed through ``merge``."""
         fragmented = [name for name, writes in self._contents().items() if len(writes) > MAX_WRITES_PER_PARTITION]
         if fragmented:
-            self.commit(self.read(fragmented), label, replacing=fragmented)
+            self.commit(merge(self.read(fragmented)), label, replacing=fragmented)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced partitions and abandoned writes, for a retention job to remove."""

@@ -1,6 +1,6 @@
 """Tables that stay current as files arrive.
 
-Rows arrive hours or days late and must still count, so no job sets a watermark. Aggregates with few
-keys use Spark's state store. State that grows with the rows is kept in date-partitioned tables
-instead, where a quiet day costs nothing and a late row touches only its own.
+Rows arrive hours or days late and must still count, so no job sets a watermark. What a job has seen
+is kept in Spark's state store, which should be RocksDB on large data, and a batch appends only what it
+changes. So a batch shuffles and writes in proportion to its own rows, however long the history is.
 """

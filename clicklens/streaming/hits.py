@@ -3,96 +3,74 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BinaryType, DateType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
-from clicklens.functions.aggregates import row_count
 from clicklens.functions.times import utc_day, utc_hour_start
-from clicklens.operators.incremental import refresh_days
+from clicklens.operators.change_log import ChangeLog
 from clicklens.sources import tsv
 from clicklens.sources.schemas import HITS, schema_of
 from clicklens.sources.tables import read_parquet
-from clicklens.sources.versioned import VersionedTable, partitions_in
-from clicklens.streaming.base import StreamJob, TableJob
+from clicklens.sources.versioned import VersionedTable
+from clicklens.streaming.base import HOT_KEY_PIECES, StreamJob, TableJob, first_seen
 from clicklens.traffic import reports
 
 
 class HitIngest(StreamJob):
     """Parses delivered lines leniently and appends them to a Parquet table partitioned by ``event_date``.
 
-    Spark's file sink logs the files of each batch, which makes the append happen exactly once.
+    Spark's file sink logs the files of each batch, which makes the append happen exactly once. Rows are
+    clustered by date first, so a batch writes a bounded number of files per date.
     """
 
     schema = schema_of(*schema_of(line_id=LongType(), file_name=StringType()), *HITS)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         hits = tsv.parse(lines.select("line_id", "file_name", "line"), tsv.HIT_FILES)
-        return hits.writeStream.format("parquet").partitionBy("event_date").option("path", f"{self.folder}/hits")
+        clustered = hits.repartition("event_date", F.pmod(F.hash("watch_id", "event_time"), F.lit(HOT_KEY_PIECES)))
+        return clustered.writeStream.format("parquet").partitionBy("event_date").option("path", f"{self.folder}/hits")
 
     def result(self) -> DataFrame:
         return read_parquet(self.spark, f"{self.folder}/hits", self.schema)
 
 
 class DistinctHits(TableJob):
-    """Appends each distinct hit row once, however much later a repeat arrives.
-
-    The output is its own state. A repeat has the same ``event_date`` and the same SHA-256 ``digest``, so
-    a batch reads just that column of just its days. Copies within a batch are merged before the shuffle.
-    """
+    """Appends each distinct hit row once, however much later a repeat arrives. The state is a SHA-256 per row."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/hits", schema_of(*HITS, digest=BinaryType()), "event_date")
+        self.table = VersionedTable(spark, f"{folder}/hits", HITS, "event_date")
 
     def plan(self, hits: DataFrame) -> DataFrame:
         exact = F.struct(*HITS.names).withField("event_time", F.unix_micros("event_time"))
-        return hits.select(*HITS.names, F.unhex(F.sha2(F.to_json(exact), 256)).alias("digest"))
+        return first_seen(hits.select(*HITS.names, F.unhex(F.sha2(F.to_json(exact), 256)).alias("digest")), ["digest"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        seen = self.table.read(partitions_in(batch, "event_date")).select("digest")
-        distinct = batch.groupBy("digest").agg(F.first(F.struct(*HITS.names)).alias("hit"))
-        self.table.commit(distinct.join(seen, "digest", "left_anti").select("hit.*", "digest"), label)
+        self.table.commit(batch, label)
         self.table.compact(f"{label}-compacted")
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("digest")
-
 
 class HourlyTraffic(TableJob):
-    """Hits, exact visitors and bad hits per site and UTC hour."""
+    """Hits, exact visitors and bad hits per site and UTC hour. The state is who has been counted in which hour."""
 
     _keys = schema_of(day=DateType(), counter_id=LongType(), hour_start=TimestampType())
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        visitors = schema_of(*self._keys, user_id=LongType(), hits=LongType(), bad_hits=LongType())
-        report = schema_of(*self._keys, hits=LongType(), unique_users=LongType(), bad_hits=LongType())
-        self._visitors = VersionedTable(spark, f"{folder}/visitors", visitors, "day")
-        self.table = VersionedTable(spark, f"{folder}/hourly", report, "day")
+        self._log = ChangeLog(spark, f"{folder}/hourly", self._keys, "day", ["hits", "unique_users", "bad_hits"])
+        self.table = self._log.table
 
     def plan(self, hits: DataFrame) -> DataFrame:
-        return hits.where(F.isnotnull("event_time")).select(
-            utc_day("event_time").alias("day"),
-            utc_hour_start("event_time").alias("hour_start"),
-            "counter_id",
-            "user_id",
-            "good_event",
-        )
-
-    def _summarise(self, visitors: DataFrame) -> DataFrame:
-        return visitors.groupBy(*self._keys.names).agg(
-            F.sum("hits").alias("hits"),
-            F.count_distinct("user_id").alias("unique_users"),
-            F.sum("bad_hits").alias("bad_hits"),
-        )
+        hour = ["counter_id", "hour_start"]
+        timed = hits.where(F.isnotnull("event_time")).withColumn("hour_start", utc_hour_start("event_time"))
+        counted = timed.select(*hour, F.lit(1).alias("hits"), (F.col("good_event") == 0).cast("int").alias("bad_hits"))
+        newcomers = first_seen(timed.select(*hour, "user_id").where(F.isnotnull("user_id")), [*hour, "user_id"])
+        return counted.unionByName(newcomers.select(*hour, F.lit(1).alias("unique_users")), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        per_visitor = batch.groupBy(*self._keys.names, "user_id").agg(
-            row_count().alias("hits"), F.count_if(F.col("good_event") == 0).alias("bad_hits")
-        )
-        refresh_days(self._visitors, self.table, per_visitor, self._summarise, label)
+        self._log.add(batch.withColumn("day", utc_day("hour_start")), label)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self._log.read().drop("day")
 
 
 class TopRegions(TableJob):

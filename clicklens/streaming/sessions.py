@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, TimestampType
 
 from clicklens.functions.times import HOUR, micros_between, utc_day
+from clicklens.operators.change_log import COPIES, ChangeLog
+from clicklens.operators.joins import measured_join
 from clicklens.operators.sequences import merge_spans
 from clicklens.sources.schemas import USER_ON_SITE, schema_of
-from clicklens.sources.versioned import NULL_PARTITION, VersionedTable, partitions_in
+from clicklens.sources.scratch import materialize
+from clicklens.sources.versioned import NULL_PARTITION, partitions_in
 from clicklens.streaming.base import TableJob
 from clicklens.visitors.sessions import SESSION_GAP, activity_spans, timed_hits
 
@@ -28,12 +31,13 @@ class Sessions(TableJob):
 
     A session is filed under the day of its start, except for the few that outlast six hours, which
     are kept together without a day. A new hit can therefore reach only those and the sessions of two
-    days, and just these partitions are merged with the batch and replaced.
+    days. Of these only the sessions of the batch's visitors are merged, and only changes are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/sessions", _SESSIONS, "day")
+        self._log = ChangeLog(spark, f"{folder}/sessions", _SESSIONS, "day")
+        self.table = self._log.table
 
     def plan(self, hits: DataFrame) -> DataFrame:
         return timed_hits(hits).select(*USER_ON_SITE, "event_time", "good_event")
@@ -45,11 +49,14 @@ class Sessions(TableJob):
         days.add(NULL_PARTITION)
 
         arrived = activity_spans(batch, F.count_if(F.col("good_event") == 1).alias("good_hits"))
-        spans = self.table.read(days).drop("day").unionByName(arrived)
+        visitors = batch.select(*USER_ON_SITE).distinct()
+        stored = self._log.read(days, among=lambda rows: measured_join(rows, visitors, USER_ON_SITE, "left_semi"))
+        stored = materialize(stored, "sessions")
+        spans = stored.drop("day", COPIES).unionByName(arrived)
         merged = merge_spans(spans, USER_ON_SITE, SESSION_GAP, *(F.sum(n).alias(n) for n in ("hits", "good_hits")))
         day = F.when(micros_between("span_start", "span_end") <= _LONG_SESSION, utc_day("span_start"))
-        self.table.commit(merged.withColumn("day", day), label, replacing=days)
+        self._log.replace(stored, merged.withColumn("day", day), label)
 
     def result(self) -> DataFrame:
         names = {"span_start": "session_start", "span_end": "session_end"}
-        return self.table.read().drop("day").withColumnsRenamed(names)
+        return self._log.read().drop("day", COPIES).withColumnsRenamed(names)

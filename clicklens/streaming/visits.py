@@ -2,64 +2,79 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, ShortType
+from pyspark.sql.types import DateType, ShortType
 
-from clicklens.ingest.visit_store import VisitStore
-from clicklens.operators.incremental import refresh_days
+from clicklens.operators.change_log import COPIES, ChangeLog
+from clicklens.operators.joins import PIECE, measured_join, replicate
+from clicklens.quality.cleaning import VISIT_STATE, current_visits, net_visit_states
 from clicklens.sources.schemas import USER_ON_SITE, VISITS, schema_of
-from clicklens.sources.versioned import VersionedTable
-from clicklens.streaming.base import TableJob
-from clicklens.traffic.reports import visits_per_os
+from clicklens.sources.versioned import NULL_PARTITION, partitions_in
+from clicklens.streaming.base import TableJob, first_seen
 
-_SIGHTINGS = schema_of(
-    day=DateType(), user_id=LongType(), counter_id=LongType(), is_hit=BooleanType(), os=ShortType(), visit_id=LongType()
-)
-_VISITS_PER_OS = schema_of(day=DateType(), os=ShortType(), visit_count=LongType())
+_STATE = schema_of(*(VISITS[name] for name in VISIT_STATE))
+_JOIN_PIECES = 4
 
 
 class VisitState(TableJob):
-    """The current state of every visit. Each batch is applied like a delivery: it inserts, updates and deletes."""
+    """The current state of every visit. A batch inserts, updates and deletes only the visits that it changes.
+
+    A cancellation may come before its state or uncover an older one, so the net sign of every state is
+    logged too. The state store knows on which days a visit has states, and only those are read.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._store = VisitStore(spark, folder)
-        self.table = self._store.table
+        self._states = ChangeLog(spark, f"{folder}/states", _STATE, "start_date", ["net"])
+        self._visits = ChangeLog(spark, f"{folder}/visits", _STATE, "start_date")
+        self.table = self._visits.table
 
     def plan(self, visits: DataFrame) -> DataFrame:
-        return visits.select(*VISITS.names)
+        visits = visits.select(*VISITS.names).where(F.isnotnull("visit_id"))
+        day = F.coalesce(F.col("start_date").cast("string"), F.lit(NULL_PARTITION))
+        days = visits.groupBy("visit_id").agg(F.collect_set(day).alias("days"))
+        return visits.unionByName(days, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._store.apply(batch, label)
+        self._states.add(net_visit_states(batch), label)
+        touched = batch.where(F.isnotnull("days"))
+        days = partitions_in(touched.select(F.explode("days").alias("day")), "day")
+
+        def of_touched_visits(rows: DataFrame) -> DataFrame:
+            return measured_join(rows, touched.select("visit_id"), ["visit_id"], "left_semi")
+
+        before, states = (log.read(days, among=of_touched_visits) for log in (self._visits, self._states))
+        self._visits.replace(before, current_visits(states), label)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("changed_by")
+        return self._visits.read().drop(COPIES)
 
 
 class DailyVisitsByOs(TableJob):
     """Distinct visits per day and operating system, from the hit stream and the visit stream.
 
-    A stream-stream join would keep every row and emit every pair of a busy visitor. Matches never
-    cross days, so the distinct facts of both streams are filed by day instead, and the days that a
-    batch touches are matched again, whichever side came first.
+    Joining the rows themselves would emit every pair of a busy visitor. So only new facts enter the
+    join, where a visit meets a row per system, and only a visit's first match with a system is counted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._sightings = VersionedTable(spark, f"{folder}/sightings", _SIGHTINGS, "day")
-        self.table = VersionedTable(spark, f"{folder}/daily", _VISITS_PER_OS, "day")
+        keys = schema_of(day=DateType(), os=ShortType())
+        self._log = ChangeLog(spark, f"{folder}/daily", keys, "day", ["visit_count"])
+        self.table = self._log.table
 
     def plan(self, hits: DataFrame, visits: DataFrame) -> DataFrame:
-        seen = hits.select(F.col("event_date").alias("day"), *USER_ON_SITE, F.lit(True).alias("is_hit"), "os")
-        recorded = visits.where(F.isnotnull("visit_id")).select(
-            F.col("start_date").alias("day"), *USER_ON_SITE, F.lit(False).alias("is_hit"), "visit_id"
-        )
-        return seen.unionByName(recorded, allowMissingColumns=True).dropna(subset=["day", *USER_ON_SITE])
-
-    @staticmethod
-    def _match(sightings: DataFrame) -> DataFrame:
-        hits = sightings.where(F.col("is_hit")).withColumnRenamed("day", "event_date")
-        visits = sightings.where(~F.col("is_hit")).withColumnRenamed("day", "start_date")
-        return visits_per_os(hits, visits, by=["day"])
+        keys = ["day", *USER_ON_SITE]
+        systems = hits.select(F.col("event_date").alias("day"), *USER_ON_SITE, "os").dropna(subset=keys)
+        started = visits.select(F.col("start_date").alias("day"), *USER_ON_SITE, "visit_id").dropna()
+        systems = replicate(first_seen(systems, systems.columns), F.lit(_JOIN_PIECES))
+        piece = F.pmod(F.hash("visit_id"), F.lit(_JOIN_PIECES))
+        started = first_seen(started, started.columns).withColumn(PIECE, piece)
+        return started.join(systems, [*keys, PIECE]).select("day", "os", "visit_id").dropDuplicates()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        refresh_days(self._sightings, self.table, batch.distinct(), self._match, label)
+        self._log.add(batch.withColumn("visit_count", F.lit(1)), label)
+
+    def result(self) -> DataFrame:
+        return self._log.read()

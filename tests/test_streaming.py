@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.aggregates import row_count, total
 from clicklens.functions.times import utc_hour_start
 from clicklens.quality.cleaning import collapse_visits
+from clicklens.session import SQL_SETTINGS
 from clicklens.sources import event_logs, schemas, tables, tsv
 from clicklens.streaming.base import parquet_stream, text_stream
 from clicklens.streaming.hits import DistinctHits, HitIngest, HourlyTraffic, TopRegions
@@ -17,11 +18,26 @@ from clicklens.streaming.trips import BoroughDemand
 from clicklens.streaming.visits import DailyVisitsByOs, VisitState
 from clicklens.traffic.reports import top_regions
 from tests.awkward_tables import awkward_rows
-from tests.support import arrow_table, assert_same_rows, at, day, rows_of, stop_before_commit
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    day,
+    rows_of,
+    rows_written_under,
+    settings,
+    stop_before_commit,
+)
 
 VISITOR = {"user_id": 1, "counter_id": 1}
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 class Inbox:
     """A folder that the files of one table arrive in."""
 
@@ -77,11 +93,11 @@ def application_progress(lines):
 # Each job with its inputs, the same answer as a batch, and the commit of a batch that is its last.
 JOBS = {
     DistinctHits: (["web_hits"], lambda hits: hits.distinct(), 1),
-    HourlyTraffic: (["web_hits"], hourly_traffic, 2),
+    HourlyTraffic: (["web_hits"], hourly_traffic, 1),
     TopRegions: (["web_hits"], top_regions, 1),
     Sessions: (["web_hits"], sessions, 1),
     VisitState: (["web_visits"], lambda visits: collapse_visits(visits).drop("live_states"), 2),
-    DailyVisitsByOs: (["web_hits", "web_visits"], daily_visits_by_os, 2),
+    DailyVisitsByOs: (["web_hits", "web_visits"], daily_visits_by_os, 1),
     BoroughDemand: (["taxi_trips", "taxi_zones"], borough_demand, 1),
     LogMonitor: (["app_log_lines"], application_progress, 1),
 }
@@ -120,6 +136,36 @@ def test_a_stream_equals_the_batch_after_failures_on_either_side_of_a_commit(spa
     assert job.table.labels() == ["batch-0", "batch-1", "batch-2"]
 
 
+def shuffled_bytes(spark):
+    """All that the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(context.statusStore().executorList(True))
+    return sum(executor.totalShuffleWrite() for executor in executors)
+
+
+@pytest.mark.parametrize("job_class", [DistinctHits, HourlyTraffic, Sessions, VisitState, DailyVisitsByOs])
+def test_a_one_row_batch_on_rocksdb_costs_little_beside_a_long_history(spark, tmp_path, job_class):
+    names, batch_answer, _ = JOBS[job_class]
+    inboxes, job = [Inbox(spark, tmp_path, name) for name in names], job_class(spark, str(tmp_path / "job"))
+    same_day = {"event_time": at(), "event_date": day(), "start_date": day(), "sign": 1, "os": 1}
+
+    def cost_of(numbers):
+        for inbox in inboxes:
+            inbox.deliver([{**same_day, "user_id": n, "counter_id": n, "visit_id": n} for n in numbers])
+        shuffled, written = shuffled_bytes(spark), rows_written_under(tmp_path / "job")
+        job.catch_up(*(inbox.stream() for inbox in inboxes))
+        return shuffled_bytes(spark) - shuffled, rows_written_under(tmp_path / "job") - written
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    # RocksDB copies its files with Hadoop's usual local file system, not with the faster one of the other tests.
+    files = {"fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    with settings(spark, {provider: SQL_SETTINGS[provider], "spark.sql.autoBroadcastJoinThreshold": "-1", **files}):
+        (history_bytes, _), (batch_bytes, batch_rows) = cost_of(range(10_000)), cost_of([-1])
+    assert batch_bytes < history_bytes / 100 and batch_rows <= 2
+    assert job.result().count() == batch_answer(*(inbox.table() for inbox in inboxes)).count()
+
+
 def test_text_files_are_ingested_once_under_their_own_dates(spark, tmp_path):
     inbox, rows = tmp_path / "inbox", awkward_rows(seed=2)["hit_lines"]
     inbox.mkdir()
