@@ -37,6 +37,7 @@ _ENDING_BYTES = 3
 _MAX_HEAD_WORD_BYTES = 64
 _BYTES_AT_ONCE = 8 * 2**20
 _MIN_COUNT_TO_MOVE = 4
+_CONTENDERS_PER_PLACE = 64
 _CONTEXTS = "word binary, histories array<smallint>, counts array<long>"
 
 
@@ -229,7 +230,9 @@ def train(documents: DataFrame, n_classes: int = 48, n_units: int = 1536, steps:
 
 def _score_head(texts: DataFrame, model: ClassModel, head_words: int) -> DataFrame:
     """Add up the tokens that the head of the vocabulary knows, and list the others with their history."""
-    head = _commonest(model.vocabulary, head_words)
+    # The threshold bounds how many words compete for the head, whatever the number of partitions.
+    contenders = model.vocabulary.where(F.col("count") >= model.tokens / (_CONTENDERS_PER_PLACE * head_words))
+    head = _commonest(contenders, head_words)
     known = pa.array(head["word"].to_pylist(), pa.binary())
     counts, classes = (np.append(head[name].to_numpy(), 1) for name in ("count", "class"))
     units, unit_classes, log_weights = model.units, model.unit_classes, model.log_weights
