@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklens.catalog import all_queries
 from clicklens.ingest import loads
@@ -22,7 +23,7 @@ from clicklens.runs.progress import LogFollower
 from clicklens.session import build_session
 from clicklens.sources import event_logs, schemas, tables, text, tsv
 from clicklens.sources.outputs import current_version, read_output
-from clicklens.sources.versioned import INITIAL_LOAD
+from clicklens.sources.versioned import INITIAL_LOAD, VersionedTable
 from clicklens.streaming import hits as hit_streams
 from clicklens.streaming.base import parquet_stream, text_stream
 from clicklens.streaming.logs import LogMonitor
@@ -164,6 +165,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    folders = VersionedTable(spark, args.table, schemas.schema_of()).superseded_folders()
+    return spark.range(1).select(F.explode(F.lit(folders).cast("array<string>")).alias("folder"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clicklens", description="Web-traffic, taxi and event-log jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -213,6 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inputs", nargs="+", metavar="FOLDER")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" or so; else catch up and stop')
     pairs(stream, "--option", "an option of the file source, such as maxBytesPerTrigger=50g")
+    table = {"table": "the folder with the table's data and commits; its writer must be stopped"}
+    command("superseded", _superseded, "list the folders of a stored table that can be expired", **table)
     return parser
 
 

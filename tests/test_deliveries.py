@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType
 
+from clicklens import cli
 from clicklens.ingest import definitions, loads, queries
 from clicklens.ingest.daily_traffic import DailyTraffic
 from clicklens.ingest.hit_store import HitStore
@@ -67,6 +68,14 @@ def test_readers_see_neither_staged_rows_nor_later_changes(spark, notes):
     assert before.count() == 3 and len(notes.superseded_folders()) == 2
 
 
+def test_the_folders_listed_for_expiry_hold_no_current_row(spark, notes, tmp_path):
+    notes.commit(frame(spark, NOTES, [(4, day(0), "d")]), "second", replacing=[str(day(0))])
+    assert cli.execute(spark, cli.parse(["superseded", "--table", str(tmp_path), "--save", f"{tmp_path}/list"])) == 0
+    ((folder,),) = rows_of(spark.read.parquet(f"{tmp_path}/list"))
+    assert rows_of(spark.read.parquet(folder), "id") == [(1,)]
+    assert not any(folder in path for path in notes.read().inputFiles())
+
+
 def test_compaction_merges_only_fragmented_partitions(spark, notes, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_WRITES_PER_PARTITION", 2)
     for number in (4, 5):
