@@ -14,7 +14,7 @@ from clicklens.sources.folders import Folder
 from clicklens.sources.tables import write_parquet
 
 # Only folders that ``materialize`` made in this process are ever removed.
-_folders_of_copies: weakref.WeakKeyDictionary[DataFrame, Folder] = weakref.WeakKeyDictionary()
+_folders_of_copies: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _copies_of_block: ContextVar[list[DataFrame] | None] = ContextVar("copies_of_block", default=None)
 
 
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     """
     path = scratch_folder(rows.sparkSession, purpose)
     copy = write_parquet(rows, path, partition_by)
-    _folders_of_copies[copy] = Folder(rows.sparkSession, path)
+    _folders_of_copies[copy] = path
     if (block := _copies_of_block.get()) is not None:
         block.append(copy)
     return copy
@@ -64,8 +64,8 @@ def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -
 def release(*copies: DataFrame) -> None:
     """Remove results of ``materialize`` that nothing will read again. Any other table is left alone."""
     for copy in copies:
-        if folder := _folders_of_copies.pop(copy, None):
-            folder.remove()
+        if path := _folders_of_copies.pop(copy, None):
+            Folder(copy.sparkSession, path).remove()
 
 
 @contextmanager
