@@ -14,8 +14,6 @@ from clicklens.sources.scratch import temporary_copies
 from clicklens.sources.text import with_origin
 from clicklens.sources.versioned import VersionedTable
 
-HOT_KEY_PIECES = 16
-
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files that appear in ``folder``. ``maxBytesPerTrigger`` bounds a batch."""
@@ -29,8 +27,8 @@ def text_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, ever. The copies of a hot key are thinned out in several tasks before they meet."""
-    spread = stream.withColumn("_piece", F.spark_partition_id() % HOT_KEY_PIECES)
+    """The first row of each key, ever. Each reading task's copies of a key become one before they meet the others."""
+    spread = stream.withColumn("_piece", F.spark_partition_id())
     return spread.dropDuplicates([*keys, "_piece"]).drop("_piece").dropDuplicates(list(keys))
 
 

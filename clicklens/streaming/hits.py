@@ -11,7 +11,7 @@ from clicklens.sources import tsv
 from clicklens.sources.schemas import HITS, schema_of
 from clicklens.sources.tables import read_parquet
 from clicklens.sources.versioned import VersionedTable
-from clicklens.streaming.base import HOT_KEY_PIECES, StreamJob, TableJob, first_seen
+from clicklens.streaming.base import StreamJob, TableJob, first_seen
 from clicklens.traffic import reports
 
 
@@ -19,14 +19,14 @@ class HitIngest(StreamJob):
     """Parses delivered lines leniently and appends them to a Parquet table partitioned by ``event_date``.
 
     Spark's file sink logs the files of each batch, which makes the append happen exactly once. Rows are
-    clustered by date first, so a batch writes a bounded number of files per date.
+    rebalanced by date first, so a date gets one file per batch unless it is too large for one task.
     """
 
     schema = schema_of(*schema_of(line_id=LongType(), file_name=StringType()), *HITS)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         hits = tsv.parse(lines.select("line_id", "file_name", "line"), tsv.HIT_FILES)
-        clustered = hits.repartition("event_date", F.pmod(F.hash("watch_id", "event_time"), F.lit(HOT_KEY_PIECES)))
+        clustered = hits.hint("rebalance", "event_date")
         return clustered.writeStream.format("parquet").partitionBy("event_date").option("path", f"{self.folder}/hits")
 
     def result(self) -> DataFrame:

@@ -28,6 +28,7 @@ from tests.support import (
     settings,
     stop_before_commit,
 )
+from tests.test_deliveries import hit_line
 
 VISITOR = {"user_id": 1, "counter_id": 1}
 
@@ -179,6 +180,14 @@ def test_text_files_are_ingested_once_under_their_own_dates(spark, tmp_path):
     assert (tmp_path / "job" / "hits" / f"event_date={day(0)}").is_dir()
 
 
+def test_a_batch_of_many_files_writes_one_file_per_date(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", HitIngest(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    for number in range(6):
+        (inbox / f"{number}.tsv").write_text("\n".join(hit_line(number, day(days)) for days in range(2)))
+    assert len(job.catch_up(text_stream(spark, str(inbox))).inputFiles()) == 2
+
+
 def test_late_hits_join_sessions_over_days(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "web_hits"), Sessions(spark, str(tmp_path / "job"))
 
