@@ -9,7 +9,7 @@ import pytest
 
 from clicklens.llm import class_lm, exchange
 from tests.llm.corpus import documents, with_odd_rows, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 KINDS = [["The", "a", "every"], [f"noun{n}" for n in range(12)], [f"{n}verbs" for n in range(12)]]
 
@@ -45,7 +45,9 @@ ROWS = with_odd_rows([sentences(seed, 3000 if seed == 5 else 40) for seed in ran
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return class_lm.train(documents(spark, ROWS), n_classes=6, n_units=40)
+    """Trained in tiny batches, so that the counts of one word arrive in several."""
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        return class_lm.train(documents(spark, ROWS), n_classes=6, n_units=40)
 
 
 def test_words_of_a_kind_share_a_class(model):
