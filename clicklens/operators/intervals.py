@@ -10,6 +10,8 @@ from clicklens.operators.joins import skew_join
 
 # Added to instants to make them positive, so that blocks can be cut by their leading bits.
 _ORIGIN = 2**61
+# A long block is walked in stretches of 2**32 microseconds, a little over an hour.
+_STRETCH_BITS = 32
 
 
 def _ends_by_level(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +28,20 @@ def _ends_by_level(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ends.groupBy(*keys, "_level", "_at", "start").agg(F.max("interval_id").alias("interval_id"))
 
 
+def _best_so_far(walk: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The running maximum of ``_best`` along ``_step`` within each block, for the rows that are points.
+
+    Each stretch of a block is walked on its own. What earlier stretches hand on comes as a further row.
+    """
+    walk, stretch = walk.withColumn("_stretch", F.shiftright("_step", _STRETCH_BITS)), [*block, "_stretch"]
+    stretches = walk.where(F.col("_level") > _STRETCH_BITS).groupBy(*stretch).agg(F.max("_best").alias("_best"))
+    earlier = Window.partitionBy(*block).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = stretches.withColumn("_best", F.max("_best").over(earlier))
+    so_far = Window.partitionBy(*stretch).orderBy(F.asc_nulls_first("_step"))
+    found = walk.unionByName(handed_on, allowMissingColumns=True).withColumn("_best", F.max("_best").over(so_far))
+    return found.dropna(subset=["point", "_best"])
+
+
 def latest_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each point the ``start`` and ``interval_id`` of the covering interval that started last.
 
@@ -52,8 +68,7 @@ def latest_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str]
     walk = marks.unionByName(probes.select(*keys, "_level", "_at", "point"), allowMissingColumns=True)
     walk = walk.withColumn("_block", F.call_function("shiftright", F.col("_at"), F.col("_level")))
     towards_boundary = F.when(F.col("_block").bitwiseAND(1) == 0, F.col("_at")).otherwise(-F.col("_at"))
-    so_far = Window.partitionBy(*keys, "_level", "_block").orderBy(towards_boundary)
-    found = walk.withColumn("_best", F.max("_best").over(so_far)).dropna(subset=["point", "_best"])
+    found = _best_so_far(walk.withColumn("_step", towards_boundary), [*keys, "_level", "_block"])
 
     best = found.groupBy(*keys, "point").agg(F.max("_best").alias("_best")).select(*keys, "point", "_best.*")
     return skew_join(points, best, [*keys, "point"], "left")
