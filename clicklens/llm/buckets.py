@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from clicklens.functions.aggregates import row_count
 from clicklens.llm.batches import starts_of_runs
 from clicklens.operators.graphs import connected_components
-from clicklens.operators.groups import with_group_value
 from clicklens.operators.hot_keys import shuffle_partitions
 from clicklens.operators.joins import measured_join
 from clicklens.sources.scratch import materialize, materialize_measured
@@ -122,5 +121,6 @@ def with_least_of_component(nodes: DataFrame, edges: DataFrame, value: str, name
     ``nodes`` has one row per ``node``, and ``edges`` has ``source`` and ``target``.
     """
     members = materialize(connected_components(edges).join(nodes.select("node", value), "node"), "members")
-    least = with_group_value(members, ["component"], F.min, value, name).select("node", name)
+    least = members.groupBy("component").agg(F.min(value).alias(name))
+    least = measured_join(members, least, ["component"]).select("node", name)
     return nodes.join(least, "node", "left").withColumn(name, F.coalesce(name, value))
