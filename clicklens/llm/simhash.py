@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from clicklens.functions.aggregates import row_count
 from clicklens.llm.buckets import ROWS_PER_SLICE, SpanningForest, close_pairs, packed_tiles, with_least_of_component
 from clicklens.llm.rows import counted, distinct_rows, row_key, text_bytes
-from clicklens.operators.hot_keys import HotKeys
 from clicklens.operators.joins import skew_join
 from clicklens.sources.scratch import materialize
 
@@ -117,7 +116,8 @@ def near_duplicate_groups(
     """
     prints = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("node")), "prints")
     classes = _classes(prints, F.col("doc_id"), radius, slice_rows)
-    groups = skew_join(prints, classes.select("node", "first"), ["node"], hot=HotKeys.of(prints, ["node"]))
+    # With both sides read from files, adaptive execution also splits the groups too small to be salted.
+    groups = skew_join(prints, materialize(classes.select("node", "first"), "groups"), ["node"])
     in_hex = F.lpad(F.lower(F.hex("node")), _BITS // 4, "0")
     return groups.select("doc_id", in_hex.alias("fingerprint"), F.col("first").alias("component_id"))
 
