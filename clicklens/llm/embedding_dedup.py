@@ -112,7 +112,7 @@ def near_duplicate_vectors(
     nodes = nodes.join(degrees, "node", "left").select("key", n_links.alias("n_links"), "component_id")
 
     component_id = F.coalesce("component_id", "vec_id")
-    return skew_join(rows.select("vec_id", "key"), nodes, ["key"], "left").select(
+    return skew_join(rows.select("vec_id", "key"), materialize(nodes, "groups"), ["key"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
