@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
-from clicklens.functions.times import MINUTE, SECOND, micros_between, slot_of, utc_hour_of_day
-from clicklens.operators.sequences import with_previous
+from clicklens.functions.times import SECOND, micros_between, utc_hour_of_day
+from clicklens.operators.sequences import with_previous, with_time_block
 from clicklens.sources.schemas import USER_ON_SITE
 from clicklens.sources.scratch import materialize
 from clicklens.visitors.sessions import SESSION_GAP, timed_hits
@@ -25,10 +25,10 @@ _LEAST_VARIANCE = 1e-4
 def _observations(hits: DataFrame) -> DataFrame:
     """One row per instant of a visitor on a site, with a value for each habit that it shows."""
     direct = (F.coalesce("referer", F.lit("")) == "").cast("double")
-    instants = timed_hits(hits).groupBy(*USER_ON_SITE, "event_time")
+    placed = with_time_block(timed_hits(hits), USER_ON_SITE, F.unix_micros("event_time"))
+    instants = placed.groupBy(*USER_ON_SITE, "block", "event_time")
     instants = instants.agg(row_count().alias("hits"), F.avg(direct).alias("no_referer"))
-    block = slot_of("event_time", 10 * MINUTE)
-    followed = with_previous(instants, USER_ON_SITE, ["event_time"], block, ["event_time"])
+    followed = with_previous(instants, USER_ON_SITE, ["event_time"], F.col("block"), ["event_time"])
     pause = micros_between("previous.event_time", "event_time")
     in_session = F.coalesce(pause <= SESSION_GAP, F.lit(False))
     return followed.withColumns(

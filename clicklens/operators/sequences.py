@@ -9,9 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.functions.times import MINUTE, SECOND, floor_div
 from clicklens.operators.hot_keys import HotKeys, shuffle_partitions
 from clicklens.sources.scratch import materialize
 
+SLOT = 10 * MINUTE
+
+_CROWDED_BLOCK = SECOND // 10
+
+
+def with_time_block(rows: DataFrame, keys: Sequence[str], micros: Column) -> DataFrame:
+    """Add ``block``, the start of the row's ``SLOT``, or of its tenth of a second if its key crowds that slot.
+
+    So a block has either a fair share of the rows or at most 100,000 distinct instants, and the rows
+    of one instant always share a block. This samples the keys and times at once.
+    """
+    slotted, in_slot = rows.withColumn("_slot", floor_div(micros, SLOT)), [*keys, "_slot"]
+    width = F.when(HotKeys.of(slotted, in_slot).contains(in_slot), _CROWDED_BLOCK).otherwise(SLOT)
+    return slotted.withColumn("block", micros - F.pmod(micros, width)).drop("_slot")
+
 
 def split_crowded(rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: HotKeys) -> DataFrame:
     """Add ``stretch``, which cuts the ``crowded`` keys into even ranges of ``order``; 0 for all other keys.
@@ -47,12 +63,18 @@ def with_previous(
 
 
 def running_peak(
-    changes: DataFrame, keys: Sequence[str], position: str, change: str, block: Column, totals: Sequence[str] = ()
+    changes: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    change: str,
+    block: Column,
+    totals: Sequence[str] = (),
+    inclusive: bool = True,
 ) -> DataFrame:
     """Per key, the ``peak`` of the running sum of ``change`` and the first position, ``peak_at``, to reach it.
 
     ``position`` must be unique within a key and ``block`` must never fall along it. The columns in
-    ``totals`` are summed per key on the way.
+    ``totals`` are summed per key on the way. Unless ``inclusive``, a change counts only after its position.
     """
 
     def summarise(rows: DataFrame, group: Sequence[str], level: Column) -> DataFrame:
@@ -63,7 +85,8 @@ def running_peak(
 
     placed = changes.withColumns({"_block": block, "peak_at": F.col(position)})
     inside = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    blocks = summarise(placed, [*keys, "_block"], F.sum(change).over(inside))
+    so_far = F.sum(change).over(inside)
+    blocks = summarise(placed, [*keys, "_block"], so_far if inclusive else so_far - F.col(change))
 
     across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
     carried_in = F.sum(change).over(across) - F.col(change)

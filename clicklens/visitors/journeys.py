@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.addresses import page_of
 from clicklens.functions.aggregates import row_count
-from clicklens.functions.times import MINUTE, SECOND, micros_between, slot_of
+from clicklens.functions.times import SECOND, micros_between, slot_of
 from clicklens.operators.groups import with_group_value
 from clicklens.operators.hot_keys import HotKeys
-from clicklens.operators.sequences import split_crowded, with_previous
+from clicklens.operators.sequences import SLOT, split_crowded, with_previous, with_time_block
 from clicklens.operators.shaping import with_costly_column
 from clicklens.sources.schemas import USER_ON_SITE
 from clicklens.sources.scratch import materialize
@@ -24,12 +24,10 @@ CHECKOUT_STEPS: Mapping[str, Callable[[Column], Column]] = {
     "thanks": lambda page: page.endswith("/thanks"),
 }
 
-_SLOT = 10 * MINUTE
 
-
-def _page_views(hits: DataFrame) -> DataFrame:
+def _page_views(hits: DataFrame, *columns: str) -> DataFrame:
     views = with_costly_column(timed_hits(hits), "page", page_of("url"))
-    return views.select(*USER_ON_SITE, "event_time", "page").dropna(subset=["page"])
+    return views.select(*USER_ON_SITE, "event_time", "page", *columns).dropna(subset=["page"])
 
 
 def page_transitions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -38,7 +36,7 @@ def page_transitions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     Repeated hits count once, and views at the same instant are taken in page order. A visitor's views
     are ordered slot by slot, and a slot that is too full for one task is cut further.
     """
-    order, in_slot, slot = ["event_time", "page"], [*USER_ON_SITE, "slot"], slot_of("event_time", _SLOT)
+    order, in_slot, slot = ["event_time", "page"], [*USER_ON_SITE, "slot"], slot_of("event_time", SLOT)
     crowded = HotKeys.of(timed_hits(hits).withColumn("slot", slot), in_slot)
     views = split_crowded(_page_views(hits).distinct().withColumn("slot", slot), in_slot, order, crowded)
     views = with_previous(views, USER_ON_SITE, order, F.struct("slot", "stretch"), order)
@@ -92,7 +90,7 @@ def conversion_sources(hits: DataFrame, is_goal: Callable[[Column], Column] = CH
 
 
 def _steps_after(views: Column, steps_done: Column) -> Column:
-    """How many steps are done after a slot's sorted views. An instant completes one step at most."""
+    """How many steps are done after a block's sorted views. An instant completes one step at most."""
 
     def advance(state: Column, view: Column) -> Column:
         fits = (F.getbit(view["steps"], state["done"]) == 1) & ~view["event_time"].eqNullSafe(state["at"])
@@ -106,21 +104,22 @@ def _steps_after(views: Column, steps_done: Column) -> Column:
 def funnel(hits: DataFrame, steps: Mapping[str, Callable[[Column], Column]] = CHECKOUT_STEPS) -> DataFrame:
     """Per site, the visitors who saw pages matching the ``steps`` at strictly increasing times.
 
-    A visitor's progress is a small state machine. Every ten-minute slot is reduced to a table of
+    A visitor's progress is a small state machine. Every block of time is reduced to a table of
     where it takes each possible state, and the tables are then applied in time order. So the
-    largest list holds a visitor's instants in one slot, or the visitor's busy slots.
+    largest list holds a visitor's instants in one block, or the visitor's busy blocks.
     """
     matched = sum(F.when(matches(F.col("page")), 1 << step).otherwise(0) for step, matches in enumerate(steps.values()))
-    views = _page_views(hits).withColumn("steps", matched).where(F.col("steps") > 0)
-    slots = views.groupBy(*USER_ON_SITE, slot_of("event_time", _SLOT).alias("slot")).agg(
+    placed = with_time_block(timed_hits(hits), USER_ON_SITE, F.unix_micros("event_time"))
+    views = _page_views(placed, "block").withColumn("steps", matched).where(F.col("steps") > 0)
+    blocks = views.groupBy(*USER_ON_SITE, "block").agg(
         F.sort_array(F.collect_set(F.struct("event_time", "steps"))).alias("views")
     )
     moves = F.array(*(_steps_after(F.col("views"), F.lit(done)) for done in range(len(steps))), F.lit(len(steps)))
-    in_order = F.sort_array(F.collect_list(F.struct("slot", "moves")))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "moves")))
     progress = (
-        slots.withColumn("moves", moves)
+        blocks.withColumn("moves", moves)
         .groupBy(*USER_ON_SITE)
-        .agg(F.aggregate(in_order, F.lit(0), lambda done, slot: slot["moves"][done]).alias("done"))
+        .agg(F.aggregate(in_order, F.lit(0), lambda done, block: block["moves"][done]).alias("done"))
     )
 
     columns = [f"{name}_users" for name in steps]

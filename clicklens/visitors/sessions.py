@@ -5,18 +5,17 @@ everyone without a cookie, may hold a third of the log. So no step sorts a visit
 task: they are cut into time slots first.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import least_row, row_count
 from clicklens.functions.times import MINUTE, SECOND, floor_div, slot_of
 from clicklens.operators.intervals import latest_covering
-from clicklens.operators.sequences import merge_spans
+from clicklens.operators.sequences import merge_spans, running_peak, with_time_block
 from clicklens.sources.schemas import USER_ON_SITE
 
 SESSION_GAP = 30 * MINUTE
 
-_BURST_WINDOWS_PER_SLOT = 15
 # Longer than the whole calendar, yet small enough to be added to an instant in microseconds.
 _LONGEST_VISIT_SECONDS = 10**12
 
@@ -61,30 +60,19 @@ def sessionize(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def burst_users(hits: DataFrame, window: int = MINUTE, min_hits: int = 20) -> DataFrame:
     """Visitors with at least ``min_hits`` hits on a site within ``window`` microseconds of one of them.
 
-    Each slot is handled on its own, together with a copy of the first window of the next slot.
+    As the start of the window slides on, a hit enters one window before its time and leaves after it.
+    The fullest window is the peak of those changes, and it starts at a hit because one leaves there.
     """
-    instants = timed_hits(hits).groupBy(*USER_ON_SITE, F.unix_micros("event_time").alias("at"))
-    counts = instants.agg(row_count().alias("hits"))
-    width = _BURST_WINDOWS_PER_SLOT * window
-    own_slot = floor_div(F.col("at"), width)
-    slots = F.explode(F.sequence(floor_div(F.col("at") - window, width), own_slot))
-    in_order = Window.partitionBy(*USER_ON_SITE, "slot").orderBy("at")
-
-    def hits_up_to(offset: int) -> Column:
-        return F.coalesce(F.sum("hits").over(in_order.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
-
-    windows = counts.withColumn("slot", slots).withColumn("burst", hits_up_to(window - 1) - hits_up_to(-1))
-    best = F.min(F.struct((-F.col("burst")).alias("depth"), "at"))
-    peaks = (
-        windows.where(F.col("slot") == own_slot)
-        .groupBy(*USER_ON_SITE)
-        .agg(
-            (-best["depth"]).alias("peak_hits"),
-            F.timestamp_micros(best["at"]).alias("peak_start"),
-            F.sum("hits").alias("hits"),
-        )
+    at = F.unix_micros("event_time")
+    enters = F.struct((at - window).alias("at"), F.lit(1).alias("change"), F.lit(0).alias("hits"))
+    leaves = F.struct(at.alias("at"), F.lit(-1).alias("change"), F.lit(1).alias("hits"))
+    edges = timed_hits(hits).select(*USER_ON_SITE, F.inline(F.array(enters, leaves)))
+    instants = with_time_block(edges, USER_ON_SITE, F.col("at")).groupBy(*USER_ON_SITE, "block", "at")
+    changes = instants.agg(F.sum("change").alias("change"), F.sum("hits").alias("hits"))
+    peaks = running_peak(changes, USER_ON_SITE, "at", "change", F.col("block"), totals=["hits"], inclusive=False)
+    return peaks.where(F.col("peak") >= min_hits).select(
+        *USER_ON_SITE, F.col("peak").alias("peak_hits"), F.timestamp_micros("peak_at").alias("peak_start"), "hits"
     )
-    return peaks.where(F.col("peak_hits") >= min_hits)
 
 
 def attribute_hits_to_visits(hits: DataFrame, visits: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from clicklens.operators.groups import aggregate_with_median, with_group_value
 from clicklens.operators.hot_keys import HotKeys
 from clicklens.operators.intervals import latest_covering
 from clicklens.operators.ranking import largest_first, top_k, top_k_per_group, with_position
-from clicklens.operators.sequences import running_peak, split_crowded, with_previous
+from clicklens.operators.sequences import SLOT, running_peak, split_crowded, with_previous, with_time_block
 from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("tiny_pieces")
@@ -122,17 +122,27 @@ def test_a_burst_is_cut_into_even_stretches_that_keep_its_order(spark):
     assert_same_rows(found, rows.withColumn("previous", lagged))
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1_000])
-def test_the_running_peak_crosses_blocks(spark, block_size):
+def test_only_a_crowded_slot_is_cut_into_short_blocks(spark):
+    burst = [(1, n * 10_000) for n in range(-200, 200)]
+    calm = [(1, SLOT + 5), (1, 2 * SLOT - 1), (2, 5), (2, SLOT - 1), (None, -1)]
+    placed = with_time_block(frame(spark, "key long, at long", burst + calm), ["key"], F.col("at"))
+    tenths = [(1, tenth * 100_000, 10) for tenth in range(-20, 20)]
+    assert_same_rows(placed.groupBy("key", "block").count(), [*tenths, (1, SLOT, 2), (2, 0, 2), (None, -SLOT, 1)])
+
+
+@pytest.mark.parametrize("block_size, inclusive", [(1, True), (7, True), (1_000, True), (1, False), (7, False)])
+def test_the_running_peak_crosses_blocks(spark, block_size, inclusive):
     rng = random.Random(block_size)
     rows = [(rng.choice([None, 1, 1, 2]), n - 100, rng.randint(-3, 3)) for n in range(300)]
     expected = []
     for key in (None, 1, 2):
         own = [row for row in rows if row[0] == key]
-        levels = list(itertools.accumulate(change for *_, change in own))
+        sums = list(itertools.accumulate((change for *_, change in own), initial=0))
+        levels = sums[1:] if inclusive else sums[:-1]
         expected.append((key, max(levels), own[levels.index(max(levels))][1]))
     changes = frame(spark, "key long, at long, change long", rows)
-    assert_same_rows(running_peak(changes, ["key"], "at", "change", floor_div(F.col("at"), block_size)), expected)
+    block = floor_div(F.col("at"), block_size)
+    assert_same_rows(running_peak(changes, ["key"], "at", "change", block, inclusive=inclusive), expected)
 
 
 @pytest.mark.parametrize("unit", [1, 250_000, 10**6, 10**9, 10**12])

@@ -102,6 +102,20 @@ def test_a_burst_is_seen_across_midnight(spark):
     assert rows_of(sessions.burst_users(hits)) == [(1, 1, 20, at(-30), 26)]
 
 
+@pytest.mark.usefixtures("tiny_pieces")
+def test_bursts_and_funnels_are_exact_in_crowded_slots(spark, tmp_path):
+    rng = random.Random(3)
+    pages = ["/item/1", "/cart", "/checkout", "/thanks", "/item/cart", *["/help"] * 40]
+    hits = [
+        {"user_id": user, "counter_id": 1, "event_time": at(rng.randint(-40, 40) * step), "url": rng.choice(pages)}
+        for user, step in enumerate([0.000_001, 0.03, 0.1, 1.5, 20])
+        for _ in range(150)
+    ]
+    data_dir = write_data_folder(tmp_path, {"web_hits": hits})
+    assert_matches_sql(sessions.burst_users(hits_frame(spark, *hits)), data_dir, definitions.BURST_USERS)
+    assert_matches_sql(journeys.funnel(hits_frame(spark, *hits)), data_dir, definitions.CHECKOUT_FUNNEL)
+
+
 def test_funnel_steps_need_strictly_later_times(spark):
     journeys_of_users = {
         1: [(0, "/item/1"), (1, "/cart?x"), (90_000, "/checkout"), (90_001, "/thanks")],
