@@ -18,7 +18,7 @@ from clicklens.ingest.hit_store import HitStore
 from clicklens.ingest.resumable import FileLoader
 from clicklens.ingest.visit_store import VisitStore
 from clicklens.plans import skew_sweep, taxi_wide_etl, web_traffic
-from clicklens.runs import diagnosis, jobs, overheads, storage, tasks
+from clicklens.runs import diagnosis, jobs, lineage, machines, overheads, storage, tasks
 from clicklens.runs.progress import LogFollower
 from clicklens.session import build_session
 from clicklens.sources import event_logs, schemas, tables, text, tsv
@@ -39,10 +39,12 @@ _LOG_REPORTS = {
     "summary": tasks.event_log_summary,
     "stages": tasks.stage_task_skew,
     "executors": tasks.executor_load,
+    "slow-executors": machines.slow_executors,
     "concurrency": tasks.task_concurrency,
     "settings": tasks.compare_run_settings,
     "jobs": jobs.job_timeline,
     "critical-paths": jobs.job_critical_path,
+    "lineage": lineage.stage_lineage,
     "idle": overheads.idle_between_jobs,
     "loops": overheads.loop_trends,
     "failures": overheads.task_failure_causes,

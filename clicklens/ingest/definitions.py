@@ -2,8 +2,9 @@
 
 from pyspark.sql.types import StructField
 
-from clicklens.functions.definitions import position
+from clicklens.functions.definitions import position, total
 from clicklens.quality.definitions import collapsed
+from clicklens.quality.deliveries import CODED_HIT_COLUMNS, CODED_VISIT_COLUMNS
 from clicklens.sources.schemas import HITS, VISITS
 from clicklens.sources.tsv import HIT_FILES, VISIT_FILES, Layout
 
@@ -110,3 +111,43 @@ FROM (
 )
 WHERE event_date IS NOT NULL GROUP BY event_date, counter_id
 """
+
+DELIVERY_LATENESS = " UNION ALL ".join(
+    f"""
+    SELECT '{layout.source}' AS source, days_late, count(*) AS row_count, count(DISTINCT file_name) AS files,
+        if(days_late IS NULL, NULL, sum(count(days_late)) OVER (ORDER BY days_late) / sum(count(days_late)) OVER ())
+            AS arrived_share
+    FROM (
+        SELECT file_name, regexp_extract(file_name, '{_DATE}') AS named_day,
+            CAST({_typed("named_day", HITS["event_date"])} - {layout.date_column} AS INTEGER) AS days_late
+        FROM {parsed(lines, layout)}
+    )
+    GROUP BY days_late
+    """
+    for lines, layout in (("hit_lines", HIT_FILES), ("visit_lines", VISIT_FILES))
+)
+
+DELIVERY_DRIFT = f"""
+WITH delivered_hits AS MATERIALIZED {parsed("hit_lines", HIT_FILES)},
+delivered_visits AS MATERIALIZED {parsed("visit_lines", VISIT_FILES)}
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, '{column}' AS column_name, sum(abs(moved)) / any_value(whole) / 2 AS distance,
+        first(value ORDER BY abs(moved) DESC, value) FILTER (whole > 0) AS top_value,
+        first(moved / whole ORDER BY abs(moved) DESC, value) AS top_change,
+        {total("CAST(value IS NOT NULL AND stored = 0 AS INTEGER)")} AS new_values
+    FROM (
+        SELECT *, delivered * sum(stored) OVER () - stored * sum(delivered) OVER () AS moved,
+            nullif(sum(stored) OVER () * sum(delivered) OVER (), 0) AS whole
+        FROM (
+            SELECT CAST({column} AS BIGINT) AS value, sum(1 - is_delivered) AS stored, sum(is_delivered) AS delivered
+            FROM (
+                SELECT {column}, 0 AS is_delivered FROM web_{source} UNION ALL SELECT {column}, 1 FROM delivered_{source}
+            )
+            GROUP BY value
+        )
+    )
+    """
+    for source, columns in (("hits", CODED_HIT_COLUMNS), ("visits", CODED_VISIT_COLUMNS))
+    for column in columns
+)

@@ -170,3 +170,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for labels, hubs in reversed(steps):
         components = _relabel(labels, "component", components, hubs)
     return components
+
+
+def _with_bit(rows: DataFrame, node: str) -> DataFrame:
+    """Add the place of an integer ``node`` in a bitmap: a ``word`` of 64 neighbouring ids and its ``bit`` in it."""
+    return rows.selectExpr("*", f"shiftright({node}, 6) AS word", f"shiftleft(1L, int({node} & 63)) AS bit")
+
+
+def _reachable_bitmaps(nodes: DataFrame, edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, int]:
+    """For each ``source``, the ``bits`` of every ``word`` in which it reaches a node, itself included.
+
+    The bitmaps hold what lies less than a stride away, and the jumps lead exactly a stride away. Following
+    a jump doubles both. Nodes without a bitmap are not in the graph, so they pass nothing on.
+    """
+    by_target, by_word = [*scope, "target"], [*scope, "source", "word"]
+    own = _with_bit(nodes, "node").select(*scope, "node", "word", "bit").toDF(*by_word, "bits")
+    reach, words = _counted(own, "reach")
+    jumps, size = _counted(edges.select(*scope, "source", "target"), "jumps")
+    while size:
+        hubs, replaced = _hubs(jumps, size, by_target), (reach, jumps)
+        beyond = skew_join(jumps, reach.withColumnRenamed("source", "target"), by_target, hot=hubs).drop("target")
+        reach, words = _counted(reach.unionByName(beyond).groupBy(*by_word).agg(F.bit_or("bits").alias("bits")), "reach")
+
+        twice = skew_join(jumps, jumps.toDF(*by_target, "further"), by_target, hot=hubs)
+        landings = _with_bit(twice.select(*scope, "source", F.col("further").alias("target")).distinct(), "target")
+        unreached = landings.join(reach, by_word, "left").where("coalesce(bits, 0) & bit = 0")
+        jumps, size = _counted(unreached.select(*scope, "source", "target"), "jumps")
+        release(*replaced)
+    return reach, words
+
+
+def reachable_totals(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """For each integer ``node``, how many others it has ``reached`` and the total ``weight`` of them and itself.
+
+    Nodes are distinct, and every edge starts at one; an edge that ends at none is ignored. A node that
+    several paths lead to counts once. The steps grow with the logarithm of the depth, and the reached nodes
+    are kept as bitmaps, so a chain of n neighbouring ids takes n² / 128 rows, spread over all tasks.
+    """
+    reach, words = _reachable_bitmaps(nodes, edges, scope)
+    by_word = [*scope, "word"]
+    weighted = _with_bit(nodes.where(F.col("weight") != 0), "node")
+    weights = weighted.groupBy(*by_word).agg(F.collect_list(F.struct("bit", "weight")).alias("weights"))
+    in_word = F.expr("aggregate(weights, 0L, (so_far, node) -> so_far + if(bits & node.bit = 0, 0, node.weight))")
+    return (
+        skew_join(reach, weights, by_word, "left", hot=_hubs(reach, words, by_word))
+        .groupBy(*scope, F.col("source").alias("node"))
+        .agg((F.sum(F.bit_count("bits")) - 1).alias("reached"), total(in_word).alias("weight"))
+    )

@@ -58,7 +58,7 @@ def _medians_by_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> D
 def aggregate_with_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, aggregates: Sequence[Column]
 ) -> DataFrame:
-    """``aggregates`` per group plus the exact median of the integer ``value`` as ``name``.
+    """``aggregates`` per group plus the exact median of the numeric ``value`` as ``name``.
 
     Spark's median keeps a group's values in one buffer, so it only gets the groups that are known
     to be small. The others are answered from histograms.

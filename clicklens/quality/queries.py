@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.quality import checks, cleaning
-from clicklens.sources import tables
+from clicklens.quality import checks, cleaning, deliveries
+from clicklens.sources import tables, tsv
 
 
 def dedupe_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +25,16 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, cardinality and skew of every hit and visit column."""
     hits = checks.profile_columns(tables.hits(spark, data_dir), "web_hits")
     return hits.unionByName(checks.profile_columns(tables.visits(spark, data_dir), "web_visits"))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date hits and visits are delivered."""
+    return deliveries.lateness(tables.hit_lines(spark, data_dir), tables.visit_lines(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each coded column of the delivery departs from the stored table."""
+    hits = tables.hits(spark, data_dir), tables.hit_lines(spark, data_dir)
+    visits = tables.visits(spark, data_dir), tables.visit_lines(spark, data_dir)
+    of_hits = deliveries.drift(*hits, tsv.HIT_FILES, deliveries.CODED_HIT_COLUMNS)
+    return of_hits.unionByName(deliveries.drift(*visits, tsv.VISIT_FILES, deliveries.CODED_VISIT_COLUMNS))

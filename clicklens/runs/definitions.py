@@ -32,7 +32,7 @@ tasks AS (
         {_number("Task Metrics", "Executor Run Time")} AS run_ms,
         {_number("Task Info", "Launch Time")} AS launched, {_number("Task Info", "Finish Time")} - launched AS busy,
         {_metric("JVM GC Time")} AS gc, {_metric("Disk Bytes Spilled")} AS spill,
-        {_metric("Input Metrics", "Records Read")} AS records,
+        {_metric("Input Metrics", "Records Read")} AS records, {_metric("Input Metrics", "Bytes Read")} AS bytes_read,
         {_metric("Shuffle Read Metrics", "Local Bytes Read")}
             + {_metric("Shuffle Read Metrics", "Remote Bytes Read")} AS shuffle_read,
         {_metric("Shuffle Write Metrics", "Shuffle Bytes Written")} AS shuffle_write
@@ -246,3 +246,55 @@ SELECT reason, error, count(*) AS failed_tasks, count(DISTINCT app) AS apps,
 FROM (SELECT *, count(*) OVER (PARTITION BY reason, error, app) AS alike FROM failures)
 GROUP BY reason, error
 """
+
+STAGE_LINEAGE = f"""
+WITH RECURSIVE {LOG_TABLES},
+infos AS (
+    SELECT app, unnest(json_extract(event, '$."Stage Infos"[*]')) AS event
+    FROM events WHERE kind = 'SparkListenerJobStart'
+    UNION ALL
+    SELECT app, json_extract(event, '$."Stage Info"') FROM events WHERE kind = 'SparkListenerStageCompleted'
+),
+mentions AS (
+    SELECT app, {_number("Stage ID")} AS stage_id, CAST({_text("Parent IDs")} AS BIGINT[]) AS parents
+    FROM infos WHERE stage_id IS NOT NULL
+),
+stages AS (
+    SELECT app, stage_id, {total("bytes_read")} AS input_bytes, {total("shuffle_write")} AS shuffle_write_bytes
+    FROM (SELECT DISTINCT app, stage_id FROM mentions) LEFT JOIN (FROM tasks WHERE NOT failed) USING (app, stage_id)
+    GROUP BY app, stage_id
+),
+links AS (
+    SELECT DISTINCT app, stage_id AS child, parent FROM (SELECT *, unnest(parents) AS parent FROM mentions)
+    WHERE parent < stage_id
+),
+reached AS (
+    SELECT app, stage_id, stage_id AS child FROM stages
+    UNION
+    SELECT app, stage_id, parent FROM reached JOIN links USING (app, child)
+),
+sources AS (
+    SELECT app, stage_id, count(*) - 1 AS ancestors, {total("input_bytes")} AS source_bytes
+    FROM reached JOIN (SELECT app, stage_id AS child, input_bytes FROM stages) USING (app, child) GROUP BY app, stage_id
+)
+SELECT app, stage_id, ancestors, input_bytes, shuffle_write_bytes, source_bytes,
+    shuffle_write_bytes / nullif(source_bytes, 0) AS inflation
+FROM stages JOIN sources USING (app, stage_id)
+"""
+
+SLOW_EXECUTORS = f"""
+WITH {LOG_TABLES},
+paces AS (
+    SELECT app, stage_id, stage_attempt, executor_id, count(*) AS tasks,
+        median(run_ms / (bytes_read + shuffle_read)) AS pace
+    FROM tasks WHERE NOT failed AND run_ms > 0 AND bytes_read + shuffle_read > 0 GROUP BY ALL
+),
+ratios AS (
+    SELECT app, own.executor_id, own.tasks, own.pace / avg(other.pace) AS ratio
+    FROM paces AS own JOIN paces AS other USING (app, stage_id, stage_attempt)
+    WHERE own.executor_id <> other.executor_id
+    GROUP BY app, stage_id, stage_attempt, own.executor_id, own.tasks, own.pace
+)
+SELECT app, executor_id, count(*) AS stage_attempts, {total("tasks")} AS tasks, median(ratio) AS slowdown
+FROM ratios GROUP BY app, executor_id
+"""

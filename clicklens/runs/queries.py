@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.runs import diagnosis, jobs, overheads, storage, tasks
+from clicklens.runs import diagnosis, jobs, lineage, machines, overheads, storage, tasks
 from clicklens.sources import tables
 
 
@@ -64,3 +64,13 @@ def loop_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed tasks by reason and error message, with the time that they wasted."""
     return overheads.task_failure_causes(tables.log_lines(spark, data_dir))
+
+
+def stage_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input that every stage stems from, and how far its shuffled data has grown beyond it."""
+    return lineage.stage_lineage(tables.log_lines(spark, data_dir))
+
+
+def slow_executors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer each executor took per byte than the others on the same stages."""
+    return machines.slow_executors(tables.log_lines(spark, data_dir))

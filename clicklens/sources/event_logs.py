@@ -37,6 +37,10 @@ _JOB_START_FIELDS = """
 """
 _JOB_END_FIELDS = "`Job ID` bigint, `Completion Time` bigint, `Job Result` struct<Result: string>"
 _STAGE_FIELDS = "`Stage Info` struct<`Stage ID`: bigint, `Submission Time`: bigint, `Completion Time`: bigint>"
+_PARENT_FIELDS = """
+    `Stage Infos` array<struct<`Stage ID`: bigint, `Parent IDs`: array<bigint>>>,
+    `Stage Info` struct<`Stage ID`: bigint, `Parent IDs`: array<bigint>>
+"""
 _BLOCK_FIELDS = """
     `Block Updated Info` struct<
         `Block Manager ID`: struct<`Executor ID`: string>,
@@ -156,6 +160,14 @@ def stage_completions(lines: DataFrame) -> DataFrame:
     )
 
 
+def stage_parents(lines: DataFrame) -> DataFrame:
+    """Each ``stage_id`` that a job announced or that completed, once per ``parent_id`` named there; null for none."""
+    infos = F.when(F.col("kind") == "JobStart", F.col("Stage Infos")).otherwise(F.array("Stage Info"))
+    stages = events(lines, _PARENT_FIELDS, "JobStart", "StageCompleted").select("app", F.inline(infos))
+    named = stages.select("app", F.col("Stage ID").alias("stage_id"), F.explode_outer("Parent IDs").alias("parent_id"))
+    return named.where(F.isnotnull("stage_id"))
+
+
 def cached_block_updates(lines: DataFrame) -> DataFrame:
     """The new sizes of blocks of cached datasets. Broadcast and other blocks are left out."""
     block = F.col("Block Updated Info.Block ID")

@@ -160,3 +160,21 @@ SELECT counter_id, other_counter_id,
     shared_users, similarity
 FROM pairs QUALIFY position <= 5
 """
+
+VISITOR_HISTORY = f"""
+WITH instants AS (
+    SELECT user_id, event_time, region_id, os, user_agent, [region_id, os, user_agent]::VARCHAR AS state
+    FROM web_hits WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+    QUALIFY {position("region_id, os, user_agent", "user_id, event_time")} = 1
+),
+numbered AS (
+    SELECT *, CAST(count_if(changes) OVER (PARTITION BY user_id ORDER BY event_time) AS INTEGER) AS version
+    FROM (
+        SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY user_id ORDER BY event_time) AS changes
+        FROM instants
+    )
+)
+SELECT user_id, version, region_id, os, user_agent, min(event_time) AS valid_from,
+    lead(min(event_time)) OVER (PARTITION BY user_id ORDER BY version) AS valid_to, max(event_time) AS last_seen
+FROM numbered GROUP BY user_id, version, region_id, os, user_agent
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.sources import tables
-from clicklens.visitors import audience, journeys, overlap, sessions
+from clicklens.visitors import audience, history, journeys, overlap, sessions
 
 
 def sessionize_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each site, the five others whose audience is most alike."""
     return overlap.audience_overlap(tables.hits(spark, data_dir))
+
+
+def visitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's region, operating system and browser as periods of validity."""
+    return history.visitor_history(tables.hits(spark, data_dir))

@@ -43,6 +43,7 @@ DEFINITIONS = {
     "landing_pages": visitors.LANDING_PAGES,
     "conversion_sources": visitors.CONVERSION_SOURCES,
     "user_profiles": visitors.USER_PROFILES,
+    "visitor_history": visitors.VISITOR_HISTORY,
     "weekly_retention": visitors.WEEKLY_RETENTION,
     "rolling_active_users": visitors.ROLLING_ACTIVE_USERS,
     "audience_overlap": visitors.AUDIENCE_OVERLAP,
@@ -83,6 +84,10 @@ DEFINITIONS = {
     "idle_between_jobs": runs.IDLE_BETWEEN_JOBS,
     "loop_trends": runs.LOOP_TRENDS,
     "task_failure_causes": runs.TASK_FAILURE_CAUSES,
+    "stage_lineage": runs.STAGE_LINEAGE,
+    "slow_executors": runs.SLOW_EXECUTORS,
+    "delivery_lateness": ingest.DELIVERY_LATENESS,
+    "delivery_drift": ingest.DELIVERY_DRIFT,
     "quarantine_tsv_lines": ingest.QUARANTINED_LINES,
     "resume_file_ingest": ingest.FILE_LEDGER,
     "merge_hit_delivery": ingest.MERGED_HITS,
