@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.catalog import all_queries
-from clicklens.ingest import loads
+from clicklens.ingest import compaction, loads
 from clicklens.ingest.daily_traffic import DailyTraffic
 from clicklens.ingest.hit_store import HitStore
 from clicklens.ingest.resumable import FileLoader
 from clicklens.ingest.visit_store import VisitStore
-from clicklens.plans import skew_sweep, taxi_wide_etl, web_traffic
-from clicklens.runs import diagnosis, jobs, lineage, machines, overheads, storage, tasks
+from clicklens.plans import nightly, skew_sweep, taxi_wide_etl, web_traffic
+from clicklens.runs import diagnosis, history, jobs, lineage, machines, overheads, storage, tasks
 from clicklens.runs.progress import LogFollower
 from clicklens.session import build_session
 from clicklens.sources import event_logs, schemas, tables, text, tsv
@@ -141,6 +141,27 @@ def _refresh_daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return traffic.table.read()
 
 
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    run = nightly.NightlyRun(spark, args.output)
+    if args.history:
+        hits, visits = args.history
+        run.initialise(read_output(spark, hits, schemas.HITS), read_output(spark, visits, schemas.VISITS))
+    return run.deliver(args.hits, args.visits, args.delivery)
+
+
+def _compact_hits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    table = VersionedTable(spark, args.table, schemas.HITS, "event_date")
+    # A store of merged hits has a further column, which must survive.
+    table = VersionedTable(spark, args.table, table.stored_schema(), "event_date")
+    return compaction.compact_hits(table, args.target_mb * 2**20)
+
+
+def _run_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    runs = history.RunHistory(spark, args.output)
+    log.info("read %d new or changed log files", runs.load(args.folder))
+    return runs.table(args.table)
+
+
 def _logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _LOG_REPORTS[args.report](event_logs.read_log_folders(spark, args.folder))
 
@@ -212,8 +233,16 @@ def _parser() -> argparse.ArgumentParser:
         merge = command(name, handler, description, files="the delivery's tab-separated files", **output)
         merge.add_argument("delivery", help="its name; a name is applied once")
         merge.add_argument("--history", metavar="PATH", help="a Parquet table to load first, once")
+    night = command("nightly", _nightly, "apply a delivery of both logs and restate the report", **logs, **output)
+    night.add_argument("delivery", help="its name; a name is applied once")
+    night.add_argument("--history", nargs=2, metavar=("HITS", "VISITS"), help="Parquet tables to load first, once")
+    table = {"table": "the folder with the table's data and commits; its writer must be stopped"}
+    compact = command("compact-hits", _compact_hits, "merge the small files of a stored hit table", **table)
+    compact.add_argument("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20, help="the file size")
     log_folder = {"folder": "the folder with the rolling logs"}
     command("logs", _logs, "report on Spark event logs", **log_folder).add_argument("report", choices=_LOG_REPORTS)
+    record = command("run-history", _run_history, "load event logs into lasting tables", **log_folder, **output)
+    record.add_argument("--table", choices=history.TABLES, default="runs", help="the stored table to show")
     follow = command("follow-logs", _follow_logs, "track applications whose logs still grow", **log_folder, **output)
     follow.add_argument("--every", type=float, metavar="SECONDS", help="keep polling; else poll once and stop")
     stream = command("stream", _stream, "keep a table current as files arrive", **output)
@@ -221,7 +250,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inputs", nargs="+", metavar="FOLDER")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" or so; else catch up and stop')
     pairs(stream, "--option", "an option of the file source, such as maxBytesPerTrigger=50g")
-    table = {"table": "the folder with the table's data and commits; its writer must be stopped"}
     command("superseded", _superseded, "list the folders of a stored table that can be expired", **table)
     return parser
 

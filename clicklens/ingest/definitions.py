@@ -151,3 +151,12 @@ delivered_visits AS MATERIALIZED {parsed("visit_lines", VISIT_FILES)}
     for source, columns in (("hits", CODED_HIT_COLUMNS), ("visits", CODED_VISIT_COLUMNS))
     for column in columns
 )
+
+APPENDED_HITS_PER_DAY = f"""
+SELECT event_date, {total("copies")} AS hits, count(*) AS distinct_rows
+FROM (
+    SELECT *, count(*) AS copies
+    FROM (FROM web_hits UNION ALL SELECT {_HIT_COLUMNS} FROM {parsed("hit_lines", HIT_FILES)}) GROUP BY {_HIT_COLUMNS}
+)
+GROUP BY event_date
+"""

@@ -7,14 +7,15 @@ stopped and applies nothing twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.ingest.compaction import TARGET_FILE_BYTES, compact_hits
 from clicklens.ingest.daily_traffic import DailyTraffic
 from clicklens.ingest.hit_store import HitStore
 from clicklens.ingest.loads import ingest_strictly
 from clicklens.ingest.resumable import FileLoader
 from clicklens.ingest.visit_store import VisitStore
-from clicklens.sources import tables, tsv
+from clicklens.sources import schemas, tables, tsv
 from clicklens.sources.scratch import scratch_folder
-from clicklens.sources.versioned import INITIAL_LOAD
+from clicklens.sources.versioned import INITIAL_LOAD, VersionedTable
 
 NEXT_DELIVERY = "delivery"
 
@@ -61,3 +62,15 @@ def refresh_daily_traffic(
     traffic.add(tables.hits(spark, data_dir), INITIAL_LOAD)
     traffic.add(tsv.parse(tables.hit_lines(spark, data_dir), tsv.HIT_FILES), delivery)
     return traffic.table.read().withColumn("refreshed", F.col("built_by") == delivery).drop("built_by")
+
+
+def compact_hit_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Append each delivered file to the stored hits, merge the small files and free them; rows and files per day."""
+    table = VersionedTable(spark, output or scratch_folder(spark, "hit-log"), schemas.HITS, "event_date")
+    table.commit(tables.hits(spark, data_dir), INITIAL_LOAD)
+    table.append_deliveries(tsv.parse(tables.hit_lines(spark, data_dir), tsv.HIT_FILES), "file_name")
+    days = compact_hits(table, target_bytes)
+    table.expire()
+    return days

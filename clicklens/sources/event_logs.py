@@ -6,6 +6,7 @@ application, ``file_path`` and ``line``. Job, stage and task ids are unique only
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,33 +59,53 @@ _APPLICATION_FIELDS = """
 """
 
 
-def read_log_folders(spark: SparkSession, path: str) -> DataFrame:
+def read_log_folders(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """The log lines of the ``eventlog_v2_<app>/events_<n>_<app>`` files under ``path``, ordered by ``n``."""
     roll = F.regexp_extract(F.substring_index("file_name", "/", -1), "[0-9]+", 0).try_cast("long")
     line_id = F.shiftleft(F.coalesce(roll, F.lit(0)), _OFFSET_BITS) + F.col("line_id")
-    return read_lines(spark, path).select(line_id.alias("line_id"), "file_path", "line")
+    return read_lines(spark, path, only).select(line_id.alias("line_id"), "file_path", "line")
+
+
+def app_of(file_path: str) -> Column:
+    """The application that a file belongs to; null outside any application's folder."""
+    return F.nullif(F.regexp_extract(file_path, "eventlog_v2_([^/]*)/", 1), F.lit(""))
+
+
+def _with_objects(lines: DataFrame, fields: str) -> DataFrame:
+    """Add ``app`` and ``objects``, which has exactly one element unless the line must be skipped.
+
+    Parsing a line as the only element of an array also rejects anything after its closing brace.
+    """
+    line, options = F.col("line"), {"allowSingleQuotes": "false"}
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<Event string, {fields}>>", options)
+    usable = F.isnotnull("app") & line.rlike(r"\A\s*\{")
+    named = lines.select(app_of("file_path").alias("app"), "file_path", "line_id", "line")
+    return with_costly_column(named, "objects", F.when(usable, objects))
+
+
+def _with_kind(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("kind", F.regexp_extract("Event", r"(?s)\ASparkListener(.*)", 1)).drop("Event")
 
 
 def events(lines: DataFrame, fields: str, *kinds: str) -> DataFrame:
     """``app``, ``file_path``, ``line_id``, ``kind`` and ``fields`` of the events of the given kinds, or of all.
 
     Lines without an application and lines that are not one complete JSON object are skipped.
-    Parsing a line as the only element of an array also rejects anything after its closing brace.
     """
-    line = F.col("line")
     if kinds:
-        lines = lines.where(reduce(operator.or_, (line.contains(f"SparkListener{kind}") for kind in kinds)))
-    candidates = lines.select(
-        F.regexp_extract("file_path", "eventlog_v2_([^/]*)/", 1).alias("app"), "file_path", "line_id", "line"
-    ).where((F.col("app") != "") & line.rlike(r"\A\s*\{"))
-    options = {"allowSingleQuotes": "false"}
-    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<Event string, {fields}>>", options)
-    parsed = with_costly_column(candidates, "objects", objects)
-    whole = parsed.where(F.size("objects") == 1).select("app", "file_path", "line_id", F.inline("objects"))
-    tagged = whole.withColumn("kind", F.regexp_extract("Event", r"(?s)\ASparkListener(.*)", 1)).drop("Event")
+        lines = lines.where(reduce(operator.or_, (F.col("line").contains(f"SparkListener{kind}") for kind in kinds)))
+    whole = _with_objects(lines, fields).where(F.array_size("objects") == 1)
+    tagged = _with_kind(whole.select("app", "file_path", "line_id", F.inline("objects")))
     return tagged.where(F.col("kind").isin(*kinds)) if kinds else tagged
 
 
+def events_and_skipped(lines: DataFrame, fields: str) -> DataFrame:
+    """Like ``events`` of all kinds, plus a row for each line that it skips, with the text in ``skipped``."""
+    is_whole = F.array_size("objects").eqNullSafe(1)
+    skipped, event = F.when(~is_whole, F.col("line")).alias("skipped"), F.when(is_whole, F.col("objects"))
+    return _with_kind(_with_objects(lines, fields).select("app", "file_path", "line_id", skipped, F.inline_outer(event)))
+
+
 def _amount(path: str) -> Column:
     return F.coalesce(F.col(path), F.lit(0))
 

@@ -1,10 +1,16 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
 import itertools
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -29,6 +35,11 @@ class Folder:
         parts = self._files.makeQualified(self._path).toUri().getPath().split("/")
         return sum(map(bool, itertools.takewhile(lambda part: not set(part) & set("*?[{"), parts)))
 
+    def usage(self, name: str) -> Usage:
+        """The files under an entry, counted by the file system."""
+        summary = self._files.getContentSummary(self._child(name))
+        return Usage(summary.getFileCount(), summary.getLength())
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

@@ -1,5 +1,7 @@
 """Text files as rows that remember where each line came from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +51,14 @@ def file_states(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path, "binaryFile").select(_origin("file_path"), *state)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """Like ``read_text``, with a ``line_id`` that rises within a file, with gaps.
 
     It is the byte offset of the line's split plus its row number in the task, so a large file is
-    still read by many tasks and nothing is shuffled.
+    still read by many tasks and nothing is shuffled. A later filter cannot skip files any more, so
+    name the ``file_path`` of the wanted ones in ``only``.
     """
-    line_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return with_origin(_scan(spark, path), path, line_id.alias("line_id"))
+    lines = with_origin(_scan(spark, path), path, F.col("_metadata.file_block_start").alias("line_id"))
+    if only is not None:
+        lines = lines.where(F.col("file_path").isin(list(only)))
+    return lines.withColumn("line_id", F.col("line_id") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicklens.sources.folders import Folder
+from clicklens.sources.folders import Folder, Usage
 from clicklens.sources.tables import read_folders
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,6 +31,11 @@ class Write:
     partitions: tuple[str, ...]
 
 
+def partition_name(column: str) -> Column:
+    """The name of the partition that a row belongs to."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+
+
 def partitions_in(rows: DataFrame, value: Column | str) -> set[str]:
     """The names of the partitions that ``value`` takes. It is a date or a flag, so there are few."""
     value = F.col(value) if isinstance(value, str) else value
@@ -47,24 +52,48 @@ class VersionedTable:
         self.partition_by = partition_by or "part"
         self._data = f"{path}/data"
         self._commits = Folder(spark, f"{path}/commits")
+        self._staged: set[str] = set()
+        self._published: set[Write] = set()
 
     def _commit_names(self) -> dict[str, str]:
         """Label to file name, oldest first."""
         return {name.removesuffix(".json").split("-", 1)[1]: name for name in self._commits.names()}
 
-    def _contents(self) -> dict[str, list[str]]:
-        """Partition to the ids of the writes that hold its current rows."""
-        names = self._commits.names()
+    def _contents(self, version: int | None = None) -> dict[str, list[str]]:
+        """Partition to the ids of the writes that hold its rows, now or in an earlier version."""
+        names = self._commits.names()[:version]
         return json.loads(self._commits.read(names[-1]))["contents"] if names else {}
 
+    def _folder_name(self, write: str, partition: str) -> str:
+        return f"write={write}/{self.partition_by}={partition}"
+
     def _scan(self, folders: list[tuple[str, str]]) -> DataFrame:
-        paths = [f"{self._data}/write={write}/{self.partition_by}={partition}" for write, partition in folders]
+        paths = [f"{self._data}/{self._folder_name(*folder)}" for folder in folders]
         return read_folders(self.spark, paths, self.schema, basePath=self._data)
 
     def labels(self) -> list[str]:
         """The labels of the applied changes, oldest first."""
         return list(self._commit_names())
 
+    def version(self) -> int:
+        """The number of applied changes."""
+        return len(self._commits.names())
+
+    def changed_since(self, version: int) -> set[str]:
+        """The partitions that have gained or lost files since that version."""
+        then, now = self._contents(version), self._contents()
+        return {name for name in then.keys() | now.keys() if then.get(name) != now.get(name)}
+
+    def usage(self) -> dict[str, Usage]:
+        """The current data files of each partition."""
+        data = Folder(self.spark, self._data)
+
+        def of_partition(name: str, writes: list[str]) -> Usage:
+            parts = [data.usage(self._folder_name(write, name)) for write in writes]
+            return Usage(sum(part.files for part in parts), sum(part.bytes for part in parts))
+
+        return {name: of_partition(name, writes) for name, writes in self._contents().items()}
+
     def written_by(self, label: str) -> Write:
         commit = json.loads(self._commits.read(self._commit_names()[label]))
         return Write(commit["write"], tuple(commit["partitions"]))
@@ -74,18 +103,46 @@ class VersionedTable:
         wanted = {name: ids for name, ids in self._contents().items() if partitions is None or name in partitions}
         return self._scan([(write, partition) for partition, writes in wanted.items() for write in writes])
 
+    def stored_schema(self) -> StructType:
+        """The declared columns and any others in the current files, for a job that must copy rows whole."""
+        contents = self._contents()
+        if not contents:
+            return self.schema
+        partition, writes = next(iter(contents.items()))
+        found = self.spark.read.parquet(f"{self._data}/{self._folder_name(writes[0], partition)}").schema
+        return StructType([*self.schema, *(column for column in found if column.name not in self.schema.names)])
+
     def rows_of(self, write: Write) -> DataFrame:
         return self._scan([(write.id, partition) for partition in write.partitions])
 
-    def stage(self, rows: DataFrame) -> Write:
-        """Write rows that readers will not see until ``publish``."""
-        write_id = f"w{uuid.uuid4().hex}"
-        folder = f"{self._data}/write={write_id}"
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        if self.partition_by not in typed.columns:
-            typed = typed.withColumn(self.partition_by, F.lit("all"))
-        typed.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
-        return Write(write_id, tuple(name.split("=", 1)[1] for name in Folder(self.spark, folder).names()))
+    def _typed(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema), *extra)
+        return typed if self.partition_by in typed.columns else typed.withColumn(self.partition_by, F.lit("all"))
+
+    def _staged_write(self, write_id: str) -> Write:
+        self._staged.add(write_id)
+        names = Folder(self.spark, f"{self._data}/write={write_id}").names()
+        return Write(write_id, tuple(name.split("=", 1)[1] for name in names))
+
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> Write:
+        """Write rows that readers will not see until ``publish``. Without ``rebalance``, tasks keep their rows."""
+        write_id, typed = f"w{uuid.uuid4().hex}", self._typed(rows)
+        arranged = typed.hint("rebalance", self.partition_by) if rebalance else typed
+        arranged.write.partitionBy(self.partition_by).parquet(f"{self._data}/write={write_id}")
+        return self._staged_write(write_id)
+
+    def append_deliveries(self, rows: DataFrame, delivery: str) -> None:
+        """Append the rows of each value of the column ``delivery`` once, in files and in a commit of their own.
+
+        One job writes them all. A delivery's label is the digest of its name, which may be any text.
+        """
+        prefix, label = f"w{uuid.uuid4().hex}-", F.sha2(F.to_json(F.array(delivery)), 256)
+        pending = self._typed(rows.where(~label.isin(self.labels())), F.concat(F.lit(prefix), label).alias("write"))
+        folders = ["write", self.partition_by]
+        pending.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(self._data)
+        for name in Folder(self.spark, self._data).names():
+            if (write_id := name.removeprefix("write=")).startswith(prefix):
+                self.publish(self._staged_write(write_id), write_id.removeprefix(prefix))
 
     def publish(self, write: Write, label: str, replacing: Collection[str] = ()) -> None:
         """In one step, drop the partitions in ``replacing`` and add the staged rows."""
@@ -96,6 +153,7 @@ class VersionedTable:
             contents.setdefault(partition, []).append(write.id)
         commit = {"write": write.id, "partitions": write.partitions, "contents": contents}
         self._commits.publish(f"{len(self.labels()):010d}-{label}.json", json.dumps(commit))
+        self._published.add(write)
 
     def commit(self, rows: DataFrame, label: str, replacing: Collection[str] = ()) -> Write:
         """Stage and publish ``rows``, unless the label has been applied. Returns the label's write."""
@@ -124,3 +182,17 @@ class VersionedTable:
             for partition in Folder(self.spark, f"{self._data}/{write}").names()
             if write.split("=", 1)[1] not in contents.get(partition.split("=", 1)[1], ())
         ]
+
+    def expire(self) -> int:
+        """Remove the replaced folders that this object itself wrote, and return how many there were.
+
+        Call it when no reader uses an older version any more. Live and merely staged folders stay, and so
+        does whatever another run wrote: ``superseded_folders`` lists that for a retention job.
+        """
+        contents, data = self._contents(), Folder(self.spark, self._data)
+        own = [(write.id, name) for write in self._published if write.id in self._staged for name in write.partitions]
+        replaced = [self._folder_name(write, name) for write, name in own if write not in contents.get(name, ())]
+        present = [name for name in replaced if data.has(name)]
+        for name in present:
+            Folder(self.spark, f"{self._data}/{name}").remove()
+        return len(present)
