@@ -142,7 +142,9 @@ delivered_visits AS MATERIALIZED {parsed("visit_lines", VISIT_FILES)}
         FROM (
             SELECT CAST({column} AS BIGINT) AS value, sum(1 - is_delivered) AS stored, sum(is_delivered) AS delivered
             FROM (
-                SELECT {column}, 0 AS is_delivered FROM web_{source} UNION ALL SELECT {column}, 1 FROM delivered_{source}
+                SELECT {column}, 0 AS is_delivered FROM web_{source}
+                UNION ALL
+                SELECT {column}, 1 FROM delivered_{source}
             )
             GROUP BY value
         )

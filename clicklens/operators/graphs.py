@@ -190,7 +190,8 @@ def _reachable_bitmaps(nodes: DataFrame, edges: DataFrame, scope: Sequence[str])
     while size:
         hubs, replaced = _hubs(jumps, size, by_target), (reach, jumps)
         beyond = skew_join(jumps, reach.withColumnRenamed("source", "target"), by_target, hot=hubs).drop("target")
-        reach, words = _counted(reach.unionByName(beyond).groupBy(*by_word).agg(F.bit_or("bits").alias("bits")), "reach")
+        merged = reach.unionByName(beyond).groupBy(*by_word).agg(F.bit_or("bits").alias("bits"))
+        reach, words = _counted(merged, "reach")
 
         twice = skew_join(jumps, jumps.toDF(*by_target, "further"), by_target, hot=hubs)
         landings = _with_bit(twice.select(*scope, "source", F.col("further").alias("target")).distinct(), "target")

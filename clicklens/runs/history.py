@@ -85,7 +85,8 @@ def _rows_of_files(parsed: DataFrame) -> dict[str, DataFrame]:
 
 def _first(kind: str) -> Column:
     """The first of a group's milestones of one kind; null without any."""
-    return F.min(F.when(F.col("kind") == kind, F.struct("line_id", "name", "user_name", "outcome", "start_ms", "end_ms")))
+    milestone = F.struct("line_id", "name", "user_name", "outcome", "start_ms", "end_ms")
+    return F.min(F.when(F.col("kind") == kind, milestone))
 
 
 def _jobs(milestones: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def events_and_skipped(lines: DataFrame, fields: str) -> DataFrame:
     """Like ``events`` of all kinds, plus a row for each line that it skips, with the text in ``skipped``."""
     is_whole = F.array_size("objects").eqNullSafe(1)
     skipped, event = F.when(~is_whole, F.col("line")).alias("skipped"), F.when(is_whole, F.col("objects"))
-    return _with_kind(_with_objects(lines, fields).select("app", "file_path", "line_id", skipped, F.inline_outer(event)))
+    parsed = _with_objects(lines, fields)
+    return _with_kind(parsed.select("app", "file_path", "line_id", skipped, F.inline_outer(event)))
 
 
 def _amount(path: str) -> Column:

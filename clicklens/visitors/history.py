@@ -43,9 +43,10 @@ def visitor_history(hits: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("user_id").orderBy("valid_from")
     continues = F.col("state").eqNullSafe(F.lag("state").over(in_time))
     new_periods = F.when(is_first, (~continues).cast("long")).otherwise(F.col("run") - 1)
+    valid_to = F.coalesce("valid_to", F.lead("valid_from").over(in_time))
     edges = (
         runs.where(is_first | is_last)
-        .withColumns({"new_periods": new_periods, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_time))})
+        .withColumns({"new_periods": new_periods, "valid_to": valid_to})
         .withColumn("version", F.sum("new_periods").over(in_time))
     )
     joined_up = edges.groupBy("user_id", "version", "state").agg(
@@ -54,7 +55,7 @@ def visitor_history(hits: DataFrame) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     )
     earlier = edges.where(is_first).select(*_BLOCK, (F.col("version") - 1).alias("earlier"))
-    inner = runs.where(~is_first & ~is_last).join(earlier, _BLOCK).withColumn("version", F.col("earlier") + F.col("run"))
+    inner = runs.where(~is_first & ~is_last).join(earlier, _BLOCK).withColumn("version", F.expr("earlier + run"))
     return joined_up.unionByName(inner.select(*joined_up.columns)).select(
         "user_id",
         F.col("version").cast("int"),
