@@ -16,6 +16,9 @@ QUERIES = {
         queries.quality_scores,
         queries.near_duplicate_documents,
         queries.source_mix,
+        queries.spelling_variants,
+        queries.training_triples,
+        queries.toxicity_scores,
     )
 }
 

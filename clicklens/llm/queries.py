@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from clicklens.llm import (
     class_lm,
     embedding_dedup,
+    hard_negatives,
     hash_forest,
     merge_dropout,
     mixing,
     quality,
     secret_scan,
     simhash,
+    spelling,
     tables,
+    toxicity,
 )
 from clicklens.llm.boosting import BoostedTrees
 from clicklens.llm.rows import fold_of
@@ -29,6 +32,10 @@ def _held_out_of_classifier() -> Column:
     return fold_of(3) == 1
 
 
+def _held_out_of_toxicity_model() -> Column:
+    return fold_of(5) == 0
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a class-based bigram model that has not seen a tenth of them."""
     documents = tables.documents(spark, data_dir)
@@ -99,3 +106,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, with sources weighted 1, 2, 3 in turn."""
     return mixing.plan_mix(tables.documents(spark, data_dir), mixing.cyclic_weights(SOURCE_WEIGHT_CYCLE))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents with the commoner form, if any, that it is one edit away from."""
+    return spelling.group_variants(spelling.letter_runs(tables.documents(spark, data_dir)))
+
+
+def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """With every hundredth embedding as an anchor, five positives for each and five hard negatives for each of those."""
+    return hard_negatives.mine(hard_negatives.build_index(embeddings), F.col("vec_id") % QUERY_ID_STEP == 0)
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anchors, positives and hard negatives among all embeddings."""
+    return mine_hard_negatives(tables.embeddings(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic and the verdict, by a model that has not seen a fifth of the labels."""
+    documents = tables.documents(spark, data_dir)
+    model = toxicity.train(documents, tables.labels(spark, data_dir).where(~_held_out_of_toxicity_model()))
+    held_out = _held_out_of_toxicity_model().alias("held_out")
+    scored = documents.select("doc_id", held_out, toxicity.score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))

@@ -46,6 +46,15 @@ def counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return written, measured["rows"]
 
 
+def first_by_hash(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """A repeatable sample of at most ``limit`` rows, whose ``key`` must differ. This counts the rows at once.
+
+    Only the few rows whose hash is low enough to stand a chance meet in one task, however many tasks hold rows.
+    """
+    order, share = F.xxhash64(key), (2 * limit + 100) / max(1, rows.count())
+    return rows.where(order / 2.0**64 + 0.5 <= share).orderBy(order, key).limit(limit)
+
+
 def repeat_rows(rows: DataFrame, times: str, most: int) -> DataFrame:
     """Repeat each row as its column ``times`` says, numbering the repeats from 0 in ``repeat``.
 
