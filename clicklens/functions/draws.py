@@ -22,6 +22,11 @@ def keyed_draw(salt: str, key: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % KEYED_DRAW_STEPS / KEYED_DRAW_STEPS
 
 
+def hashed_draw(seed: int, *values: Column | str) -> Column:
+    """A draw of full precision that rows with the same ``values`` share."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+
+
 def stored_row_draw(seed: int, table: str = "") -> Column:
     """A draw of its own for every row of a Parquet scan, even for copies of one row.
 
@@ -31,5 +36,4 @@ def stored_row_draw(seed: int, table: str = "") -> Column:
     """
     path = F.col("_metadata.file_path")
     from_table = F.substring(path, F.instr(path, f"/{table}.parquet"), 2**30) if table else path
-    place = F.xxhash64(F.lit(seed), from_table, "_metadata.row_index")
-    return F.shiftrightunsigned(place, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+    return hashed_draw(seed, from_table, "_metadata.row_index")

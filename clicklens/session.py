@@ -31,6 +31,17 @@ def build_session(name: str = "clicklens", settings: Mapping[str, str] | None =
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change an SQL setting for the block, for a job that cannot leave it to the session."""
+    outer = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, outer)
+
+
 @contextmanager
 def job_group(spark: SparkSession, name: str, description: str) -> Iterator[None]:
     """Label the Spark jobs of the block, so that the event log shows what each step cost."""

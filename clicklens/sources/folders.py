@@ -20,15 +20,24 @@ class Folder:
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._path, name)
 
-    def names(self) -> list[str]:
-        """The sorted names of the visible entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
+    def _visible(self, entries, levels: int) -> list[str]:
         # Joined on the JVM side, because a call per entry is slow for a long history of commits.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = (path.split("/")[-levels:] for path in listing.splitlines())
+        return sorted("/".join(steps) for steps in names if not steps[-1].startswith(("_", ".")))
+
+    def names(self) -> list[str]:
+        """The sorted names of the visible entries; none if the folder does not exist."""
+        return self._visible(self._files.listStatus(self._path), 1) if self._files.exists(self._path) else []
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths of the visible entries that fit a pattern with a wildcard, such as ``a*/*``."""
+        return self._visible(self._files.globStatus(self._child(pattern)), pattern.count("/") + 1)
+
+    def absolute(self) -> str:
+        """The path with its file system, as a catalog needs it."""
+        return self._files.makeQualified(self._path).toString()
 
     def depth(self) -> int:
         """How many folders lead from the root of the file system to here, or to the first with a wildcard."""
@@ -40,8 +49,9 @@ class Folder:
         summary = self._files.getContentSummary(self._child(name))
         return Usage(summary.getFileCount(), summary.getLength())
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def remove(self, name: str | None = None) -> bool:
+        """Remove an entry, or else the folder itself, and tell whether it was there."""
+        return self._files.delete(self._child(name) if name else self._path, True)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))

@@ -39,17 +39,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clicklens-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _remembered(copy: DataFrame, path: str) -> DataFrame:
+    _folders_of_copies[copy] = path
+    if (block := _copies_of_block.get()) is not None:
+        block.append(copy)
+    return copy
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now and continue from a written copy.
 
     The copy cuts the lineage, outlives executors, and gives the planner a true size.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    copy = write_parquet(rows, path, partition_by)
-    _folders_of_copies[copy] = path
-    if (block := _copies_of_block.get()) is not None:
-        block.append(copy)
-    return copy
+    return _remembered(write_parquet(rows, path, partition_by), path)
+
+
+def materialize_bucketed(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, for rows that lie in so many partitions of ``key``. Joins on it never shuffle the copy."""
+    spark, name = rows.sparkSession, f"clicklens_{uuid.uuid4().hex}"
+    path = Folder(spark, scratch_folder(spark, purpose)).absolute()
+    # Spark knows buckets only of a table. This one is external, so dropping it leaves the files.
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    copy = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _remembered(copy, path)
 
 
 def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -69,12 +83,12 @@ def release(*copies: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_copies() -> Iterator[None]:
-    """Release everything that the block materializes, for a block that stores its results elsewhere."""
+def temporary_copies() -> Iterator[list[DataFrame]]:
+    """Release everything that the block materializes, except what it removes from the list that it is given."""
     copies: list[DataFrame] = []
     outer = _copies_of_block.set(copies)
     try:
-        yield
+        yield copies
     finally:
         _copies_of_block.reset(outer)
         release(*copies)
