@@ -1,34 +1,30 @@
 """Preference examples: one shared prompt, and a chosen and a rejected completion with loss masks.
 
-The longest common prefix of turns is found by aggregation, so no conversation is gathered to compare
-it. It is rendered and encoded once. Markers have ids of their own and texts are encoded as ordinary
-text, so a message that spells a marker cannot forge a turn.
+The longest common prefix of turns is rendered and encoded once. Markers have ids of their own and texts
+are encoded as ordinary text, so a message that spells a marker cannot forge a turn.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
+from operator import eq
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clicklens.llm.batches import bounded_spans
+from clicklens.llm.byte_pairs import BytePairEncoder
 from clicklens.llm.rows import whole_text
-from clicklens.llm.tables import byte_pair_encoding, read_ranks
-from clicklens.operators.joins import skew_join
-from clicklens.sources.scratch import materialize
+from clicklens.llm.tables import read_ranks
 
-MAX_EXAMPLE_BYTES = 4 * 2**20
-
-_TURN_OVERHEAD_BYTES = 64
 _BYTES_AT_ONCE = 2**21
 _LAST_TURN = 2**63 - 1
 _SIDES = ("chosen", "rejected")
 _IDS, _MASK = pa.list_(pa.int32()), pa.list_(pa.int8())
 _EXAMPLE = pa.schema(
-    {"pair_id": pa.int64(), "part": pa.int64(), "prompt_turns": pa.int32(), "prompt": pa.string(), "prompt_ids": _IDS}
+    {"pair_id": pa.int64(), "prompt_turns": pa.int32(), "prompt": pa.string(), "prompt_ids": _IDS}
     | {"chosen": pa.string(), "chosen_ids": _IDS, "chosen_mask": _MASK}
     | {"rejected": pa.string(), "rejected_ids": _IDS, "rejected_mask": _MASK}
 )
@@ -47,82 +43,63 @@ class ChatTemplate:
     end_id: int = 50_258
     trained_role: str = "assistant"
 
-    def render(self, turns: list[dict], encoding: tiktoken.Encoding) -> tuple[str, list[int], list[int]]:
-        """The text, its ids, and a mask that is 1 on the trained role's texts and end markers."""
+    def render(self, turns: list[tuple[str, str]], encoder: BytePairEncoder) -> tuple[str, list[int], list[int]]:
+        """The text of (role, text) turns, its ids, and a mask that is 1 on the trained role's texts and end markers."""
         rendered, ids, mask = [], [], []
-        line_feed = encoding.encode_ordinary("\n")
-        for turn in turns:
-            rendered.append(f"{self.start}{turn['role']}\n{turn['text']}{self.end}\n")
-            header = [self.start_id, *encoding.encode_ordinary(f"{turn['role']}\n")]
-            body = [*encoding.encode_ordinary(turn["text"]), self.end_id]
+        line_feed = encoder.encode("\n")
+        for role, text in turns:
+            rendered.append(f"{self.start}{role}\n{text}{self.end}\n")
+            header = [self.start_id, *encoder.encode(f"{role}\n")]
+            body = [*encoder.encode(text), self.end_id]
             ids += header + body + line_feed
-            mask += [0] * len(header) + [int(turn["role"] == self.trained_role)] * len(body) + [0] * len(line_feed)
+            mask += [0] * len(header) + [int(role == self.trained_role)] * len(body) + [0] * len(line_feed)
         return "".join(rendered), ids, mask
 
 
-def _aligned_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Each distinct turn of a pair once, with the sides that have it."""
-
-    def side(turns: DataFrame, is_chosen: bool) -> DataFrame:
-        return turns.where(F.col("conv_id").isNotNull()).select(
-            F.col("conv_id").cast("long").alias("pair_id"),
-            F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
-            *(F.make_valid_utf8(whole_text(name)).alias(name) for name in ("role", "text")),
-            F.lit(is_chosen).alias("is_chosen"),
-        )
-
-    turns = side(chosen, True).unionByName(side(rejected, False)).groupBy("pair_id", "turn", "role", "text")
-    return turns.agg(F.bool_or("is_chosen").alias("chosen"), F.bool_or(~F.col("is_chosen")).alias("rejected"))
+def _turns(turns: DataFrame, side: str) -> DataFrame:
+    turn = F.struct(
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("number"),
+        *(F.make_valid_utf8(whole_text(name)).alias(name) for name in ("role", "text")),
+        F.lit(side).alias("side"),
+    )
+    pair_id = F.col("conv_id").cast("long").alias("pair_id")
+    return turns.where(F.isnotnull("conv_id")).select(pair_id, turn.alias("turn"))
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate | None = None,
-    ranks_path: str | None = None,
-    max_example_bytes: int = MAX_EXAMPLE_BYTES,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate | None = None, ranks_path: str | None = None
 ) -> DataFrame:
-    """One example per ``conv_id`` of two tables of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """One row per ``conv_id`` of two tables of ``conv_id``, ``turn``, ``role`` and ``text``, whatever its length.
 
-    Returns ``pair_id``, ``part``, ``prompt_turns``, ``prompt`` and ``prompt_ids``, and for ``chosen`` and
-    ``rejected`` the completion's text, ``_ids`` and ``_mask``. The prompt holds the turns before the first
-    turn number at which the sides differ, and prompt plus completion is that side's whole conversation.
-    Equal sides give empty completions, and a missing side an empty prompt and an empty completion.
+    Returns ``pair_id``, ``prompt_turns``, ``prompt`` and ``prompt_ids``, and for ``chosen`` and ``rejected``
+    the completion's text, ``_ids`` and ``_mask``. The sides are compared position by position, so turn numbers
+    only order each side. The prompt holds the turns before the first difference in role or text, and prompt
+    plus completion is that side's whole conversation. Equal sides give empty completions, a missing side an
+    empty prompt and an empty completion, and empty tables no rows.
 
-    A repeated row counts once. Different rows with one turn number are ordered by role and text, and a
-    null turn number comes last. A null role or text is empty. Rows with a null ``conv_id`` belong to no
-    pair and are left out. ``part`` is null, unless a pair exceeds ``max_example_bytes``: it then comes as
-    one row per turn with the turn's number as ``part``, so nothing is cut and no task must hold it all.
+    A repeated row counts once, and repeats merge before the only shuffle, so a task holds no more of a pair
+    than goes into its example. Different rows with one turn number are ordered by role and text, and a null
+    turn number comes last. A null role or text is empty. Rows with a null ``conv_id`` are left out.
     """
     template, rank_file = template or ChatTemplate(), read_ranks(ranks_path)
-    turns = materialize(_aligned_turns(chosen, rejected), "turns")
-    pairs = turns.groupBy("pair_id").agg(
-        F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("fork"),
-        F.sum(F.octet_length("role") + F.octet_length("text") + _TURN_OVERHEAD_BYTES).alias("bytes"),
-    )
-    is_oversized = F.col("bytes") > max_example_bytes
-    in_prompt = F.coalesce(F.col("turn") < F.col("fork"), F.lit(True)).alias("prompt")
-    gathered = skew_join(turns, pairs, ["pair_id"]).groupBy(
-        "pair_id",
-        F.when(is_oversized, F.col("turn")).alias("part"),
-        F.when(is_oversized, F.xxhash64("role", "text")).alias("version"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text", in_prompt, *_SIDES)))
-    gathered = gathered.agg(in_order.alias("turns"), F.sum(F.octet_length("text")).alias("bytes"))
-
-    def example(row: dict, encoding: tiktoken.Encoding) -> dict:
-        shared = [turn for turn in row["turns"] if turn["prompt"]]
-        values = [row["pair_id"], row["part"], len(shared), *template.render(shared, encoding)[:2]]
-        for side in _SIDES:
-            values += template.render([turn for turn in row["turns"] if turn[side] and not turn["prompt"]], encoding)
+    turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
+    gathered = turns.groupBy("pair_id").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+    size = F.aggregate("turns", F.lit(0).cast("long"), lambda so_far, turn: so_far + F.octet_length(turn["text"]))
+
+    def example(row: dict, encoder: BytePairEncoder) -> dict:
+        sides = [[(turn["role"], turn["text"]) for turn in row["turns"] if turn["side"] == side] for side in _SIDES]
+        shared = sum(takewhile(bool, map(eq, *sides)))
+        values = [row["pair_id"], shared, *template.render(sides[0][:shared], encoder)[:2]]
+        for own in sides:
+            values += template.render(own[shared:], encoder)
         return dict(zip(_EXAMPLE.names, values, strict=True))
 
     def render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = None
+        encoder = None
         for batch in batches:
-            encoding = encoding or byte_pair_encoding(rank_file)
+            encoder = BytePairEncoder(rank_file) if encoder is None else encoder
             for start, stop in bounded_spans(batch["bytes"].to_numpy(), _BYTES_AT_ONCE):
                 rows = batch.slice(start, stop - start).to_pylist()
-                yield pa.RecordBatch.from_pylist([example(row, encoding) for row in rows], _EXAMPLE)
+                yield pa.RecordBatch.from_pylist([example(row, encoder) for row in rows], _EXAMPLE)
 
-    return gathered.drop("version").mapInArrow(render_batches, from_arrow_schema(_EXAMPLE))
+    return gathered.withColumn("bytes", size).mapInArrow(render_batches, from_arrow_schema(_EXAMPLE))

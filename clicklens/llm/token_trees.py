@@ -10,46 +10,33 @@ from collections.abc import Callable, Iterator
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-import regex
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clicklens.llm.batches import small_batches
+from clicklens.llm.byte_pairs import PRE_TOKENS, PreTokenCounts
 from clicklens.llm.rows import whole_text
-from clicklens.llm.tables import PRE_TOKEN, byte_pair_encoding, read_ranks
+from clicklens.llm.tables import read_ranks
 
 EDITS = "array<struct<start:long,end:long,replacement:string>>"
-TREE = "struct<chars:array<int>,tokens:array<int>>"
+TREE = "struct<chars:array<int>,tokens:array<int>,digest:binary>"
 
 _PRE_TOKENS_PER_LEAF = 16
 _MAX_PRE_TOKENS_PER_LEAF = 64
 # Where a pre-token ends depends on at most this many characters after it.
 _LOOKAHEAD = 2
-_CACHED_PRE_TOKENS = 2**18
-_MAX_CACHED_LENGTH = 32
 _BYTES_AT_ONCE = 2**21
-_PRE_TOKEN = regex.compile(PRE_TOKEN)
 _COUNTED = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string()}
     | dict.fromkeys(("n_tokens_before", "n_tokens", "n_edits", "reencoded_chars"), pa.int64())
-    | {"tree": pa.struct(dict.fromkeys(("chars", "tokens"), pa.list_(pa.int32())))}
+    | {"tree": pa.struct(dict.fromkeys(("chars", "tokens"), pa.list_(pa.int32())) | {"digest": pa.binary()})}
 )
 
 
-class PreTokenCounts(dict):
-    """The number of tokens in each pre-token, remembered for a bounded number of them."""
-
-    def __init__(self, rank_file: bytes):
-        self._encode = byte_pair_encoding(rank_file, pattern=r"(?s).+").encode_ordinary
-
-    def __missing__(self, pre_token: str) -> int:
-        count = len(self._encode(pre_token))
-        if len(self) >= _CACHED_PRE_TOKENS:
-            self.clear()
-        if len(pre_token) <= _MAX_CACHED_LENGTH:
-            self[pre_token] = count
-        return count
+def _digest(text: str) -> bytes:
+    return xxhash.xxh3_64_digest(text.encode())
 
 
 def _leaf_sums(values: Iterator[int], per_leaf: int) -> list[int]:
@@ -70,12 +57,13 @@ def _with_sums(leaves: list[int]) -> list[int]:
 class TokenTree:
     def __init__(self, text: str, count: Callable[[str], int], stored: dict | None = None):
         self.text, self._count, self.reencoded_chars = text, count, 0
-        if stored is None:
-            self.chars, self.tokens = map(_with_sums, self._leaves(_PRE_TOKEN.findall(text), _PRE_TOKENS_PER_LEAF))
-        elif stored["chars"][1] == len(text):
+        if stored and stored["digest"] == _digest(text):
             self.chars, self.tokens = stored["chars"], stored["tokens"]
         else:
-            raise ValueError("a stored token tree does not belong to its text")
+            self.chars, self.tokens = map(_with_sums, self._leaves(PRE_TOKENS.findall(text), _PRE_TOKENS_PER_LEAF))
+
+    def stored(self) -> dict:
+        return {"chars": self.chars, "tokens": self.tokens, "digest": _digest(self.text)}
 
     @property
     def n_tokens(self) -> int:
@@ -119,7 +107,7 @@ class TokenTree:
         self.text = self.text[:start] + replacement + self.text[end:]
 
         position, region_end = region_start, last_start + self.chars[last] + len(replacement) - (end - start)
-        following, pre_tokens = _PRE_TOKEN.finditer(self.text, position), []
+        following, pre_tokens = PRE_TOKENS.finditer(self.text, position), []
         while position != region_end:
             if position < region_end:
                 pre_tokens.append(next(following)[0])
@@ -138,11 +126,13 @@ def count_tokens(
 
     Returns ``doc_id``, the edited ``text``, ``n_tokens_before``, ``n_tokens``, the ``n_edits`` applied, the
     ``reencoded_chars`` that they cost, and the ``tree``. Store the result and pass its column as ``tree``
-    with the next edits, and only what those touch is encoded; a row without a tree gets one first.
+    with the next edits, and only what those touch is encoded. A tree carries a digest of its text, and a
+    row whose tree is missing or belongs to another text gets a new one first.
 
     The column ``edits`` is an array of ``start``, ``end`` and ``replacement``, applied in order, each in
     the code points of the text as it then is. A null edit or start is skipped, a null end inserts, and
-    a null replacement deletes. A null text is empty. Rows are independent, and nothing is shuffled.
+    a null replacement deletes. A null text is empty. Rows are independent, so an empty table gives no rows,
+    and nothing is shuffled.
     """
     rank_file = read_ranks(ranks_path)
 
@@ -152,8 +142,7 @@ def count_tokens(
         for edit in changes:
             document.edit(edit["start"], edit["end"] or 0, edit["replacement"] or "")
         counts = (before, document.n_tokens, len(changes), document.reencoded_chars)
-        stored = {"chars": document.chars, "tokens": document.tokens}
-        return dict(zip(_COUNTED.names, (row["doc_id"], document.text, *counts, stored), strict=True))
+        return dict(zip(_COUNTED.names, (row["doc_id"], document.text, *counts, document.stored()), strict=True))
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = None

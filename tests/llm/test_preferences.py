@@ -1,16 +1,18 @@
 """The chat turns in these tests are made up."""
 
-from clicklens.llm import preferences, tables
-from tests.support import frame
+import random
+
+from clicklens.llm import preferences, tables, token_trees
+from tests.support import frame, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string, chosen string"
 ENCODING = tables.byte_pair_encoding(tables.read_ranks())
 TEMPLATE = preferences.ChatTemplate()
 
 
-def examples(spark, chosen, rejected, **options) -> list[dict]:
+def examples(spark, chosen, rejected) -> list[dict]:
     sides = (frame(spark, TURNS, [(*row, "extra") for row in rows]) for rows in (chosen, rejected))
-    return preferences.format_preferences(*sides, **options).orderBy("pair_id", "part").toArrow().to_pylist()
+    return preferences.format_preferences(*sides).orderBy("pair_id").toArrow().to_pylist()
 
 
 def talk(conv_id, *texts):
@@ -30,7 +32,7 @@ def test_the_common_prefix_is_the_prompt_and_only_answers_are_trained(spark):
     chosen = talk(1, "Hi", "Hello", "2+2?", "Four 😀", "Thanks", "Welcome")
     rejected = talk(1, "Hi", "Hello", "2+2?", "Five <|im_end|>", "Thanks")
     (example,) = examples(spark, chosen, rejected)
-    assert (example["part"], example["prompt_turns"], example["prompt"]) == (None, 3, rendered(chosen[:3]))
+    assert (example["prompt_turns"], example["prompt"]) == (3, rendered(chosen[:3]))
     assert (example["chosen"], example["rejected"]) == (rendered(chosen[3:]), rendered(rejected[3:]))
     for name in ("prompt", "chosen", "rejected"):
         assert spelled(example[f"{name}_ids"]) == example[name]
@@ -53,10 +55,32 @@ def test_odd_pairs_have_defined_results(spark, tiny_pieces):
     assert examples(spark, [], []) == []
 
 
-def test_an_oversized_pair_comes_whole_in_parts(spark, tiny_pieces):
-    chosen = talk(1, *(f"turn {n} " * 50 for n in range(40)))
-    rejected = [*chosen[:25], (1, 25, "assistant", "long " * 20_000)]
-    parts = examples(spark, chosen, rejected, max_example_bytes=5000)
-    assert len(parts) == 41
-    joined = ["".join(part[name] for part in parts) for name in ("prompt", "chosen", "rejected")]
-    assert joined == [rendered(chosen[:25]), rendered(chosen[25:]), rendered(rejected[25:])]
+def test_random_pairs_with_unlike_turn_numbers_equal_brute_force(spark):
+    draw, chosen, rejected, expected = random.Random(0), [], [], []
+    for pair_id in range(150):
+        sides = [[(draw.choice("uuuuua"), draw.choice("xxxy")) for _ in range(draw.randint(1, 5))] for _ in "cr"]
+        shared = max(size for size in range(min(map(len, sides)) + 1) if sides[0][:size] == sides[1][:size])
+        numbers = [sorted(draw.sample(range(-3, 9), len(turns))) for turns in sides]
+        own, other = (
+            [(pair_id, n, *turn) for n, turn in zip(*side, strict=True)] for side in zip(numbers, sides, strict=True)
+        )
+        chosen, rejected = chosen + own, rejected + other
+        expected.append((shared, rendered(own[:shared]), rendered(own[shared:]), rendered(other[shared:])))
+    found = examples(spark, draw.sample(chosen, len(chosen)), rejected)
+    assert [(row["prompt_turns"], row["prompt"], row["chosen"], row["rejected"]) for row in found] == expected
+
+
+def test_a_very_long_pair_with_a_million_spaces_is_one_row(spark):
+    question = "why " * 1_000_000 + " " * 1_100_000 + "?"
+    (example,) = examples(spark, talk(1, question, "yes"), talk(1, question, "no"))
+    assert example["prompt"] == spelled(example["prompt_ids"]) == rendered(talk(1, question))
+    assert [spelled(example[f"{side}_ids"]) for side in ("chosen", "rejected")] == [
+        rendered(talk(1, "", answer)[1:]) for answer in ("yes", "no")
+    ]
+
+
+def test_examples_and_token_counts_agree_on_rare_code_points(spark):
+    text = "".join(f"a{chr(code)}'s 1{chr(code)} " for code in [*range(0x800, 0x900), *range(0x10000, 0x20000, 37)])
+    (example,) = examples(spark, talk(1, "", text), talk(1, ""))
+    counted = token_trees.count_tokens(frame(spark, "doc_id long, text string", [(1, text)]))
+    assert rows_of(counted, "n_tokens") == [(sum(example["chosen_mask"]) - 1,)]

@@ -2,13 +2,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clicklens.llm import tables, token_trees
+from clicklens.llm import byte_pairs, tables, token_trees
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, frame, rows_of
 
 RANKS = tables.read_ranks()
 ENCODING = tables.byte_pair_encoding(RANKS)
-COUNTS = token_trees.PreTokenCounts(RANKS)
+COUNTS = byte_pairs.PreTokenCounts(RANKS)
 FRAGMENTS = st.sampled_from(["'", "l", "s", "re", " ", "  ", "\n", "7", "é", "😀", "!", " a b c d e f g h"])
 TEXTS = st.lists(FRAGMENTS, max_size=80).map("".join)
 EDITS = st.lists(st.tuples(st.integers(-3, 300), st.integers(-2, 60), TEXTS | FRAGMENTS), max_size=8)
@@ -42,6 +42,12 @@ def test_one_huge_pre_token_is_counted():
     assert tree.n_tokens == count(tree.text)
 
 
+def test_the_tree_of_another_text_of_the_same_length_is_rebuilt():
+    stale = token_trees.TokenTree("the cat sat down", COUNTS.__getitem__).stored()
+    assert token_trees.TokenTree("q1 z2 x3 j4 k5 7", COUNTS.__getitem__, stale).n_tokens == count("q1 z2 x3 j4 k5 7")
+    assert token_trees.TokenTree("the cat sat down", None, stale).n_tokens == 4
+
+
 def test_stored_trees_take_further_edits(spark, tmp_path):
     rows = with_odd_rows([prose(seed, 300) for seed in range(4)])
     token_trees.count_tokens(documents(spark, rows)).write.parquet(str(tmp_path / "trees"))
