@@ -38,9 +38,14 @@ GENERIC_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# The header of a key, its long lines of Base64, and a short last one only together with the footer.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]{24,}+)*+"
+    r"(?:\s*+[A-Za-z0-9+/=]*+\s*+-----END [A-Z ]{0,30}-----)?"
+)
 # Credentials in publicly documented formats.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,30}-----)?"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github_token", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abpr]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
@@ -110,7 +115,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, index: Dat
 
     A span has ``start``, the number of its ``rule``, ``end`` and ``kind``, and spans are sorted in that
     order. Those of different rules may overlap. A null or clean text has none. Rows with null or repeated
-    ids are each scanned on their own. ``index`` is a stored ``trigrams.build_index`` of these documents.
+    ids are each scanned on their own, and an empty table gives no rows. ``index`` is a stored
+    ``trigrams.build_index`` of these documents.
     """
     return _scanned(documents.select("doc_id", "text"), rules, index).select("row.doc_id", "spans")
 

@@ -98,3 +98,11 @@ def test_redaction_changes_only_the_secrets(spark, monkeypatch):
 
 def test_an_empty_table_has_no_secrets(spark):
     assert secret_scan.find_secrets(documents(spark, [])).count() == 0
+
+
+def test_only_key_shaped_lines_after_a_key_header_are_redacted(spark):
+    header, body = "-----BEGIN PRIVATE KEY-----", "\n".join(["TUFERVVQ" * 8] * 3000)
+    rests = [" is how\n\nsuch files start", "\nis cut off", " ends"]
+    texts = map(str.__add__, [header, f"{header}\n{body}", f"{header}\n{body}\nTQ==\n-----END KEY-----"], rests)
+    redacted = secret_scan.redact_secrets(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert rows_of(redacted, "text") == [(f"[REDACTED]{rest}",) for rest in rests]
