@@ -3,20 +3,20 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | class of word)
 
 Texts are lower-cased from A to Z and cut into words, followed by one end token that also serves as
-the history of the first word. Every count covers all training text. Training has two phases:
+the history of the first word. Every count covers all training text. Training has three phases:
 
-1. The commonest words, and all other words pooled by their ending, are clustered on their bigram
-   counts. That gives any string a class by a small table, which is its class as a history.
-2. Spark counts the history classes of every distinct word, and distributed exchange steps move each
-   word on its own to the class that predicts it best.
+1. For a start, the commonest words, and all other words pooled by their ending, are clustered on their
+   bigram counts. Afterwards endings only serve for words that training never saw.
+2. Spark counts the starting classes before and after every distinct word. Distributed exchange steps then
+   move each pooled word on its own to the class that fits both sides best, for as long as that pays.
+3. The transitions are counted again with these classes, which a word has as a history too.
 
-The vocabulary stays a table of any size. Only a bounded head of it travels to the scoring tasks;
-the other words are looked up by a join.
+The vocabulary stays a table of any size. Only a bounded head of it travels to the tasks that read
+text; the other words are looked up by a join.
 """
 
-import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +24,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.functions.literals import constant
 from clicklens.llm import exchange
 from clicklens.llm.batches import lists_of, offsets_of, ranges_of, small_batches, starts_of_runs
 from clicklens.llm.rows import whole_text
+from clicklens.operators.hot_keys import HotKeys
 from clicklens.operators.joins import skew_join
-from clicklens.sources.scratch import materialize
+from clicklens.sources.scratch import materialize, release
 
 ADDED_COUNT = 0.1
 DISCOUNT = 0.75
+HEAD_WORDS = 2**17
 
 _ENDING_BYTES = 3
 _MAX_HEAD_WORD_BYTES = 64
 _BYTES_AT_ONCE = 8 * 2**20
-_MIN_COUNT_TO_MOVE = 4
 _CONTENDERS_PER_PLACE = 64
-_CONTEXTS = "word binary, histories array<smallint>, counts array<long>"
+# A word's entries are 64-bit integers: a count, and below it the context that it counts.
+_CONTEXT_BITS = 16
+_CONTEXTS = "word binary, entries binary"
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -73,7 +77,8 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has ``word``, ``count`` and ``class``. The last class is that of unknown words.
+    """``vocabulary`` has ``word``, ``count`` and ``class``. An unknown word is predicted as the last class,
+    and as a history it has the class of its ending.
 
     ``log_weights[h, c]`` is log10 of P(c | h) over the discounted count of class c, so that adding
     log10 of a word's discounted count gives its log probability after a word of class h.
@@ -105,185 +110,255 @@ def _choose_units(texts: DataFrame, n_units: int) -> Units:
     words = _commonest(counts, n_units // 2)
     rarer = counts.where(F.col("count") <= min(words["count"].to_pylist(), default=0))
     endings = _commonest(summed(rarer, F.substring("word", -_ENDING_BYTES, _ENDING_BYTES)), (n_units - 1) // 2)
+    release(counts)
     return Units(*(pa.array(table["word"].to_pylist(), pa.binary()) for table in (words, endings)))
 
 
 def _context_rows(words: pa.Array, cells: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
-    """One row per word from the sorted cells ``word number * width + history``."""
-    owners, histories = np.divmod(cells, width)
+    """One row per word from the sorted cells ``word number * width + context``."""
+    owners, contexts = np.divmod(cells, width)
     starts = starts_of_runs(owners)
-    offsets = np.append(starts, len(cells))
-    lists = {"histories": lists_of(histories.astype(np.int16), offsets), "counts": lists_of(counts, offsets)}
-    return pa.record_batch({"word": words.take(owners[starts]), **lists})
+    buffers = (8 * np.append(starts, len(cells)).astype(np.int32), counts << _CONTEXT_BITS | contexts)
+    entries = pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
+    return pa.record_batch({"word": words.take(owners[starts]), "entries": entries})
 
 
-def _contexts(texts: DataFrame, history_of: Callable, width: int, pool: Callable | None = None) -> DataFrame:
-    """For every word, or for every pool of words, how often it follows each of ``width`` kinds of history."""
+def _entries(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many entries each word has, and the context and count of all of them."""
+    entries = np.frombuffer(b"".join(batch["entries"].to_numpy(zero_copy_only=False)), np.int64)
+    return pc.binary_length(batch["entries"]).to_numpy() // 8, entries & 2**_CONTEXT_BITS - 1, entries >> _CONTEXT_BITS
+
+
+def _contexts(texts: DataFrame, cells_of: Callable, width: int) -> DataFrame:
+    """For every word, how often it occurs in each of ``width`` contexts.
+
+    From a batch's distinct tokens and their numbers, ``cells_of`` gives the words and a cell for each occurrence.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BYTES_AT_ONCE):
-            words, codes, _ = _tokens(batch["text"])
-            histories = np.roll(history_of(words)[codes], 1)
-            if pool:
-                words, codes = pa.array(np.arange(width)).cast(pa.string()).cast(pa.binary()), pool(words)[codes]
-            cells, counts = np.unique(codes.astype(np.int64) * width + histories, return_counts=True)
-            yield _context_rows(words, cells, counts, width)
+            words, cells = cells_of(*_tokens(batch["text"])[:2])
+            yield _context_rows(words, *np.unique(cells, return_counts=True), width)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows come sorted by word, so only a batch's last word can go on in the next."""
         unfinished = []
         for batch in batches:
             batch = pa.concat_batches([*(rows.cast(batch.schema) for rows in unfinished), batch])
-            coded = batch["word"].dictionary_encode()
-            firsts = np.repeat(coded.indices.to_numpy().astype(np.int64) * width, batch["counts"].value_lengths())
-            sums = np.bincount(firsts + batch["histories"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+            coded, (lengths, contexts, counts) = batch["word"].dictionary_encode(), _entries(batch)
+            sums = np.bincount(np.repeat(coded.indices.to_numpy().astype(np.int64) * width, lengths) + contexts, counts)
             cells = np.flatnonzero(sums)
             summed = _context_rows(coded.dictionary, cells, sums[cells].astype(np.int64), width)
             unfinished = [summed.slice(summed.num_rows - 1)]
             yield summed.slice(0, summed.num_rows - 1)
         yield from unfinished
 
-    partial = texts.mapInArrow(count, _CONTEXTS)
-    return partial.repartition("word").sortWithinPartitions("word").mapInArrow(add_up, _CONTEXTS)
-
-
-def _entries(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = pc.list_value_length(batch["counts"]).to_numpy()
-    return lengths, pc.list_flatten(batch["histories"]).to_numpy(), pc.list_flatten(batch["counts"]).to_numpy()
+    partial = texts.mapInArrow(count, _CONTEXTS).repartition("word")
+    return partial.sortWithinPartitions(F.xxhash64("word"), "word").mapInArrow(add_up, _CONTEXTS)
 
 
 def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    rows = _contexts(texts, units.of, len(units), pool=units.of).toArrow()
+    def after_units(words: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        own = units.of(words).astype(np.int64)[codes]
+        return pa.array(np.arange(len(units))).cast(pa.string()).cast(pa.binary()), own * len(units) + np.roll(own, 1)
+
+    rows = _contexts(texts, after_units, len(units)).toArrow()
     lengths, histories, counts = _entries(rows)
     bigrams = np.zeros((len(units), len(units)))
     bigrams[histories, np.repeat(np.array(list(map(int, rows["word"].to_pylist())), int), lengths)] = counts
     return bigrams
 
 
-def _exchange_step(words: DataFrame, joint: np.ndarray, first_class: Callable | None) -> DataFrame:
-    """Move every word that is not too rare to its best class. ``first_class`` places words that have none yet."""
-
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch for batch in batches if batch.num_rows):
-            lengths, histories, counts = _entries(batch)
-            starts = offsets_of(lengths)[:-1]
-            totals = np.add.reduceat(counts, starts)
-            classes, settled = first_class(batch["word"]) if first_class else (batch["class"], batch["settled"])
-            classes, settled = np.array(classes, np.int32), np.array(settled)
-            free = np.flatnonzero(~settled & (totals >= _MIN_COUNT_TO_MOVE))
-            entries = ranges_of(starts[free], lengths[free])
-            offsets = offsets_of(lengths[free])
-            classes[free] = exchange.reassign(joint, classes[free], offsets, histories[entries], counts[entries])
-            kept = {name: batch[name] for name in ("word", "histories", "counts")}
-            yield pa.record_batch({**kept, "count": totals, "class": classes, "settled": settled})
+def _matrix(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of ``n`` in each flat ``cell``."""
+    sums, matrix = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow(), np.zeros(shape)
+    matrix.flat[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+    return matrix
 
-    return materialize(words.mapInArrow(move, f"{_CONTEXTS}, count long, class int, settled boolean"), "classes")
 
+def _exchanged(
+    texts: DataFrame, units: Units, unit_classes: np.ndarray, start: np.ndarray, min_gain: float
+) -> DataFrame:
+    """The vocabulary after as many exchange steps as pay, beginning with the class bigrams ``start``.
 
-def _transitions(words: DataFrame, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per history class and class: the bigrams, and the part of them that discounting sets aside."""
-    entries = words.select("class", "count", F.inline(F.arrays_zip("histories", "counts")))
-    cells = entries.groupBy("histories", "class").agg(F.sum("counts"), F.sum(F.col("counts") / F.col("count")))
-    joint, set_aside = np.zeros((2, n_classes, n_classes))
-    for history, word_class, bigrams, types in cells.collect():
-        joint[history, word_class], set_aside[history, word_class] = bigrams, DISCOUNT * types
-    return joint, set_aside
-
-
-def _log_weights(joint: np.ndarray, set_aside: np.ndarray, distinct_tokens: int) -> np.ndarray:
-    """Absolute discounting feeds the class of unknown words, and each row is smoothed towards the class unigram."""
-    counts = np.column_stack([joint - set_aside, set_aside.sum(axis=1) + 1 / len(joint)])
-    sizes, strength = counts.sum(axis=0), len(joint)
-    transitions = (counts + strength * sizes / sizes.sum()) / (counts.sum(axis=1, keepdims=True) + strength)
-    # Unknown words are taken to be as many as the known ones, so that gibberish does not look likely.
-    sizes[-1] = (distinct_tokens + 1) * (1 - DISCOUNT)
-    return np.log10(np.divide(transitions, sizes, out=np.ones_like(transitions), where=sizes > 0))
-
-
-def train(documents: DataFrame, n_classes: int = 48, n_units: int = 1536, steps: int = 2) -> ClassModel:
-    """Learn from every row's ``text``. Repeated rows count each time, and a null text is one end token.
-
-    ``n_units`` words and pools are clustered first, and then every word takes ``steps`` exchange steps.
-    Without rows the model gives every token probability 1.
+    A word's class follows from its contexts and the counts that each step began with. So the contexts are
+    written once, and a step only adds up the next small matrix of counts.
     """
-    if not (1 <= n_classes <= n_units <= 4096 and steps >= 1):
-        raise ValueError("need 1 <= n_classes <= n_units <= 4096 and at least one step")
-    texts = documents.select(whole_text().alias("text"))
-    units = _choose_units(texts, n_units)
-    bigrams = _unit_bigrams(texts, units)
-    unit_classes = exchange.cluster(bigrams, n_classes)
-
-    def first_class(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        unit = units.of(words)
-        return unit_classes[unit], unit < len(units.words)
-
-    words = _contexts(texts, lambda tokens: unit_classes[units.of(tokens)], n_classes)
-    joint = exchange.class_bigrams(bigrams, unit_classes, n_classes)
-    for step in range(steps):
-        words = _exchange_step(words, joint, None if step else first_class)
-        joint, set_aside = _transitions(words, n_classes)
-    distinct_tokens = round(set_aside.sum() / DISCOUNT)
-    weights = _log_weights(joint, set_aside, distinct_tokens)
-    vocabulary = words.select("word", "count", "class")
-    return ClassModel(units, unit_classes, weights, vocabulary, int(joint.sum()), distinct_tokens)
-
+    n_classes = len(start)
+
+    def between_classes(words: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        classes, firsts = unit_classes[units.of(words)][codes], codes.astype(np.int64) * 2 * n_classes
+        return words, np.concatenate([firsts + np.roll(classes, 1), firsts + n_classes + np.roll(classes, -1)])
+
+    def classes_of(batch: pa.RecordBatch) -> np.ndarray:
+        (lengths, contexts, counts), unit = _entries(batch), units.of(batch["word"])
+        classes, pooled = unit_classes[unit], np.flatnonzero(unit >= len(units.words))
+        entries, offsets = ranges_of(offsets_of(lengths)[pooled], lengths[pooled]), offsets_of(lengths[pooled])
+        for joint in joints:
+            classes[pooled] = exchange.reassign(joint, classes[pooled], offsets, contexts[entries], counts[entries])
+        return classes
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 * n_classes**2)
+        for batch in batches:
+            lengths, contexts, counts = _entries(batch)
+            sums += np.bincount(contexts * n_classes + np.repeat(classes_of(batch), lengths), counts, len(sums))
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "n": sums[sums > 0]})
 
-def _score_head(texts: DataFrame, model: ClassModel, head_words: int) -> DataFrame:
-    """Add up the tokens that the head of the vocabulary knows, and list the others with their history."""
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, _, counts = _entries(batch)
+            totals = np.add.reduceat(counts, offsets_of(lengths)[:-1]) // 2
+            yield pa.record_batch({"word": batch["word"], "count": totals, "class": classes_of(batch).astype(np.int32)})
+
+    words = materialize(_contexts(texts, between_classes, 2 * n_classes), "contexts")
+    joints, reached, gain = [], np.vstack([start, start.T]), np.inf
+    while gain > min_gain * start.sum():
+        joints.append(reached)
+        reached = _matrix(words.mapInArrow(recount, "cell long, n double"), reached.shape)
+        gain = exchange.log_likelihood(reached) - exchange.log_likelihood(joints[-1])
+    if gain < 0:
+        joints.pop()
+    vocabulary = materialize(words.mapInArrow(classify, "word binary, count long, class int"), "vocabulary")
+    release(words)
+    return vocabulary
+
+
+def _read_with_head(texts: DataFrame, model: ClassModel, head_words: int) -> DataFrame:
+    """Settle in the tasks all that the head of the vocabulary knows, and list each text's other words.
+
+    ``plain`` and ``modelled`` are the head's part of the two scores, and the ``bigrams`` of all rows together count
+    the class pairs within the head. Another ``word`` comes with the class of its ``ending`` and those of the head
+    words ``before`` and ``after`` it, which are -1 if that neighbour is outside the head too.
+    """
     # The threshold bounds how many words compete for the head, whatever the number of partitions.
     contenders = model.vocabulary.where(F.col("count") >= model.tokens / (_CONTENDERS_PER_PLACE * head_words))
-    head = _commonest(contenders, head_words)
+    # The end token is always in the head, so that no pair of other words reaches from one text into the next.
+    head = pa.concat_tables([_commonest(contenders, head_words), model.vocabulary.where("length(word) = 0").toArrow()])
     known = pa.array(head["word"].to_pylist(), pa.binary())
-    counts, classes = (np.append(head[name].to_numpy(), 1) for name in ("count", "class"))
+    counts, classes = (np.append(head[name].to_numpy(), missing) for name, missing in (("count", 1), ("class", -1)))
     units, unit_classes, log_weights = model.units, model.unit_classes, model.log_weights
+    n_classes = len(log_weights)
 
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BYTES_AT_ONCE):
             words, codes, offsets = _tokens(batch["text"])
-            histories = np.roll(unit_classes[units.of(words)][codes], 1)
             places = _places(words, known)
-            in_head = (places < len(known))[codes]
-            plain = np.log10(counts[places] + ADDED_COUNT)[codes]
-            modelled = np.log10(counts[places] - DISCOUNT)[codes] + log_weights[histories, classes[places][codes]]
-            others = np.flatnonzero(~in_head)
-            bounds = np.searchsorted(others, offsets)
+            own = classes[places].astype(np.int16)[codes]
+            before, after = np.roll(own, 1), np.roll(own, -1)
+            in_head, settled, others = own >= 0, (own >= 0) & (before >= 0), np.flatnonzero(own < 0)
+            plain = np.log10(counts[places] + ADDED_COUNT)[codes] * in_head
+            modelled = np.log10(counts[places] - DISCOUNT)[codes] * in_head + log_weights[before, own] * settled
+            bigrams = np.bincount(before[settled].astype(np.int64) * n_classes + own[settled])
+            endings, bounds = unit_classes[units.of(words)].astype(np.int16), np.searchsorted(others, offsets)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(offsets),
-                    "plain": np.add.reduceat(plain * in_head, offsets[:-1]),
-                    "modelled": np.add.reduceat(modelled * in_head, offsets[:-1]),
+                    "plain": np.add.reduceat(plain, offsets[:-1]),
+                    "modelled": np.add.reduceat(modelled, offsets[:-1]),
+                    "bigrams": lists_of(bigrams, np.minimum(np.arange(len(offsets)), 1) * len(bigrams)),
                     "word": lists_of(words.take(codes[others]), bounds),
-                    "history": lists_of(histories[others].astype(np.int32), bounds),
+                    "ending": lists_of(endings[codes[others]], bounds),
+                    "before": lists_of(before[others], bounds),
+                    "after": lists_of(after[others], bounds),
                 }
             )
 
-    schema = "doc_id long, n_tokens long, plain double, modelled double, word array<binary>, history array<int>"
-    return texts.mapInArrow(score_batches, schema)
+    schema = """doc_id long, n_tokens long, plain double, modelled double, bigrams array<long>,
+        word array<binary>, ending array<smallint>, before array<smallint>, after array<smallint>"""
+    return materialize(texts.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "head")
+
+
+def _beyond_head(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Look the other words up. A result has its text's ``row`` and ``pairs`` of a ``history`` class and a ``class``.
+
+    One with ``is_token`` stands for an occurrence and has the word's ``count``, null if it is unknown. The others
+    stand for the few pairs of which both words lie outside the head.
+    """
+    listed = rows.select("row", F.inline(F.arrays_zip("word", "ending", "before", "after")))
+    hot = HotKeys.of(listed, ["word"])
+    into = "struct(int(before) AS history, class)"
+    out_of = "struct(coalesce(class, ending) AS history, int(after) AS class)"
+    pairs = f"array(if(before >= 0, {into}, NULL), if(after >= 0, {out_of}, NULL)) AS pairs"
+    tokens = skew_join(listed, vocabulary, ["word"], "left", hot).selectExpr("row", "true AS is_token", "count", pairs)
+
+    # The end token is the history of a text's first word.
+    following = F.concat(F.slice("word", 2, F.size("word")), F.slice("word", 1, 1)).alias("next")
+    adjacent = rows.select("row", F.inline(F.arrays_zip("word", "ending", "after", following)))
+    first = skew_join(adjacent.where("after < 0"), vocabulary, ["word"], "left", hot)
+    second = first.selectExpr("row", "next AS word", "coalesce(class, ending) AS history")
+    both = skew_join(second, vocabulary, ["word"], "left", hot)
+    return tokens.unionAll(both.selectExpr("row", "false", "NULL", "array(struct(history, class), NULL)"))
+
+
+def _log_weights(texts: DataFrame, model: ClassModel, head_words: int) -> np.ndarray:
+    """Absolute discounting feeds the class of unknown words, and each row is smoothed towards the class unigram."""
+    n_classes, rows = len(model.log_weights), _read_with_head(texts, model, head_words)
+    beyond = _beyond_head(rows, model.vocabulary).select(F.inline("pairs")).dropna()
+    beyond = beyond.selectExpr(f"history * {n_classes} + class AS cell", "1L AS n")
+    joint = _matrix(beyond.unionAll(rows.select(F.posexplode("bigrams"))), (n_classes, n_classes))
+    release(rows)
+    members = _matrix(model.vocabulary.selectExpr("class AS cell", "1 AS n"), (1, n_classes))
+
+    set_aside = joint * DISCOUNT * members / np.maximum(joint.sum(axis=0), 1)
+    counts = np.column_stack([joint - set_aside, set_aside.sum(axis=1) + 1 / n_classes])
+    sizes = counts.sum(axis=0)
+    transitions = (counts + n_classes * sizes / sizes.sum()) / (counts.sum(axis=1, keepdims=True) + n_classes)
+    # Unknown words are taken to be as many as the known ones, so that gibberish does not look likely.
+    sizes[-1] = (model.distinct_tokens + 1) * (1 - DISCOUNT)
+    return np.log10(np.divide(transitions, sizes, out=np.ones_like(transitions), where=sizes > 0))
+
+
+def train(
+    documents: DataFrame,
+    n_classes: int = 48,
+    n_units: int = 1536,
+    min_gain: float = 0.005,
+    head_words: int = HEAD_WORDS,
+) -> ClassModel:
+    """Learn from every row's ``text``. Repeated rows count each time, and a null text is one end token.
+
+    ``n_units`` words and pools are clustered for a start. Exchange steps over all words follow until one gains
+    no more than ``min_gain`` nats a token. Words of equal count rank by their bytes, a word stays in its class
+    on a tie, and of equally good other classes it takes the first. Without rows the model gives every token
+    probability 1. ``head_words`` changes the work but not the result.
+    """
+    if not (1 <= n_classes <= n_units <= 4096 and min_gain > 0):
+        raise ValueError("need 1 <= n_classes <= n_units <= 4096 and a positive min_gain")
+    texts = documents.select(F.lit(None).cast("long").alias("doc_id"), whole_text().alias("text"))
+    units = _choose_units(texts, n_units)
+    bigrams = _unit_bigrams(texts, units)
+    unit_classes = exchange.cluster(bigrams, n_classes)
+    start = exchange.class_bigrams(bigrams, unit_classes, n_classes)
+    vocabulary = _exchanged(texts, units, unit_classes, start, min_gain)
+    unweighted = np.zeros((n_classes, n_classes + 1))
+    model = ClassModel(units, unit_classes, unweighted, vocabulary, int(start.sum()), vocabulary.count())
+    return replace(model, log_weights=_log_weights(texts, model, head_words))
 
 
-def score(documents: DataFrame, model: ClassModel, head_words: int = 2**17) -> DataFrame:
+def score(documents: DataFrame, model: ClassModel, head_words: int = HEAD_WORDS) -> DataFrame:
     """For every row of ``doc_id`` and ``text``: ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the unigram
     model with ``ADDED_COUNT`` added to every count. A null text is one end token. Rows with null or
-    repeated ids are each scored on their own. ``head_words`` changes the work but not the result.
+    repeated ids are each scored on their own, and an empty table gives no rows. ``head_words`` changes
+    the work but not the result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    rows = _score_head(texts, model, head_words).withColumn("row", F.monotonically_increasing_id())
-    rows = materialize(rows, "head-scores")
-
-    others = rows.select("row", F.inline(F.arrays_zip("word", "history")))
-    others = skew_join(others, model.vocabulary, ["word"], "left")
-    weights = F.from_json(F.lit(json.dumps(model.log_weights.tolist())), "array<array<double>>")
-    weight = weights[F.col("history")][F.coalesce("class", F.lit(model.log_weights.shape[1] - 1))]
-    tails = others.groupBy("row").agg(
-        F.count_if(F.isnull("count")).alias("unknown"),
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + ADDED_COUNT)).alias("tail_plain"),
-        F.sum(F.log10(F.coalesce("count", F.lit(1)) - DISCOUNT) + weight).alias("tail_modelled"),
+    rows = _read_with_head(texts, model, head_words)
+    weights, unknown = constant(model.log_weights.tolist(), "array<array<double>>"), len(model.log_weights)
+    pairs = (F.col("pairs")[side] for side in (0, 1))
+    steps = (weights[pair["history"]][F.coalesce(pair["class"], F.lit(unknown))] for pair in pairs)
+    transitions = sum(F.coalesce(step, F.lit(0.0)) for step in steps)
+    is_token = F.col("is_token").cast("int")
+    tails = _beyond_head(rows, model.vocabulary).groupBy("row").agg(
+        F.count_if(F.col("is_token") & F.isnull("count")).alias("unknown"),
+        F.sum(is_token * F.log10(F.coalesce("count", F.lit(0)) + ADDED_COUNT)).alias("tail_plain"),
+        F.sum(is_token * F.log10(F.coalesce("count", F.lit(1)) - DISCOUNT) + transitions).alias("tail_modelled"),
     )
 
-    scored = rows.drop("word", "history").join(tails, "row", "left").fillna(0, tails.columns)
+    scored = rows.join(tails, "row", "left").fillna(0, tails.columns)
     total = F.log10(F.lit(model.tokens + ADDED_COUNT * (model.distinct_tokens + 1)))
     log_probability = F.col("modelled") + F.col("tail_modelled")
     return scored.select(

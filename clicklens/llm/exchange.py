@@ -4,7 +4,6 @@ import numpy as np
 
 from clicklens.llm.batches import bounded_spans
 
-_SWEEPS = 8
 _ENTRIES_AT_ONCE = 2**14
 
 
@@ -39,7 +38,7 @@ def cluster(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
     joint = class_bigrams(bigrams, classes, n_classes)
     diagonal = np.diag_indices(n_classes)
 
-    for _ in range(_SWEEPS):
+    while True:
         before = classes.copy()
         for word in by_count[totals[by_count] > 0]:
             own, loops = classes[word], bigrams[word, word]
@@ -55,25 +54,34 @@ def cluster(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
             classes[word] = gains.argmax() if gains.max() > gains[own] + 1e-6 else own
             _add_word(joint, classes[word], after, ahead, loops)
         if np.array_equal(before, classes):
-            break
-    return classes
+            return classes
+
+
+def log_likelihood(joint: np.ndarray) -> float:
+    """Up to a constant, that of all words given their contexts, from the counts of each context and class."""
+    return float(_n_log_n(joint).sum() - _n_log_n(joint.sum(axis=0)).sum())
 
 
 def reassign(
-    joint: np.ndarray, classes: np.ndarray, offsets: np.ndarray, histories: np.ndarray, counts: np.ndarray
+    joint: np.ndarray, classes: np.ndarray, offsets: np.ndarray, contexts: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
     """One exchange step for many words at once against fixed class counts (Uszkoreit and Brants, ACL 2008).
 
-    Word i follows the classes ``histories[offsets[i]:offsets[i + 1]]`` as often as ``counts`` says. It
-    moves only if the gain in likelihood exceeds the cost of naming a class, so chance moves no rare word.
+    Word i occurs in ``contexts[offsets[i]:offsets[i + 1]]``, which are rows of ``joint``, as often as ``counts``
+    says. It moves only if the gain in likelihood exceeds the cost of naming a class, so chance moves no rare word.
     """
     sizes, lengths, result = joint.sum(axis=0), np.diff(offsets), classes.copy()
     for start, stop in bounded_spans(lengths, _ENTRIES_AT_ONCE):
         entries, starts = slice(offsets[start], offsets[stop]), offsets[start:stop] - offsets[start]
-        own = np.eye(len(sizes))[classes[start:stop]]
-        seen = counts[entries, None].astype(float)
+        own, where, seen = classes[start:stop], contexts[entries], counts[entries]
         totals = np.add.reduceat(seen, starts)
-        without = joint[histories[entries]] - seen * np.repeat(own, lengths[start:stop], axis=0)
-        gains = np.add.reduceat(_growth(without, seen), starts) - _growth(sizes - totals * own, totals)
-        result[start:stop] = (gains + own * np.log(len(sizes))).argmax(axis=1)
+        # Small counts recur all the time, so each distinct one is worked out once.
+        cells, cell_of = np.unique(seen * len(joint) + where, return_inverse=True)
+        amounts, amount_of = np.unique(totals, return_inverse=True)
+        joining = _growth(joint[cells % len(joint)], cells[:, None] // len(joint))
+        gains = np.add.reduceat(joining[cell_of], starts) - _growth(sizes, amounts[:, None])[amount_of]
+
+        staying = np.add.reduceat(_growth(joint[where, np.repeat(own, lengths[start:stop])] - seen, seen), starts)
+        gains[np.arange(len(own)), own] = staying - _growth(sizes[own] - totals, totals) + np.log(len(sizes))
+        result[start:stop] = gains.argmax(axis=1)
     return result

@@ -65,14 +65,15 @@ def test_the_probabilities_after_every_class_add_up_to_one(model):
 
 
 def test_scores_equal_brute_force_whatever_the_head_holds(spark, model, tiny_pieces):
-    rows = [*ROWS, (100, sentences(100, 50)), (101, "unseen " * 40)]
+    rows = [*ROWS, (100, sentences(100, 50)), (101, "unseen " * 40), (102, "noun1 unseen 3verbs other")]
     counts = Counter(token for _, text in ROWS for token in [*words_of(text), ""])
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))
     classes = {word.decode(): word_class for word, word_class in rows_of(model.vocabulary, "word", "class")}
 
     def expected(doc_id, text):
         tokens = [*words_of(text), ""]
-        histories = model.unit_classes[model.units.of(pa.array([t.encode() for t in ["", *tokens[:-1]]]))]
+        by_ending = model.unit_classes[model.units.of(pa.array([token.encode() for token in tokens]))]
+        histories = np.roll(list(map(classes.get, tokens, by_ending)), 1)
         base = sum(math.log10((counts[t] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for t in tokens)
         score = sum(
             model.log_weights[history, classes.get(token, -1)] + math.log10((counts[token] or 1) - class_lm.DISCOUNT)
@@ -85,6 +86,22 @@ def test_scores_equal_brute_force_whatever_the_head_holds(spark, model, tiny_pie
         assert_same_rows(class_lm.score(documents(spark, rows), model, head_words), [expected(*row) for row in rows])
 
 
+def test_rare_words_with_one_ending_predict_their_own_followers(spark):
+    rows = enumerate(["so sing song", "so bring box"] * 30 + ["so hum song", "so lift box", "song", "box"] * 60)
+    model = class_lm.train(documents(spark, rows), n_classes=6, n_units=12)
+    assert not {b"sing", b"bring"} & set(model.units.words.to_pylist())
+    asked = enumerate(["so sing song", "so sing box", "so bring song", "so bring box"])
+    scores = dict(rows_of(class_lm.score(documents(spark, asked), model, head_words=2), "doc_id", "score"))
+    assert scores[0] > scores[1] + 1 and scores[3] > scores[2] + 1
+
+
+def test_ties_the_head_and_texts_above_one_batch_do_not_change_the_model(spark, model, monkeypatch):
+    monkeypatch.setattr(class_lm, "_BYTES_AT_ONCE", 1000)
+    again = class_lm.train(documents(spark, ROWS[::-1], partitions=2), n_classes=6, n_units=40, head_words=3)
+    assert_same_rows(again.vocabulary, model.vocabulary)
+    assert np.allclose(again.log_weights, model.log_weights)
+
+
 def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, model):
     text = sentences(999, 100)
     shuffled = " ".join(random.Random(0).sample(text.split(), 300))
@@ -94,6 +111,6 @@ def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, model)
 
 
 def test_a_model_without_training_text_still_scores(spark):
-    model = class_lm.train(documents(spark, []), n_classes=2, n_units=4, steps=1)
+    model = class_lm.train(documents(spark, []), n_classes=2, n_units=4)
     assert class_lm.score(documents(spark, []), model).count() == 0
     assert_same_rows(class_lm.score(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0, 1.0)])
