@@ -67,7 +67,8 @@ def build_index(embeddings: DataFrame, scale: float = SCALE, widths: Sequence[in
     typed = embeddings.selectExpr("CAST(vec_id AS long)", "CAST(label AS string)", "CAST(embedding AS array<double>)")
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     summaries = "".join(f", means_{width} array<float>, deviations_{width} array<float>" for width in widths)
-    stored = typed.dropna().where(finite).mapInArrow(indexed, f"vec_id long, label string, vector array<int>{summaries}")
+    schema = f"vec_id long, label string, vector array<int>{summaries}"
+    stored = typed.dropna().where(finite).mapInArrow(indexed, schema)
     return SummaryIndex(materialize(stored, "segment-summaries"), widths)
 
 

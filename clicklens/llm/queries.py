@@ -114,7 +114,7 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
-    """With every hundredth embedding as an anchor, five positives for each and five hard negatives for each of those."""
+    """For every hundredth embedding, five positives, and five hard negatives for each of those."""
     return hard_negatives.mine(hard_negatives.build_index(embeddings), F.col("vec_id") % QUERY_ID_STEP == 0)
 
 
@@ -124,7 +124,7 @@ def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being toxic and the verdict, by a model that has not seen a fifth of the labels."""
+    """Every document's probability of being toxic, and the verdict. A fifth of the labels is left to measure on."""
     documents = tables.documents(spark, data_dir)
     model = toxicity.train(documents, tables.labels(spark, data_dir).where(~_held_out_of_toxicity_model()))
     held_out = _held_out_of_toxicity_model().alias("held_out")

@@ -124,7 +124,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached, moved = forms.where(F.isnotnull("form")).select("word", F.col("form").alias("root")), True
     while moved:
         jumped = skew_join(reached, reached.selectExpr("word AS root", "root AS further"), ["root"], "left")
-        jumped = jumped.select("word", F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("moved"))
+        jumped = jumped.selectExpr("word", "coalesce(further, root) AS root", "further IS NOT NULL AS moved")
         further, measured = materialize_measured(jumped, "roots", moved=F.count_if("moved"))
         release(reached)
         reached, moved = further, measured["moved"]

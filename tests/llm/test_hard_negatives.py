@@ -28,7 +28,8 @@ def brute_force(rows, step):
     triples = []
     for anchor, own, label in (row for row in usable if row[0] % step == 0):
         ranked = sorted((-sum(map(int.__mul__, own, vector)), vec_id, other) for vec_id, vector, other in usable)
-        for positive, positive_id in [(-key, one) for key, one, other in ranked if other == label and one != anchor][:5]:
+        alike = [(-key, one) for key, one, other in ranked if other == label and one != anchor]
+        for positive, positive_id in alike[:5]:
             others = [(-key, one) for key, one, other in ranked if other != label]
             hard = [(score, one) for score, one in others if 80 * positive <= 100 * score <= 100 * positive][:5]
             triples += [(anchor, positive_id, rank, one, positive, score) for rank, (score, one) in enumerate(hard, 1)]
@@ -86,5 +87,6 @@ def test_summaries_spare_most_exact_scores_where_neighbouring_components_agree()
     vectors = np.floor(draw.normal(0, 30, (1000, 16)).repeat(4, axis=1) + draw.normal(0, 10, (1000, 64)))
     fifth_best = np.sort(vectors[:50] @ vectors.T, axis=1)[:, -5]
     pairs = np.ones((50, 1000), bool)
-    scored, _, _ = summaries_of(vectors[:50]).scores_within(summaries_of(vectors), pairs, fifth_best, np.full(50, np.inf))
+    anchors = summaries_of(vectors[:50])
+    scored, _, _ = anchors.scores_within(summaries_of(vectors), pairs, fifth_best, np.full(50, np.inf))
     assert 50 * 5 <= len(scored) < pairs.size / 20
