@@ -1,21 +1,23 @@
 """Merging the small files that many deliveries leave in a stored table, without changing a row."""
 
 import itertools
-import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
+from clicklens.functions.literals import constant
 from clicklens.operators.joins import PIECE, scatter
 from clicklens.sources.folders import Usage
 from clicklens.sources.versioned import VersionedTable, partition_name
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# Merged files compress better than the small ones did, so a first pass can leave too many.
-_PASSES = 3
+
+class UnreachableFileSize(RuntimeError):
+    """Rewriting brings a partition no nearer to the target, as when a single row is larger. No row is harmed."""
 
 
 def is_well_sized(usage: Usage, target_bytes: int) -> bool:
@@ -27,7 +29,7 @@ def _per_partition(spark: SparkSession, figures: Mapping[str, Sequence[int]], *c
     """A row of numbers per ``partition``. Partitions are days, so the table is small."""
     rows = [{"partition": name, **dict(zip(columns, values, strict=True))} for name, values in figures.items()]
     fields = ", ".join(f"{column} bigint" for column in columns)
-    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<partition string, {fields}>>")
+    listed = constant(rows, f"array<struct<partition string, {fields}>>")
     return F.broadcast(spark.range(1).select(F.inline(listed)))
 
 
@@ -48,17 +50,21 @@ def compact_files(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES,
 
     The new files take the place of the old ones in one commit, so a reader sees every row once wherever
     this stops. The old files stay for the readers that still use them, until they are expired.
+
+    Merged files compress better than the small ones did, so one pass can leave too many. Passes go on until
+    every partition fits, and ``UnreachableFileSize`` is raised if one has stopped getting nearer.
     """
     if target_bytes < 1:
         raise ValueError(f"the target size must be positive, not {target_bytes}")
-    rewritten = set()
-    for _ in range(_PASSES):
-        unfit = {name: usage for name, usage in table.usage().items() if not is_well_sized(usage, target_bytes)}
-        if not unfit:
-            break
-        _rewrite(table, {name: max(1, round(usage.bytes / target_bytes)) for name, usage in unfit.items()}, order)
-        rewritten.update(unfit)
-    return rewritten
+    nearest: dict[str, float] = {}
+    while unfit := {name: usage for name, usage in table.usage().items() if not is_well_sized(usage, target_bytes)}:
+        distances = {name: abs(math.log(usage.bytes / usage.files / target_bytes)) for name, usage in unfit.items()}
+        hopeful = {name: distance for name, distance in distances.items() if distance < nearest.get(name, math.inf)}
+        if not hopeful:
+            raise UnreachableFileSize(f"files of {target_bytes} bytes are out of reach for {', '.join(sorted(unfit))}")
+        _rewrite(table, {name: max(1, round(unfit[name].bytes / target_bytes)) for name in hopeful}, order)
+        nearest |= hopeful
+    return set(nearest)
 
 
 def compact_hits(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

@@ -2,16 +2,18 @@
 
 Plain Parquet folders cannot be overwritten while they are read, and a job that stops half-way
 leaves them torn. Here a change only adds files, under ``data/write=<id>/<column>=<value>/``, and
-then publishes a small list of the folders that make up the table. Each change has a label, such
-as a delivery or a micro-batch, and a label is applied once. A table has one writer at a time.
+then publishes a small list of the parts that make up the table: whole folders, or the remaining
+files of a folder that has lost some. Each change has a label, such as a delivery or a micro-batch,
+and a label is applied once. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,9 @@ from clicklens.sources.tables import read_folders
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 INITIAL_LOAD = "initial"
 MAX_WRITES_PER_PARTITION = 100
+DATA_FILE = "data_file"
+
+_DELIVERIES = "deliveries-"
 
 
 @dataclass(frozen=True)
@@ -43,13 +48,40 @@ def partitions_in(rows: DataFrame, value: Column | str) -> set[str]:
     return {name or NULL_PARTITION for (name,) in names.collect()}
 
 
-class VersionedTable:
-    """``partition_by`` is a date or flag column. A small table can do without and has a single partition."""
+def _place_of(path: str) -> tuple[str, str]:
+    """The part and the partition of a folder or file below a table's data."""
+    write, partition, *name = path.split("/")
+    return "/".join([write.split("=", 1)[1], *name]), partition.split("=", 1)[1]
+
+
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]
+
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+def partition_of(file: str) -> str:
+    return _place_of(file)[1]
+
+
+class VersionedTable:
+    """``partition_by`` is a date or flag column. A small table can do without and has a single partition.
+
+    With ``sort_by``, each write is cut into files by ranges of those columns and sorted by them, so that a
+    filter on them skips most of it. ``write_options`` go to the Parquet writer.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        write_options: Mapping[str, str] | None = None,
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by or "part"
+        self._write_options, self._sort_by = dict(write_options or {}), tuple(sort_by)
         self._data = f"{path}/data"
         self._commits = Folder(spark, f"{path}/commits")
         self._staged: set[str] = set()
@@ -60,15 +92,16 @@ class VersionedTable:
         return {name.removesuffix(".json").split("-", 1)[1]: name for name in self._commits.names()}
 
     def _contents(self, version: int | None = None) -> dict[str, list[str]]:
-        """Partition to the ids of the writes that hold its rows, now or in an earlier version."""
+        """Partition to its parts, each ``<write id>`` or ``<write id>/<file name>``, now or in an earlier version."""
         names = self._commits.names()[:version]
         return json.loads(self._commits.read(names[-1]))["contents"] if names else {}
 
-    def _folder_name(self, write: str, partition: str) -> str:
-        return f"write={write}/{self.partition_by}={partition}"
+    def _path_of(self, part: str, partition: str) -> str:
+        write, slash, name = part.partition("/")
+        return f"write={write}/{self.partition_by}={partition}{slash}{name}"
 
-    def _scan(self, folders: list[tuple[str, str]]) -> DataFrame:
-        paths = [f"{self._data}/{self._folder_name(*folder)}" for folder in folders]
+    def _scan(self, places: Iterable[tuple[str, str]]) -> DataFrame:
+        paths = [f"{self._data}/{self._path_of(*place)}" for place in places]
         return read_folders(self.spark, paths, self.schema, basePath=self._data)
 
     def labels(self) -> list[str]:
@@ -89,7 +122,7 @@ class VersionedTable:
         data = Folder(self.spark, self._data)
 
         def of_partition(name: str, writes: list[str]) -> Usage:
-            parts = [data.usage(self._folder_name(write, name)) for write in writes]
+            parts = [data.usage(self._path_of(write, name)) for write in writes]
             return Usage(sum(part.files for part in parts), sum(part.bytes for part in parts))
 
         return {name: of_partition(name, writes) for name, writes in self._contents().items()}
@@ -103,13 +136,22 @@ class VersionedTable:
         wanted = {name: ids for name, ids in self._contents().items() if partitions is None or name in partitions}
         return self._scan([(write, partition) for partition, writes in wanted.items() for write in writes])
 
+    def files(self, partitions: Collection[str] | None = None) -> set[str]:
+        """The current data files, by their paths below the table's data."""
+        return {"/".join(path.split("/")[-3:]) for path in self.read(partitions).inputFiles()}
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the ``files``, each with its ``data_file``. No other file is opened."""
+        origin = F.substring_index("_metadata.file_path", "/", -3) if files else F.lit(None).cast("string")
+        return self._scan(map(_place_of, sorted(files))).withColumn(DATA_FILE, origin)
+
     def stored_schema(self) -> StructType:
         """The declared columns and any others in the current files, for a job that must copy rows whole."""
         contents = self._contents()
         if not contents:
             return self.schema
         partition, writes = next(iter(contents.items()))
-        found = self.spark.read.parquet(f"{self._data}/{self._folder_name(writes[0], partition)}").schema
+        found = self.spark.read.parquet(f"{self._data}/{self._path_of(writes[0], partition)}").schema
         return StructType([*self.schema, *(column for column in found if column.name not in self.schema.names)])
 
     def rows_of(self, write: Write) -> DataFrame:
@@ -119,80 +161,123 @@ class VersionedTable:
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema), *extra)
         return typed if self.partition_by in typed.columns else typed.withColumn(self.partition_by, F.lit("all"))
 
-    def _staged_write(self, write_id: str) -> Write:
-        self._staged.add(write_id)
-        names = Folder(self.spark, f"{self._data}/write={write_id}").names()
-        return Write(write_id, tuple(name.split("=", 1)[1] for name in names))
+    def _writer(self, rows: DataFrame, *folders: str) -> DataFrameWriter:
+        return rows.write.options(**self._write_options).partitionBy(*folders, self.partition_by)
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        if not self._sort_by:
+            return rows.hint("rebalance", self.partition_by)
+        order = [self.partition_by, *self._sort_by]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def _staged_writes(self, pattern: str) -> list[Write]:
+        """What a job has just written under the ids that fit ``pattern``, from a single listing."""
+        partitions = defaultdict(list)
+        for write_id, partition in map(_place_of, Folder(self.spark, self._data).matching(f"write={pattern}/*")):
+            partitions[write_id].append(partition)
+        self._staged.update(partitions)
+        return [Write(write_id, tuple(names)) for write_id, names in partitions.items()]
 
     def stage(self, rows: DataFrame, rebalance: bool = True) -> Write:
         """Write rows that readers will not see until ``publish``. Without ``rebalance``, tasks keep their rows."""
         write_id, typed = f"w{uuid.uuid4().hex}", self._typed(rows)
-        arranged = typed.hint("rebalance", self.partition_by) if rebalance else typed
-        arranged.write.partitionBy(self.partition_by).parquet(f"{self._data}/write={write_id}")
-        return self._staged_write(write_id)
+        self._writer(self._rebalanced(typed) if rebalance else typed).parquet(f"{self._data}/write={write_id}")
+        return next(iter(self._staged_writes(write_id)), Write(write_id, ()))
+
+    def _appended_deliveries(self) -> list[str]:
+        names = [name for label, name in self._commit_names().items() if label.startswith(_DELIVERIES)]
+        return [write.split("-")[1] for name in names for write in json.loads(self._commits.read(name))["writes"]]
 
     def append_deliveries(self, rows: DataFrame, delivery: str) -> None:
-        """Append the rows of each value of the column ``delivery`` once, in files and in a commit of their own.
+        """Append the rows of each value of the column ``delivery`` once, in files of their own.
 
-        One job writes them all. A delivery's label is the digest of its name, which may be any text.
+        One job writes them all and one commit publishes them. A delivery is known by the digest of its
+        name, which may be any text.
         """
-        prefix, label = f"w{uuid.uuid4().hex}-", F.sha2(F.to_json(F.array(delivery)), 256)
-        pending = self._typed(rows.where(~label.isin(self.labels())), F.concat(F.lit(prefix), label).alias("write"))
-        folders = ["write", self.partition_by]
-        pending.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(self._data)
-        for name in Folder(self.spark, self._data).names():
-            if (write_id := name.removeprefix("write=")).startswith(prefix):
-                self.publish(self._staged_write(write_id), write_id.removeprefix(prefix))
-
-    def publish(self, write: Write, label: str, replacing: Collection[str] = ()) -> None:
-        """In one step, drop the partitions in ``replacing`` and add the staged rows."""
+        job, digest = f"w{uuid.uuid4().hex}", F.sha2(F.to_json(F.array(delivery)), 256)
+        new = rows.where(~digest.isin(self.labels() + self._appended_deliveries()))
+        pending = self._typed(new, F.concat(F.lit(f"{job}-"), digest).alias("write"))
+        self._writer(pending.hint("rebalance", "write", self.partition_by), "write").mode("append").parquet(self._data)
+        if writes := self._staged_writes(f"{job}-*"):
+            self.publish(writes, f"{_DELIVERIES}{job}")
+
+    def _without_files(self, contents: dict[str, list[str]], files: Collection[str]) -> dict[str, list[str]]:
+        dropped, data = set(map(_place_of, files)), Folder(self.spark, self._data)
+        thinned = {(_write_of(part), partition) for part, partition in dropped}
+
+        def remains(part: str, partition: str) -> list[str]:
+            places = [(part, partition)]
+            if (part, partition) in thinned:
+                places = map(_place_of, data.matching(f"{self._path_of(part, partition)}/*"))
+            return [place[0] for place in places if place not in dropped]
+
+        left = {name: [rest for part in parts for rest in remains(part, name)] for name, parts in contents.items()}
+        return {name: parts for name, parts in left.items() if parts}
+
+    def publish(
+        self,
+        staged: Write | Sequence[Write],
+        label: str,
+        replacing: Collection[str] = (),
+        dropping: Collection[str] = (),
+    ) -> None:
+        """In one step, drop the partitions in ``replacing`` and the files in ``dropping``, and add the staged rows."""
         if not label or "/" in label or ":" in label:
             raise ValueError(f"a label must be usable as a file name, not {label!r}")
-        contents = {name: writes for name, writes in self._contents().items() if name not in replacing}
-        for partition in write.partitions:
-            contents.setdefault(partition, []).append(write.id)
-        commit = {"write": write.id, "partitions": write.partitions, "contents": contents}
-        self._commits.publish(f"{len(self.labels()):010d}-{label}.json", json.dumps(commit))
-        self._published.add(write)
-
-    def commit(self, rows: DataFrame, label: str, replacing: Collection[str] = ()) -> Write:
+        writes = [staged] if isinstance(staged, Write) else staged
+        contents = {name: parts for name, parts in self._contents().items() if name not in replacing}
+        if dropping:
+            contents = self._without_files(contents, dropping)
+        for write in writes:
+            for partition in write.partitions:
+                contents.setdefault(partition, []).append(write.id)
+        first, ids = writes[0], [write.id for write in writes]
+        commit = {"write": first.id, "partitions": first.partitions, "writes": ids, "contents": contents}
+        self._commits.publish(f"{self.version():010d}-{label}.json", json.dumps(commit))
+        self._published.update(writes)
+
+    def commit(
+        self, rows: DataFrame, label: str, replacing: Collection[str] = (), dropping: Collection[str] = ()
+    ) -> Write:
         """Stage and publish ``rows``, unless the label has been applied. Returns the label's write."""
         if label in self.labels():
             return self.written_by(label)
         write = self.stage(rows)
-        self.publish(write, label, replacing)
+        self.publish(write, label, replacing, dropping)
         return write
 
     def replace(self, rows: DataFrame, label: str) -> Write:
         """Commit ``rows`` as the whole table."""
         return self.commit(rows, label, replacing=self._contents())
 
+    def fragmented(self) -> set[str]:
+        """The partitions that many small appends have split up."""
+        writes = {name: set(map(_write_of, parts)) for name, parts in self._contents().items()}
+        return {name for name, ids in writes.items() if len(ids) > MAX_WRITES_PER_PARTITION}
+
     def compact(self, label: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the partitions that many small appends have split up, with their rows passed through ``merge``."""
-        fragmented = [name for name, writes in self._contents().items() if len(writes) > MAX_WRITES_PER_PARTITION]
-        if fragmented:
+        """Rewrite the ``fragmented`` partitions, with their rows passed through ``merge``."""
+        if fragmented := self.fragmented():
             self.commit(merge(self.read(fragmented)), label, replacing=fragmented)
 
+    def _unused(self, folders: Iterable[str]) -> list[str]:
+        """Those of the ``folders`` that hold no current row, and the dropped files of the others."""
+        data = Folder(self.spark, self._data)
+        current = {(part, partition) for partition, parts in self._contents().items() for part in parts}
+        thinned = {(_write_of(part), partition) for part, partition in current} - current
+        paths = (data.matching(f"{folder}/*") if _place_of(folder) in thinned else [folder] for folder in folders)
+        return [path for of_folder in paths for path in of_folder if _place_of(path) not in current]
+
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced partitions and abandoned writes, for a retention job to remove."""
-        contents = self._contents()
-        return [
-            f"{self._data}/{write}/{partition}"
-            for write in Folder(self.spark, self._data).names()
-            for partition in Folder(self.spark, f"{self._data}/{write}").names()
-            if write.split("=", 1)[1] not in contents.get(partition.split("=", 1)[1], ())
-        ]
+        """Replaced folders and files, and the folders of abandoned writes, for a retention job to remove."""
+        return [f"{self._data}/{path}" for path in self._unused(Folder(self.spark, self._data).matching("write=*/*"))]
 
     def expire(self) -> int:
-        """Remove the replaced folders that this object itself wrote, and return how many there were.
+        """Remove the replaced folders and files that this object itself wrote, and return how many there were.
 
         Call it when no reader uses an older version any more. Live and merely staged folders stay, and so
         does whatever another run wrote: ``superseded_folders`` lists that for a retention job.
         """
-        contents, data = self._contents(), Folder(self.spark, self._data)
-        own = [(write.id, name) for write in self._published if write.id in self._staged for name in write.partitions]
-        replaced = [self._folder_name(write, name) for write, name in own if write not in contents.get(name, ())]
-        present = [name for name in replaced if data.has(name)]
-        for name in present:
-            Folder(self.spark, f"{self._data}/{name}").remove()
-        return len(present)
+        own = (write for write in self._published if write.id in self._staged)
+        unused = self._unused(self._path_of(write.id, name) for write in own for name in write.partitions)
+        return sum(map(Folder(self.spark, self._data).remove, unused))

@@ -7,7 +7,7 @@ import pytest
 
 from clicklens import cli
 from clicklens.ingest import definitions, queries
-from clicklens.ingest.compaction import compact_files, is_well_sized
+from clicklens.ingest.compaction import UnreachableFileSize, compact_files, is_well_sized
 from clicklens.ingest.hit_store import HitStore
 from clicklens.sources import schemas
 from clicklens.sources.versioned import NULL_PARTITION, VersionedTable
@@ -42,7 +42,8 @@ def test_the_compacted_store_holds_every_stored_and_delivered_row(spark, data_di
 
 def test_each_delivery_is_appended_once_in_files_of_its_own(spark, tmp_path):
     notes = open_table(spark, tmp_path)
-    with stop_before_commit(2), pytest.raises(Stopped):
+    notes.append_deliveries(frame(spark, NOTES, ROWS).where("note = 'a'"), "note")
+    with stop_before_commit(1), pytest.raises(Stopped):
         notes.append_deliveries(frame(spark, NOTES, ROWS), "note")
     for _ in range(2):
         notes.append_deliveries(frame(spark, NOTES, ROWS), "note")
@@ -51,6 +52,13 @@ def test_each_delivery_is_appended_once_in_files_of_its_own(spark, tmp_path):
     assert files == {str(day(0)): 2, NULL_PARTITION: 2, str(day(1)): 1}
 
 
+def test_any_number_of_deliveries_make_one_commit(spark, tmp_path):
+    notes, rows = open_table(spark, tmp_path), [(number, day(), f"file {number}") for number in range(200)]
+    for _ in range(2):
+        notes.append_deliveries(frame(spark, NOTES, rows), "note")
+    assert notes.version() == 1 and notes.usage()[str(day())].files == 200
+
+
 def test_only_unfit_partitions_are_rewritten_and_a_stop_changes_no_row(table):
     untouched = table.read([str(day(1))]).inputFiles()
     with stop_before_commit(1), pytest.raises(Stopped):
@@ -72,6 +80,12 @@ def test_an_oversized_partition_is_split(spark, tmp_path):
     assert_same_rows(notes.read(), rows)
 
 
+def test_a_target_out_of_reach_is_an_error_that_costs_no_row(table):
+    with pytest.raises(UnreachableFileSize, match=NULL_PARTITION):
+        compact_files(table, target_bytes=200)
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_expiry_frees_only_replaced_files_of_its_own_run(spark, table, tmp_path):
     compact_files(table)
     staged = table.stage(frame(spark, NOTES, [(5, day(2), "c")]))
