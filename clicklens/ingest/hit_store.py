@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clicklens.ingest.loads import quarantine_rows
+from clicklens.operators.id_index import IdIndex
 from clicklens.quality.cleaning import dedupe_hits
 from clicklens.sources import tsv
 from clicklens.sources.outputs import write_output
 from clicklens.sources.schemas import HITS, schema_of
-from clicklens.sources.scratch import materialize, release
-from clicklens.sources.versioned import INITIAL_LOAD, VersionedTable, partitions_in
+from clicklens.sources.scratch import materialize, temporary_copies
+from clicklens.sources.versioned import INITIAL_LOAD, VersionedTable
 
 
 class HitStore:
@@ -25,6 +26,7 @@ class HitStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self.table = VersionedTable(spark, f"{folder}/hits", schema_of(*HITS, origin=StringType()), "event_date")
+        self.index = IdIndex(self.table, f"{folder}/hit_index", "watch_id")
 
     def _with_id(self, hits: DataFrame, label: str) -> DataFrame:
         write_output(hits.where(F.isnull("watch_id")), f"{self._folder}/without_id/{label}")
@@ -35,26 +37,23 @@ class HitStore:
         if INITIAL_LOAD not in self.table.labels():
             firsts = dedupe_hits(self._with_id(hits, INITIAL_LOAD))
             self.table.commit(firsts.withColumn("origin", F.lit("stored")), INITIAL_LOAD)
+        self.index.refresh()
 
     def merge(self, lines: DataFrame, delivery: str, order: Sequence[str] = ("line_id",)) -> None:
         """Upsert a delivery once. A delivered row beats the stored one, and the last line by ``order`` wins.
 
-        A corrected hit may have moved to another day, so the ids of all days are searched, but only
-        the days that lose a row are rewritten.
+        A corrected hit may have moved to another day, so its stored row could be anywhere. The index tells
+        which files may hold a delivered id. No others are opened, and only those that lose a row are rewritten.
         """
-        if delivery in self.table.labels():
-            return
-        write_output(quarantine_rows(lines, tsv.HIT_FILES), f"{self._folder}/quarantine/{delivery}")
-        accepted = materialize(tsv.accepted(lines.select(*order, "line"), tsv.HIT_FILES), "accepted")
-        last = F.max_by(F.struct(*HITS.names), F.struct(*order)).alias("hit")
-        delivered = self._with_id(accepted, delivery).groupBy("watch_id").agg(last).select("hit.*")
-
-        stored = self.table.read().select("watch_id", F.col("event_date").alias("stored_date"), "origin")
-        matched = materialize(delivered.join(stored, "watch_id", "left"), "matched")
-        superseding = matched.where(F.isnotnull("origin"))
-        days = partitions_in(superseding, "stored_date")
-        kept = self.table.read(days).join(superseding, "watch_id", "left_anti")
-        origin = F.when(F.isnull("origin"), "inserted").otherwise("updated")
-        self.table.commit(kept.unionByName(matched.select(*HITS.names, origin.alias("origin"))), delivery, days)
-        self.table.compact(f"{delivery}-compacted")
-        release(accepted, matched)
+        if delivery not in self.table.labels():
+            write_output(quarantine_rows(lines, tsv.HIT_FILES), f"{self._folder}/quarantine/{delivery}")
+            with temporary_copies():
+                accepted = materialize(tsv.accepted(lines.select(*order, "line"), tsv.HIT_FILES), "accepted")
+                hits = self._with_id(accepted, delivery)
+                stored = self.index.holders(hits)
+                last = F.max_by(F.struct(*HITS.names), F.struct(*order)).alias("hit")
+                delivered = hits.groupBy("watch_id").agg(last).join(stored, "watch_id", "left")
+                origin = F.when(F.isnull("stored_rows"), "inserted").otherwise("updated")
+                self.index.replace(stored, delivered.select("hit.*", origin.alias("origin")), delivery)
+            self.table.compact(f"{delivery}-compacted")
+        self.index.refresh()

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from clicklens.ingest.loads import quarantine_rows
-from clicklens.operators.joins import skew_join
+from clicklens.operators.id_index import IdIndex
 from clicklens.quality.cleaning import VISIT_STATE, current_visits, net_visit_states
 from clicklens.sources import tsv
 from clicklens.sources.outputs import write_output
 from clicklens.sources.schemas import VISITS, schema_of
-from clicklens.sources.versioned import VersionedTable, partitions_in
+from clicklens.sources.scratch import temporary_copies
+from clicklens.sources.versioned import VersionedTable
 
 _STATE_FIELDS = [VISITS[name] for name in VISIT_STATE]
 
@@ -20,7 +21,8 @@ class VisitStore:
 
     A cancellation may come before its state or uncover an older one, so the current rows alone are
     not enough. The net sign of every state is appended to a second table, from which the visits
-    that a change touches are worked out again.
+    that a change touches are worked out again. The rows of a visit may lie in any days, so both tables
+    have an index of their visit ids, and a change opens only the files that may hold its visits.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,6 +30,8 @@ class VisitStore:
         states, visits = schema_of(*_STATE_FIELDS, net=LongType()), schema_of(*_STATE_FIELDS, changed_by=StringType())
         self._states = VersionedTable(spark, f"{folder}/states", states, "start_date")
         self.table = VersionedTable(spark, f"{folder}/visits", visits, "start_date")
+        self._state_index = IdIndex(self._states, f"{folder}/state_index", "visit_id")
+        self.index = IdIndex(self.table, f"{folder}/visit_index", "visit_id")
 
     def apply(self, visits: DataFrame, label: str) -> None:
         """Insert, update and delete visits as the signed rows demand, once per label."""
@@ -35,15 +39,14 @@ class VisitStore:
         if self._states.labels() == [label]:
             self.table.commit(self._current(self._states.read(), label), label)
         elif label not in self.table.labels():
-            touched = self._states.rows_of(change).select("visit_id").distinct()
-            # The states of a visit may lie in any days. Only the ids are searched; only those days are read.
-            filed = self._states.read().select("visit_id", "start_date").distinct()
-            days = partitions_in(filed.join(touched, "visit_id", "left_semi"), "start_date")
-            history = skew_join(self._states.read(days), touched, ["visit_id"], "left_semi")
-            states = history.groupBy(*VISIT_STATE).agg(F.sum("net").alias("net"))
-            kept = self.table.read(days).join(touched, "visit_id", "left_anti")
-            self.table.commit(kept.unionByName(self._current(states, label)), label, replacing=days)
-            self._states.compact(f"{label}-compacted")
+            with temporary_copies():
+                touched = self._states.rows_of(change)
+                states = self._state_index.rows_with(touched).groupBy(*VISIT_STATE).agg(F.sum("net").alias("net"))
+                self.index.replace(self.index.holders(touched), self._current(states, label), label)
+            for table in (self._states, self.table):
+                table.compact(f"{label}-compacted")
+        for index in (self._state_index, self.index):
+            index.refresh()
 
     def apply_delivery(self, lines: DataFrame, delivery: str) -> None:
         """Apply the sound lines of a delivery once, and set the others aside in ``quarantine/<delivery>``."""

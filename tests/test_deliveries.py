@@ -172,11 +172,12 @@ def test_equal_names_in_two_folders_are_two_files(spark, tmp_path):
     "query, sql, commit_number",
     [
         (queries.merge_hit_delivery, definitions.MERGED_HITS, 2),
+        (queries.merge_hit_delivery, definitions.MERGED_HITS, 3),
         (queries.upsert_visit_delivery, definitions.UPSERTED_VISITS, 2),
-        (queries.upsert_visit_delivery, definitions.UPSERTED_VISITS, 4),
+        (queries.upsert_visit_delivery, definitions.UPSERTED_VISITS, 7),
         (queries.refresh_daily_traffic, definitions.REFRESHED_DAILY_TRAFFIC, 4),
     ],
-    ids=["hits", "initial visits", "delivered visits", "daily traffic"],
+    ids=["hit index", "hits", "initial visits", "delivered visits", "daily traffic"],
 )
 def test_a_stopped_delivery_can_be_run_again_and_again(spark, awkward_data, tmp_path, query, sql, commit_number):
     with stop_before_commit(commit_number), pytest.raises(Stopped):
