@@ -177,28 +177,40 @@ def _with_bit(rows: DataFrame, node: str) -> DataFrame:
     return rows.selectExpr("*", f"shiftright({node}, 6) AS word", f"shiftleft(1L, int({node} & 63)) AS bit")
 
 
+def _beyond_fronts(bitmaps: DataFrame, size: int, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """For each ``source`` the bitmaps of the nodes in its front, and the working table that they are read from.
+
+    They are first merged once for each distinct word of any front. So the children of a hub, or the nodes of
+    a dense layer, share that work instead of each meeting all the nodes that lie ahead of it.
+    """
+    by_source, by_pattern = [*scope, "source"], [*scope, "front_word", "pattern"]
+    fronts = bitmaps.where("front != 0").selectExpr(*by_source, "word AS front_word", "front AS pattern")
+    places = "explode(filter(sequence(0, 63), place -> getbit(pattern, place) = 1)) AS place"
+    members = fronts.select(*by_pattern).distinct().selectExpr("*", places)
+    members, count = _counted(members.selectExpr(*by_pattern, "64 * front_word + place AS source"), "members")
+    ahead = skew_join(members, bitmaps, by_source, hot=_hubs(members, count, by_source)).groupBy(*by_pattern, "word")
+    merged = ahead.agg(F.bit_or("bits").alias("bits"), F.bit_or("front").alias("front"))
+    return skew_join(fronts, merged, by_pattern, hot=_hubs(fronts, size, by_pattern)).select(*bitmaps.columns), members
+
+
 def _reachable_bitmaps(nodes: DataFrame, edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, int]:
     """For each ``source``, the ``bits`` of every ``word`` in which it reaches a node, itself included.
 
-    The bitmaps hold what lies less than a stride away, and the jumps lead exactly a stride away. Following
-    a jump doubles both. Nodes without a bitmap are not in the graph, so they pass nothing on.
+    The bits hold what lies less than a stride away, and those of the ``front`` what lies exactly a stride away.
+    Taking over the bitmaps of the front doubles the stride. What is no node has no bitmap, and passes nothing on.
     """
-    by_target, by_word = [*scope, "target"], [*scope, "source", "word"]
-    own = _with_bit(nodes, "node").select(*scope, "node", "word", "bit").toDF(*by_word, "bits")
-    reach, words = _counted(own, "reach")
-    jumps, size = _counted(edges.select(*scope, "source", "target"), "jumps")
-    while size:
-        hubs, replaced = _hubs(jumps, size, by_target), (reach, jumps)
-        beyond = skew_join(jumps, reach.withColumnRenamed("source", "target"), by_target, hot=hubs).drop("target")
-        merged = reach.unionByName(beyond).groupBy(*by_word).agg(F.bit_or("bits").alias("bits"))
-        reach, words = _counted(merged, "reach")
-
-        twice = skew_join(jumps, jumps.toDF(*by_target, "further"), by_target, hot=hubs)
-        landings = _with_bit(twice.select(*scope, "source", F.col("further").alias("target")).distinct(), "target")
-        unreached = landings.join(reach, by_word, "left").where("coalesce(bits, 0) & bit = 0")
-        jumps, size = _counted(unreached.select(*scope, "source", "target"), "jumps")
-        release(*replaced)
-    return reach, words
+    by_word = [*scope, "source", "word"]
+    own = _with_bit(nodes, "node").selectExpr(*scope, "node AS source", "word", "bit AS bits", "0L AS front")
+    parts = own.unionByName(_with_bit(edges, "target").selectExpr(*by_word, "0L AS bits", "bit AS front"))
+    merged, spent = (F.expr("bit_or(bits) AS bits"), F.expr("bit_or(front) & ~bit_or(bits) AS front")), ()
+    while True:
+        words = parts.groupBy(*by_word).agg(*merged).where("bits | front != 0")
+        bitmaps, measured = materialize_measured(words, "reach", words=row_count(), open=F.expr("count_if(front != 0)"))
+        release(*spent)
+        if not measured["open"]:
+            return bitmaps.drop("front"), measured["words"]
+        beyond, members = _beyond_fronts(bitmaps, measured["words"], scope)
+        parts, spent = bitmaps.withColumn("front", F.lit(0)).unionByName(beyond), (bitmaps, members)
 
 
 def reachable_totals(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
