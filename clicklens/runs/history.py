@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from clicklens.functions.aggregates import row_count, total
 from clicklens.functions.times import utc_day
-from clicklens.operators.joins import measured_join
+from clicklens.operators.joins import join_null_safe, measured_join
 from clicklens.operators.merge import upsert
 from clicklens.sources import event_logs, text
 from clicklens.sources.outputs import new_version
@@ -83,6 +83,18 @@ def _rows_of_files(parsed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _without_doubles(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``new`` rows, less those of a compacted file that are already among the rows of a file that it replaces."""
+    content = [name for name in new.columns if name not in ("file_path", "line_id")]
+    is_compacted = event_logs.is_compacted("file_path")
+    place = 2 * event_logs.roll_of("file_path") + is_compacted.cast("long")
+    compacted = new.where(is_compacted & F.isnotnull("app"))
+    of_same_runs = measured_join(new.unionByName(stored), compacted.select("app").distinct(), ["app"], "left_semi")
+    firsts = of_same_runs.groupBy(*content).agg(F.min(place).alias("first_place"))
+    unseen = join_null_safe(compacted, firsts, content).where(place == F.col("first_place")).drop("first_place")
+    return new.where(~is_compacted | F.isnull("app")).unionByName(unseen)
+
+
 def _first(kind: str) -> Column:
     """The first of a group's milestones of one kind; null without any."""
     milestone = F.struct("line_id", "name", "user_name", "outcome", "start_ms", "end_ms")
@@ -143,7 +155,7 @@ class RunHistory:
 
     Where a start or an end was logged twice, the first line counts; every line of a task counts. A line
     that is not a whole JSON object, or lies in no application's folder, goes to ``skipped_lines``. The rows
-    of expired log files stay, so the ``.compact`` files that replace them are ignored.
+    of expired log files stay, and a ``.compact`` file that replaces them adds only the events that they lack.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -164,7 +176,7 @@ class RunHistory:
         """The current rows of one of the ``TABLES``. No log is read."""
         return self._read(name, self._ledger.read())
 
-    def _load_files(self, entries: DataFrame, lines: DataFrame) -> None:
+    def _load_files(self, entries: DataFrame, lines: DataFrame, any_compacted: bool) -> None:
         """Store the ``lines`` of the files in ``entries``, and sum their runs up again from all stored rows."""
         with new_version(self._spark, self._loads) as folder:
             load = folder.rpartition("/")[2]
@@ -174,11 +186,13 @@ class RunHistory:
                 return write_parquet(rows.select(*columns, F.lit(load).alias("load")), f"{folder}/{name}").drop("load")
 
             parsed = materialize(event_logs.events_and_skipped(lines, _EVENT_FIELDS), "events")
-            stored = {name: write(name, rows) for name, rows in _rows_of_files(parsed).items()}
-
             earlier = self._ledger.read().join(entries, "app", "left_semi").join(entries, "file_path", "left_anti")
-            if not earlier.isEmpty():
-                stored = {name: rows.unionByName(self._read(name, earlier)) for name, rows in stored.items()}
+            any_earlier, stored = not earlier.isEmpty(), {}
+            for name, rows in _rows_of_files(parsed).items():
+                new = rows.select(*StructType.fromDDL(TABLES[name]).names)
+                before = self._read(name, earlier) if any_earlier else new.limit(0)
+                stored[name] = write(name, _without_doubles(new, before) if any_compacted else new).unionByName(before)
+
             milestones = stored["milestones"]
             stored["jobs"] = write("jobs", _jobs(milestones))
             stored["stage_attempts"] = write("stage_attempts", _stage_attempts(milestones, stored["task_attempts"]))
@@ -188,16 +202,18 @@ class RunHistory:
     def load(self, logs: str, count: int = FILES_PER_LOAD) -> int:
         """Read the new and changed files under ``logs``, ``count`` at a time, and return how many there were."""
         # Listed before the lines, so a file that grows in between looks changed the next time.
-        listing = text.file_states(self._spark, logs).where(~F.col("file_path").endswith(".compact"))
+        listing, is_compacted = text.file_states(self._spark, logs), event_logs.is_compacted("file_path")
         listing = listing.withColumns({"app": event_logs.app_of("file_path"), "day": utc_day("modified")})
         loaded = 0
         while True:
             with temporary_copies():
                 changed = listing.join(self._ledger.read(), _FILE_STATE, "left_anti")
-                entries = materialize(changed.orderBy("file_path").limit(count), "entries")
-                paths = [path for (path,) in entries.select("file_path").collect()]
+                # Compacted files come last, so that they meet the rows of all the files that they replace.
+                entries = materialize(changed.orderBy(is_compacted, "file_path").limit(count), "entries")
+                paths = dict(entries.select("file_path", is_compacted).collect())
                 if paths:
-                    self._load_files(entries, event_logs.read_log_folders(self._spark, logs, only=paths))
+                    lines = event_logs.read_log_folders(self._spark, logs, only=paths)
+                    self._load_files(entries, lines, any_compacted=any(paths.values()))
             loaded += len(paths)
             if len(paths) < count:
                 return loaded

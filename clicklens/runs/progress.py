@@ -1,6 +1,6 @@
 """The progress of applications that are still writing their event logs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, TimestampType
 
@@ -54,7 +54,8 @@ class LogFollower:
     A file stream reads a file once and would miss what is appended later. This job keeps one row of
     figures per file, and replaces it whenever the file's size or time has changed. So a line that was
     cut off counts once it is whole, a stop loses and doubles nothing, and rolled files are not opened
-    again. The figures of expired files stay, so the ``.compact`` files that replace them are ignored.
+    again. The figures of expired files stay. A ``.compact`` file has a part of the events of the files that
+    it replaces, so each of its figures counts in place of theirs only where they were missed and it is greater.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -75,7 +76,7 @@ class LogFollower:
     def poll(self, logs: str, count: int = FILES_PER_UPDATE) -> int:
         """Read the new and changed files under ``logs``, ``count`` at a time, and return how many there were."""
         # Listed before the lines, so a file that grows in between looks changed the next time.
-        listing = text.file_states(self._spark, logs).where(~F.col("file_path").endswith(".compact"))
+        listing = text.file_states(self._spark, logs)
         lines = text.read_lines(self._spark, logs)
         updates = [self._update(listing, lines, count)]
         while updates[-1] == count:
@@ -85,8 +86,14 @@ class LogFollower:
     def result(self) -> DataFrame:
         """One row per application, as of the last poll."""
         files = self._files.read().where(F.isnotnull("app"))
-        return files.groupBy("app").agg(
-            *(F.sum(name).alias(name) for name in _COUNTS),
+        is_compacted = event_logs.is_compacted("file_path")
+        newest_first = Window.partitionBy("app").orderBy(event_logs.roll_of("file_path").desc(), F.desc("file_path"))
+        newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+        rolled_since = {name: F.sum(F.when(~is_compacted, F.col(name))).over(newer) for name in _COUNTS}
+        from_here_on = {name: F.col(name) + F.coalesce(since, F.lit(0)) for name, since in rolled_since.items()}
+        apps = files.withColumns(from_here_on).groupBy("app")
+        return apps.agg(
+            *(F.max(name).alias(name) for name in _COUNTS),
             F.max("max_task_ms").alias("max_task_ms"),
             F.bool_or("finished").alias("finished"),
         )

@@ -59,10 +59,20 @@ _APPLICATION_FIELDS = """
 """
 
 
+def roll_of(file: str) -> Column:
+    """The number of a rolling file. A compacted one has that of the last file that it replaces."""
+    number = F.regexp_extract(F.substring_index(file, "/", -1), "[0-9]+", 0).try_cast("long")
+    return F.coalesce(number, F.lit(0))
+
+
+def is_compacted(file: str) -> Column:
+    """Whether a file is what the History Server has kept of all rolls up to its own: the events still in use."""
+    return F.col(file).endswith(".compact")
+
+
 def read_log_folders(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """The log lines of the ``eventlog_v2_<app>/events_<n>_<app>`` files under ``path``, ordered by ``n``."""
-    roll = F.regexp_extract(F.substring_index("file_name", "/", -1), "[0-9]+", 0).try_cast("long")
-    line_id = F.shiftleft(F.coalesce(roll, F.lit(0)), _OFFSET_BITS) + F.col("line_id")
+    line_id = F.shiftleft(roll_of("file_name"), _OFFSET_BITS) + F.col("line_id")
     return read_lines(spark, path, only).select(line_id.alias("line_id"), "file_path", "line")
 
 
@@ -205,12 +215,27 @@ def cached_block_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def _runs(found: DataFrame, *extra: Column) -> DataFrame:
-    def first_of(kind: str, *columns: str) -> Column:
-        return F.min(F.when(F.col("kind") == kind, F.struct("line_id", *columns)))
+def _first_of(kind: str, *columns: Column | str) -> Column:
+    return F.min(F.when(F.col("kind") == kind, F.struct("line_id", *columns)))
+
 
-    start, end = first_of("ApplicationStart", "Timestamp", "App Name"), first_of("ApplicationEnd", "Timestamp")
-    settings = first_of("EnvironmentUpdate", "Spark Properties")["Spark Properties"]
+def run_settings(lines: DataFrame) -> DataFrame:
+    """Per application its ``app_name``, ``start_ms`` and all ``settings`` as keys and values, null if never logged."""
+    fields = "`App Name` string, Timestamp bigint, `Spark Properties` map<string, string>"
+    entries = F.filter(F.map_entries("Spark Properties"), lambda entry: entry["value"].isNotNull())
+    update = _first_of("EnvironmentUpdate", F.coalesce(entries, F.array()).alias("entries"))
+    start = _first_of("ApplicationStart", "Timestamp", "App Name")
+    runs = events(lines, fields, "ApplicationStart", "EnvironmentUpdate").groupBy("app")
+    return runs.agg(
+        start["App Name"].alias("app_name"),
+        start["Timestamp"].alias("start_ms"),
+        update["entries"].alias("settings"),
+    )
+
+
+def _runs(found: DataFrame, *extra: Column) -> DataFrame:
+    start, end = _first_of("ApplicationStart", "Timestamp", "App Name"), _first_of("ApplicationEnd", "Timestamp")
+    settings = _first_of("EnvironmentUpdate", "Spark Properties")["Spark Properties"]
     return found.groupBy("app").agg(
         start["App Name"].alias("app_name"),
         start["Timestamp"].alias("start_ms"),

@@ -1,11 +1,13 @@
 """Histories of runs, stages and visitors, with answers worked out by hand. All lines and hits are made up."""
 
+import itertools
 import os
 import random
 
 import pytest
 
 from clicklens import cli
+from clicklens.operators import graphs
 from clicklens.operators.graphs import reachable_totals
 from clicklens.runs.history import RunHistory
 from clicklens.runs.lineage import stage_lineage
@@ -75,6 +77,24 @@ def test_a_log_that_grows_rolls_and_expires_is_counted_once(spark, tmp_path):
     assert cli.execute(spark, cli.parse(command)) == 0 and history.load(str(logs)) == 0
 
 
+def test_a_compacted_log_adds_only_what_was_not_loaded_before(spark, tmp_path):
+    logs, history = tmp_path / "logs", RunHistory(spark, str(tmp_path / "history"))
+    opening = event("ApplicationStart", {"App Name": "nightly", "Timestamp": START_MS})
+    rolls = [[opening, task(0, 1), task(1, 10), task(1, 10)], [task(1, 100)], [task(2, 1000)]]
+    # Run a is first seen after its compaction, b with one of the two replaced files, and c with both.
+    seen = [write_log(logs, app, roll, "\n".join(rolls[roll - 1])) for app, roll in (("b", 1), ("c", 1), ("c", 2))]
+    history.load(str(logs))
+
+    for path in seen:
+        path.write_text("")
+    for app in "abc":
+        latest = write_log(logs, app, 3, *rolls[2])
+        latest.with_name(f"events_2_{app}.compact").write_text("\n".join([opening, *rolls[0][2:], *rolls[1]]))
+    assert history.load(str(logs), count=4) == 6
+    expected = [("a", "nightly", 4, 1120), ("b", "nightly", 5, 1121), ("c", "nightly", 5, 1121)]
+    assert_same_rows(rows_of(history.table(), "app", "app_name", "tasks", "input_bytes"), expected)
+
+
 def test_an_input_reached_by_two_ways_counts_once(spark):
     diamond = [announce({0: [3], 2: [0], 3: [0, 1]}), announce({70: [2, 3, 70]})]
     work = [task(0, 100, 50), task(0, 900, reason="TaskKilled"), task(1, 5), task(3, 20), task(70, 0, 360)]
@@ -99,6 +119,25 @@ def test_totals_over_a_deep_graph_with_a_hub_match_brute_force(spark, tiny_piece
     assert_same_rows(totals, [(node, len(own) - 1, sum(other % 5 for other in own)) for node, own in reached.items()])
 
 
+@pytest.mark.parametrize("layers", [(2, 500, 1, 500), (128,) * 5], ids=["hub", "dense layers"])
+def test_no_table_has_a_row_for_each_pair_of_nodes(spark, monkeypatch, layers):
+    written, materialize = [], graphs.materialize_measured
+
+    def counting(*arguments, **measures):
+        table, measured = materialize(*arguments, **measures)
+        written.append(table.count())
+        return table, measured
+
+    monkeypatch.setattr(graphs, "materialize_measured", counting)
+    starts = list(itertools.accumulate(layers, initial=0))
+    members = [range(start, end) for start, end in itertools.pairwise(starts)]
+    pairs = [pair for earlier, later in itertools.pairwise(members) for pair in itertools.product(later, earlier)]
+    nodes = frame(spark, "node long, weight long", [(node, 1) for node in range(starts[-1])])
+    totals = reachable_totals(nodes, frame(spark, "source long, target long", pairs))
+    assert_same_rows(totals, [(node, layer.start, layer.start + 1) for layer in members for node in layer])
+    assert max(written) < starts[-1] ** 2 / 64
+
+
 def test_a_large_task_does_not_make_its_executor_slow(spark):
     paced = [("1", 1_000, 1_000), ("2", 10, 10), ("3", 10, 30), ("3", 10, 50)]
     lines = [task(0, read, ms=ms, executor=executor) for executor, read, ms in paced]
