@@ -1,44 +1,73 @@
 """A table that is kept current by appending changes, so that an update costs what it changes."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
+from clicklens.operators.joins import measured_join
 from clicklens.sources.schemas import schema_of
 from clicklens.sources.versioned import VersionedTable
 
 COPIES = "copies"
 
+_SHARD = "shard"
+_SHARDS = 2**16
+# Beyond this many shards, a filter would skip too few pages to pay for itself.
+_MAX_LISTED_SHARDS = 1_000
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
+
 
 class ChangeLog:
     """Rows of ``keys`` with ``amounts`` that add up; a row whose amounts are all 0 is absent.
 
     With the single default amount it is a set of rows: 1 inserts a row and -1 deletes it. Readers add
     up the changes, and a partition is netted out on disk once many of them have piled up.
+
+    If some of the keys are named as a row's ``owner``, the files are sorted by a hash of them. The rows of a few
+    owners are then found by reading a page or so of each write, however large their partitions are.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: StructType, partition_by: str, amounts: Sequence[str] = (COPIES,)
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: StructType,
+        partition_by: str,
+        amounts: Sequence[str] = (COPIES,),
+        owner: Sequence[str] = (),
     ):
-        self._keys, self._amounts = keys.names, list(amounts)
-        self.table = VersionedTable(spark, path, schema_of(*keys, **dict.fromkeys(amounts, LongType())), partition_by)
+        self._keys, self._amounts, self._owner = keys.names, list(amounts), list(owner)
+        typed = (F.col(name).cast(keys[name].dataType) for name in owner)
+        self._shard = {_SHARD: F.pmod(F.hash(*typed), F.lit(_SHARDS))} if owner else {}
+        schema = schema_of(*keys, **dict.fromkeys(amounts, LongType()), **dict.fromkeys(self._shard, IntegerType()))
+        self.table = VersionedTable(spark, path, schema, partition_by, _SMALL_PAGES if owner else {}, list(self._shard))
 
     def _netted(self, changes: DataFrame) -> DataFrame:
         sums = changes.groupBy(*self._keys).agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in self._amounts))
         return sums.where(" OR ".join(f"{name} != 0" for name in self._amounts))
 
-    def read(
-        self, partitions: Collection[str] | None = None, among: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The current rows. ``among`` picks rows by their keys before anything is shuffled."""
-        return self._netted(among(self.table.read(partitions)))
+    def _as_stored(self, changes: DataFrame) -> DataFrame:
+        return self._netted(changes).withColumns(self._shard)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows."""
+        return self._netted(self.table.read(partitions))
+
+    def read_of(self, owners: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the ``owners``, which are picked before anything is shuffled."""
+        rows, owners = self.table.read(partitions), owners.select(*self._owner).distinct()
+        shards = owners.select(self._shard[_SHARD]).distinct().limit(_MAX_LISTED_SHARDS + 1).collect()
+        if len(shards) <= _MAX_LISTED_SHARDS:
+            # Rows that were written before the log had an owner have no shard.
+            rows = rows.where(F.col(_SHARD).isin([shard for (shard,) in shards]) | F.isnull(_SHARD))
+        return self._netted(measured_join(rows, owners, self._owner, "left_semi"))
 
     def add(self, changes: DataFrame, label: str) -> None:
         """Append the net of ``changes``, once per label."""
-        self.table.commit(self._netted(changes), label)
-        self.table.compact(f"{label}-compacted", self._netted)
+        self.table.commit(self._as_stored(changes), label)
+        self.table.compact(f"{label}-compacted", self._as_stored)
 
     def replace(self, old: DataFrame, new: DataFrame, label: str) -> None:
         """Delete the ``old`` rows and insert the ``new`` ones; those in both are not written."""

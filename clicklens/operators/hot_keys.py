@@ -22,6 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_pieces(spark: SparkSession) -> int:
+    """Into how many pieces a key is cut at most: enough to spread it evenly over the shuffle partitions."""
+    return _PIECES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark)
+
+
 def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
@@ -63,7 +68,7 @@ class HotKeys:
 
     @classmethod
     def _above(cls, sizes: DataFrame, least: int, fan_out: int = 1) -> "HotKeys":
-        most = _PIECES_PER_SHUFFLE_PARTITION * shuffle_partitions(sizes.sparkSession)
+        most = most_pieces(sizes.sparkSession)
         whole_table = sizes.agg(F.lit(None).cast("long").alias("key"), F.sum("rows").alias("rows"))
         # No more than most * fan_out keys can each exceed that share of the rows, so the limit loses none.
         largest = sizes.unionByName(whole_table).where(F.col("rows") > least).orderBy(F.desc("rows"))

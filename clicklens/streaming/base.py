@@ -28,8 +28,8 @@ def text_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, ever. Each reading task's copies of a key become one before they meet the others."""
-    spread = stream.withColumn("_piece", F.spark_partition_id())
-    return spread.dropDuplicates([*keys, "_piece"]).drop("_piece").dropDuplicates(list(keys))
+    spread = stream.withColumn("_reader", F.spark_partition_id())
+    return spread.dropDuplicates([*keys, "_reader"]).drop("_reader").dropDuplicates(list(keys))
 
 
 class StreamJob(ABC):

@@ -6,7 +6,6 @@ from pyspark.sql.types import DateType, LongType, TimestampType
 
 from clicklens.functions.times import HOUR, micros_between, utc_day
 from clicklens.operators.change_log import COPIES, ChangeLog
-from clicklens.operators.joins import measured_join
 from clicklens.operators.sequences import merge_spans
 from clicklens.sources.schemas import USER_ON_SITE, schema_of
 from clicklens.sources.scratch import materialize
@@ -31,12 +30,12 @@ class Sessions(TableJob):
 
     A session is filed under the day of its start, except for the few that outlast six hours, which
     are kept together without a day. A new hit can therefore reach only those and the sessions of two
-    days. Of these only the sessions of the batch's visitors are merged, and only changes are written.
+    days. Of these only the sessions of the batch's visitors are read, and only changes are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._log = ChangeLog(spark, f"{folder}/sessions", _SESSIONS, "day")
+        self._log = ChangeLog(spark, f"{folder}/sessions", _SESSIONS, "day", owner=USER_ON_SITE)
         self.table = self._log.table
 
     def plan(self, hits: DataFrame) -> DataFrame:
@@ -49,9 +48,7 @@ class Sessions(TableJob):
         days.add(NULL_PARTITION)
 
         arrived = activity_spans(batch, F.count_if(F.col("good_event") == 1).alias("good_hits"))
-        visitors = batch.select(*USER_ON_SITE).distinct()
-        stored = self._log.read(days, among=lambda rows: measured_join(rows, visitors, USER_ON_SITE, "left_semi"))
-        stored = materialize(stored, "sessions")
+        stored = materialize(self._log.read_of(batch, days), "sessions")
         spans = stored.drop("day", COPIES).unionByName(arrived)
         merged = merge_spans(spans, USER_ON_SITE, SESSION_GAP, *(F.sum(n).alias(n) for n in ("hits", "good_hits")))
         day = F.when(micros_between("span_start", "span_end") <= _LONG_SESSION, utc_day("span_start"))

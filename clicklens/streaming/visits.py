@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, ShortType
 
 from clicklens.operators.change_log import COPIES, ChangeLog
-from clicklens.operators.joins import PIECE, measured_join, replicate
+from clicklens.operators.hot_keys import most_pieces
+from clicklens.operators.joins import PIECE
 from clicklens.quality.cleaning import VISIT_STATE, current_visits, net_visit_states
 from clicklens.sources.schemas import USER_ON_SITE, VISITS, schema_of
 from clicklens.sources.versioned import NULL_PARTITION, partitions_in
 from clicklens.streaming.base import TableJob, first_seen
 
 _STATE = schema_of(*(VISITS[name] for name in VISIT_STATE))
-_JOIN_PIECES = 4
 
 
 class VisitState(TableJob):
     """The current state of every visit. A batch inserts, updates and deletes only the visits that it changes.
 
     A cancellation may come before its state or uncover an older one, so the net sign of every state is
-    logged too. The state store knows on which days a visit has states, and only those are read.
+    logged too. The state store knows on which days a visit has states, and only its pages of those are read.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._states = ChangeLog(spark, f"{folder}/states", _STATE, "start_date", ["net"])
-        self._visits = ChangeLog(spark, f"{folder}/visits", _STATE, "start_date")
+        self._states = ChangeLog(spark, f"{folder}/states", _STATE, "start_date", ["net"], owner=["visit_id"])
+        self._visits = ChangeLog(spark, f"{folder}/visits", _STATE, "start_date", owner=["visit_id"])
         self.table = self._visits.table
 
     def plan(self, visits: DataFrame) -> DataFrame:
@@ -40,11 +40,7 @@ class VisitState(TableJob):
         self._states.add(net_visit_states(batch), label)
         touched = batch.where(F.isnotnull("days"))
         days = partitions_in(touched.select(F.explode("days").alias("day")), "day")
-
-        def of_touched_visits(rows: DataFrame) -> DataFrame:
-            return measured_join(rows, touched.select("visit_id"), ["visit_id"], "left_semi")
-
-        before, states = (log.read(days, among=of_touched_visits) for log in (self._visits, self._states))
+        before, states = (log.read_of(touched, days) for log in (self._visits, self._states))
         self._visits.replace(before, current_visits(states), label)
 
     def result(self) -> DataFrame:
@@ -56,6 +52,10 @@ class DailyVisitsByOs(TableJob):
 
     Joining the rows themselves would emit every pair of a busy visitor. So only new facts enter the
     join, where a visit meets a row per system, and only a visit's first match with a system is counted.
+
+    A visitor's day is cut into pieces by visit id, several for each shuffle partition, and its systems are
+    copied only to the pieces in use. So an ordinary visitor takes one or two, and one who turns hot at any
+    time spreads over the whole cluster without having to be known.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -68,10 +68,11 @@ class DailyVisitsByOs(TableJob):
         keys = ["day", *USER_ON_SITE]
         systems = hits.select(F.col("event_date").alias("day"), *USER_ON_SITE, "os").dropna(subset=keys)
         started = visits.select(F.col("start_date").alias("day"), *USER_ON_SITE, "visit_id").dropna()
-        systems = replicate(first_seen(systems, systems.columns), F.lit(_JOIN_PIECES))
-        piece = F.pmod(F.hash("visit_id"), F.lit(_JOIN_PIECES))
-        started = first_seen(started, started.columns).withColumn(PIECE, piece)
-        return started.join(systems, [*keys, PIECE]).select("day", "os", "visit_id").dropDuplicates()
+        started = started.withColumn(PIECE, F.pmod(F.xxhash64("visit_id"), F.lit(most_pieces(self.spark))))
+        in_use = first_seen(started.drop("visit_id"), [*keys, PIECE])
+        copied = first_seen(systems, systems.columns).join(in_use, keys)
+        matches = first_seen(started, [*keys, "visit_id"]).join(copied, [*keys, PIECE])
+        return matches.select("day", "os", "visit_id").dropDuplicates()
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._log.add(batch.withColumn("visit_count", F.lit(1)), label)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count, total
 from clicklens.functions.times import utc_hour_start
+from clicklens.operators.change_log import ChangeLog
 from clicklens.quality.cleaning import collapse_visits
 from clicklens.session import SQL_SETTINGS
 from clicklens.sources import event_logs, schemas, tables, tsv
@@ -167,6 +168,37 @@ def test_a_one_row_batch_on_rocksdb_costs_little_beside_a_long_history(spark, tm
     assert job.result().count() == batch_answer(*(inbox.table() for inbox in inboxes)).count()
 
 
+def test_the_rows_of_one_owner_cost_no_more_to_read_in_a_tenfold_day(spark, tmp_path):
+    def bytes_read() -> int:
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def cost_among(owners: int) -> int:
+        rows = spark.range(owners).select("id", F.xxhash64("id").alias("noise"), F.lit(day()).alias("day"))
+        log = ChangeLog(spark, str(tmp_path / str(owners)), rows.schema, "day", owner=["id"])
+        log.add(rows.withColumn("copies", F.lit(1)), "first")
+        before = bytes_read()
+        assert rows_of(log.read_of(spark.range(7, 8)), "id") == [(7,)]
+        return bytes_read() - before
+
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        assert cost_among(300_000) < 3 * cost_among(30_000)
+
+
+def test_a_hot_visitor_spreads_over_all_state_partitions(spark, tmp_path):
+    hits, visits = Inbox(spark, tmp_path, "web_hits"), Inbox(spark, tmp_path, "web_visits")
+    hits.deliver([{**VISITOR, "os": 1, "event_date": day()}])
+    visits.deliver([{**VISITOR, "visit_id": number, "start_date": day()} for number in range(3_000)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+        counted = DailyVisitsByOs(spark, str(tmp_path / "job")).catch_up(hits.stream(), visits.stream())
+    assert rows_of(counted) == [(day(), 1, 3_000)]
+    checkpoint = str(tmp_path / "job" / "checkpoint")
+    joins = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'symmetricHashJoin'")
+    ((last_join,),) = rows_of(joins.agg(F.min("operatorId")))
+    kept = spark.read.load(checkpoint, "statestore", operatorId=last_join, joinSide="left")
+    sizes = [size for _, size in rows_of(kept.groupBy("partition_id").count())]
+    assert sum(sizes) == 3_000 and len(sizes) > 4
+
+
 def test_text_files_are_ingested_once_under_their_own_dates(spark, tmp_path):
     inbox, rows = tmp_path / "inbox", awkward_rows(seed=2)["hit_lines"]
     inbox.mkdir()
