@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.functions.draws import keyed_draw, stored_row_draw
+from clicklens.operators.join_sampling import ROW_DRAW, sample_join
 from clicklens.operators.joins import counted_join
 from clicklens.operators.shaping import cached, sample_rows
 from clicklens.skew import diagnostics, pairs, samples
@@ -133,3 +134,15 @@ def estimate_join_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, join in joins.items()
     )
     return reduce(DataFrame.unionByName, estimates)
+
+
+def sample_join_pairs(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 0) -> DataFrame:
+    """A preview of the hit-to-visit join: ``n`` of its row pairs, drawn uniformly and with replacement."""
+
+    def side(table: str, *columns: str) -> DataFrame:
+        draw = stored_row_draw(seed, table).alias(ROW_DRAW)
+        return tables.load(spark, data_dir, table).select(*USER_ON_SITE, *columns, draw)
+
+    hits = side("web_hits", "watch_id", "event_time", "os")
+    visits = side("web_visits", "visit_id", "start_time", "sign")
+    return sample_join(hits, visits, USER_ON_SITE, n, seed)
