@@ -6,6 +6,7 @@ quarantine all read a line in the same way and can keep its origin beside it.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,9 @@ from clicklens.sources.text import read_text
 # The file format: the separator, the text for null, and the shapes of typed fields.
 SEPARATOR = "\t"
 NULL_TOKEN = "\\N"
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_SHAPE = r"\A[+-]?[0-9]+\z"
+DATE_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 _UNCLOSED_QUOTE = r'(?:\A|\t)"[^"]*\z'
 _QUOTABLE_FIELD = r"""(?x)
@@ -56,9 +57,9 @@ def _typed(position: int, data_type: DataType) -> str:
     """A field as a number, date or time; null unless it has exactly that shape and is in range."""
     field = f"get(fields, {position})"
     if isinstance(data_type, TimestampType):
-        shape, text = _TIME, f"{field} || 'Z'"
+        shape, text = TIME_SHAPE, f"{field} || 'Z'"
     else:
-        shape, text = _DATE if isinstance(data_type, DateType) else _INTEGER, field
+        shape, text = DATE_SHAPE if isinstance(data_type, DateType) else INTEGER_SHAPE, field
     return f"CASE WHEN {field} RLIKE r'{shape}' THEN try_cast({text} AS {data_type.simpleString()}) END"
 
 
@@ -78,10 +79,17 @@ def _with_fields(lines: DataFrame, quotes: bool, null_token: str = NULL_TOKEN) -
     return split.withColumn("null_token", F.lit(null_token))
 
 
-def parse(lines: DataFrame, layout: Layout, quotes: bool = True, null_token: str = NULL_TOKEN) -> DataFrame:
+def parse(
+    lines: DataFrame,
+    layout: Layout,
+    quotes: bool = True,
+    null_token: str = NULL_TOKEN,
+    positions: Sequence[int] | None = None,
+) -> DataFrame:
     """Turn ``line`` into the layout's columns, keeping the other columns and dropping blank lines.
 
-    Fields bind by position. Empty, missing and unfit fields are null, and extra ones are ignored.
+    Fields bind in the order of the columns, unless ``positions`` names each column's, counted from 0.
+    Empty, missing and unfit fields are null, and extra ones are ignored.
     With ``quotes``, a field wholly in double quotes loses them and an unclosed quote swallows the
     rest of its line. Without, a quote is an ordinary character.
     """
@@ -92,7 +100,8 @@ def parse(lines: DataFrame, layout: Layout, quotes: bool = True, null_token: str
         return _text(position, quotes) if isinstance(data_type, StringType) else _typed(position, data_type)
 
     kept = [f"`{name}`" for name in lines.columns if name != "line"]
-    values = (f"{value_of(place, column.dataType)} AS {column.name}" for place, column in enumerate(layout.schema))
+    placed = zip(positions or range(len(layout.schema)), layout.schema, strict=True)
+    values = (f"{value_of(place, column.dataType)} AS {column.name}" for place, column in placed)
     return _with_fields(lines, quotes, null_token).selectExpr(*kept, *values)
 
 
