@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
+from clicklens.operators.layout import ArrangedTable
 from clicklens.operators.shaping import cached, inflate
 from clicklens.plans import taxi_wide_etl
 from clicklens.sources import tables
@@ -78,3 +79,10 @@ def validate_trips(spark: SparkSession, data_dir: str, output: str | None = None
 def taxi_wide_etl_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The wide taxi run: inflate, widen, self-join on the pickup zone, write, reread, aggregate and sort."""
     return taxi_wide_etl.run(spark, tables.path_of(data_dir, "taxi_trips"), output or scratch_folder(spark, "wide-run"))
+
+
+def arrange_trip_files(spark: SparkSession, data_dir: str, output: str | None = None, files: int = 64) -> DataFrame:
+    """Write the trips into files arranged by pickup zone and time together, and tell each trip's file."""
+    columns, output = ["pu_location_id", "pickup_time"], output or scratch_folder(spark, "arranged-trips")
+    arranged = ArrangedTable.write(tables.trips(spark, data_dir), output, columns, files)
+    return arranged.read().select("trip_id", *columns, "file_number")
