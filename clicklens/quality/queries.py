@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.quality import checks, cleaning, deliveries
+from clicklens.quality import checks, cleaning, deliveries, dependencies
 from clicklens.sources import tables, tsv
 
 
@@ -38,3 +38,9 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = tables.visits(spark, data_dir), tables.visit_lines(spark, data_dir)
     of_hits = deliveries.drift(*hits, tsv.HIT_FILES, deliveries.CODED_HIT_COLUMNS)
     return of_hits.unionByName(deliveries.drift(*visits, tsv.VISIT_FILES, deliveries.CODED_VISIT_COLUMNS))
+
+
+def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minimal sets of columns that identify a hit or visit row, or determine another of its columns."""
+    hits = dependencies.discover_keys(tables.hits(spark, data_dir), "web_hits")
+    return hits.unionByName(dependencies.discover_keys(tables.visits(spark, data_dir), "web_visits"))
