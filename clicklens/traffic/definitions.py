@@ -135,3 +135,23 @@ USERS_PER_OS = "SELECT os, count(DISTINCT user_id) AS unique_users FROM web_hits
 HITS_PER_OS_AND_SITE = "SELECT os, counter_id, count(*) AS cnt FROM web_hits GROUP BY ALL"
 
 OS_AND_SITE_COMBINATIONS = f"SELECT count(*) AS group_count FROM ({HITS_PER_OS_AND_SITE})"
+
+SEGMENT_CHANGES = f"""
+WITH dated AS (SELECT *, event_date >= DATE '2025-03-31' AS is_later FROM web_hits WHERE event_date IS NOT NULL),
+periods AS (SELECT count(*) FILTER (NOT is_later) AS b, count(*) FILTER (is_later) AS a FROM dated),
+segments AS (
+    SELECT concat_ws(',', if(grouping(counter_id) = 0, 'counter_id', NULL),
+            if(grouping(region_id) = 0, 'region_id', NULL), if(grouping(os) = 0, 'os', NULL)) AS dimensions,
+        counter_id, region_id, os,
+        count(*) FILTER (NOT is_later) AS hits_before, count(*) FILTER (is_later) AS hits_after
+    FROM dated GROUP BY CUBE (counter_id, region_id, os)
+),
+moves AS (
+    SELECT *, hits_before + hits_after AS hits, CAST(hits_after * b - hits_before * a AS DOUBLE) AS moved
+    FROM segments, periods WHERE dimensions <> '' AND a * b > 0 AND 1000 * hits >= a + b
+)
+SELECT * EXCLUDE (a, b, hits, moved), moved / (a * b) AS share_change, moved / sqrt(hits * a * b) AS score,
+    {position("moved * moved / hits DESC, len(string_split(dimensions, ',')), dimensions, counter_id, region_id, os")}
+        AS position
+FROM moves
+"""

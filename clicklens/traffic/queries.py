@@ -1,12 +1,16 @@
 """The traffic reports over a data folder."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.functions.draws import stored_row_draw
 from clicklens.sources import tables
 from clicklens.sources.outputs import write_output
 from clicklens.sources.scratch import scratch_folder
-from clicklens.traffic import content, definitions, estimates, reports, sites, views
+from clicklens.traffic import changes, content, definitions, estimates, reports, sites, views
+
+SPLIT_DAY = datetime.date(2025, 3, 31)
 
 
 def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +89,10 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_regions_from_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A preview of hits per region from a 1% sample, with standard errors."""
     return estimates.estimate_regions(tables.hits(spark, data_dir), stored_row_draw(seed, "web_hits"))
+
+
+def explain_traffic_change(
+    spark: SparkSession, data_dir: str, split_day: datetime.date = SPLIT_DAY, min_share: float = changes.MIN_SHARE
+) -> DataFrame:
+    """The combinations of site, region and operating system whose share of the hits changed most at a given day."""
+    return changes.explain_change(tables.hits(spark, data_dir), split_day, min_share)
