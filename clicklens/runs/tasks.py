@@ -27,7 +27,7 @@ def stage_groups(lines: DataFrame) -> DataFrame:
 def event_log_summary(lines: DataFrame) -> DataFrame:
     """Tasks, input, shuffle, spill and the longest and median task per application and job group."""
     amounts = ["input_records", "shuffle_read_bytes", "shuffle_write_bytes", "spill_bytes"]
-    tasks = materialize(event_logs.task_ends(lines).select("app", "stage_id", "run_ms", *amounts), "tasks")
+    tasks = event_logs.task_ends(lines).select("app", "stage_id", "run_ms", *amounts)
     grouped = materialize(measured_join(tasks, stage_groups(lines), ["app", "stage_id"], "left"), "grouped-tasks")
     figures = [
         row_count().alias("tasks"),
