@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.catalog import all_queries
-from clicklens.ingest import compaction, loads
+from clicklens.ingest import binding, compaction, loads
 from clicklens.ingest.daily_traffic import DailyTraffic
 from clicklens.ingest.hit_store import HitStore
 from clicklens.ingest.resumable import FileLoader
 from clicklens.ingest.visit_store import VisitStore
-from clicklens.plans import nightly, skew_sweep, taxi_wide_etl, web_traffic
-from clicklens.runs import diagnosis, history, jobs, lineage, machines, overheads, storage, tasks
+from clicklens.operators.id_index import IdIndex
+from clicklens.operators.layout import ArrangedTable
+from clicklens.plans import colocated_logs, nightly, skew_sweep, taxi_wide_etl, web_traffic
+from clicklens.quality import dependencies
+from clicklens.runs import diagnosis, history, jobs, lineage, loops, machines, overheads, regressions, storage, tasks
 from clicklens.runs.progress import LogFollower
 from clicklens.session import build_session
 from clicklens.sources import event_logs, schemas, tables, text, tsv
@@ -46,7 +49,8 @@ _LOG_REPORTS = {
     "critical-paths": jobs.job_critical_path,
     "lineage": lineage.stage_lineage,
     "idle": overheads.idle_between_jobs,
-    "loops": overheads.loop_trends,
+    "loops": loops.loop_trends,
+    "phases": loops.loop_phases,
     "failures": overheads.task_failure_causes,
     "storage": storage.cached_storage_usage,
     "diagnosis": diagnosis.diagnose_slow_runs,
@@ -70,7 +74,7 @@ _STREAM_INPUTS = {
     "trips": partial(parquet_stream, schema=schemas.TRIPS),
     "zones": lambda spark, path, **_: read_output(spark, path, schemas.ZONES),
 }
-_PARAMETER_TYPES = {int: int, datetime.date: datetime.date.fromisoformat}
+_PARAMETER_TYPES = {int: int, float: float, datetime.date: datetime.date.fromisoformat}
 
 
 def _key_and_value(setting: str) -> tuple[str, str]:
@@ -117,6 +121,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loads.ingest_files(spark, args.files, args.output, layout, quotes=args.mode != "raw-quotes")
 
 
+def _ingest_like(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    layout = _LAYOUTS[args.kind]
+    stored = read_output(spark, args.like, layout.schema)
+    return binding.ingest_bound(text.read_text(spark, args.files), stored, layout, args.output)
+
+
 def _merge_hits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = HitStore(spark, args.output)
     if args.history:
@@ -156,6 +166,33 @@ def _compact_hits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compaction.compact_hits(table, args.target_mb * 2**20)
 
 
+def _locate_hits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    index = IdIndex(VersionedTable(spark, args.table, schemas.HITS, "event_date"), args.index, "watch_id")
+    return index.locate(tsv.read_files(spark, args.files, tsv.HIT_FILES))
+
+
+def _colocate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    stored = colocated_logs.ColocatedLogs(spark, args.output, args.parts)
+    if args.history:
+        hits, visits = args.history
+        stored.append(read_output(spark, hits, schemas.HITS), read_output(spark, visits, schemas.VISITS))
+    hits, visits = tsv.read_files(spark, args.hits, tsv.HIT_FILES), tsv.read_files(spark, args.visits, tsv.VISIT_FILES)
+    stored.append(hits, visits, args.delivery)
+    return stored.join_report()
+
+
+def _arrange(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return ArrangedTable.write(read_output(spark, args.table), args.output, args.by, args.files).ranges()
+
+
+def _keys(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return dependencies.discover_keys(read_output(spark, args.table).select(*args.columns), args.table)
+
+
+def _run_regression(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return regressions.run(spark, args.folder, args.output)
+
+
 def _run_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     runs = history.RunHistory(spark, args.output)
     log.info("read %d new or changed log files", runs.load(args.folder))
@@ -225,6 +262,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "load raw files into a typed table", files="tab-separated files", **output)
     ingest.add_argument("kind", choices=_LAYOUTS)
     ingest.add_argument("--mode", choices=["lenient", "raw-quotes", "strict", "resume"], default="lenient")
+    unordered = {"files": "tab-separated files", "like": "a Parquet table of such rows"}
+    like = command("ingest-like", _ingest_like, "load raw files whose field order is unknown", **unordered, **output)
+    like.add_argument("kind", choices=_LAYOUTS)
     for name, handler, description in (
         ("merge-hits", _merge_hits, "upsert a delivery into the stored hits"),
         ("merge-visits", _merge_visits, "apply a delivery to the current visits"),
@@ -234,15 +274,26 @@ def _parser() -> argparse.ArgumentParser:
         merge.add_argument("delivery", help="its name; a name is applied once")
         merge.add_argument("--history", metavar="PATH", help="a Parquet table to load first, once")
     night = command("nightly", _nightly, "apply a delivery of both logs and restate the report", **logs, **output)
-    night.add_argument("delivery", help="its name; a name is applied once")
-    night.add_argument("--history", nargs=2, metavar=("HITS", "VISITS"), help="Parquet tables to load first, once")
+    colocate = command("colocate", _colocate, "append both logs so that they join without a shuffle", **logs, **output)
+    colocate.add_argument("--parts", type=int, default=colocated_logs.DEFAULT_PARTS, help="buckets; always the same")
+    for both in (night, colocate):
+        both.add_argument("delivery", help="its name; a name is applied once")
+        both.add_argument("--history", nargs=2, metavar=("HITS", "VISITS"), help="Parquet tables to load first, once")
     table = {"table": "the folder with the table's data and commits; its writer must be stopped"}
     compact = command("compact-hits", _compact_hits, "merge the small files of a stored hit table", **table)
     compact.add_argument("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20, help="the file size")
+    lookup = {"index": "where the table's id index is kept", "files": "tab-separated hit files"}
+    command("locate-hits", _locate_hits, "tell under which dates delivered hits are stored", **table, **lookup)
+    arrange = command("arrange", _arrange, "rewrite a table for filters on two columns", table="as Parquet", **output)
+    arrange.add_argument("--by", nargs=2, required=True, metavar="COLUMN", help="numbers, dates or timestamps")
+    arrange.add_argument("--files", type=int, required=True, help="how many files to write at most")
+    keys = command("keys", _keys, "find a table's minimal keys and dependencies", table="any Parquet table")
+    keys.add_argument("--columns", nargs="+", default=["*"], help="the columns to examine; all by default")
     log_folder = {"folder": "the folder with the rolling logs"}
     command("logs", _logs, "report on Spark event logs", **log_folder).add_argument("report", choices=_LOG_REPORTS)
     record = command("run-history", _run_history, "load event logs into lasting tables", **log_folder, **output)
     record.add_argument("--table", choices=history.TABLES, default="runs", help="the stored table to show")
+    command("run-regression", _run_regression, "compare every run with the one before it", **log_folder, **output)
     follow = command("follow-logs", _follow_logs, "track applications whose logs still grow", **log_folder, **output)
     follow.add_argument("--every", type=float, metavar="SECONDS", help="keep polling; else poll once and stop")
     stream = command("stream", _stream, "keep a table current as files arrive", **output)

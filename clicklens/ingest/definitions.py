@@ -162,3 +162,25 @@ FROM (
 )
 GROUP BY event_date
 """
+
+DELIVERED_IDS_IN_STORE = f"""
+SELECT watch_id, event_date, count(*) AS stored_rows
+FROM web_hits WHERE watch_id IN (SELECT watch_id FROM {parsed("hit_lines", HIT_FILES)}) GROUP BY ALL
+"""
+
+JOIN_REPORT_AFTER_DELIVERY = f"""
+WITH hits AS (FROM web_hits UNION ALL SELECT {_HIT_COLUMNS} FROM {parsed("hit_lines", HIT_FILES)}),
+visits AS (FROM web_visits UNION ALL SELECT {", ".join(VISITS.names)} FROM {parsed("visit_lines", VISIT_FILES)})
+SELECT counter_id, count(*) FILTER (kind = 'hit') AS hit_rows, count(*) FILTER (kind = 'visit') AS visit_rows,
+    count(*) FILTER (kind = 'pair') AS pairs, count(*) FILTER (same_day) AS same_day_pairs,
+    count(DISTINCT user_id) AS matched_users
+FROM (
+    SELECT counter_id, 'hit' AS kind FROM hits
+    UNION ALL BY NAME
+    SELECT counter_id, 'visit' AS kind FROM visits
+    UNION ALL BY NAME
+    SELECT counter_id, 'pair' AS kind, user_id, event_date = start_date AS same_day
+    FROM hits JOIN visits USING (user_id, counter_id)
+)
+GROUP BY counter_id
+"""

@@ -4,19 +4,26 @@ Each job keeps its tables under ``output``. Run again with the same ``output``,
 stopped and applies nothing twice.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.ingest.binding import ingest_bound
 from clicklens.ingest.compaction import TARGET_FILE_BYTES, compact_hits
 from clicklens.ingest.daily_traffic import DailyTraffic
 from clicklens.ingest.hit_store import HitStore
 from clicklens.ingest.loads import ingest_strictly
 from clicklens.ingest.resumable import FileLoader
 from clicklens.ingest.visit_store import VisitStore
+from clicklens.operators.id_index import IdIndex
+from clicklens.plans.colocated_logs import DEFAULT_PARTS, ColocatedLogs
 from clicklens.sources import schemas, tables, tsv
 from clicklens.sources.scratch import scratch_folder
 from clicklens.sources.versioned import INITIAL_LOAD, VersionedTable
 
+log = logging.getLogger(__name__)
+
 NEXT_DELIVERY = "delivery"
 
 
@@ -73,4 +80,46 @@ def compact_hit_store(
     table.append_deliveries(tsv.parse(tables.hit_lines(spark, data_dir), tsv.HIT_FILES), "file_name")
     days = compact_hits(table, target_bytes)
     table.expire()
+    if left_over := table.superseded_folders():
+        log.warning("%d replaced folders of earlier runs are left, such as %s", len(left_over), left_over[0])
     return days
+
+
+def index_hit_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the hits with an index of their ids, and tell under which dates each delivered id already lies."""
+    output = output or scratch_folder(spark, "indexed-hits")
+    table = VersionedTable(spark, f"{output}/hits", schemas.HITS, "event_date")
+    table.commit(tables.hits(spark, data_dir), INITIAL_LOAD)
+    delivered = tsv.parse(tables.hit_lines(spark, data_dir), tsv.HIT_FILES)
+    return IdIndex(table, f"{output}/hit_index", "watch_id").locate(delivered)
+
+
+def colocated_logs_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delivery: str = NEXT_DELIVERY,
+    parts: int = DEFAULT_PARTS,
+) -> DataFrame:
+    """Store both logs by visitor and site, append the delivery likewise, and report their join per site."""
+    logs = ColocatedLogs(spark, output or scratch_folder(spark, "colocated-logs"), parts)
+    logs.append(tables.hits(spark, data_dir), tables.visits(spark, data_dir))
+    hits = tsv.parse(tables.hit_lines(spark, data_dir), tsv.HIT_FILES)
+    logs.append(hits, tsv.parse(tables.visit_lines(spark, data_dir), tsv.VISIT_FILES), delivery)
+    return logs.join_report()
+
+
+def bind_tsv_fields(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    hit_lines: DataFrame | None = None,
+    visit_lines: DataFrame | None = None,
+) -> DataFrame:
+    """Load the delivery, or other lines, without relying on their field order, and report each column's field."""
+    output = output or scratch_folder(spark, "bound-load")
+    hit_lines = tables.hit_lines(spark, data_dir) if hit_lines is None else hit_lines
+    visit_lines = tables.visit_lines(spark, data_dir) if visit_lines is None else visit_lines
+    hits = ingest_bound(hit_lines, tables.hits(spark, data_dir), tsv.HIT_FILES, f"{output}/hits")
+    visits = ingest_bound(visit_lines, tables.visits(spark, data_dir), tsv.VISIT_FILES, f"{output}/visits")
+    return hits.unionByName(visits)

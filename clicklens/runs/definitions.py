@@ -217,18 +217,64 @@ SELECT app, count(*) AS jobs, max(completed) - min(submitted) AS span_ms, {total
 FROM gaps GROUP BY app
 """
 
-LOOP_TRENDS = f"""
-WITH {LOG_TABLES}, {_TIMED_JOBS},
-steps AS (
-    SELECT app, rtrim(job_group, '0123456789') AS loop_name,
-        TRY_CAST(regexp_extract(job_group, '[0-9]+$') AS BIGINT) AS iteration,
+LOOP_ITERATIONS = " UNION ALL ".join(
+    f"""(
+    WITH {LOG_TABLES.replace("app_log_lines", table)}, {_TIMED_JOBS}
+    SELECT '{table}' AS table_name, app, rtrim(job_group, '0123456789')[:-2] AS loop_name,
+        TRY_CAST(regexp_extract(job_group, '_([0-9]+)$', 1) AS BIGINT) AS iteration,
         count(*) AS step_jobs, max(completed) - min(submitted) AS ms
     FROM timed WHERE iteration IS NOT NULL GROUP BY ALL
+    )"""
+    for table in ("app_log_lines", "loop_log_lines")
 )
-SELECT app, loop_name, count(*) AS iterations, {total("step_jobs")} AS jobs, {total("ms")} AS total_ms,
-    first(ms ORDER BY iteration) AS first_ms, max(ms) AS max_ms, regr_slope(ms, iteration) AS slope_ms,
-    median(ms) AS median_ms
-FROM steps GROUP BY app, loop_name HAVING count(*) > 1
+
+LOOP_TRENDS = f"""
+SELECT table_name, app, loop_name, count(*) AS iterations, {total("step_jobs")} AS jobs, {total("ms")} AS total_ms,
+    first(ms ORDER BY iteration) AS first_ms, max(ms) AS max_ms,
+    if(count(*) > 1, regr_slope(ms, iteration), NULL) AS slope_ms, median(ms) AS median_ms
+FROM ({LOOP_ITERATIONS}) GROUP BY table_name, app, loop_name
+"""
+
+RUN_COMPARISON = f"""
+WITH {LOG_TABLES},
+firsts AS (SELECT * FROM events QUALIFY {position("line_id", "app, kind")} = 1),
+updates AS (
+    SELECT app, event -> 'Spark Properties' AS properties FROM firsts WHERE kind = 'SparkListenerEnvironmentUpdate'
+),
+settings AS (
+    SELECT app, unnest(map_entries(CAST(properties AS MAP(VARCHAR, VARCHAR))), recursive := true) FROM updates
+),
+runs AS (
+    SELECT app, {_text("App Name")} AS app_name, {_number("Timestamp")} AS started
+    FROM firsts WHERE kind = 'SparkListenerApplicationStart' AND app_name IS NOT NULL AND started IS NOT NULL
+),
+pairs AS (
+    SELECT app, app_name, lag(app) OVER (PARTITION BY app_name ORDER BY started, app) AS previous_app
+    FROM runs QUALIFY previous_app IS NOT NULL
+),
+changes AS (
+    SELECT app, string_agg(key, ',' ORDER BY key) AS names
+    FROM (
+        SELECT pairs.app, key FROM pairs JOIN settings ON settings.app IN (pairs.app, previous_app)
+        GROUP BY ALL HAVING count(value) = 1 OR count(DISTINCT value) = 2
+    )
+    GROUP BY app
+),
+times AS (SELECT app, job_group, CAST(sum(duration_ms) AS BIGINT) AS ms FROM ({JOB_TIMELINE}) GROUP BY ALL),
+work AS ({EVENT_LOG_SUMMARY}),
+compared AS (SELECT DISTINCT pairs.*, job_group FROM pairs JOIN times ON times.app IN (pairs.app, previous_app))
+SELECT c.app, c.job_group, app_name, previous_app, t.ms AS group_ms, pt.ms AS previous_group_ms,
+    if(t.ms > 0 AND pt.ms > 0, t.ms / pt.ms, NULL) AS slowdown,
+    coalesce(w.shuffle_write_bytes, 0) AS shuffle_write_bytes,
+    coalesce(pw.shuffle_write_bytes, 0) AS previous_shuffle_write_bytes,
+    coalesce(w.spill_bytes, 0) AS spill_bytes, coalesce(pw.spill_bytes, 0) AS previous_spill_bytes,
+    if(c.app IN (SELECT app FROM updates) AND previous_app IN (SELECT app FROM updates), coalesce(names, ''), NULL)
+        AS changed_settings
+FROM compared c LEFT JOIN changes ON changes.app = c.app
+    LEFT JOIN times t ON t.app = c.app AND t.job_group IS NOT DISTINCT FROM c.job_group
+    LEFT JOIN times pt ON pt.app = previous_app AND pt.job_group IS NOT DISTINCT FROM c.job_group
+    LEFT JOIN work w ON w.app = c.app AND w.job_group IS NOT DISTINCT FROM c.job_group
+    LEFT JOIN work pw ON pw.app = previous_app AND pw.job_group IS NOT DISTINCT FROM c.job_group
 """
 
 TASK_FAILURE_CAUSES = f"""

@@ -22,6 +22,13 @@ def timed_jobs(lines: DataFrame) -> DataFrame:
     return starts.join(ends, _JOB).where(F.col("completed_ms") >= F.col("submitted_ms"))
 
 
+def job_durations(lines: DataFrame) -> DataFrame:
+    """Every job that started, with its ``job_group`` and ``duration_ms``, which is null without both times."""
+    starts = _first_per_job(event_logs.job_starts(lines), "job_group", "submitted_ms")
+    jobs = starts.join(_first_per_job(event_logs.job_ends(lines), "completed_ms"), _JOB, "left")
+    return jobs.select(*_JOB, "job_group", (F.col("completed_ms") - F.col("submitted_ms")).alias("duration_ms"))
+
+
 def _own_stages(jobs: DataFrame) -> DataFrame:
     """Each stage with the job that ran it: the lowest that has it among its ``stage_ids``."""
     named = jobs.select(*_JOB, F.explode("stage_ids").alias("stage_id"))

@@ -1,17 +1,15 @@
-"""Where a run loses time outside its useful work: between jobs, along a loop, and in failed tasks."""
+"""Where a run loses time outside its useful work: between jobs and in failed tasks."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.aggregates import least_row, most_frequent, row_count, total
+from clicklens.functions.aggregates import most_frequent, row_count, total
 from clicklens.functions.times import floor_div
-from clicklens.operators.groups import aggregate_with_median
 from clicklens.runs.jobs import timed_jobs
 from clicklens.sources import event_logs
 from clicklens.sources.scratch import materialize
 
 _MINUTE_MS = 60_000
-_ITERATION_NUMBER = r"[0-9]+\z"
 
 
 def idle_between_jobs(lines: DataFrame) -> DataFrame:
@@ -44,36 +42,6 @@ def idle_between_jobs(lines: DataFrame) -> DataFrame:
     return runs.withColumn("idle_share", F.try_divide("idle_ms", "span_ms"))
 
 
-def loop_trends(lines: DataFrame) -> DataFrame:
-    """Whether the iterations of a loop, whose job groups are numbered like ``sweep_17``, get slower.
-
-    An iteration lasts from the start of its first job to the end of its last. ``first_ms`` far above
-    ``median_ms`` is the cost of filling a cache; a positive ``slope_ms``, the least-squares growth per
-    iteration, points to a growing lineage or a cache that is being evicted. One iteration is no loop.
-    """
-    numbered = timed_jobs(lines).withColumns(
-        {
-            "loop_name": F.regexp_replace("job_group", _ITERATION_NUMBER, ""),
-            "iteration": F.regexp_extract("job_group", _ITERATION_NUMBER, 0).try_cast("long"),
-        }
-    )
-    iterations = (
-        numbered.where(F.isnotnull("iteration"))
-        .groupBy("app", "loop_name", "iteration")
-        .agg(row_count().alias("jobs"), (F.max("completed_ms") - F.min("submitted_ms")).alias("ms"))
-    )
-    figures = [
-        row_count().alias("iterations"),
-        F.sum("jobs").alias("jobs"),
-        F.sum("ms").alias("total_ms"),
-        least_row(["iteration", "ms"])["ms"].alias("first_ms"),
-        F.max("ms").alias("max_ms"),
-        F.regr_slope("ms", "iteration").alias("slope_ms"),
-    ]
-    loops = aggregate_with_median(materialize(iterations, "loops"), ["app", "loop_name"], "ms", "median_ms", figures)
-    return loops.where(F.col("iterations") > 1)
-
-
 def task_failure_causes(lines: DataFrame) -> DataFrame:
     """Failed task attempts of all applications by cause, with the executor time that each cause wasted.
 

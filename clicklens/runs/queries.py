@@ -1,11 +1,23 @@
 """The event-log reports over a data folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clicklens.runs import diagnosis, jobs, lineage, machines, overheads, storage, tasks
+from clicklens.runs import diagnosis, jobs, lineage, loops, machines, overheads, regressions, storage, tasks
 from clicklens.sources import tables
 
 
+def _over_both_logs(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report on each of the two tables of log lines, whose line ids are unrelated, led by its ``table_name``."""
+    whole, thinned = (
+        report(tables.load(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in ("app_log_lines", "loop_log_lines")
+    )
+    return whole.unionByName(thinned)
+
+
 def event_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input, shuffle, spill and task skew per application and job group."""
     return tasks.event_log_summary(tables.log_lines(spark, data_dir))
@@ -58,7 +70,17 @@ def idle_between_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loop_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of an iteration in every loop of numbered job groups, and whether it grows."""
-    return overheads.loop_trends(tables.log_lines(spark, data_dir))
+    return _over_both_logs(spark, data_dir, loops.loop_trends)
+
+
+def loop_phases(spark: SparkSession, data_dir: str, penalty: float = loops.PHASE_PENALTY) -> DataFrame:
+    """Every loop of numbered job groups, split into phases of steady iteration time."""
+    return _over_both_logs(spark, data_dir, lambda lines: loops.loop_phases(lines, penalty))
+
+
+def run_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run against the application's previous one, job group by job group, with the settings that changed."""
+    return regressions.compare_with_previous(tables.log_lines(spark, data_dir))
 
 
 def task_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ SCHEMAS = {
     "taxi_trips": schemas.TRIPS,
     "taxi_zones": schemas.ZONES,
     "app_log_lines": schemas.LOG_LINES,
+    "loop_log_lines": schemas.LOG_LINES,
 }
 
 

@@ -221,6 +221,19 @@ class _Maker(random.Random):
         self.shuffle(rows)
         return rows
 
+    def loop_lines(self, count: int) -> list[dict]:
+        lines = []
+        for job in range(count):
+            number = self.choice(["", "0", "9" * 30, *map(str, range(12)), "007"])
+            group = self.choice(["sweep_", "sweep_", "sweep_", "pass_2_of_", "Prüfung_", "_", "plain"]) + number
+            start = {"Job ID": job, "Submission Time": 10 * job, "Properties": {"spark.jobGroup.id": group}}
+            end = {"Job ID": job, "Completion Time": 10 * job + self.choice([-1, 0, 5, 5, 900])}
+            path = f"eventlog_v2_{self.choice('aab')}/events_1"
+            for kind, fields in (("JobStart", start), ("JobEnd", end)):
+                event = self.sparse({"Event": f"SparkListener{kind}", **fields})
+                lines.append({"file_path": path, "line": json.dumps(event)})
+        return [{"line_id": number, **line} for number, line in enumerate(self.with_repeats(lines))]
+
 
 def awkward_rows(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
@@ -236,6 +249,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "taxi_trips": [{"trip_id": 50 - 2 * number, **trip} for number, trip in enumerate(trips)],
         "taxi_zones": [{"location_id": n, "borough": name, "zone_name": name} for n, name in boroughs.items()],
         "app_log_lines": make.log_lines(1_200),
+        "loop_log_lines": make.loop_lines(150),
     }
 
 

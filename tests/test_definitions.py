@@ -21,6 +21,7 @@ DEFINITIONS = {
     "daily_counter_report": traffic.DAILY_COUNTER_REPORT,
     "traffic_spikes": traffic.TRAFFIC_SPIKES,
     "traffic_rollup": traffic.TRAFFIC_ROLLUP,
+    "explain_traffic_change": traffic.SEGMENT_CHANGES,
     "top_pages_per_counter": traffic.TOP_PAGES_PER_COUNTER,
     "traffic_sources": traffic.TRAFFIC_SOURCES,
     "search_phrases": traffic.SEARCH_PHRASES,
@@ -83,6 +84,7 @@ DEFINITIONS = {
     "cached_storage_usage": runs.CACHED_STORAGE_USAGE,
     "idle_between_jobs": runs.IDLE_BETWEEN_JOBS,
     "loop_trends": runs.LOOP_TRENDS,
+    "run_regression_job": runs.RUN_COMPARISON,
     "task_failure_causes": runs.TASK_FAILURE_CAUSES,
     "stage_lineage": runs.STAGE_LINEAGE,
     "slow_executors": runs.SLOW_EXECUTORS,
@@ -93,6 +95,7 @@ DEFINITIONS = {
     "merge_hit_delivery": ingest.MERGED_HITS,
     "upsert_visit_delivery": ingest.UPSERTED_VISITS,
     "refresh_daily_traffic": ingest.REFRESHED_DAILY_TRAFFIC,
+    "colocated_logs_job": ingest.JOIN_REPORT_AFTER_DELIVERY,
 }
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from clicklens.runs import jobs, overheads, storage, tasks
+from clicklens.runs import jobs, loops, overheads, storage, tasks
 from clicklens.runs.diagnosis import diagnose_slow_runs
 from clicklens.runs.progress import LogFollower, progress
 from clicklens.sources import schemas
@@ -144,13 +144,13 @@ def test_time_under_a_long_job_is_not_idle(spark):
 
 @pytest.mark.usefixtures("tiny_pieces")
 def test_a_loop_that_slows_down_shows_its_growth(spark):
-    lines = [*job(100, 0, 5, "load_1"), *job(101, 0, 5, "report"), *job(102, 0, 5), *job(103, 0, 5, "x" + "9" * 30)]
+    lines = [*job(100, 0, 5, "load_1"), *job(101, 0, 5, "report"), *job(102, 0, 5), *job(103, 0, 5, "x_" + "9" * 30)]
     for step in range(1, 13):
         start = 1_000 * step
         lines += job(2 * step, start, start + 5, f"sweep_{step}")
         lines += job(2 * step + 1, start + 6, start + 10 * step, f"sweep_{step}")
-    found = overheads.loop_trends(logs_of(spark, app=lines))
-    assert_same_rows(found, [("app", "sweep_", 12, 24, 780, 10, 120, 10.0, 65.0)])
+    expected = [("app", "sweep", 12, 24, 780, 10, 120, 10.0, 65.0), ("app", "load", 1, 1, 5, 5, 5, None, 5.0)]
+    assert_same_rows(loops.loop_trends(logs_of(spark, app=lines)), expected)
 
 
 def test_failures_that_differ_only_in_numbers_share_a_cause(spark):
@@ -193,7 +193,10 @@ def test_a_growing_log_is_followed_across_rolls_stops_and_expiry(spark, tmp_path
     assert_same_rows(follower().result(), progress(read_log_folders(spark, str(logs))))
 
     (folder / "events_1").rename(folder / "events_1.compact")
-    assert follower().poll(str(logs)) == 0 and counts() == [(3, 1, True)]
+    assert follower().poll(str(logs)) == 1 and counts() == [(3, 1, True)]
+    latecomer = LogFollower(spark, str(tmp_path / "late"))
+    latecomer.poll(str(logs))
+    assert_same_rows(latecomer.result(), follower().result())
 
 
 def test_a_rolled_file_is_not_opened_again(spark, tmp_path):
