@@ -2,25 +2,34 @@
 
 Identical vectors become one node first. Hashes get longer as the table grows, so that a bucket stays
 small, and as many tables are used as it takes to find a pair at the threshold almost surely.
+
+Vectors do not travel to the tables. A node goes there with its signs alone, the first of which serve as a
+sketch that rules out nearly all of a bucket. Only the nodes that are left with a candidate fetch their
+vector, and they take it only to the tables in which they first meet one.
 """
 
+import itertools
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.llm.batches import lists_of, padded_rows
 from clicklens.llm.buckets import ROWS_PER_SLICE, SpanningForest, close_pairs, packed_tiles, with_least_of_component
-from clicklens.llm.rows import row_key
+from clicklens.llm.rows import counted, row_key
 from clicklens.llm.vectors import directions, is_usable, same_side_probability, sign_hashes
-from clicklens.operators.joins import skew_join
-from clicklens.sources.scratch import materialize, materialize_measured
+from clicklens.operators.joins import measured_join, skew_join
+from clicklens.sources.scratch import materialize, materialize_measured, release
 
 _MIN_BITS, _MAX_BITS = 8, 31
 _ROWS_PER_BUCKET = 1024
+_SKETCH_BYTES = 24
+# The share of the allowed misses that the sketch may cause; the tables get the rest.
+_SKETCH_SHARE = 0.1
 
 
 def hash_layout(vectors: int, threshold: float, miss_probability: float) -> tuple[int, int]:
@@ -30,10 +39,74 @@ def hash_layout(vectors: int, threshold: float, miss_probability: float) -> tupl
     return bits, 1 if collides == 1 else math.ceil(math.log(miss_probability) / math.log1p(-collides))
 
 
-def _link_pack(pack: pa.Table, threshold: float) -> pa.Table:
+def sketch_tolerance(threshold: float, miss_probability: float) -> int:
+    """The number of sketch bits that a pair at the threshold exceeds in its differences only so rarely."""
+    same, bits = same_side_probability(threshold), 8 * _SKETCH_BYTES
+    chances = (math.comb(bits, equal) * same**equal * (1 - same) ** (bits - equal) for equal in range(bits + 1))
+    return bits - sum(tail <= miss_probability for tail in itertools.accumulate(chances))
+
+
+@dataclass(frozen=True)
+class _Tables:
+    """A node's ``signs`` are its hashes in all tables, one after the other, and at least as long as the sketch."""
+
+    bits: int
+    count: int
+
+    @property
+    def sign_bytes(self) -> int:
+        return max(_SKETCH_BYTES, math.ceil(self.bits * self.count / 8))
+
+    def unpacked(self, signs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words of the sketch and the hash in each table, both with a column per row. Missing signs are 0."""
+        width = self.sign_bytes + 8
+        padded = np.array(signs.to_pylist(), f"S{width}").view(np.uint8).reshape(-1, width)
+        hashes = np.empty((self.count, len(padded)), np.int32)
+        for table in range(self.count):
+            start, skipped = divmod(table * self.bits, 8)
+            hashes[table] = padded[:, start : start + 8].copy().view(">u8")[:, 0] << skipped >> 64 - self.bits
+        return padded[:, :_SKETCH_BYTES].copy().view(np.uint64).T.copy(), hashes
+
+    def into_buckets(self, nodes: DataFrame, *columns: str) -> DataFrame:
+        """A row per node and ``table``, with only the sketch and the hashes of the earlier tables as its signs."""
+
+        @F.arrow_udf("array<int>")
+        def hashes_of(signs: pa.Array) -> pa.Array:
+            return lists_of(self.unpacked(signs)[1].T.ravel(), np.arange(len(signs) + 1) * self.count)
+
+        entries = nodes.select("*", F.posexplode(hashes_of("signs")).alias("table", "hash"))
+        needed = F.greatest(F.ceil(F.col("table") * self.bits / 8), F.lit(_SKETCH_BYTES)).cast("int")
+        signs = F.substring("signs", 1, needed).alias("signs")
+        bucket = F.xxhash64("scope", "table", "hash").alias("bucket")
+        return entries.select("node", *columns, "table", signs, bucket)
+
+
+def _first_meetings(
+    tables: np.ndarray, hashes: np.ndarray, rows: np.ndarray, others: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs that share no bucket in an earlier table."""
+    for earlier in range(tables[rows].max(initial=0)):
+        unseen = (tables[rows] <= earlier) | (hashes[earlier][rows] != hashes[earlier][others])
+        rows, others = rows[unseen], others[unseen]
+    return rows, others
+
+
+def _screen_pack(pack: pa.Table, layout: _Tables, tolerance: int) -> pa.Table:
+    """Each ``node`` and ``table`` in which it first meets another with a similar sketch."""
+    (sketches, hashes), tables = layout.unpacked(pack["signs"]), pack["table"].to_numpy()
+    has_candidate = np.zeros(len(pack), bool)
+
+    def is_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count(word[left][:, :, None] ^ word[right][:, None]) for word in sketches) <= tolerance
+
+    for pairs in close_pairs(pack, is_close):
+        has_candidate[np.concatenate(_first_meetings(tables, hashes, *pairs))] = True
+    return pack.select(["node", "table"]).filter(has_candidate)
+
+
+def _link_pack(pack: pa.Table, layout: _Tables, threshold: float) -> pa.Table:
     """Per linked node its root in this pack, and the rows it is linked with that no earlier table shows."""
-    units = directions(padded_rows(pack["vector"]))
-    hashes = padded_rows(pack["hashes"], np.int32).T.copy()
+    units, (_, hashes) = directions(padded_rows(pack["vector"])), layout.unpacked(pack["signs"])
     tables, copies = pack["table"].to_numpy(), pack["copies"].to_numpy()
     forest = SpanningForest(pack["node"].to_numpy())
     links = np.zeros(len(forest.nodes), np.int64)
@@ -41,10 +114,8 @@ def _link_pack(pack: pa.Table, threshold: float) -> pa.Table:
     def is_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return units[left] @ units[right].transpose(0, 2, 1) >= threshold
 
-    for rows, others in close_pairs(pack, is_close, units.shape[1]):
-        for earlier in range(tables[rows].max(initial=0)):
-            unseen = (tables[rows] <= earlier) | (hashes[earlier][rows] != hashes[earlier][others])
-            rows, others = rows[unseen], others[unseen]
+    for pairs in close_pairs(pack, is_close, units.shape[1]):
+        rows, others = _first_meetings(tables, hashes, *pairs)
         forest.link(rows, others)
         np.add.at(links, forest.node_of_row[rows], copies[others])
         np.add.at(links, forest.node_of_row[others], copies[rows])
@@ -52,26 +123,45 @@ def _link_pack(pack: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"source": forest.nodes[linked], "target": forest.roots()[linked], "links": links[linked]})
 
 
-def _links(classes: DataFrame, count: int, width: int, threshold: float, miss: float, seed: int, slice_rows: int):
-    bits, tables = hash_layout(count, threshold, miss)
+def _signs(layout: _Tables, seed: int) -> Column:
+    @F.arrow_udf("binary")
+    def signs_of(vectors: pa.Array) -> pa.Array:
+        signs = sign_hashes(directions(padded_rows(vectors)), layout.sign_bytes, 8, seed).astype(np.uint8)
+        return pa.array(list(map(bytes, signs)), pa.binary())
 
-    @F.arrow_udf("array<int>")
-    def hashes_of(vectors: pa.Array) -> pa.Array:
-        hashes = sign_hashes(directions(padded_rows(vectors)), tables, bits, seed)
-        return lists_of(hashes.astype(np.int32).ravel(), np.arange(len(vectors) + 1) * tables)
+    return signs_of("vector")
 
-    def into_buckets(rows: DataFrame) -> DataFrame:
-        entries = rows.select("*", F.posexplode("hashes").alias("table", "hash"))
-        bucket = F.xxhash64("scope", F.size("vector"), "table", "hash").alias("bucket")
-        earlier = F.slice("hashes", 1, F.col("table")).alias("hashes")
-        return entries.select("node", "copies", "vector", "table", earlier, bucket)
+
+def _links(
+    classes: DataFrame,
+    count: int,
+    vectors: DataFrame,
+    layout: _Tables,
+    threshold: float,
+    tolerance: int,
+    slice_rows: int,
+) -> DataFrame:
+    def screen(pack: pa.Table) -> pa.Table:
+        return _screen_pack(pack, layout, tolerance)
 
     def link(pack: pa.Table) -> pa.Table:
-        return _link_pack(pack, threshold)
+        return _link_pack(pack, layout, threshold)
+
+    def into_their_buckets(nodes: DataFrame) -> DataFrame:
+        entries = layout.into_buckets(nodes, "copies", "vector", "tables")
+        return entries.where(F.array_contains("tables", F.col("table"))).drop("tables")
 
-    hashed = materialize(classes.withColumn("hashes", hashes_of("vector")).drop("key", "least_id"), "hashes")
-    packs = packed_tiles(hashed, into_buckets, count * tables, 8 * width + 4 * tables, slice_rows)
-    return materialize(packs.applyInArrow(link, "source long, target long, links long"), "links")
+    packs = packed_tiles(classes, layout.into_buckets, count * layout.count, 32 + 5 * layout.count, slice_rows)
+    screened = packs.applyInArrow(screen, "node long, table int")
+    meetings = screened.groupBy("node").agg(F.collect_set("table").alias("tables"))
+    fetched = measured_join(vectors, classes.join(meetings, "node"), ["key"]).drop("key").dropDuplicates(["node"])
+    extent = {"entries": F.sum(F.size("tables")), "width": F.max(F.size("vector"))}
+    suspects, measured = materialize_measured(fetched, "suspects", **extent)
+    entry_bytes = 8 * measured["width"] + 5 * layout.count
+    packs = packed_tiles(suspects, into_their_buckets, measured["entries"], entry_bytes, slice_rows)
+    links = materialize(packs.applyInArrow(link, "source long, target long, links long"), "links")
+    release(suspects)
+    return links
 
 
 def near_duplicate_vectors(
@@ -89,7 +179,7 @@ def near_duplicate_vectors(
     the threshold is missed with ``miss_probability`` and a closer one more rarely; no other is linked.
     ``n_links`` counts the other rows linked directly, and ``component_id`` is the least id that links
     reach. A null, zero or non-finite vector links with nothing. A repeated row links with its copies.
-    A row with a null id takes part, but is never ``kept``.
+    A row with a null id takes part, but is never ``kept``. An empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < miss_probability < 1):
         raise ValueError("the threshold and the miss probability must lie between 0 and 1")
@@ -98,12 +188,14 @@ def near_duplicate_vectors(
     comparable = F.col("scope").isNotNull() & is_usable("vector")
     rows = rows.withColumn("key", F.when(comparable, row_key(rows.drop("vec_id"))))
 
-    summary = [row_count().alias("copies"), F.min("vec_id").alias("least_id")]
-    classes = rows.where(F.col("key").isNotNull()).groupBy("key")
-    classes = classes.agg(F.first("scope").alias("scope"), F.first("vector").alias("vector"), *summary)
-    classes = classes.withColumn("node", F.monotonically_increasing_id())
-    classes, measured = materialize_measured(classes, "vectors", count=row_count(), width=F.max(F.size("vector")))
-    links = _links(classes, measured["count"], measured["width"], threshold, miss_probability, seed, slice_rows)
+    vectors = rows.where(F.col("key").isNotNull()).withColumn("scope", F.xxhash64("scope", F.size("vector")))
+    (largest,) = vectors.groupBy("scope").agg(F.approx_count_distinct("key").alias("size")).agg(F.max("size")).first()
+    layout = _Tables(*hash_layout(largest or 0, threshold, (1 - _SKETCH_SHARE) * miss_probability))
+    classes = vectors.withColumn("signs", _signs(layout, seed)).groupBy("key", "scope")
+    classes = classes.agg(F.min("signs").alias("signs"), row_count().alias("copies"), F.min("vec_id").alias("least_id"))
+    classes, count = counted(classes.withColumn("node", F.monotonically_increasing_id()), "signs")
+    tolerance = sketch_tolerance(threshold, _SKETCH_SHARE * miss_probability)
+    links = _links(classes, count, vectors.select("key", "vector"), layout, threshold, tolerance, slice_rows)
 
     nodes = classes.select("node", "key", "copies", "least_id")
     nodes = with_least_of_component(nodes, links.select("source", "target"), "least_id", "component_id")
