@@ -1,149 +1,178 @@
 """Approximate nearest neighbours with a forest of hash prefixes (Bawa, Condie and Ganesan, WWW 2005).
 
 A tree is the sorted array of one long hash string per vector. A query descends to its longest
-matching prefix and then ascends in all trees together, measuring the vectors that each shorter
+matching prefixes and then ascends in all trees together, measuring the vectors that each shorter
 prefix adds. It stops when a vector nearer than its k-th best would have been met with the wanted
 probability (Aumueller et al., ESA 2019), so there is no cap on candidates and nothing to tune.
 
-The rows are dealt into shards of bounded size, each with its own forest, and the queries go to
-every shard in blocks.
+There is one forest over all rows. Its trees hold row numbers and are cut into ranges by hash prefix;
+the vectors are stored once, in shards. Neither moves again. In each step a query goes only to the
+ranges of its prefixes, and then only to the shards of the candidates that it found there.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
-from clicklens.llm.batches import padded_rows, ranges_of
-from clicklens.llm.vectors import directions, is_usable, same_side_probability, sign_hashes
+from clicklens.llm.batches import padded_rows
+from clicklens.llm.parts import Arrays, StoredParts
+from clicklens.llm.prefix_trees import HASH_BITS, MAX_TREES, ROOT_BITS, Trees, matches
+from clicklens.llm.vectors import is_usable
 from clicklens.operators.ranking import top_k_per_group
-from clicklens.sources.scratch import materialize_measured
-
-ROWS_PER_SHARD = 2**15
-
-_HASH_BITS = 48
-_NUMBERS_PER_SHARD = 2**23
-_FOUND = pa.schema(dict(query_id=pa.int64(), vec_id=pa.int64(), score=pa.float64(), measured=pa.int64()))
-
-
-class Shard:
-    """Vectors of one length, searched exhaustively."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-
-    def _best(self, rows: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k nearest of ``rows`` other than the query itself, and their distances."""
-        rows = rows[self.ids[rows] != query_id]
-        gaps = self.vectors[rows] - query
-        distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-        if len(rows) > k:
-            near = distances <= np.partition(distances, k - 1)[k - 1]
-            rows, distances = rows[near], distances[near]
-        best = np.lexsort((self.ids[rows], distances))[:k]
-        return rows[best], distances[best]
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        """For each query the nearest rows, their distances, and how many rows were measured."""
-        for query_id, query in zip(query_ids, queries, strict=True):
-            yield *self._best(np.arange(len(self.ids)), query_id, query, k), len(self.ids)
-
-
-class Forest(Shard):
-    """The trees lie in one sorted array, each string led by the number of its tree."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, recall: float, seed: int):
-        super().__init__(ids, vectors)
-        self._trees, self._recall, self._seed = trees, recall, seed
-        strings = self._strings_of(vectors).T
-        order = np.argsort(strings, axis=1)
-        self._strings, self._rows = np.take_along_axis(strings, order, 1).ravel(), order.astype(np.int32).ravel()
-        norms = np.linalg.norm(vectors, axis=1)
-        self._shortest, self._longest = norms.min(), norms.max()
-
-    def _strings_of(self, vectors: np.ndarray) -> np.ndarray:
-        hashes = sign_hashes(directions(vectors), self._trees, _HASH_BITS, self._seed)
-        return hashes | np.arange(self._trees) << _HASH_BITS
-
-    def _descend(self, strings: np.ndarray) -> tuple[np.ndarray, int]:
-        """The query's place in each tree, and the longest prefix that it shares with a row in any."""
-        places = np.searchsorted(self._strings, strings)
-        beside = self._strings.take([places - 1, places], mode="clip")
-        return places, max(0, _HASH_BITS - int((beside ^ strings).min()).bit_length())
-
-    def _is_deep_enough(self, depth: int, norm: float, distance: float) -> bool:
-        """Whether a row within ``distance`` of the query very likely shares ``depth`` bits with it in some tree."""
-        # Of all the lengths in the shard, this one allows the widest angle at that distance.
-        other = np.clip(math.sqrt(max(0.0, norm**2 - distance**2)), self._shortest, self._longest)
-        cosine = (norm**2 + other**2 - distance**2) / (2 * norm * other)
-        return (1 - same_side_probability(cosine) ** depth) ** self._trees <= 1 - self._recall
-
-    def _search_one(self, query_id: int, query: np.ndarray, strings: np.ndarray, k: int):
-        low, deepest = self._descend(strings)
-        high, norm = low, float(np.linalg.norm(query))
-        seen, best, distances = np.zeros(len(self.ids), bool), np.empty(0, np.int64), np.empty(0)
-        for depth in range(deepest, -1, -1):
-            free = _HASH_BITS - depth
-            first = strings >> free << free
-            lower, higher = np.searchsorted(self._strings, [first, first + (1 << free)])
-            # Once the trees list every row more than once on average, the root is the cheaper level.
-            is_root = depth == 0 or (higher - lower).sum() > 2 * len(self.ids)
-            if is_root:
-                added = np.flatnonzero(~seen)
-            else:
-                entries = ranges_of(np.concatenate([lower, high]), np.concatenate([low - lower, higher - high]))
-                added = np.unique(self._rows[entries])
-                added = added[~seen[added]]
-            low, high, seen[added] = lower, higher, True
-            if len(added):
-                best, distances = self._best(np.concatenate([best, added]), query_id, query, k)
-            if is_root or (len(best) == k and self._is_deep_enough(depth, norm, distances[-1])):
-                break
-        return best, distances, int(seen.sum())
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        for query_id, query, strings in zip(query_ids, queries, self._strings_of(queries), strict=True):
-            yield self._search_one(query_id, query, strings, k)
-
-
-def _usable(rows: DataFrame) -> tuple[DataFrame, dict]:
+from clicklens.sources.scratch import materialize, materialize_measured, release
+
+ROWS_PER_SHARD = 2**12
+ENTRIES_PER_RANGE = 2**16
+
+# The ranges are cut by a sample of the keys, which these two bound. It steers only the layout of the work.
+_MAX_RANGES = 2**19
+_SAMPLED_KEYS_PER_RANGE = 16
+_NUMBERS_PER_SHARD = 2**18
+_MAX_SLOTS = 2**15
+_BITS_PER_ASCENT = 6
+_NEAREST = "array<struct<score double, vec_id long>>"
+_MEASURED = pa.schema(
+    {
+        "id": pa.int64(),
+        "nearest": pa.list_(pa.struct({"score": pa.float64(), "vec_id": pa.int64()})),
+        "measured": pa.int64(),
+    }
+)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
-    vectors = vectors.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
-    return materialize_measured(vectors, "vectors", rows=row_count(), width=F.max(F.size("vector")))
+    return vectors.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
 
 
-def _nearest(
-    embeddings: DataFrame, queries: DataFrame, k: int, shard_rows: int, index: Callable[[np.ndarray, np.ndarray], Shard]
-) -> DataFrame:
+def _length() -> Column:
+    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + F.pow(value, 2)))
+
+
+def _numbered(embeddings: DataFrame, k: int, shard_rows: int) -> tuple[DataFrame, dict]:
+    """The vectors with a ``number`` that names shard and slot, and figures about them.
+
+    Of equal vectors, only the k + 1 with the least ids can be among anyone's k nearest others.
+    """
     if k < 1:
         raise ValueError(f"at least one neighbour must be asked for, not {k}")
-    (rows, of_rows), (queries, of_queries) = _usable(embeddings), _usable(queries)
-    shard_rows = max(1, min(shard_rows, _NUMBERS_PER_SHARD // max(1, of_rows["width"], of_queries["width"])))
-    shards, blocks = (max(1, math.ceil(side["rows"] / shard_rows)) for side in (of_rows, of_queries))
-
-    def dealt(side: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-        copies = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        copied = side.select("*", F.size("vector").alias("width"), part.alias(own), copies.alias(other))
-        return copied.groupBy("width", "shard", "block")
-
-    def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        if not stored.num_rows or not asked.num_rows:
-            return _FOUND.empty_table()
-        shard, query_ids = index(stored["id"].to_numpy(), padded_rows(stored["vector"])), asked["id"].to_numpy()
-        best, distances, measured = zip(*shard.search(query_ids, padded_rows(asked["vector"]), k), strict=True)
-        sizes = list(map(len, best))
-        found = [np.repeat(query_ids, sizes), shard.ids[np.concatenate(best)], np.concatenate(distances)]
-        return pa.table([*found, np.repeat(measured, sizes)], schema=_FOUND)
-
-    groups = dealt(rows, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
-    found = groups.applyInArrow(search, "query_id long, vec_id long, score double, measured long")
-    ranked = top_k_per_group(found, ["query_id"], [F.col("score"), F.col("vec_id")], k)
-    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score", "measured")
+    contenders = top_k_per_group(_usable(embeddings), ["vector"], [F.col("id")], k + 1)
+    vectors = contenders.select("id", "vector", F.monotonically_increasing_id().alias("number"))
+    extent = {"width": F.max(F.size("vector")), "shortest": F.min(_length()), "longest": F.max(_length())}
+    vectors, figures = materialize_measured(vectors, "vectors", rows=row_count(), **extent)
+    fitting = _NUMBERS_PER_SHARD // max(1, figures["width"])
+    return vectors, figures | {"shard_rows": max(1, min(shard_rows, fitting, _MAX_SLOTS))}
+
+
+def _shards(vectors: DataFrame, rows: int, shard_rows: int) -> StoredParts:
+    def pack(own: pa.Table) -> Arrays:
+        own = own.sort_by("number")
+        matrix = padded_rows(own["vector"], own["vector"].type.value_type.to_pandas_dtype())
+        slots, widths = own["number"].to_numpy() % shard_rows, pc.list_value_length(own["vector"]).to_numpy()
+        return {"slots": slots, "ids": own["id"].to_numpy(), "widths": widths, "vectors": matrix}
+
+    sharded = vectors.withColumn("part", F.expr(f"number div {shard_rows}"))
+    return StoredParts.of(sharded, math.ceil(rows / shard_rows), pack)
+
+
+def _measure(shard: Arrays, requests: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    """For each request, the k nearest of its ``slots`` that are within its ``bound``. Null stands for all slots."""
+    answers = []
+    asked = requests.select(["id", "vector", "bound", "slots"])
+    for query_id, vector, bound, slots in zip(*asked.columns, strict=True):
+        query, rows = vector.values.to_numpy().astype(float), np.arange(len(shard["ids"]))
+        if slots.is_valid:
+            rows = np.flatnonzero(np.isin(shard["slots"], slots.values.to_numpy()))
+        rows = rows[(shard["ids"][rows] != query_id.as_py()) & (shard["widths"][rows] == len(query))]
+        if len(rows):
+            gaps, ids = shard["vectors"][rows, : len(query)] - query, shard["ids"][rows]
+            distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+            near = np.flatnonzero(distances <= bound.as_py())
+            best = near[np.lexsort([ids[near], distances[near]])[:k]]
+            nearest = list(zip(distances[best].tolist(), ids[best].tolist(), strict=True))
+            answers.append({"id": query_id.as_py(), "nearest": nearest, "measured": len(rows)})
+    yield pa.RecordBatch.from_pylist(answers, _MEASURED)
+
+
+def _kth_distance(k: int) -> Column:
+    return F.coalesce(F.get("nearest", k - 1)["score"], F.lit(math.inf))
+
+
+def _improved(queries: DataFrame, candidates: DataFrame, shards: StoredParts, k: int) -> DataFrame:
+    """Measure the ``candidates``, given per query ``id`` and shard, and merge them into each query's ``nearest``."""
+    requests = candidates.join(queries.select("id", "vector", _kth_distance(k).alias("bound")), "id")
+    size = 64 + 8 * F.size("vector") + 2 * F.coalesce(F.array_size("slots"), F.lit(0))
+    schema = f"id long, nearest {_NEAREST}, measured long"
+    found = shards.serve(requests, size, lambda shard, asked: _measure(shard, asked, k), schema)
+    nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, k).alias("nearest")
+    old_and_new = found.unionByName(queries.select(*found.columns))
+    merged = old_and_new.groupBy("id").agg(nearest, F.sum("measured").alias("measured"))
+    return queries.drop("nearest", "measured").join(merged, "id")
+
+
+def _unanswered(queries: DataFrame) -> DataFrame:
+    blank = {"nearest": F.array().cast(_NEAREST), "measured": F.lit(0).cast("long")}
+    return materialize(_usable(queries), "queries").withColumns(blank)
+
+
+def _ranked(answered: DataFrame) -> DataFrame:
+    listed = answered.select(F.col("id").alias("query_id"), "measured", F.posexplode("nearest"))
+    return listed.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score", "measured")
+
+
+def _forest(vectors: DataFrame, rows: int, count: int, seed: int, range_entries: int) -> tuple[Trees, StoredParts]:
+    uncut, ranges = Trees(count, seed, np.empty(0, np.int64)), min(_MAX_RANGES, math.ceil(rows * count / range_entries))
+    sampled = math.ceil(ranges * _SAMPLED_KEYS_PER_RANGE / count)
+
+    def sample_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"key": uncut.keys_of(batch).ravel()}) for batch in batches)
+
+    share = min(1.0, (sampled + 10) / max(1, rows))
+    sample = vectors.sample(fraction=share, seed=seed).mapInArrow(sample_keys, "key long")
+    keys = np.sort(sample.toArrow()["key"].to_numpy())
+    trees = replace(uncut, boundaries=keys[:: max(1, len(keys) // max(1, ranges))][1:])
+
+    def pack(own: pa.Table) -> Arrays:
+        keys, numbers = (pc.list_flatten(own[name]).to_numpy() for name in ("keys", "numbers"))
+        order = np.argsort(keys)
+        return {"keys": keys[order], "numbers": numbers[order]}
+
+    schema = "part long, keys array<long>, numbers array<long>"
+    entries = vectors.mapInArrow(lambda batches: map(trees.entries, batches), schema)
+    return trees, StoredParts.of(entries, ranges, pack)
+
+
+def _candidates(queries: DataFrame, trees: Trees, ranges: StoredParts, beside: int, shard_rows: int) -> DataFrame:
+    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from trees.probes(batch)
+
+    def answer(entries: Arrays, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return matches(entries["keys"], entries["numbers"], asked, beside, shard_rows)
+
+    sent = queries.drop("nearest").mapInArrow(probes, "part long, key long, id long, free_bits int, done_bits int")
+    found = ranges.serve(sent, F.lit(64), answer, "id long, part long, slots array<smallint>")
+    slots = F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots")
+    return found.repartition("id").groupBy("id", "part").agg(slots)
+
+
+def _sufficient_depth(distance: Column, figures: dict, trees: int, recall: float) -> Column:
+    """The longest prefix that a row within ``distance`` of the query very likely shares with it in some tree."""
+    # Of all the lengths in the forest, this one allows the widest angle at that distance.
+    own, zero = _length(), F.lit(0.0)
+    touching = F.sqrt(F.greatest(own**2 - distance**2, zero))
+    other = F.least(F.greatest(touching, F.lit(figures["shortest"])), F.lit(figures["longest"]))
+    cosine = F.nanvl(F.try_divide(own**2 + other**2 - distance**2, 2 * own * other), F.lit(-1.0))
+    same_side = 1 - F.acos(F.least(F.greatest(cosine, F.lit(-0.99)), F.lit(1 - 1e-12))) / math.pi
+    return F.least(F.floor(math.log(1 - (1 - recall) ** (1 / trees)) / F.log(same_side)), F.lit(HASH_BITS))
 
 
 def nearest_neighbours(
@@ -151,26 +180,55 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     recall: float = 0.95,
-    trees: int = 128,
+    trees: int = 48,
     seed: int = 0,
     shard_rows: int = ROWS_PER_SHARD,
+    range_entries: int = ENTRIES_PER_RANGE,
 ) -> DataFrame:
     """The ``k`` nearest ``embeddings`` found for each of ``queries``; both have ``vec_id`` and ``embedding``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id``, the exact Euclidean distance as ``score``, and
-    how many rows of the neighbour's shard were ``measured``. Each true neighbour is found with
-    probability ``recall`` or more. Ties go to the smaller id. A query never finds its own id or a vector
-    of another length, and gets all candidates if there are fewer than ``k``. Rows with a null id or a
-    null, zero or non-finite vector take no part. An id that repeats counts once, with its least vector.
+    how many distances were ``measured`` for the query. Each true neighbour is found with probability
+    ``recall`` or more. Ties go to the smaller id. A query never finds its own id or a vector of another
+    length, and gets all candidates if there are fewer than ``k``. Rows with a null id or a null, zero or
+    non-finite vector take no part. An id that repeats counts once, with its least vector. If either
+    table is empty, so is the result.
     """
-    if not (0 < recall < 1 and 0 < trees < 2 ** (63 - _HASH_BITS)):
+    if not (0 < recall < 1 and 0 < trees <= MAX_TREES):
         raise ValueError(f"cannot search {trees} trees for a recall of {recall}")
-    return _nearest(embeddings, queries, k, shard_rows, lambda ids, vectors: Forest(ids, vectors, trees, recall, seed))
+    vectors, figures = _numbered(embeddings, k, shard_rows)
+    shards = _shards(vectors, figures["rows"], figures["shard_rows"])
+    forest, ranges = _forest(vectors, figures["rows"], trees, seed, range_entries)
+    release(vectors)
+
+    # An ascent is short, so that a poor k-th best is improved on before it sends the query far up.
+    reached = F.least(ROOT_BITS - F.col("free_bits"), F.lit(figures["rows"].bit_length()))
+    depth = F.greatest(_sufficient_depth(_kth_distance(k), figures, trees, recall), reached - _BITS_PER_ASCENT)
+    # Once the trees list every row more than twice on average, the root is the cheaper level.
+    free_bits = (ROOT_BITS - F.when(depth >= math.log2(max(2, trees) / 2), depth).otherwise(0)).cast("int")
+    is_open = F.col("free_bits") > F.col("done_bits")
+
+    pending, answered = _unanswered(queries).withColumns({"free_bits": F.lit(0), "done_bits": F.lit(0)}), []
+    while pending is not None:
+        beside = 0 if answered else math.ceil(4 * k / trees)
+        improved = _improved(pending, _candidates(pending, forest, ranges, beside, figures["shard_rows"]), shards, k)
+        planned = improved.withColumns({"done_bits": F.col("free_bits"), "free_bits": free_bits})
+        step, measured = materialize_measured(planned, "neighbours", open=F.count_if(is_open))
+        answered.append(step.where(~is_open))
+        pending = step.where(is_open) if measured["open"] else None
+    release(shards.rows, ranges.rows)
+    return _ranked(reduce(DataFrame.unionByName, answered))
 
 
 def exact_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """What ``nearest_neighbours`` approximates, by measuring every row."""
-    return _nearest(embeddings, queries, k, ROWS_PER_SHARD, Shard)
+    """What ``nearest_neighbours`` approximates, by sending each query to every shard. It is for measuring recall."""
+    vectors, figures = _numbered(embeddings, k, ROWS_PER_SHARD)
+    shards, asked = _shards(vectors, figures["rows"], figures["shard_rows"]), _unanswered(queries)
+    release(vectors)
+    every_shard = F.lit([part for (part,) in shards.rows.select("part").collect()]).cast("array<long>")
+    all_slots = F.lit(None).cast("array<smallint>").alias("slots")
+    everything = asked.select("id", F.explode(every_shard).alias("part"), all_slots)
+    return _ranked(_improved(asked, everything, shards, k))
 
 
 def recall_of(found: DataFrame, exact: DataFrame) -> float:

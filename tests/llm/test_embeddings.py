@@ -9,6 +9,7 @@ from tests.llm.corpus import least_reachable
 from tests.support import assert_same_rows, frame, rows_of, shared_data
 
 EMBEDDING = "vec_id long, embedding array<float>, label int, score string"
+SMALL_PARTS = {"shard_rows": 400, "range_entries": 1000}
 UNUSABLE = [None, [], [0.0] * 16, [1.0, None] * 8, [float("nan")] * 16, [float("-inf")] + [1.0] * 15]
 
 
@@ -36,12 +37,24 @@ def test_the_forest_reaches_its_recall_over_several_shards(spark, lengths):
     points *= draw.uniform(*lengths, (3000, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
     vectors = dict(enumerate(floats(points)))
     rows = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in vectors.items()])
-    found = rows_of(hash_forest.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), shard_rows=1600))
+    found = rows_of(hash_forest.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), **SMALL_PARTS))
     truth = {(query, other): distance for query, _, other, distance in true_neighbours(vectors, range(0, 3000, 100))}
     hits = [row for row in found if (row[0], row[2]) in truth]
     assert len(found) == 300 and len(hits) >= 285
     assert all(score == pytest.approx(truth[query, other], rel=1e-12) for query, _, other, score, _ in hits)
-    assert np.mean([row[-1] for row in found]) < 1000
+    assert np.mean([row[-1] for row in found]) < len(points) * 2 / 3
+
+
+def test_a_query_measures_hardly_more_rows_among_eight_times_as_many_clusters(spark):
+    def measured_among(clusters: int) -> float:
+        draw = np.random.default_rng(clusters)
+        points = draw.normal(size=(clusters, 32)).repeat(20, axis=0) + 0.15 * draw.normal(size=(20 * clusters, 32))
+        rows = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate(floats(points))])
+        found = rows_of(hash_forest.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), **SMALL_PARTS))
+        assert len(found) == 2 * clusters and all(query // 20 == other // 20 for query, _, other, _, _ in found)
+        return np.mean([row[-1] for row in found])
+
+    assert measured_among(800) < 1.5 * measured_among(100) < 100
 
 
 def test_recall_on_the_shared_embeddings(spark):
@@ -56,9 +69,10 @@ def test_ties_few_candidates_and_odd_vectors(spark):
     usable = [(vec_id, vector, None) for vec_id, vector in vectors.items()]
     unusable = [(60 + number, vector, 0) for number, vector in enumerate(UNUSABLE)]
     rows = embeddings(spark, [*usable, usable[0], (51, [9.0, 9.0], 0), (None, [1.0, 0.0], 0), *unusable])
-    found = hash_forest.nearest_neighbours(rows, rows, shard_rows=25)
+    found = hash_forest.nearest_neighbours(rows, rows, shard_rows=5, range_entries=20)
     assert_same_rows(found.drop("measured"), true_neighbours(vectors, vectors))
     assert hash_forest.nearest_neighbours(embeddings(spark, []), rows).count() == 0
+    assert hash_forest.nearest_neighbours(rows, embeddings(spark, [])).count() == 0
 
 
 def test_near_duplicates_equal_brute_force_with_a_crowded_bucket(spark, tiny_pieces):
@@ -85,6 +99,18 @@ def test_near_duplicates_equal_brute_force_with_a_crowded_bucket(spark, tiny_pie
     assert_same_rows(result, expected)
 
 
+def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+    rows = embeddings(spark, [(1, [1.0, 0, 0, 0], 0), (2, [1.0, 1, 1, 1], 0), (3, [1.0, -1, -1, -1.0001], 0)])
+    linked = embedding_dedup.near_duplicate_vectors(rows, threshold=0.5)
+    assert_same_rows(linked, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
+def test_the_sketch_lets_a_pair_at_the_threshold_through():
+    differences = np.random.default_rng(0).binomial(192, np.arccos(0.93) / np.pi, 10**6)
+    tolerance = embedding_dedup.sketch_tolerance(0.93, 1e-3)
+    assert np.mean(differences > tolerance) < 1e-3 < np.mean(differences >= tolerance)
+
+
 def test_no_embeddings_have_no_duplicates(spark):
     assert embedding_dedup.near_duplicate_vectors(embeddings(spark, [])).count() == 0
 
