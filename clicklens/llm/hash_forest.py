@@ -10,6 +10,7 @@ the vectors are stored once, in shards. Neither moves again. In each step a quer
 ranges of its prefixes, and then only to the shards of the candidates that it found there.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import replace
@@ -22,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
+from clicklens.functions.literals import constant
 from clicklens.llm.batches import padded_rows
 from clicklens.llm.parts import Arrays, StoredParts
 from clicklens.llm.prefix_trees import HASH_BITS, MAX_TREES, ROOT_BITS, Trees, matches
 from clicklens.llm.vectors import is_usable
 from clicklens.operators.ranking import top_k_per_group
-from clicklens.sources.scratch import materialize, materialize_measured, release
+from clicklens.sources.scratch import materialize, materialize_measured, release, temporary_copies
 
 ROWS_PER_SHARD = 2**12
 ENTRIES_PER_RANGE = 2**16
@@ -37,6 +39,8 @@ _MAX_RANGES = 2**19
 _SAMPLED_KEYS_PER_RANGE = 16
 _NUMBERS_PER_SHARD = 2**18
 _MAX_SLOTS = 2**15
+# monotonically_increasing_id keeps the row number within its task in these lower bits.
+_ROW_BITS = 33
 _BITS_PER_ASCENT = 6
 _NEAREST = "array<struct<score double, vec_id long>>"
 _MEASURED = pa.schema(
@@ -68,8 +72,12 @@ def _numbered(embeddings: DataFrame, k: int, shard_rows: int) -> tuple[DataFrame
     vectors = contenders.select("id", "vector", F.monotonically_increasing_id().alias("number"))
     extent = {"width": F.max(F.size("vector")), "shortest": F.min(_length()), "longest": F.max(_length())}
     vectors, figures = materialize_measured(vectors, "vectors", rows=row_count(), **extent)
+    # Without gaps between the tasks' numbers, shards are full however many tasks there were.
+    sizes = dict(vectors.groupBy(F.shiftright("number", _ROW_BITS)).count().collect())
+    firsts = list(itertools.accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0))
+    number = constant(firsts, "array<long>")[F.shiftright("number", _ROW_BITS)] + F.col("number") % 2**_ROW_BITS
     fitting = _NUMBERS_PER_SHARD // max(1, figures["width"])
-    return vectors, figures | {"shard_rows": max(1, min(shard_rows, fitting, _MAX_SLOTS))}
+    return vectors.withColumn("number", number), figures | {"shard_rows": max(1, min(shard_rows, fitting, _MAX_SLOTS))}
 
 
 def _shards(vectors: DataFrame, rows: int, shard_rows: int) -> StoredParts:
@@ -196,10 +204,12 @@ def nearest_neighbours(
     """
     if not (0 < recall < 1 and 0 < trees <= MAX_TREES):
         raise ValueError(f"cannot search {trees} trees for a recall of {recall}")
-    vectors, figures = _numbered(embeddings, k, shard_rows)
-    shards = _shards(vectors, figures["rows"], figures["shard_rows"])
-    forest, ranges = _forest(vectors, figures["rows"], trees, seed, range_entries)
-    release(vectors)
+    with temporary_copies() as working:
+        vectors, figures = _numbered(embeddings, k, shard_rows)
+        shards = _shards(vectors, figures["rows"], figures["shard_rows"])
+        forest, ranges = _forest(vectors, figures["rows"], trees, seed, range_entries)
+        for parts in (shards, ranges):
+            working.remove(parts.rows)
 
     # An ascent is short, so that a poor k-th best is improved on before it sends the query far up.
     reached = F.least(ROOT_BITS - F.col("free_bits"), F.lit(figures["rows"].bit_length()))
@@ -222,9 +232,11 @@ def nearest_neighbours(
 
 def exact_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """What ``nearest_neighbours`` approximates, by sending each query to every shard. It is for measuring recall."""
-    vectors, figures = _numbered(embeddings, k, ROWS_PER_SHARD)
-    shards, asked = _shards(vectors, figures["rows"], figures["shard_rows"]), _unanswered(queries)
-    release(vectors)
+    with temporary_copies() as working:
+        vectors, figures = _numbered(embeddings, k, ROWS_PER_SHARD)
+        shards = _shards(vectors, figures["rows"], figures["shard_rows"])
+        working.remove(shards.rows)
+    asked = _unanswered(queries)
     every_shard = F.lit([part for (part,) in shards.rows.select("part").collect()]).cast("array<long>")
     all_slots = F.lit(None).cast("array<smallint>").alias("slots")
     everything = asked.select("id", F.explode(every_shard).alias("part"), all_slots)
