@@ -59,9 +59,13 @@ class IdIndex:
         self.entries = VersionedTable(table.spark, path, schema, self._partition, _DELTA_CODED)
 
     def _entries_of(self, files: Collection[str]) -> DataFrame:
-        """A file's null ids make one entry without a position, so that a file with no others is known too."""
-        hashed = F.when(F.isnotnull(self._id), F.xxhash64(self._id)).alias("hash")
-        ids = self._table.read_files(files).select(self._partition, DATA_FILE, hashed).repartition(DATA_FILE).distinct()
+        """Every file also gets one entry without a position, by which the indexed files are listed."""
+        if not files:
+            return self.entries.read(())
+        hashed = F.array(F.when(F.isnotnull(self._id), F.xxhash64(self._id)))
+        hashes = F.when(F.col("_metadata.row_index") == 0, F.array_append(hashed, F.lit(None))).otherwise(hashed)
+        ids = self._table.read_files(files).select(self._partition, DATA_FILE, F.explode(hashes).alias("hash"))
+        ids = ids.repartition(DATA_FILE).distinct()
         needed = F.ceil(F.log2(row_count().over(Window.partitionBy(DATA_FILE)))) + _SPARSENESS_BITS
         sized = ids.withColumn("width", F.greatest(needed, F.lit(_SHARED_BITS)).cast("int"))
         return sized.withColumn("position", F.expr("hash >>> (64 - width)")).drop("hash")
@@ -72,7 +76,8 @@ class IdIndex:
         changed = self._table.changed_since(int(labels[-1]) if labels else 0)
         if not changed:
             return
-        current, known = self._table.files(changed), files_in(self.entries.read(changed)) if labels else set()
+        current = self._table.files(changed)
+        known = files_in(self.entries.read(changed).where(F.isnull("position"))) if labels else set()
         rewritten = set(map(partition_of, known - current)) | self.entries.fragmented()
         kept = self.entries.read(rewritten).where(~F.col(DATA_FILE).isin(known - current)).repartition(DATA_FILE)
         entries = self._entries_of(current - known).unionByName(kept)
@@ -87,9 +92,12 @@ class IdIndex:
         distinct = materialize(typed.dropna().distinct(), "sought-ids")
         hashed = F.xxhash64(self._id)
         sought = distinct.withColumns({"hash": hashed, "prefix": F.shiftrightunsigned(hashed, 64 - _SHARED_BITS)})
-        entries = self.entries.read().withColumn("prefix", F.expr(f"position >>> (width - {_SHARED_BITS})"))
-        alarms = _sieved(entries, sought).join(sought, "prefix").where("position = hash >>> (64 - width)")
-        found = materialize(alarms.select(self._id, self._partition, DATA_FILE).distinct(), "candidates")
+        # A delivery can be too large for the sieve, so entries travel with a number in place of their file's path.
+        entries = self.entries.read().withColumn("file_key", F.xxhash64(DATA_FILE))
+        bits = entries.selectExpr("file_key", "width", "position", f"position >>> (width - {_SHARED_BITS}) AS prefix")
+        alarms = _sieved(bits, sought).join(sought, "prefix").where("position = hash >>> (64 - width)")
+        named = alarms.select(self._id, "file_key").join(entries.where(F.isnull("position")), "file_key")
+        found = materialize(named.select(self._id, self._partition, DATA_FILE).distinct(), "candidates")
         release(distinct)
         return found
 
