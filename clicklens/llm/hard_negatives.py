@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from clicklens.functions.aggregates import row_count
 from clicklens.llm.batches import padded_rows
 from clicklens.llm.segment_summaries import Summaries, as_lists, summarise
+from clicklens.llm.sharing import broadcast
 from clicklens.operators.joins import MAX_BROADCAST_BYTES
 from clicklens.operators.ranking import top_k_per_group, with_position
 from clicklens.sources.scratch import materialize, materialize_measured, scratch_folder, temporary_copies
@@ -116,12 +117,11 @@ class _TileSearch:
 
 
 def _scan(rows: DataFrame, widths: Sequence[int], search: _Search) -> DataFrame:
-    """``range``, ``position``, ``score`` and ``vec_id`` of the best among ``rows``."""
-    shared = rows.sparkSession.sparkContext.broadcast(search)
+    """``range``, ``position``, ``score`` and ``vec_id`` of the best among ``rows``; k for each range at most."""
 
     def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts = range(0, len(shared.value.anchors), _ANCHORS_PER_TILE)
-        searches = [_TileSearch(shared.value, first, widths) for first in firsts]
+        wanted = fetch_search()
+        searches = [_TileSearch(wanted, first, widths) for first in range(0, len(wanted.anchors), _ANCHORS_PER_TILE)]
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_TILE):
                 tile = batch.slice(start, _ROWS_PER_TILE)
@@ -130,8 +130,9 @@ def _scan(rows: DataFrame, widths: Sequence[int], search: _Search) -> DataFrame:
                     of_anchors.offer(tile, summaries)
         yield from (of_anchors.result() for of_anchors in searches)
 
-    found = rows.mapInArrow(best_of_task, "range long, score long, vec_id long")
-    return top_k_per_group(found, ["range"], [F.desc("score"), F.col("vec_id")], search.k)
+    with broadcast(rows.sparkSession, search) as fetch_search:
+        found = rows.mapInArrow(best_of_task, "range long, score long, vec_id long")
+        return materialize(top_k_per_group(found, ["range"], [F.desc("score"), F.col("vec_id")], search.k), "best")
 
 
 def _best(index: SummaryIndex, search: _Search) -> DataFrame:
@@ -195,5 +196,6 @@ def mine(
         for first in range(1, measured["rows"] + 1, per_block):
             block = anchors.where(F.col("position").between(first, first + per_block - 1)).toArrow()
             written.append(f"{folder}/from-{first}")
-            _triples(index, block, positives, negatives, shares).select(*result.names).write.parquet(written[-1])
+            with temporary_copies():
+                _triples(index, block, positives, negatives, shares).select(*result.names).write.parquet(written[-1])
     return read_folders(spark, written, result)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.llm.rows import whole_text
+from clicklens.llm.sharing import broadcast
 from clicklens.llm.word_filters import BLOCK_BYTES, LANE_SHIFTS, FilterPart, Shard, by_length, keys_of, lay_out
 from clicklens.operators.joins import MAX_BROADCAST_BYTES, skew_join
 from clicklens.sources.scratch import materialize, materialize_measured, release
@@ -76,24 +77,23 @@ def _filter_parts(vocabulary: DataFrame, max_bytes: int) -> Iterator[FilterPart]
 
 def _positives(vocabulary: DataFrame, part: FilterPart, alphabet: list[str]) -> DataFrame:
     """Probe one part of the filters with the words whose edits have one of its lengths."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(part)
     codes, spelled = np.array([ord(letter) for letter in alphabet], np.uint64), pa.array([*alphabet, ""])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = fetch_part()
         for batch in batches:
             for rows, words in by_length(batch):
-                deleted = shared.value.deletions(words)
-                edits = [(deleted, np.full(len(deleted), len(codes))), *shared.value.replacements(words, codes)]
+                deleted = filters.deletions(words)
+                edits = [(deleted, np.full(len(deleted), len(codes))), *filters.replacements(words, codes)]
                 for places, letters in edits:
                     row, place = np.divmod(places, words.shape[1])
                     found = rows.take(row).append_column("place", pa.array(place + 1, pa.int32()))
                     yield found.append_column("letter", spelled.take(letters))
 
     probing = vocabulary.where(F.length("word").between(min(part.shards), max(part.shards) + 1))
-    passed = probing.mapInArrow(probe, "word string, n long, place int, letter string")
-    written = materialize(passed.select("word", "n", F.overlay("word", "letter", "place", 1).alias("edit")), "edits")
-    shared.destroy()
-    return written
+    with broadcast(vocabulary.sparkSession, part) as fetch_part:
+        passed = probing.mapInArrow(probe, "word string, n long, place int, letter string")
+        return materialize(passed.select("word", "n", F.overlay("word", "letter", "place", 1).alias("edit")), "edits")
 
 
 def probable_edits(vocabulary: DataFrame, max_filter_bytes: int = MAX_BROADCAST_BYTES) -> list[DataFrame]:
