@@ -12,12 +12,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count, total
 from clicklens.llm.batches import scramble, starts_of_runs
-from clicklens.llm.rows import WORD, distinct_rows, repeat_rows, row_key, whole_text
+from clicklens.llm.places import place_of, take_rows, with_places
+from clicklens.llm.rows import WORD, repeat_rows, row_key, whole_text
 from clicklens.operators.hot_keys import shuffle_partitions
 from clicklens.operators.joins import measured_join
 from clicklens.operators.ranking import with_position
@@ -109,13 +110,17 @@ def _settled(rows: DataFrame, count: int, largest_source: int, fan_in: int) -> D
     return reduce(DataFrame.unionByName, levels, rows)
 
 
-def _plan(documents: DataFrame, weights: Weights, share: float, max_copies: float, seed: int, fan_in: int):
-    """Per distinct row its ``rows`` in the input and ``copies`` in the mix, and a bound on both."""
+def _plan(
+    documents: DataFrame, weights: Weights, share: float, max_copies: float, seed: int, fan_in: int, **carried: Column
+) -> tuple[DataFrame, int]:
+    """Per distinct row its ``rows`` in the input, ``copies`` in the mix and least ``carried`` values; and a bound."""
     if share < 0 or max_copies < 1 or max_copies % 1 or fan_in < 2:
         raise ValueError("need a share of 0 or more, a whole max_copies of 1 or more and a fan_in of 2 or more")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sized = documents.select(row_key(documents).alias("row_key"), "doc_id", "source", size.alias("size"))
-    units = sized.groupBy(*sized.columns).agg(row_count().alias("rows"))
+    extras = (value.alias(name) for name, value in carried.items())
+    sized = documents.select(row_key(documents).alias("row_key"), "doc_id", "source", size.alias("size"), *extras)
+    units = sized.groupBy("row_key", "doc_id", "source", "size")
+    units = units.agg(row_count().alias("rows"), *(F.min(name).alias(name) for name in carried))
     words = F.sum(F.col("size") * F.col("rows"))
     units, measured = materialize_measured(units, "sizes", count=row_count(), words=words, rows=F.max("rows"))
 
@@ -131,7 +136,7 @@ def _plan(documents: DataFrame, weights: Weights, share: float, max_copies: floa
     expected = F.when(F.col("size") > 0, rate * F.col("rows")).otherwise(0.0)
     key = F.xxhash64(F.lit(seed), "row_key")
     rows = units.select(
-        *("row_key", "doc_id", "source.source", "source_id", "size", "rows", "source_size", "target"),
+        *("doc_id", "source.source", "source_id", "size", "rows", "source_size", "target", *carried),
         F.floor(expected).alias("copies"),
         ((expected - F.floor(expected)) * F.col("size")).alias("mass"),
         key.alias("key"),
@@ -159,6 +164,7 @@ def plan_mix(
 
     Null is a source like any other. A text without words is never taken. Identical rows each count, and
     share their copies evenly. The result depends on the rows and the seed, not on their partitioning.
+    An empty table gives an empty plan.
     """
     plan, most = _plan(documents, weights, share, max_copies, seed, fan_in)
     copies = F.expr("(copies + repeat) div rows")
@@ -178,7 +184,7 @@ def mix(
     seed: int = 0,
     fan_in: int = FAN_IN,
 ) -> DataFrame:
-    """The mixed corpus: every row, with all its columns, as often as ``plan_mix`` takes it."""
-    plan, most = _plan(documents, weights, share, max_copies, seed, fan_in)
-    taken = distinct_rows(documents).join(plan.select("row_key", "copies"), "row_key")
-    return repeat_rows(taken, "copies", most).select("row.*")
+    """The mixed corpus: every row, with all its columns, as often as ``plan_mix`` takes it and where it lies."""
+    documents = with_places(documents)
+    plan, most = _plan(documents, weights, share, max_copies, seed, fan_in, place=place_of(documents))
+    return take_rows(documents, plan.select("place", F.col("copies").alias("times")), most).select("row.*")

@@ -34,12 +34,6 @@ def row_key(rows: DataFrame) -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, as the struct ``row`` beside its ``row_key``. Copies merge before the shuffle."""
-    keyed = rows.select(row_key(rows).alias("row_key"), F.struct("*").alias("row"))
-    return keyed.groupBy("row_key").agg(F.first("row").alias("row"))
-
-
 def counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """``rows`` written to the shared folder, and their number."""
     written, measured = materialize_measured(rows, purpose, rows=row_count())

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
 from clicklens.llm.buckets import ROWS_PER_SLICE, SpanningForest, close_pairs, packed_tiles, with_least_of_component
-from clicklens.llm.rows import counted, distinct_rows, row_key, text_bytes
+from clicklens.llm.places import place_of, take_rows, with_places
+from clicklens.llm.rows import counted, row_key, text_bytes
 from clicklens.operators.joins import skew_join
 from clicklens.sources.scratch import materialize
 
@@ -113,6 +114,7 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the least
     id that links reach. Texts without words all share fingerprint 0. Repeated rows are all returned.
     A null id is never the least, so only a group without any id has a null ``component_id``.
+    An empty table has no groups.
     """
     prints = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("node")), "prints")
     classes = _classes(prints, F.col("doc_id"), radius, slice_rows)
@@ -131,9 +133,12 @@ def drop_near_duplicates(
     """One row of each group of ``near_duplicate_groups``, with all its columns: that of the least ``doc_id``.
 
     Null ids come last, rows with the same id are ordered by a digest, and a repeated row stays once.
+    Only fingerprints are shuffled; the rows that stay are picked where they lie.
     """
-    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row_key(documents).alias("row_key"))
+    documents = with_places(documents)
+    digest, place = row_key(documents).alias("row_key"), place_of(documents).alias("place")
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", digest, place)
     prints = documents.select(order.alias("order"), fingerprint("text", shingle_words).alias("node"))
     classes = _classes(materialize(prints, "prints"), F.col("order"), radius, slice_rows)
-    keepers = materialize(classes.where(F.col("member") == F.col("first")).select("first.row_key"), "keepers")
-    return distinct_rows(documents).join(keepers, "row_key", "left_semi").select("row.*")
+    keepers = classes.where(F.col("member") == F.col("first")).select("first.place", F.lit(1).alias("times"))
+    return take_rows(documents, keepers, most=1).select("row.*")

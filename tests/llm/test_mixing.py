@@ -1,5 +1,7 @@
+import itertools
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -32,6 +34,18 @@ def test_the_excess_of_a_small_source_is_shared_by_weight(spark):
     assert_same_rows(plan.drop("source", "copies"), expected)
 
 
+def test_targets_equal_resharing_the_excess_one_source_at_a_time(spark):
+    sizes = {f"source {number:02d}": int(1.6**number) for number in random.Random(1).sample(range(16), 14)}
+    weights, targets = dict(zip(sorted(sizes), itertools.cycle([1, 2, 3]))), {}
+    while weights:
+        per_weight = Fraction(sum(sizes.values()) - sum(targets.values()), sum(weights.values()))
+        above = [source for source in weights if weights[source] * per_weight > 3 * sizes[source]]
+        for source in above[:1] or list(weights):
+            targets[source] = min(3 * sizes[source], weights.pop(source) * per_weight)
+    plan = mixing.plan_mix(documents(spark, [(0, "w " * size, source) for source, size in sizes.items()]), CYCLE)
+    assert_same_rows(plan.select("source", "target"), [(source, float(target)) for source, target in targets.items()])
+
+
 def test_a_deep_tree_lands_every_source_near_its_target(spark, tiny_pieces):
     plan = rows_of(mixing.plan_mix(documents(spark, ROWS), CYCLE, fan_in=8))
     assert Counter((row[0], row[1]) for row in plan) == Counter((row[0], len(words_of(row[1]))) for row in ROWS)
