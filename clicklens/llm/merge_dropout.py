@@ -189,13 +189,16 @@ class PieceModel:
         return [content[start:stop].removeprefix(b" ") for start, stop in pairwise(offsets.tolist())]
 
 
-def encode(documents: DataFrame, dropout: float = 0.1, seed: int = 0, model_path: str | None = None) -> DataFrame:
+def encode(
+    documents: DataFrame, dropout: float = 0.1, seed: int = 0, model_path: str | None = None, repeat: str | None = None
+) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens`` and ``lossless`` for every row of ``doc_id`` and ``text``.
 
     ``dropout`` 0 gives the model's usual segmentation and 1 gives single characters. ``lossless``
-    tells that decoding the ids gave the text back. A null or empty text has no ids. Rows with the
-    same id and text, null ids included, get the same ids. A character without a piece, such as a
-    literal U+2581, becomes its bytes. Nothing is shuffled.
+    tells that decoding the ids gave the text back. A null or empty text has no ids, and an empty table
+    no rows. Rows with the same id and text, null ids included, get the same ids, unless they differ in
+    the column that ``repeat`` names. A character without a piece, such as a literal U+2581, becomes
+    its bytes. Nothing is shuffled.
     """
     if not 0 <= dropout <= 1:
         raise ValueError(f"dropout is a probability, unlike {dropout}")
@@ -210,7 +213,8 @@ def encode(documents: DataFrame, dropout: float = 0.1, seed: int = 0, model_path
             yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens", "lossless"])
 
     doc_id = F.col("doc_id").cast("long")
-    keyed = documents.select(doc_id, F.col("text").cast("binary"), F.xxhash64(F.lit(seed), doc_id).alias("key"))
+    key = F.xxhash64(F.lit(seed), doc_id, *([repeat] if repeat else []))
+    keyed = documents.select(doc_id, F.col("text").cast("binary"), key.alias("key"))
     return keyed.mapInArrow(encode_batches, "doc_id long, token_ids array<int>, n_tokens long, lossless boolean")
 
 
