@@ -2,8 +2,8 @@
 
 Each stage takes what the one before it kept, and its result is written as Parquet to the shared
 folder before the next reads it, so a lost executor costs no more than its running tasks. All stages
-but the last return the columns they were given. Each treats null texts, repeated rows and empty tables
-as its operator in ``clicklens.llm`` describes.
+but the last return the columns they were given, whatever the extra ones are called. Each reads texts of
+any length whole and where they lie, takes a null text as an empty one, and turns an empty table into one.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT
 """
@@ -12,34 +12,50 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.llm import merge_dropout, mixing, quality, queries, secret_scan, simhash, tables
+from clicklens.llm import merge_dropout, mixing, places, quality, queries, secret_scan, simhash, tables
 from clicklens.session import build_session, job_group
-from clicklens.sources.scratch import materialize
+from clicklens.sources.scratch import materialize, release, temporary_copies
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the folder's quality labels and drop the documents that the classifier rejects."""
+    """Train on the folder's quality labels and drop the documents that the classifier rejects.
+
+    A score of exactly one half is accepted, and repeated rows share their fate.
+    """
     return quality.drop_rejected(docs, queries.train_quality_model(docs, tables.labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group. Texts without words are one group."""
+    """Keep the document with the least id of each SimHash group.
+
+    Texts without words are one group. A digest of the row decides between equal ids, and a repeated row stays once.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder. No document is dropped, and clean ones do not change."""
+    """Replace every secret with a placeholder, and secrets that overlap or coincide with a single one.
+
+    No document is dropped, repeated or not, and clean ones do not change.
+    """
     return secret_scan.redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words. Repeats keep their id."""
+    """Repeat or leave out documents so that each source has its share of the words.
+
+    Repeats keep their id. Texts without words are left out, and so is a source's last document on an exact tie.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(queries.SOURCE_WEIGHT_CYCLE))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens`` and ``lossless`` for every row of the mix."""
-    return merge_dropout.encode(docs)
+    """``doc_id``, ``token_ids``, ``n_tokens`` and ``lossless`` for every row of the mix.
+
+    Each repeat of a document skips other merges, the same ones on every run. Of equal merges the leftmost comes first.
+    """
+    numbered = places.number_repeats(docs.select("doc_id", "text"))
+    return merge_dropout.encode(numbered.select("row.*", "repeat"), repeat="repeat")
 
 
 STAGES = [
@@ -52,11 +68,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+    """Apply all stages to a folder's ``documents``. A stage's input and working tables go once it is written."""
     docs = tables.documents(spark, sf_dir)
     for name, stage in STAGES:
-        with job_group(spark, name, f"corpus pipeline: {name}"):
-            docs = materialize(stage(spark, docs, sf_dir), name)
+        with job_group(spark, name, f"corpus pipeline: {name}"), temporary_copies() as working:
+            kept = materialize(stage(spark, docs, sf_dir), name)
+            working.remove(kept)
+        release(docs)
+        docs = kept
     return docs
 
 
