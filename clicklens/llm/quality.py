@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm import boosting
 from clicklens.llm.batches import lists_of, padded_rows
-from clicklens.llm.rows import text_bytes
+from clicklens.llm.rows import first_by_hash, text_bytes
 
 MAX_TRAINING_ROWS = 50_000
 ACCEPT_FROM = 0.5
@@ -92,7 +92,7 @@ def train(
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = F.broadcast(present.orderBy(*pick).limit(max_rows))
+    chosen = F.broadcast(first_by_hash(present, "doc_id", max_rows))
     examples = documents.select("doc_id", text_bytes().alias("text")).join(chosen, "doc_id")
     examples = examples.select("doc_id", "label", features("text").alias("features")).distinct()
     sample = examples.orderBy(*pick, "features").limit(max_rows).toArrow()

@@ -24,6 +24,21 @@ def test_boosting_learns_an_interaction_and_flat_traversal_follows_the_trees():
     assert np.allclose(scores[:50], 1 / (1 + np.exp(-margins)))
 
 
+def test_a_split_is_the_best_of_all_features_and_thresholds():
+    draw = np.random.default_rng(1)
+    rows = draw.integers(0, 12, (600, 4)).astype(float)
+    labels = (rows @ [0.2, -0.5, 0.1, 0.4] + draw.normal(size=600) > 1).astype(float)
+    stump = boosting.fit(rows, labels, trees=1, depth=1)
+    prior = 1 / (1 + np.exp(-stump.prior))
+
+    def gain(goes_right: np.ndarray) -> float:
+        sides = (goes_right, ~goes_right)
+        return sum((labels[side] - prior).sum() ** 2 / (side.sum() * prior * (1 - prior) + 1) for side in sides)
+
+    best = max((column > threshold for column in rows.T for threshold in range(11)), key=gain)
+    assert np.array_equal(rows[:, stump.features[0, 0]] > stump.thresholds[0, 0], best)
+
+
 def test_statistics_of_a_small_text():
     found = dict(zip(quality.STATISTICS, quality.statistics(b"No no 12.\nNo no 12.\n"), strict=True))
     assert (found["words"], found["distinct_lines"], found["digits"], found["doubled_words"]) == (6, 0.5, 0.2, 2 / 6)

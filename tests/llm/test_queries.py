@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,9 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from clicklens.llm import merge_dropout, queries, tables
+from clicklens.sources import scratch
 from clicklens.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENT, prose, with_odd_rows, words_of
+from tests.llm.corpus import DOCUMENT, documents, prose, with_odd_rows, words_of
 from tests.support import arrow_table, assert_same_rows, rows_of
 
 HEX = "0123456789abcdef" * 2
@@ -23,8 +25,8 @@ ROWS = with_odd_rows([*CLEAN, *JUNK, LEAKY, CLEAN[7], CLEAN[7].replace(" ", "  "
 
 
 def write_folder(folder, rows, labels) -> str:
-    documents = [(i, text, f"source{(i or 0) % 3}", len(text or ""), "extra", 7, None) for i, text in rows]
-    for name, columns, values in (("documents", DOCUMENT, documents), ("labels", "doc_id long, quality int", labels)):
+    texts = [(i, text, f"source{(i or 0) % 3}", len(text or ""), "extra", 7, None) for i, text in rows]
+    for name, columns, values in (("documents", DOCUMENT, texts), ("labels", "doc_id long, quality int", labels)):
         schema = StructType.fromDDL(columns)
         table = arrow_table(schema, (dict(zip(schema.names, row, strict=True)) for row in values))
         pq.write_table(table, folder / f"{name}.parquet")
@@ -86,6 +88,31 @@ def test_every_stage_takes_effect_although_its_tasks_fail_once(spark, folder):
     assert set(redacted) ^ set(distinct) == {(80, LEAKY), (80, without_secrets)}
     assert set(mixed) < set(redacted) and max(Counter(mixed).values()) == 2
     assert_same_rows(decoded, mixed)
+    assert len({(doc_id, tuple(ids)) for doc_id, ids in rows_of(docs, "doc_id", "token_ids")}) > len(set(mixed))
+
+
+def test_repeats_get_segmentations_of_their_own_that_rerun_alike(spark, folder):
+    def encoded(partitions):
+        repeated = documents(spark, [(1, CLEAN[40])] * 3 + [(None, CLEAN[41])] * 2, partitions)
+        return {tuple(ids) for (ids,) in rows_of(corpus_pipeline.encode_pieces(spark, repeated, folder), "token_ids")}
+
+    assert len(encoded(1) | encoded(4)) == len(encoded(2)) == 5
+
+
+def test_a_very_long_text_passes_every_stage_whole_and_only_the_result_stays(spark, tmp_path):
+    long_text = " ".join(CLEAN * 40)
+    data = write_folder(tmp_path, [(0, f"{long_text} token = {HEX}"), (3, f"{long_text} token  = {HEX}")], [])
+    with mock.patch.object(scratch, "shared_folder", return_value=f"{tmp_path}/shared"):
+        encoded = corpus_pipeline.run(spark, data)
+    decoded = encoded.select("doc_id", merge_dropout.decoded_text("token_ids"))
+    assert rows_of(decoded) == [(0, f"{long_text} token = [REDACTED]")]
+    assert [path.name.split("-")[0] for path in tmp_path.glob("shared/*/*")] == ["piece_encoding"]
+
+
+def test_held_out_labels_cannot_move_a_quality_score(spark, folder, tmp_path):
+    flipped = [(n, int((n < 50) != (zlib.crc32(str(n).encode()) % 3 == 1))) for n in range(80)]
+    other = write_folder(tmp_path, ROWS, flipped)
+    assert_same_rows(queries.quality_scores(spark, other), queries.quality_scores(spark, folder))
 
 
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
