@@ -15,7 +15,8 @@ The vocabulary stays a table of any size. Only a bounded head of it travels to t
 text; the other words are looked up by a join.
 """
 
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clicklens.functions.literals import constant
 from clicklens.llm import exchange
@@ -34,15 +36,19 @@ from clicklens.sources.scratch import materialize, release
 
 ADDED_COUNT = 0.1
 DISCOUNT = 0.75
-HEAD_WORDS = 2**17
+HEAD_WORDS = 2**19
 
 _ENDING_BYTES = 3
-_MAX_HEAD_WORD_BYTES = 64
+_MAX_HEAD_WORD_BYTES = 48
 _BYTES_AT_ONCE = 8 * 2**20
-_CONTENDERS_PER_PLACE = 64
+_LEVELS_PER_DOUBLING = 16
+_SUBTOTALS = 64
 # A word's entries are 64-bit integers: a count, and below it the context that it counts.
 _CONTEXT_BITS = 16
 _CONTEXTS = "word binary, entries binary"
+_CLASSIFIED = pa.schema(
+    {"word": pa.binary(), "entries": pa.binary(), "count": pa.int64(), "class": pa.int32(), "tally": pa.binary()}
+)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -129,8 +135,8 @@ def _entries(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray,
     return pc.binary_length(batch["entries"]).to_numpy() // 8, entries & 2**_CONTEXT_BITS - 1, entries >> _CONTEXT_BITS
 
 
-def _contexts(texts: DataFrame, cells_of: Callable, width: int) -> DataFrame:
-    """For every word, how often it occurs in each of ``width`` contexts.
+def _partial_contexts(texts: DataFrame, cells_of: Callable, width: int) -> DataFrame:
+    """For every word and batch, how often it occurs in each of ``width`` contexts. A word's rows lie side by side.
 
     From a batch's distinct tokens and their numbers, ``cells_of`` gives the words and a cell for each occurrence.
     """
@@ -138,23 +144,25 @@ def _contexts(texts: DataFrame, cells_of: Callable, width: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BYTES_AT_ONCE):
             words, cells = cells_of(*_tokens(batch["text"])[:2])
+            cells = cells.astype(np.int32 if len(words) * width < 2**31 else np.int64)
             yield _context_rows(words, *np.unique(cells, return_counts=True), width)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows come sorted by word, so only a batch's last word can go on in the next."""
-        unfinished = []
-        for batch in batches:
-            batch = pa.concat_batches([*(rows.cast(batch.schema) for rows in unfinished), batch])
-            coded, (lengths, contexts, counts) = batch["word"].dictionary_encode(), _entries(batch)
-            sums = np.bincount(np.repeat(coded.indices.to_numpy().astype(np.int64) * width, lengths) + contexts, counts)
-            cells = np.flatnonzero(sums)
-            summed = _context_rows(coded.dictionary, cells, sums[cells].astype(np.int64), width)
-            unfinished = [summed.slice(summed.num_rows - 1)]
-            yield summed.slice(0, summed.num_rows - 1)
-        yield from unfinished
+    return texts.mapInArrow(count, _CONTEXTS).repartition("word").sortWithinPartitions(F.xxhash64("word"), "word")
+
 
-    partial = texts.mapInArrow(count, _CONTEXTS).repartition("word")
-    return partial.sortWithinPartitions(F.xxhash64("word"), "word").mapInArrow(add_up, _CONTEXTS)
+def _added_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One row per word from its partial contexts. Only a batch's last word can go on in the next."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*(rows.cast(batch.schema) for rows in unfinished), batch])
+        coded, (lengths, contexts, counts) = batch["word"].dictionary_encode(), _entries(batch)
+        sums = np.bincount(np.repeat(coded.indices.to_numpy().astype(np.int64) * width, lengths) + contexts, counts)
+        cells = np.flatnonzero(sums > 0)
+        summed = _context_rows(coded.dictionary, cells, sums[cells].astype(np.int64), width)
+        unfinished = [summed.slice(summed.num_rows - 1)]
+        if summed.num_rows > 1:
+            yield summed.slice(0, summed.num_rows - 1)
+    yield from unfinished
 
 
 def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
@@ -162,18 +170,26 @@ def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
         own = units.of(words).astype(np.int64)[codes]
         return pa.array(np.arange(len(units))).cast(pa.string()).cast(pa.binary()), own * len(units) + np.roll(own, 1)
 
-    rows = _contexts(texts, after_units, len(units)).toArrow()
+    partial = _partial_contexts(texts, after_units, len(units))
+    rows = partial.mapInArrow(lambda batches: _added_up(batches, len(units)), _CONTEXTS).toArrow()
     lengths, histories, counts = _entries(rows)
     bigrams = np.zeros((len(units), len(units)))
     bigrams[histories, np.repeat(np.array(list(map(int, rows["word"].to_pylist())), int), lengths)] = counts
     return bigrams
 
 
-def _matrix(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """The sum of ``n`` in each flat ``cell``."""
-    sums, matrix = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow(), np.zeros(shape)
-    matrix.flat[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    return matrix
+def _tallied(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the integer matrices whose bytes some of the rows hold as their ``tally``."""
+
+    def add(tallies: Iterable[pa.RecordBatch]) -> np.ndarray:
+        matrices = (np.frombuffer(tally.as_py(), np.int64) for batch in tallies for tally in batch["tally"])
+        return sum(matrices, np.zeros(shape, np.int64).ravel())
+
+    def subtotal(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"tally": [add(tallies).tobytes()]})
+
+    subtotals = rows.select("tally").dropna().coalesce(_SUBTOTALS).mapInArrow(subtotal, "tally binary")
+    return add(subtotals.toArrow().to_batches()).reshape(shape).astype(float)
 
 
 def _exchanged(
@@ -181,61 +197,63 @@ def _exchanged(
 ) -> DataFrame:
     """The vocabulary after as many exchange steps as pay, beginning with the class bigrams ``start``.
 
-    A word's class follows from its contexts and the counts that each step began with. So the contexts are
-    written once, and a step only adds up the next small matrix of counts.
+    Beside its words, each task of a step writes a row without a word, whose ``tally`` counts contexts by class.
     """
     n_classes = len(start)
 
     def between_classes(words: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        classes, firsts = unit_classes[units.of(words)][codes], codes.astype(np.int64) * 2 * n_classes
-        return words, np.concatenate([firsts + np.roll(classes, 1), firsts + n_classes + np.roll(classes, -1)])
-
-    def classes_of(batch: pa.RecordBatch) -> np.ndarray:
-        (lengths, contexts, counts), unit = _entries(batch), units.of(batch["word"])
-        classes, pooled = unit_classes[unit], np.flatnonzero(unit >= len(units.words))
-        entries, offsets = ranges_of(offsets_of(lengths)[pooled], lengths[pooled]), offsets_of(lengths[pooled])
-        for joint in joints:
+        classes, firsts = unit_classes[units.of(words)].astype(np.int16)[codes], codes.astype(np.int64) * 2 * n_classes
+        return words, np.concatenate([firsts + np.roll(classes, 1), firsts + (n_classes + np.roll(classes, -1))])
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(joint.size, np.int64)
+        # Adding up here rather than in a step of its own spares each task a second Python process.
+        for batch in _added_up(batches, 2 * n_classes) if is_first else batches:
+            (lengths, contexts, counts), unit = _entries(batch), units.of(batch["word"])
+            classes = np.array(unit_classes[unit] if is_first else batch["class"], np.int32)
+            starts, pooled = offsets_of(lengths)[:-1], np.flatnonzero(unit >= len(units.words))
+            entries, offsets = ranges_of(starts[pooled], lengths[pooled]), offsets_of(lengths[pooled])
             classes[pooled] = exchange.reassign(joint, classes[pooled], offsets, contexts[entries], counts[entries])
-        return classes
-
-    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 * n_classes**2)
-        for batch in batches:
-            lengths, contexts, counts = _entries(batch)
-            sums += np.bincount(contexts * n_classes + np.repeat(classes_of(batch), lengths), counts, len(sums))
-        yield pa.record_batch({"cell": np.flatnonzero(sums), "n": sums[sums > 0]})
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, _, counts = _entries(batch)
-            totals = np.add.reduceat(counts, offsets_of(lengths)[:-1]) // 2
-            yield pa.record_batch({"word": batch["word"], "count": totals, "class": classes_of(batch).astype(np.int32)})
-
-    words = materialize(_contexts(texts, between_classes, 2 * n_classes), "contexts")
-    joints, reached, gain = [], np.vstack([start, start.T]), np.inf
+            np.add.at(sums, contexts * n_classes + np.repeat(classes, lengths), counts)
+            totals = np.add.reduceat(counts, starts) // 2
+            no_tally = pa.nulls(len(batch), pa.binary())
+            yield pa.record_batch([batch["word"], batch["entries"], totals, classes, no_tally], schema=_CLASSIFIED)
+        yield pa.RecordBatch.from_pylist([{"tally": sums.tobytes()}], _CLASSIFIED)
+
+    words, joint = _partial_contexts(texts, between_classes, 2 * n_classes), np.vstack([start, start.T])
+    written, gain = [], np.inf
     while gain > min_gain * start.sum():
-        joints.append(reached)
-        reached = _matrix(words.mapInArrow(recount, "cell long, n double"), reached.shape)
-        gain = exchange.log_likelihood(reached) - exchange.log_likelihood(joints[-1])
-    if gain < 0:
-        joints.pop()
-    vocabulary = materialize(words.mapInArrow(classify, "word binary, count long, class int"), "vocabulary")
-    release(words)
-    return vocabulary
+        is_first = not written
+        written.append(materialize(words.mapInArrow(step, from_arrow_schema(_CLASSIFIED)), "classes"))
+        release(*written[:-1])
+        words, before = written[-1].where(F.isnotnull("word")).drop("tally"), joint
+        joint = _tallied(written[-1], joint.shape)
+        gain = exchange.log_likelihood(joint) - exchange.log_likelihood(before)
+    return words.select("word", "count", "class")
+
+
+def _head(vocabulary: DataFrame, size: int) -> pa.Table:
+    """The short words from the lowest count on that leaves at most ``size``, found without sorting the vocabulary.
+
+    The end token is always among them, so that no pair of other words reaches from one text into the next.
+    """
+    short = vocabulary.where(F.length("word") <= _MAX_HEAD_WORD_BYTES)
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
+    levels = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = itertools.accumulate(words for _, words in levels)
+    too_low = next((own for (own, _), total in zip(levels, totals, strict=True) if total > size), -1)
+    return short.where((level > too_low) | (F.length("word") == 0)).toArrow()
 
 
 def _read_with_head(texts: DataFrame, model: ClassModel, head_words: int) -> DataFrame:
     """Settle in the tasks all that the head of the vocabulary knows, and list each text's other words.
 
-    ``plain`` and ``modelled`` are the head's part of the two scores, and the ``bigrams`` of all rows together count
+    ``plain`` and ``modelled`` are the head's part of the two scores, and the ``tally`` of all rows together counts
     the class pairs within the head. Another ``word`` comes with the class of its ``ending`` and those of the head
     words ``before`` and ``after`` it, which are -1 if that neighbour is outside the head too.
     """
-    # The threshold bounds how many words compete for the head, whatever the number of partitions.
-    contenders = model.vocabulary.where(F.col("count") >= model.tokens / (_CONTENDERS_PER_PLACE * head_words))
-    # The end token is always in the head, so that no pair of other words reaches from one text into the next.
-    head = pa.concat_tables([_commonest(contenders, head_words), model.vocabulary.where("length(word) = 0").toArrow()])
-    known = pa.array(head["word"].to_pylist(), pa.binary())
+    head = _head(model.vocabulary, head_words)
+    known = head["word"].combine_chunks()
     counts, classes = (np.append(head[name].to_numpy(), missing) for name, missing in (("count", 1), ("class", -1)))
     units, unit_classes, log_weights = model.units, model.unit_classes, model.log_weights
     n_classes = len(log_weights)
@@ -249,7 +267,7 @@ def _read_with_head(texts: DataFrame, model: ClassModel, head_words: int) -> Dat
             in_head, settled, others = own >= 0, (own >= 0) & (before >= 0), np.flatnonzero(own < 0)
             plain = np.log10(counts[places] + ADDED_COUNT)[codes] * in_head
             modelled = np.log10(counts[places] - DISCOUNT)[codes] * in_head + log_weights[before, own] * settled
-            bigrams = np.bincount(before[settled].astype(np.int64) * n_classes + own[settled])
+            bigrams = np.bincount(before[settled].astype(np.int64) * n_classes + own[settled], None, n_classes**2)
             endings, bounds = unit_classes[units.of(words)].astype(np.int16), np.searchsorted(others, offsets)
             yield pa.record_batch(
                 {
@@ -257,7 +275,7 @@ def _read_with_head(texts: DataFrame, model: ClassModel, head_words: int) -> Dat
                     "n_tokens": np.diff(offsets),
                     "plain": np.add.reduceat(plain, offsets[:-1]),
                     "modelled": np.add.reduceat(modelled, offsets[:-1]),
-                    "bigrams": lists_of(bigrams, np.minimum(np.arange(len(offsets)), 1) * len(bigrams)),
+                    "tally": [bigrams.tobytes(), *[None] * (len(batch) - 1)],
                     "word": lists_of(words.take(codes[others]), bounds),
                     "ending": lists_of(endings[codes[others]], bounds),
                     "before": lists_of(before[others], bounds),
@@ -265,7 +283,7 @@ def _read_with_head(texts: DataFrame, model: ClassModel, head_words: int) -> Dat
                 }
             )
 
-    schema = """doc_id long, n_tokens long, plain double, modelled double, bigrams array<long>,
+    schema = """doc_id long, n_tokens long, plain double, modelled double, tally binary,
         word array<binary>, ending array<smallint>, before array<smallint>, after array<smallint>"""
     return materialize(texts.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "head")
 
@@ -295,11 +313,13 @@ def _beyond_head(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def _log_weights(texts: DataFrame, model: ClassModel, head_words: int) -> np.ndarray:
     """Absolute discounting feeds the class of unknown words, and each row is smoothed towards the class unigram."""
     n_classes, rows = len(model.log_weights), _read_with_head(texts, model, head_words)
+    joint, members = _tallied(rows, (n_classes, n_classes)), np.zeros(n_classes)
     beyond = _beyond_head(rows, model.vocabulary).select(F.inline("pairs")).dropna()
-    beyond = beyond.selectExpr(f"history * {n_classes} + class AS cell", "1L AS n")
-    joint = _matrix(beyond.unionAll(rows.select(F.posexplode("bigrams"))), (n_classes, n_classes))
+    for history, word_class, pairs in beyond.groupBy("history", "class").count().collect():
+        joint[history, word_class] += pairs
     release(rows)
-    members = _matrix(model.vocabulary.selectExpr("class AS cell", "1 AS n"), (1, n_classes))
+    for word_class, words in model.vocabulary.groupBy("class").count().collect():
+        members[word_class] = words
 
     set_aside = joint * DISCOUNT * members / np.maximum(joint.sum(axis=0), 1)
     counts = np.column_stack([joint - set_aside, set_aside.sum(axis=1) + 1 / n_classes])

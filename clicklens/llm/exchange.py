@@ -4,7 +4,7 @@ import numpy as np
 
 from clicklens.llm.batches import bounded_spans
 
-_ENTRIES_AT_ONCE = 2**14
+_ENTRIES_AT_ONCE = 2**16
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -79,7 +79,10 @@ def reassign(
         cells, cell_of = np.unique(seen * len(joint) + where, return_inverse=True)
         amounts, amount_of = np.unique(totals, return_inverse=True)
         joining = _growth(joint[cells % len(joint)], cells[:, None] // len(joint))
-        gains = np.add.reduceat(joining[cell_of], starts) - _growth(sizes, amounts[:, None])[amount_of]
+        gains = -_growth(sizes, amounts[:, None])[amount_of]
+        for length in np.unique(lengths[start:stop]):
+            alike = np.flatnonzero(lengths[start:stop] == length)
+            gains[alike] += joining[cell_of[np.arange(length)[:, None] + starts[alike]]].sum(axis=0)
 
         staying = np.add.reduceat(_growth(joint[where, np.repeat(own, lengths[start:stop])] - seen, seen), starts)
         gains[np.arange(len(own)), own] = staying - _growth(sizes[own] - totals, totals) + np.log(len(sizes))
