@@ -22,11 +22,13 @@ from clicklens.llm.batches import lists_of, padded_rows
 from clicklens.llm.buckets import ROWS_PER_SLICE, SpanningForest, close_pairs, packed_tiles, with_least_of_component
 from clicklens.llm.rows import counted, row_key
 from clicklens.llm.vectors import directions, is_usable, same_side_probability, sign_hashes
+from clicklens.operators.hot_keys import shuffle_partitions
 from clicklens.operators.joins import measured_join, skew_join
 from clicklens.sources.scratch import materialize, materialize_measured, release
 
 _MIN_BITS, _MAX_BITS = 8, 31
 _ROWS_PER_BUCKET = 1024
+_LEAST_SLICE_ROWS = 128
 _SKETCH_BYTES = 24
 # The share of the allowed misses that the sketch may cause; the tables get the rest.
 _SKETCH_SHARE = 0.1
@@ -158,7 +160,9 @@ def _links(
     extent = {"entries": F.sum(F.size("tables")), "width": F.max(F.size("vector"))}
     suspects, measured = materialize_measured(fetched, "suspects", **extent)
     entry_bytes = 8 * measured["width"] + 5 * layout.count
-    packs = packed_tiles(suspects, into_their_buckets, measured["entries"], entry_bytes, slice_rows)
+    # So few entries are left that an ordinary slice could hold a large share of them.
+    fair_share = max(_LEAST_SLICE_ROWS, measured["entries"] // shuffle_partitions(classes.sparkSession))
+    packs = packed_tiles(suspects, into_their_buckets, measured["entries"], entry_bytes, min(slice_rows, fair_share))
     links = materialize(packs.applyInArrow(link, "source long, target long, links long"), "links")
     release(suspects)
     return links
