@@ -25,9 +25,10 @@ def scatter(rows: DataFrame, pieces: Column) -> DataFrame:
     """Give each row one of its key's pieces.
 
     The task number spreads exact copies of a row too. Unlike a random salt, a task that is run
-    again after a lost executor picks the same piece.
+    again after a lost executor picks the same piece. Maps, which Spark cannot hash, play no part.
     """
-    spread = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), pieces)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    spread = F.pmod(F.hash(*hashable).cast("long") + F.spark_partition_id(), pieces)
     return rows.withColumn(PIECE, F.when(pieces > 1, spread).otherwise(0).cast("int"))
 
 

@@ -3,11 +3,12 @@
 Counting shared visitors pair by pair is quadratic in the number of sites that a visitor uses, and a
 crawler uses them all. So only visitors with few sites are expanded into pairs, and the roaming others
 become a bitmap per site. The known pairs give each site a similarity that any further partner must
-reach. Most sites have too few roamers for that and are done. The rest are compared with blocks of the
-sites that are small enough, and keep the best few of each block. The result is exact.
+reach. Most sites have too few roamers for that and are done. The rest look their partners up in an index
+from roamers to sites. A partner that is alike enough cannot lack all of a site's rarest roamers, so only
+those are looked up: a prefix filter. The result is exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.aggregates import row_count
@@ -21,7 +22,11 @@ NO_COOKIE_USER = 0
 MAX_PAIRED_SITES = 200
 
 _PAIR = ["counter_id", "other_counter_id"]
+_SITE = ["counter_id", "audience", "bits"]
+_POSTING_LIST = ["roamer", "tier"]
 _SITES_PER_BLOCK = 1_024
+_NEIGHBOURS_PER_PARTNER = 8
+_ROAMERS_SORTED_BY = 16
 # Keeps rounding from closing a site whose bound is met exactly.
 _SLACK = 1 + 1e-9
 
@@ -42,8 +47,11 @@ def shared_visitors(members: DataFrame) -> DataFrame:
 
 
 def _roamer_bitmaps(roaming: DataFrame) -> DataFrame:
-    """Per site the number of its ``roamers``, and which they are as ``bits``: a map of 64-bit words."""
-    numbers = with_position(roaming.select("user_id").distinct(), [F.col("user_id")])
+    """Per site the number of its ``roamers``, and which they are as ``bits``: a map of 64-bit words.
+
+    Roamers are numbered from the one with fewest sites on.
+    """
+    numbers = with_position(roaming.groupBy("user_id").count(), [F.col("count"), F.col("user_id")]).drop("count")
     bit = F.expr("shiftleft(1L, position % 64)")
     numbered = skew_join(roaming, numbers, ["user_id"])
     words = numbered.groupBy("counter_id", F.shiftright("position", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
@@ -61,45 +69,112 @@ def _similarity(shared: Column, other_audience: Column) -> Column:
     return shared / (F.col("audience") + other_audience - shared)
 
 
+def _ranking() -> list[Column]:
+    return [F.desc("similarity"), F.desc("shared_users"), F.asc("other_counter_id")]
+
+
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    order = [F.desc("similarity"), F.desc("shared_users"), F.asc("other_counter_id")]
-    return top_k_per_group(pairs, ["counter_id"], order, k).select(*_PAIR, "position", "shared_users", "similarity")
+    ranked = top_k_per_group(pairs, ["counter_id"], _ranking(), k)
+    return ranked.select(*_PAIR, "position", "shared_users", "similarity")
 
 
-def _blocks(sites: DataFrame, k: int) -> DataFrame:
-    """The sites that roamers alone can lift into a ranking, in bounded ``block`` arrays of one ``tier`` of size.
+def _merged(known: DataFrame, by_roamers: DataFrame, k: int) -> DataFrame:
+    """A pair that was counted by its roamers only is either also known, with more, or outranked by k known ones."""
+    both = known.drop("position").unionByName(by_roamers).groupBy(*_PAIR)
+    return _best(both.agg(*(F.max(name).alias(name) for name in ("shared_users", "similarity"))), k)
 
-    Of the sites with exactly the same roamers, only the smallest can rank.
-    """
-    alike = sites.withColumn("roamer_set", F.sha2(F.to_json("bits"), 256))
-    by_size = [F.col("audience"), F.col("counter_id")]
-    smallest = top_k_per_group(alike, ["roamer_set"], by_size, k + 1)
-    numbered = with_position(smallest.select("counter_id", "audience", "bits"), by_size)
-    tier, number = F.length(F.bin("audience")).alias("tier"), F.expr(f"position div {_SITES_PER_BLOCK}")
-    return numbered.groupBy(tier, number).agg(F.collect_list(F.struct("counter_id", "audience", "bits")).alias("block"))
 
+def _listed_roamers() -> Column:
+    """The numbers that a site's ``bits`` stand for, rarest roamer first."""
 
-def _lifted_by_roamers(sites: DataFrame, known: DataFrame, k: int) -> DataFrame:
-    """Pairs, counted by their roamers only, that may beat a site's ``k`` best ``known`` ones."""
-    sites = sites.where(F.isnotnull("bits"))
-    bounds = known.where(F.col("position") == k).select("counter_id", F.col("similarity").alias("bound"))
-    audience, roamers, bound = F.col("audience"), F.col("roamers"), F.col("bound")
-    still_open = sites.join(bounds, "counter_id", "left").where(bound.isNull() | (_SLACK * roamers / audience >= bound))
-    # Sharing all its roamers with a larger site than this, a site would still stay below its bound.
-    largest = F.coalesce(F.ceil(roamers / bound) - audience + roamers + 1, F.lit(2**62))
-    tiers = F.explode(F.sequence(F.lit(1), F.length(F.bin(largest))))
+    def of_word(entry: Column) -> Column:
+        present = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(entry["value"], bit) == 1)
+        return F.transform(present, lambda bit: entry["key"] * 64 + bit)
+
+    return F.flatten(F.transform(F.map_entries("bits"), of_word))
+
+
+def _by_roamer(sites: DataFrame) -> DataFrame:
+    """A row for each ``roamer`` of a site. With a partner that has none rarer, it shares ``remaining`` at most."""
+    listed = sites.select("*", F.posexplode(_listed_roamers()).alias("rarer", "roamer"))
+    return listed.withColumn("remaining", F.col("roamers") - F.col("rarer"))
+
+
+def _tier(unshared: Column) -> Column:
+    return F.length(F.bin(unshared + 1))
+
+
+def _best_of_blocks(compared: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` pairs of each row's site with those of its ``block``, counted by their roamers only."""
 
     def scored(other: Column) -> Column:
         shared = F.when(other["counter_id"] != F.col("counter_id"), _common_roamers(F.col("bits"), other["bits"]))
-        shared = F.coalesce(shared, F.lit(0))
+        kept = (other[name].alias(name) for name in ("counter_id", "audience"))
+        return F.struct(*kept, F.coalesce(shared, F.lit(0)).alias("shared"))
+
+    def ordered(other: Column) -> Column:
+        shared = other["shared"]
         order = (-_similarity(shared, other["audience"])).alias("distance"), (-shared).alias("unshared")
         return F.struct(*order, other["counter_id"].alias("other_counter_id"))
 
-    blocks = materialize(_blocks(sites, k).select("tier", "block"), "blocks")
-    compared = skew_join(materialize(still_open.withColumn("tier", tiers), "open-sites"), blocks, ["tier"])
-    best = compared.select("counter_id", F.inline(F.slice(F.sort_array(F.transform("block", scored)), 1, k)))
+    ranked = F.sort_array(F.transform(F.transform("block", scored), ordered))
+    best = compared.select("counter_id", F.inline(F.slice(ranked, 1, k)))
     measures = (-F.col("unshared")).alias("shared_users"), (-F.col("distance")).alias("similarity")
-    return _best(best.where(F.col("unshared") < 0).select(*_PAIR, *measures), k)
+    return best.where(F.col("unshared") < 0).select(*_PAIR, *measures)
+
+
+def _neighbours(sites: DataFrame, k: int) -> DataFrame:
+    """Likely partners, which raise the bounds: the few sites next to each in the order of their rarest roamers."""
+    keyed = sites.select(*_SITE, F.slice(_listed_roamers(), 1, _ROAMERS_SORTED_BY).alias("rarest"))
+    numbered = with_position(keyed, [F.col("rarest"), F.col("audience"), F.col("counter_id")])
+    blocks = numbered.groupBy(F.expr(f"position div {_NEIGHBOURS_PER_PARTNER * k}"))
+    blocks = blocks.agg(F.collect_list(F.struct(*_SITE)).alias("block"))
+    return _best_of_blocks(blocks.select("block", F.inline("block")), k)
+
+
+def _probes(sites: DataFrame, known: DataFrame, k: int, largest_audience: int) -> DataFrame:
+    """The posting lists in which a site may find a partner that reaches its ``bound``, the ``k``-th known one."""
+    bounds = known.where(F.col("position") == k).select("counter_id", F.col("similarity").alias("bound"))
+    bounded = sites.join(bounds, "counter_id", "left").fillna(0.0, "bound")
+    audience, bound = F.col("audience"), F.col("bound")
+    still_open = bounded.where(_SLACK * F.col("roamers") / audience >= bound)
+    # A partner with more visitors of its own than this stays below the bound, even with all remaining roamers.
+    allowed = F.least(F.floor(F.try_divide(_SLACK * F.col("remaining"), bound)) - audience, F.lit(largest_audience))
+    prefixes = _by_roamer(still_open).where(allowed >= 0)
+    tiers = F.explode(F.sequence(F.lit(1), _tier(allowed))).alias("tier")
+    return prefixes.select(*_SITE, "bound", "remaining", "roamer", tiers)
+
+
+def _posting_blocks(sites: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+    """The probed posting lists in ``block`` arrays of bounded size.
+
+    A roamer's sites are split into tiers by how many visitors they cannot share with a partner whose
+    rarest common roamer it is. Of the sites with exactly the same roamers, only the smallest can rank.
+    """
+    alike = sites.withColumn("roamer_set", F.sha2(F.to_json("bits"), 256))
+    smallest = top_k_per_group(alike, ["roamer_set"], [F.col("audience"), F.col("counter_id")], k + 1)
+    tier = _tier(F.col("audience") - F.col("remaining")).alias("tier")
+    postings = materialize(_by_roamer(smallest).select("counter_id", "remaining", "roamer", tier), "postings")
+    sizes = postings.groupBy(*_POSTING_LIST).agg(F.ceil(row_count() / _SITES_PER_BLOCK).alias("blocks"))
+    probed = sizes.join(probes.select(*_POSTING_LIST).distinct(), _POSTING_LIST)
+    postings = materialize(skew_join(postings, probed, _POSTING_LIST), "postings")
+    number = F.pmod(F.xxhash64("counter_id"), F.col("blocks")).alias("number")
+    blocks = skew_join(postings, sites, ["counter_id"]).groupBy(*_POSTING_LIST, number)
+    return blocks.agg(F.collect_list(F.struct(*_SITE, "remaining")).alias("block")).drop("number")
+
+
+def _lifted_by_roamers(sites: DataFrame, known: DataFrame, k: int, largest_audience: int) -> DataFrame:
+    """Pairs, counted by their roamers only, that may beat a site's ``k`` best ``known`` ones. They may repeat."""
+
+    def may_reach_bound(other: Column) -> Column:
+        shared = F.least(F.col("remaining"), other["remaining"])
+        return _SLACK * _similarity(shared, other["audience"]) >= F.col("bound")
+
+    probes = materialize(_probes(sites, known, k, largest_audience), "probes")
+    compared = skew_join(probes, materialize(_posting_blocks(sites, probes, k), "blocks"), _POSTING_LIST)
+    found = _best_of_blocks(compared.withColumn("block", F.filter("block", may_reach_bound)), k)
+    place = F.dense_rank().over(Window.partitionBy("counter_id").orderBy(*_ranking()))
+    return found.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
 def audience_overlap(hits: DataFrame, k: int = 5, max_paired_sites: int = MAX_PAIRED_SITES) -> DataFrame:
@@ -116,7 +191,7 @@ def audience_overlap(hits: DataFrame, k: int = 5, max_paired_sites: int = MAX_PA
     sites = members.groupBy("counter_id").agg(row_count().alias("audience"))
     if found["roaming"]:
         sites = sites.join(_roamer_bitmaps(members.where("roams").select(*USER_ON_SITE)), "counter_id", "left")
-    sites = materialize(sites, "sites")
+    sites, audiences = materialize_measured(sites, "sites", largest=F.max("audience"))
 
     pairs = materialize(shared_visitors(members.where(~F.col("roams"))), "pairs")
     others = sites.toDF(*(f"other_{name}" for name in sites.columns))
@@ -128,7 +203,6 @@ def audience_overlap(hits: DataFrame, k: int = 5, max_paired_sites: int = MAX_PA
     if not found["roaming"]:
         return known
 
-    # A pair that was counted by its roamers only is either also known, with more, or outranked by k known ones.
-    known = materialize(known, "known")
-    both = known.unionByName(_lifted_by_roamers(sites, known, k)).groupBy(*_PAIR)
-    return _best(both.agg(*(F.max(name).alias(name) for name in ("shared_users", "similarity"))), k)
+    roamed = sites.where(F.isnotnull("bits"))
+    known = materialize(_merged(known, _neighbours(roamed, k), k), "known")
+    return _merged(known, _lifted_by_roamers(roamed, known, k, audiences["largest"]), k)

@@ -186,3 +186,12 @@ def test_a_cache_is_freed_even_after_a_failure(skewed):
         assert rows.storageLevel == StorageLevel.MEMORY_AND_DISK
         raise KeyError
     assert skewed.storageLevel == StorageLevel.NONE
+
+
+@pytest.mark.usefixtures("tiny_pieces")
+def test_a_hot_key_is_split_although_its_rows_hold_maps(spark):
+    large = spark.range(100).selectExpr("id", "id % 2 AS key", "map(id, 1) AS flat", "array(map(id, 1)) AS nested")
+    joined = joins.skew_join(large, spark.range(2).toDF("key"), ["key"])
+    assert sorted((row.id, row.flat, row.nested) for row in joined.collect()) == [
+        (number, {number: 1}, [{number: 1}]) for number in range(100)
+    ]

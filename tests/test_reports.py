@@ -157,6 +157,37 @@ def test_rows_written_for_crawlers_on_random_halves_grow_like_the_sites(spark, t
     assert rows_written(240) < 2.2 * rows_written(120)
 
 
+@pytest.mark.parametrize(("crawlers", "sites_each"), [(12, 150), (150, 12)])
+def test_audience_overlap_is_exact_when_crawlers_are_most_of_the_audience(
+    spark, tmp_path, monkeypatch, crawlers, sites_each
+):
+    rng = random.Random(crawlers)
+    members = [(user, site) for user in range(1, crawlers + 1) for site in rng.sample(range(300), sites_each)]
+    members += [(user, rng.randrange(300)) for user in range(1_000, 1_200) for _ in range(rng.choice([1, 1, 2]))]
+    rows = [{"user_id": user, "counter_id": site} for user, site in members]
+    monkeypatch.setattr(overlap, "_SITES_PER_BLOCK", 16)
+    found = overlap.audience_overlap(hits_frame(spark, *rows), max_paired_sites=5)
+    assert_matches_sql(found, write_data_folder(tmp_path, {"web_hits": rows}), definitions.AUDIENCE_OVERLAP)
+
+
+def test_comparisons_grow_like_the_sites_when_each_crawler_keeps_its_reach(spark, monkeypatch):
+    best_of_blocks, sizes = overlap._best_of_blocks, []
+
+    def counting(compared, k):
+        sizes.append(compared.selectExpr("sum(size(block))").first()[0])
+        return best_of_blocks(compared, k)
+
+    def comparisons(sites):
+        rng = random.Random(0)
+        members = [(user, site) for user in range(1, sites // 10 + 1) for site in rng.sample(range(sites), 30)]
+        sizes.clear()
+        overlap.audience_overlap(spark.createDataFrame(members, "user_id long, counter_id long"), max_paired_sites=20)
+        return sum(sizes)
+
+    monkeypatch.setattr(overlap, "_best_of_blocks", counting)
+    assert comparisons(2_000) < 4.5 * comparisons(500)
+
+
 def test_a_trip_that_ends_as_another_begins_does_not_overlap_it(spark):
     spans = [(0, 100), (100, 200), (150, 90_000), (86_000, 86_500), (50, 50)]
     trips = trips_frame(spark, *({"pu_location_id": 1, "pickup_time": at(a), "dropoff_time": at(b)} for a, b in spans))
