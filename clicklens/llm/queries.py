@@ -1,5 +1,7 @@
 """The corpus operators over a data folder, with the settings meant for production."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,13 +72,13 @@ def _listed(spans: Column) -> Column:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the findings of each generic rule as a count and together as a digest, and all spans."""
-    generic = secret_scan.GENERIC_RULES
+    """Per document, the whole matches of each generic rule as a count and together as a digest, and all spans."""
+    generic = [replace(rule, whole_match=True) for rule in secret_scan.GENERIC_RULES]
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return secret_scan.find_secrets(tables.documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(tables.documents(spark, data_dir), [*generic, *secret_scan.FORMAT_RULES]).select(
         "doc_id",
         *(count(rule.kind) for rule in generic),
         F.sha2(_listed(F.filter("spans", lambda span: span["rule"] < len(generic))), 256).alias("base_sha256"),

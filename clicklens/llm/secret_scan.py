@@ -23,13 +23,15 @@ class Rule:
     """The leftmost non-overlapping matches of ``pattern``, which must not match the empty string.
 
     The secret is the capturing ``group``, which must end where the match ends. A match whose secret
-    is shorter than ``min_length`` uses up its text but is not reported.
+    is shorter than ``min_length`` uses up its text but is not reported. A span covers the secret, or
+    with ``whole_match`` also what leads up to it, such as the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -81,11 +83,13 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
     steps = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        return F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind)).cast(_SPAN)
+    def span(end: Column, piece: Column) -> Column:
+        return F.struct(end - F.length(piece), F.lit(number), end, F.lit(rule.kind)).cast(_SPAN)
 
-    secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-    spans = F.zip_with(_running(steps, lambda a, b: a + b), secrets, span)
+    pieces = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
+    if rule.whole_match and rule.group:
+        pieces = F.zip_with(matches, pieces, lambda match, secret: F.when(F.length(secret) >= rule.min_length, match))
+    spans = F.zip_with(_running(steps, lambda a, b: a + b), pieces, span)
     return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
 
 

@@ -1,6 +1,8 @@
 """The queries and the pipeline over a small data folder with odd rows. Its texts and credentials are made up."""
 
 import hashlib
+import random
+import re
 import zlib
 from collections import Counter
 from unittest import mock
@@ -52,12 +54,35 @@ def test_the_language_model_learns_from_nine_tenths(spark, folder):
 def test_findings_are_counted_and_digested_by_their_generic_rules(spark, folder):
     found = {row[0]: row[1:] for row in rows_of(queries.secret_findings(spark, folder))}
     start = LEAKY.index(HEX)
-    generic = f"assign:{start}:{start + 32},hex:{start}:{start + 32}"
+    generic = f"assign:{start - len('token = ')}:{start + 32},hex:{start}:{start + 32}"
     every = f"{generic},github_token:{start + 33}:{start + 73}"
     assert found.pop(80) == (1, 0, 1, hashlib.sha256(generic.encode()).hexdigest(), every)
     assert set(found.values()) == {(0, 0, 0, hashlib.sha256(b"").hexdigest(), "")}
 
 
+def test_generic_findings_span_whole_matches_whose_secret_is_long_enough(spark, tmp_path):
+    assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = {"assign": (assignment, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+
+    def findings(text: str | None) -> tuple:
+        spans = [
+            (kind, *match.span())
+            for kind, (pattern, group, least) in kinds.items()
+            for match in re.finditer(pattern, text or "", re.ASCII)
+            if len(match[group]) >= least
+        ]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
+        return *(sum(span[0] == kind for span in spans) for kind in kinds), hashlib.sha256(listed.encode()).hexdigest()
+
+    names = ["token", "TOKEN=", "Secret: ", "passwd", "PassWord = '", "api_key", 'ApiKey":"', "ſecret=", "toKen="]
+    fragments = [*names, "abc", "abcdef", "0f" * 7, HEX, "AKIA", "Z9" * 4, *"=: \"'\n\r\t\0😀İΣé̇﻿ "]
+    jumbles = ["".join(random.Random(seed).choices(fragments, k=2 + seed % 90)) for seed in range(600)]
+    texts = ["password = abcde", "😀 password = abcdef", f"token=AKIA{'Z9' * 8}", f"secret={HEX} " * 70, *jumbles]
+    rows = with_odd_rows(texts)
+    found = queries.secret_findings(spark, write_folder(tmp_path, rows, []))
+    assert_same_rows(found.drop("spans"), [(doc_id, *findings(text)) for doc_id, text in rows])
+
+
 def failing_once(rows):
     """The same rows, from tasks whose first attempt fails after it has produced them, as on a lost executor."""
 
