@@ -1,31 +1,42 @@
 """Discovering the minimal keys and functional dependencies of a table that declares none.
 
 The search climbs the lattice of column sets, which are bit masks here. Its candidates are the minimal sets that
-no rows seen so far refute. Spark groups the rows by many sets in one pass, and every group of several rows reports
-the columns on which they all agree. One such report refutes all subsets of those columns at once, so the search
-leaps over most of the lattice, and it ends when every candidate has been examined on the whole table.
+no rows seen so far refute. Rows that agree on some columns refute all subsets of those columns at once, so the
+search leaps over most of the lattice, and it ends when every candidate has been examined on the whole table.
 
-A row that is alone in its group is alone under every larger set too, so it takes no part in examining those. The
-table therefore shrinks from pass to pass, and only masks and counts reach Spark's driver.
+Rows that agree on a set agree on each of its columns. Once Spark has partitioned the rows by one column, the tasks
+can therefore examine every set that holds it, however many they are, and a few selective columns cover most
+candidates. A group too large for a task is aggregated instead, and only the rows of such crowds are partitioned
+again, by a further column. Only masks, counts and the keys of crowds reach Spark's driver.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+import math
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache, lru_cache
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StructField, TimestampType
 
 from clicklens.functions.aggregates import row_count
 from clicklens.functions.literals import constant
-from clicklens.sources.scratch import materialize, materialize_measured, release, temporary_copies
+from clicklens.sources.scratch import materialize, materialize_measured, temporary_copies
 from clicklens.sources.tables import quoted
 
+# Tasks carry this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_COLUMNS = 62
 
-# Further agreements only speed the search up. Those that decide about an examined set are always fetched.
-_AGREEMENTS_PER_PASS = 20_000
+_ROWS_PER_TASK = 200_000
 _ROWS_NOT_WORTH_A_PASS = 100_000
+# A sample tells which groups are crowds. It decides where rows are examined, never whether they are.
+_SAMPLED_ROWS_PER_CROWD = 100
 
 
 def _members(columns: int) -> list[int]:
@@ -39,14 +50,19 @@ class Candidates:
         self._columns, self.row = (1 << width) - 1, 1 << width
         self.determining = {dependent: {0} for dependent in _members(self._columns | self.row)}
 
-    def refute(self, agreed: int) -> None:
-        """Take in that some distinct rows all agree on these columns, and on no other."""
+    def refute(self, agreed: int) -> bool:
+        """Take in that some rows all agree on these columns and on no other, and tell whether that refuted a set."""
+        if agreed == self._columns:
+            return False
+        is_news = False
         for dependent, sets in self.determining.items():
             refuted = set() if dependent & agreed else {columns for columns in sets if not columns & ~agreed}
             sets -= refuted
+            is_news |= bool(refuted)
             for added in _members(self._columns & ~agreed & ~dependent) if refuted else ():
                 smaller = [columns & agreed for columns in sets if columns & ~agreed == added]
                 sets |= {columns | added for columns in refuted if all(rest & ~columns for rest in smaller)}
+        return is_news
 
     def sets(self) -> set[int]:
         return set().union(*self.determining.values())
@@ -59,44 +75,91 @@ def _digests(column: StructField) -> list[Column]:
     return [F.xxhash64(F.lit(salt), value.isNull(), value) for salt in range(1 if is_narrow else 2)]
 
 
-def _groups(rows: DataFrame, words: Mapping[str, int]) -> DataFrame:
-    """Group each row by each of its ``sets``, giving a group's ``rows``, one ``row`` and what they ``agreed`` on."""
-    masked = ", ".join(f"if(columns & {bit}L = 0, 0L, {word})" for word, bit in words.items())
-    keys = [F.expr(f"xxhash64({salt}, {masked})") for salt in (1, 2)]
+def _refutations(words: Sequence[np.ndarray], bits: Sequence[int], candidates: Candidates) -> Iterator[int]:
+    """Refute candidates until all hold among some rows, and give the agreements that refuted any.
+
+    ``words`` has the rows' values of each word, the most selective first, and ``bits`` the column of each.
+    """
+    size = len(words[0])
+
+    @cache
+    def places_of(columns: int) -> tuple[int, ...]:
+        return tuple(place for place, bit in enumerate(bits) if bit & columns)
+
+    @lru_cache(maxsize=2 * len(bits))
+    def groups(places: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that are not alone under these words, and for each the row that stands for its group."""
+        if not places:
+            return np.arange(size), np.zeros(size, np.int64)
+        rows, leaders = groups(places[:-1])
+        labels, keys = pd.factorize(leaders * size + pd.factorize(words[places[-1]][rows])[0])
+        leaders = np.empty(len(keys), np.int64)
+        leaders[labels] = rows
+        shared = np.bincount(labels)[labels] > 1
+        return rows[shared], leaders[labels[shared]]
+
+    examined, seen = set(), set()
+    while unexamined := candidates.sets() - examined:
+        examined.add(columns := min(unexamined, key=places_of))
+        rows, leaders = groups(places_of(columns))
+        agreed = np.full(len(rows), candidates.row - 1)
+        for word, bit in zip(words, bits, strict=True):
+            agreed &= ~((word[rows] != word[leaders]) * bit)
+        agreements = set(pd.unique(agreed).tolist()) - seen
+        seen |= agreements
+        yield from filter(candidates.refute, sorted(agreements, key=int.bit_count, reverse=True))
+    groups.cache_clear()
+
+
+def _examine_partitions(rows: DataFrame, words: Mapping[str, int], candidates: Candidates) -> None:
+    """Refute every set that any two rows of one partition refute."""
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if partition := list(batches):
+            values = [word.to_numpy() for word in pa.Table.from_batches(partition).columns]
+            found = _refutations(values, list(words.values()), candidates)
+            yield pa.record_batch({"agreed": pa.array(list(found), pa.int64())})
+
+    agreements = rows.select(*words).mapInArrow(examine, "agreed long").distinct().collect()
+    for agreed in sorted((agreed for (agreed,) in agreements), key=int.bit_count, reverse=True):
+        candidates.refute(agreed)
+
+
+def _words_of(columns: int, words: Mapping[str, int]) -> list[str]:
+    return [word for word, bit in words.items() if bit & columns]
+
+
+def _examine_crowds(rows: DataFrame, columns: int, words: Mapping[str, int], candidates: Candidates) -> int:
+    """Examine one set on rows that form few groups under it, and count the rows."""
     differing = " | ".join(f"if(min({word}) = max({word}), 0L, {bit}L)" for word, bit in words.items())
-    agreed = F.expr(f"{sum(set(words.values()))}L ^ ({differing})")
-    grouped = rows.withColumn("columns", F.explode("sets")).groupBy("columns", *keys)
-    groups = grouped.agg(row_count().alias("rows"), F.min("row").alias("row"), agreed.alias("agreed"))
-    return groups.select("columns", "rows", "row", "agreed")
+    agreed = F.expr(f"{candidates.row - 1}L ^ ({differing})").alias("agreed")
+    groups = rows.groupBy(*_words_of(columns, words)).agg(row_count().alias("rows"), agreed)
+    crowds = groups.select("rows", "agreed").collect()
+    for crowd in crowds:
+        candidates.refute(crowd["agreed"])
+    return sum(crowd["rows"] for crowd in crowds)
+
 
+def _frequent(rows: DataFrame, key: Column, sampled_rows: float) -> list[int]:
+    """The keys of more than so many sampled rows."""
+    counts = rows.where("sampled").groupBy(key).agg(row_count().alias("rows"))
+    return [value for value, _ in counts.where(F.col("rows") > sampled_rows).collect()]
 
-def _next_sets(
-    candidates: Iterable[int], shared_rows: Mapping[int, int], order: Sequence[int], budget: int
-) -> dict[int, list[int]]:
-    """For some of the sets just examined, the larger ones to examine on the rows that were not alone under them.
 
-    A candidate starts from its subset with the fewest such rows. If there are too many rows for all the
-    candidates of a subset, they first share the steps that add their most selective further column.
+def _next_step(candidates: Candidates, crowded_rows: Mapping[int, int], order: Sequence[int]) -> tuple[int, int] | None:
+    """An examined set whose crowds leave a candidate open, and the larger set to partition them by.
+
+    A candidate starts from its subset with the fewest rows in crowds and adds its most selective further column.
     """
-    by_start, by_size = defaultdict(set), sorted(shared_rows, key=lambda columns: (shared_rows[columns], -columns))
-    for columns in candidates:
-        by_start[next(start for start in by_size if not start & ~columns)].add(columns)
-    for start, sets in by_start.items():
-        if shared_rows[start] * len(sets) > budget:
-            by_start[start] = {start | next(bit for bit in order if bit & columns & ~start) for columns in sets}
-    return {start: sorted(sets) for start, sets in by_start.items()}
-
-
-def _advance(rows: DataFrame, groups: DataFrame, next_sets: Mapping[int, Sequence[int]]) -> DataFrame:
-    """Give each row the sets that follow from those under which it was not alone, and drop the rows without any."""
-    lonely = groups.where((F.col("rows") == 1) & F.col("columns").isin(list(next_sets)))
-    alone = lonely.groupBy("row").agg(F.collect_list("columns").alias("alone"))
-    following = F.map_from_arrays(
-        constant(list(next_sets), "array<bigint>"), constant(list(next_sets.values()), "array<array<bigint>>")
-    )
-    shared = F.coalesce(F.array_except("sets", "alone"), F.col("sets"))
-    sets = F.flatten(F.array_compact(F.transform(shared, lambda start: following[start])))
-    return rows.join(alone, "row", "left").withColumn("sets", sets).drop("alone").where(F.size("sets") > 0)
+    steps, by_size = [], sorted(crowded_rows, key=lambda columns: (crowded_rows[columns], -columns))
+    for columns in candidates.sets() - crowded_rows.keys():
+        start = next(start for start in by_size if not start & ~columns)
+        if crowded_rows[start]:
+            steps.append((next(rank for rank, bit in enumerate(order) if bit & columns & ~start), start))
+    if not steps:
+        return None
+    rank, start = min(steps)
+    return start, start | order[rank]
 
 
 def _search(table: DataFrame) -> Candidates:
@@ -106,32 +169,35 @@ def _search(table: DataFrame) -> Candidates:
         for half, digest in enumerate(_digests(column))
     }
     words, candidates = {name: bit for name, (bit, _) in digests.items()}, Candidates(len(table.columns))
-    distinct = table.select(*(digest.alias(name) for name, (_, digest) in digests.items())).distinct()
-    first_sets = constant([0, *_members(candidates.row - 1)], "array<bigint>")
-    numbered = distinct.withColumns({"row": F.monotonically_increasing_id(), "sets": first_sets})
-    rows, measured = materialize_measured(numbered, "rows", rows=row_count())
-
-    examined, group_counts = set(), {}
-    while measured["rows"]:
-        groups = materialize(_groups(rows, words), "groups")
-        agreed = F.when(F.col("rows") > 1, F.col("agreed")).alias("agreed")
-        outcomes = groups.groupBy("columns").agg(row_count(), F.sum(F.nullif("rows", F.lit(1))), F.bit_and(agreed))
-        widest = groups.select(agreed).dropna().distinct().orderBy(F.bit_count("agreed").desc(), "agreed")
-        for (columns,) in widest.limit(_AGREEMENTS_PER_PASS).collect():
-            candidates.refute(columns)
-        shared_rows = {}
-        for columns, group_counts[columns], shared, determined in outcomes.collect():
-            shared_rows[columns] = shared or 0
-            if shared:
-                candidates.refute(determined)
-        examined.update(shared_rows)
-        if candidates.sets() <= examined:
-            break
-        order = sorted(_members(candidates.row - 1), key=lambda bit: -group_counts[bit])
-        budget = max(measured["rows"], _ROWS_NOT_WORTH_A_PASS)
-        next_sets = _next_sets(candidates.sets() - examined, shared_rows, order, budget)
-        previous, rows = rows, materialize(_advance(rows, groups, next_sets), "rows")
-        release(previous, groups)
+    rate = _SAMPLED_ROWS_PER_CROWD / max(_SAMPLED_ROWS_PER_CROWD, _ROWS_NOT_WORTH_A_PASS)
+    digested = table.select(*(digest.alias(name) for name, (_, digest) in digests.items()))
+    variety = {word: F.approx_count_distinct(word, 0.1) for word in words}
+    rows, measured = materialize_measured(
+        digested.withColumn("sampled", F.rand(0) < rate), "rows", rows=row_count(), **variety
+    )
+    if not measured["rows"]:
+        return candidates
+    words = dict(sorted(words.items(), key=lambda word: -measured[word[0]]))
+    order = list(dict.fromkeys(words.values()))
+    share = min(_ROWS_PER_TASK, math.ceil(measured["rows"] / table.sparkSession.sparkContext.defaultParallelism))
+    largest_group = max(share, _ROWS_NOT_WORTH_A_PASS)
+
+    # No column splits a crowd of equal rows, so the most repeated ones are merged first.
+    if measured["rows"] > largest_group and (keys := _frequent(rows, F.xxhash64(*words), rate * largest_group / 10)):
+        is_repeated = F.xxhash64(*words).isin(keys)
+        rows = materialize(rows.where(~is_repeated).union(rows.where(is_repeated).distinct()), "rows")
+
+    crowds, crowded_rows = {0: rows}, {0: _examine_crowds(rows, 0, words, candidates)}
+    while step := _next_step(candidates, crowded_rows, order):
+        start, columns = step
+        rows, size, key = crowds[start], crowded_rows[start], F.xxhash64(*_words_of(columns, words))
+        crowded_rows[columns] = 0
+        if size > largest_group and (keys := _frequent(rows, key, rate * largest_group)):
+            crowd, rows = rows.where(key.isin(keys)), rows.where(~key.isin(keys))
+            crowded_rows[columns] = _examine_crowds(crowd, columns, words, candidates)
+            crowds[columns] = materialize(crowd, "crowd") if 10 * crowded_rows[columns] <= size else crowd
+        if rest := size - crowded_rows[columns]:
+            _examine_partitions(rows.repartition(math.ceil(rest / share), key), words, candidates)
     return candidates
 
 

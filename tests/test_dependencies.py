@@ -4,10 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clicklens import cli
 from clicklens.quality import dependencies, queries
-from clicklens.sources import tables
+from clicklens.sources import scratch, tables
 from tests.support import assert_same_rows, frame, rows_of, shared_data
 
 
@@ -62,6 +63,37 @@ def test_one_exception_among_many_rows_refutes_a_dependency(spark, tmp_path):
     assert_same_rows(found, [("id", None), ("id", "tens"), ("id", "hundreds"), ("", "constant")])
 
 
+def test_working_tables_do_not_grow_with_the_number_of_sets(spark, monkeypatch):
+    written = []
+
+    def write_and_count(*arguments):
+        copy = tables.write_parquet(*arguments)
+        written.append(copy.count())
+        return copy
+
+    monkeypatch.setattr(scratch, "write_parquet", write_and_count)
+    table = spark.range(2000).selectExpr("id", *(f"pmod(hash(id, {salt}), 300) AS c{salt}" for salt in range(4)))
+    assert_same_rows(dependencies.discover_keys(table, "t"), brute_force(table, "t"))
+    assert sum(written) <= 2000
+
+
+def test_crowds_and_repeats_are_examined_whole_but_never_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "_ROWS_NOT_WORTH_A_PASS", 0)
+    monkeypatch.setattr(dependencies, "_ROWS_PER_TASK", 250)
+    examine, fullest = dependencies._examine_partitions, []
+
+    def examine_and_count(rows, *arguments):
+        fullest.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        examine(rows, *arguments)
+
+    monkeypatch.setattr(dependencies, "_examine_partitions", examine_and_count)
+    alone = [(n, n % 50, n, n) for n in range(1000)]
+    crowd = [(None, n // 2, n // 2, -1 if n == 777 else n // 2) for n in range(1000)]
+    table = frame(spark, "a int, b int, c int, d int", [*alone, *crowd, *[(5, 5, 5, 5)] * 1000])
+    assert_same_rows(dependencies.discover_keys(table, "t"), brute_force(table, "t"))
+    assert 0 < max(fullest) < 1000
+
+
 @pytest.mark.parametrize(
     "rows",
     [[], [(None, None)] * 3, [("é", 1), ("é", 2), ("É", 2), ("é ", 3), ("", None), (None, None)]],
